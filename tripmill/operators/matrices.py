@@ -1,0 +1,75 @@
+"""In-task solvers for the network of one city, used only once its size has been checked.
+
+Each takes that city's links, one row per `zone_start` and `zone_end`.
+"""
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# The solvers travel with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _number_zones(links: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The zones in code point order, and the index of each link's start and end among them."""
+    indices, zones = pd.factorize(pd.concat([links.zone_start, links.zone_end]), sort=True)
+    return zones.to_numpy(), indices[: len(links)], indices[len(links) :]
+
+
+def importance(links: pd.DataFrame, damping: float) -> pd.DataFrame:
+    """Weighted PageRank. Every jump is uniform, so the scores solve one linear system, up to scale."""
+    zones, start, end = _number_zones(links)
+    trips = np.zeros((len(zones), len(zones)), dtype=np.int64)
+    trips[start, end] = links.trip_count
+    moves = trips / np.maximum(trips.sum(axis=1, keepdims=True), 1)
+    visits = np.linalg.solve(np.eye(len(zones)) - damping * moves.T, np.ones(len(zones)))
+    return pd.DataFrame(
+        {"city": links.city.iat[0], "zone": zones, "arrivals": trips.sum(axis=0), "score": visits / visits.sum()}
+    )
+
+
+def shortest_routes(links: pd.DataFrame) -> pd.DataFrame:
+    """Floyd-Warshall over lengths and over numbers of links."""
+    zones, start, end = _number_zones(links)
+    km, hops = np.full((2, len(zones), len(zones)), np.inf)
+    km[start, end], hops[start, end] = links.direct_km, 1
+    direct = np.where(np.isfinite(km), km, np.nan)
+    for cost in (km, hops):
+        for via in range(len(zones)):
+            np.minimum(cost, cost[:, via, None] + cost[via], out=cost)
+    routes = np.nonzero(np.isfinite(km) & ~np.eye(len(zones), dtype=bool))
+    return pd.DataFrame(
+        {
+            "city": links.city.iat[0],
+            "zone_start": zones[routes[0]],
+            "zone_end": zones[routes[1]],
+            "shortest_km": km[routes],
+            "fewest_links": hops[routes].astype(np.int32),
+            "direct_km": direct[routes],
+        }
+    )
+
+
+def catchments(links: pd.DataFrame) -> pd.DataFrame:
+    """Connected sets of a network with exactly one link out of each zone, by pointer doubling."""
+    zones, start, end = _number_zones(links)
+    ahead, least = end[np.argsort(start)], np.arange(len(zones))
+    for _ in range(len(zones).bit_length()):
+        ahead, least = ahead[ahead], np.minimum(least, least[ahead])
+    _, first, member_of, sizes = np.unique(
+        least[ahead], return_index=True, return_inverse=True, return_counts=True
+    )
+    return links.assign(catchment=zones[first[member_of[start]]], catchment_zones=sizes[member_of[start]])
+
+
+def balance(links: pd.DataFrame, sweeps: int) -> pd.DataFrame:
+    """Iterative proportional fitting of `base_trips` to each link's two targets."""
+    _, start, end = _number_zones(links)
+    cells = links.base_trips.to_numpy(dtype=float)
+    for zone, target in [(start, links.start_target), (end, links.end_target)] * sweeps:
+        sums = np.bincount(zone, weights=cells)[zone]
+        cells = cells * np.divide(target.to_numpy(), sums, out=np.zeros_like(sums), where=sums > 0)
+    return links.drop(columns=["start_target", "end_target"]).assign(balanced_trips=cells)

@@ -1,0 +1,28 @@
+"""Trips as JSON Lines, for exchange with other systems."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmill.schemas import TRIP
+
+# Spark's default drops null members and everything below the millisecond.
+_LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def write_trip_lines(trips: DataFrame, target: str) -> None:
+    """Write the eleven trip columns to `target/trips`, one flat object per line, replacing an earlier export."""
+    trips.select(TRIP.names).write.mode("overwrite").options(**_LOSSLESS).json(f"{target}/trips")
+
+
+def read_trip_lines(spark: SparkSession, target: str) -> DataFrame:
+    """Read what `write_trip_lines` wrote. An unreadable line fails the job."""
+    return spark.read.schema(TRIP).options(mode="FAILFAST").json(f"{target}/trips")
+
+
+def read_raw_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of text files of unknown quality, numbered and with the name of their file."""
+    return spark.read.text(str(source)).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line_text"),
+    )
