@@ -26,12 +26,12 @@ def strict_timestamp(text: Column) -> Column:
 
 
 def sealed_json(text: Column) -> Column:
-    """The JSON object `{"body": <text>, "seal": <xxhash64 of the text>}`.
+    """The JSON array `[<text>, [{"seal": <xxhash64 of the text>}]]`.
 
-    Spark's JSON parsers stop after the first value and ignore whatever follows it. The seal reads back
-    intact only if the text is exactly one value, so trailing junk and a second value are found out.
+    Spark's JSON parsers stop after the first value and ignore whatever follows it. The seal reads back as
+    the second element only if the text is exactly one value, so trailing junk and further values show.
     """
-    return F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    return F.concat(F.lit("["), text, F.lit(',[{"seal":'), F.xxhash64(text).cast("string"), F.lit("}]]"))
 
 
 def spelling_key(column: str) -> Column:

@@ -1,18 +1,19 @@
 """Kinds of zones and kinds of riders, found by k-means on when their trips depart."""
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions import wallclock
 from tripmill.functions.picks import peak_hour
+from tripmill.operators import solvers
 from tripmill.operators.grouping import count_by, trip_count
 from tripmill.operators.trips import having
-from tripmill.workspace import pin
 
 ZONE_KINDS = 4
 RIDER_SEGMENTS = 3
@@ -21,7 +22,8 @@ RIDER_SHARES = ("rush_share", "night_share", "weekend_share")
 
 # Clusters have settled once no more than this share of the points would rather be in another.
 SETTLED_SHARE = 0.005
-_SAME_POINT = 1e-12
+# The starting centres are chosen from about this many points.
+STARTING_POINTS = 20_000
 
 Centres = Sequence[Sequence[float]]
 
@@ -35,8 +37,8 @@ class Clusters:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's `cluster`, from 0, and its Euclidean `centre_distance`."""
-        assigned = points.withColumn("cluster", _nearest(_distances(self.anchors)))
-        return assigned.withColumn("centre_distance", F.get(_distances(self.centres), "cluster"))
+        assigned = _with_nearest(points, self.anchors)
+        return assigned.withColumn("centre_distance", _distance_to(F.get(_literal(self.centres), "cluster")))
 
 
 def zone_profiles(trips: DataFrame) -> DataFrame:
@@ -66,61 +68,68 @@ def rider_habits(trips: DataFrame, min_trips: int = REGULAR_TRIPS) -> DataFrame:
 def fit_clusters(points: DataFrame, count: int, seed: int = 0) -> Clusters:
     """Split points into `count` clusters by their `features`, or into fewer if fewer are distinct.
 
-    MLlib finds the centres. It may leave a cluster empty and it stops on a distance, so Lloyd passes follow
-    until all clusters are in use and their members have settled; usually two are enough.
+    Lloyd passes run over all the points until every cluster is in use and the members have settled. They
+    start from centres fitted to a sample, so one or two passes do the work of dozens. Pin the points first.
     """
-    distinct = pin(points.groupBy("features").agg(F.count("*").alias("weight")))
-    if distinct.isEmpty():
+    size = points.count()
+    if size == 0:
         return Clusters([], [])
-    vectors = distinct.withColumn("features", array_to_vector(F.col("features")))
-    fitted = KMeans(k=count, seed=seed, weightCol="weight", maxIter=100, tol=1e-3).fit(vectors)
-
-    anchors = [centre.tolist() for centre in fitted.clusterCenters()]
-    groups = _regroup(distinct, anchors, anchors)
+    sample = points.select("features").sample(min(1.0, STARTING_POINTS / size), seed)
+    start = sample.groupBy().applyInPandas(
+        lambda rows: solvers.starting_centres(rows, count, seed), "centre array<double>"
+    )
+    anchors, candidate = [row.centre for row in start.collect()], None
     while True:
-        centres = [group.centre for group in groups]
-        outlier = max(group.outlier for group in groups)
-        spare = [outlier.features] if len(centres) < count and outlier.distance > _SAME_POINT else []
-        all_in_use = not spare and len(centres) == len(anchors)
-        groups = _regroup(distinct, centres + spare, anchors)
-        moved = sum(group.moved for group in groups) / sum(group.members for group in groups)
-        if all_in_use and moved <= SETTLED_SHARE:
-            return Clusters(anchors, centres)
-        anchors = centres + spare
+        centres, moved, is_mixed = _lloyd_pass(points, anchors, candidate.anchors if candidate else anchors)
+        if candidate and moved <= SETTLED_SHARE * size:
+            return candidate
+        candidate = Clusters(anchors, centres) if len(centres) == len(anchors) else None
+        if len(centres) < count and is_mixed:
+            candidate, centres = None, [*centres, _farthest_point(points, centres)]
+        elif candidate and max(map(math.dist, anchors, centres)) < 1e-9:
+            return candidate
+        anchors = centres
 
 
 def cluster_centres(assigned: DataFrame, clusters: Clusters) -> DataFrame:
     """One row per cluster, with its number of `members` and its `centre`."""
-    centres = F.lit([list(centre) for centre in clusters.centres]).cast("array<array<double>>")
     sizes = assigned.groupBy("cluster").agg(F.count("*").alias("members"))
-    return sizes.withColumn("centre", F.get(centres, "cluster"))
-
-
-def _regroup(points: DataFrame, centres: Centres, earlier: Centres) -> list[Row]:
-    """One Lloyd pass. For each cluster in use: its mean, its farthest member and how many have just joined."""
-    mean = ", ".join(f"sum(features[{axis}] * weight) / sum(weight)" for axis in range(len(centres[0])))
-    groups = (
-        points.withColumns({"now": _distances(centres), "before": _distances(earlier)})
-        .withColumns({"cluster": _nearest(F.col("now")), "distance": F.array_min("now")})
-        .groupBy("cluster")
-        .agg(
-            F.expr(f"array({mean})").alias("centre"),
-            F.max(F.struct("distance", "features")).alias("outlier"),
-            F.sum("weight").alias("members"),
-            F.sum(F.col("weight") * (F.col("cluster") != _nearest(F.col("before"))).cast("int")).alias("moved"),
-        )
-    )
-    return sorted(groups.collect())
+    return sizes.withColumn("centre", F.get(_literal(clusters.centres), "cluster"))
 
 
-def _distances(centres: Centres) -> Column:
-    """The distance from `features` to each of the centres."""
-    squares = (
-        " + ".join(f"pow(features[{axis}] - double('{value!r}'), 2)" for axis, value in enumerate(centre))
-        for centre in centres
+def _lloyd_pass(points: DataFrame, anchors: Centres, earlier: Centres) -> tuple[Centres, int, bool]:
+    """Group the points by their nearest anchor.
+
+    Returns the means of the groups that have members, the number of points that were in another group under
+    the `earlier` anchors, and whether any group holds two different points.
+    """
+    assigned = _with_nearest(_with_nearest(points, earlier).withColumnRenamed("cluster", "before"), anchors)
+    coordinates = assigned.selectExpr("cluster", "before", "posexplode(features) AS (axis, value)")
+    summary = coordinates.groupBy("cluster", "axis").agg(
+        F.avg("value").alias("mean"),
+        F.count_if(F.col("cluster") != F.col("before")).alias("moved"),
+        (F.min("value") < F.max("value")).alias("varies"),
     )
-    return F.array(*(F.sqrt(F.expr(square)) for square in squares)).cast("array<double>")
+    cells = sorted(summary.collect())
+    means = [[cell.mean for cell in group] for _, group in groupby(cells, lambda cell: cell.cluster)]
+    return means, sum(cell.moved for cell in cells if cell.axis == 0), any(cell.varies for cell in cells)
+
+
+def _farthest_point(points: DataFrame, centres: Centres) -> list[float]:
+    nearest_distance = F.array_min(F.transform(_literal(centres), _distance_to))
+    return points.agg(F.max_by("features", nearest_distance)).first()[0]
+
+
+def _with_nearest(points: DataFrame, centres: Centres) -> DataFrame:
+    measured = points.withColumn("distances", F.transform(_literal(centres), _distance_to))
+    nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
+    return measured.withColumn("cluster", nearest).drop("distances")
+
+
+def _distance_to(centre: Column) -> Column:
+    gaps = F.zip_with("features", centre, lambda own, other: own - other)
+    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap))
 
 
-def _nearest(distances: Column) -> Column:
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _literal(centres: Centres) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")

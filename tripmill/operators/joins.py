@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tripmill.workspace import shuffle_tasks
+
 BROADCAST_LIMIT_SETTING = "spark.tripmill.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 64 << 20
 
 _FIELD_BYTES = 16
 _HOT_KEY_SHARE = 0.002
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 
 
 class Lookup:
@@ -37,7 +41,7 @@ class Lookup:
         """`rows.join(table, keys, how)` for an inner, left, semi or anti join."""
         if self.is_small:
             return rows.join(F.broadcast(self._table), list(keys), how)
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
         key = F.xxhash64(*keys)
         hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0])
         salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.amounts import valid_distance
 from tripmill.functions.picks import leader, total
-from tripmill.operators import matrices
+from tripmill.operators import solvers
 from tripmill.operators.grouping import count_by, stack
 from tripmill.operators.joins import Lookup
 from tripmill.operators.trips import having
@@ -48,7 +48,7 @@ def zone_importance(
     return _solve_cities(
         flow_counts(trips),
         "city string, zone string, arrivals bigint, score double",
-        in_task=lambda links: matrices.importance(links, damping),
+        in_task=lambda links: solvers.importance(links, damping),
         with_joins=lambda links: _importance_with_joins(links, damping),
         max_zones_in_task=max_zones_in_task,
     )
@@ -64,7 +64,7 @@ def shortest_routes(trips: DataFrame, max_zones_in_task: int = MAX_ZONES_IN_TASK
     return _solve_cities(
         having(lengths, "direct_km"),
         f"{_LINK}, shortest_km double, fewest_links int, direct_km double",
-        in_task=lambda links: matrices.shortest_routes(links),
+        in_task=lambda links: solvers.shortest_routes(links),
         with_joins=_routes_with_joins,
         max_zones_in_task=max_zones_in_task,
     )
@@ -85,7 +85,7 @@ def zone_catchments(trips: DataFrame, max_zones_in_task: int = MAX_ZONES_IN_TASK
     solved = _solve_cities(
         strongest,
         f"{_LINK}, catchment string, catchment_zones bigint",
-        in_task=lambda links: matrices.catchments(links),
+        in_task=lambda links: solvers.catchments(links),
         with_joins=_catchments_with_joins,
         max_zones_in_task=max_zones_in_task,
     )
@@ -119,7 +119,7 @@ def balance_flows(
     return _solve_cities(
         cells,
         f"{_LINK}, base_trips bigint, balanced_trips double",
-        in_task=lambda links: matrices.balance(links, sweeps),
+        in_task=lambda links: solvers.balance(links, sweeps),
         with_joins=lambda links: _balance_with_joins(links, sweeps),
         max_zones_in_task=max_zones_in_task,
     )

@@ -48,7 +48,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
 
     values, faults = {}, []
     for field in TRIP_FIELDS:
-        member = F.try_variant_get("_json", f"$.body.{field.name}", "variant")
+        member = F.try_variant_get("_json", f"$[0].{field.name}", "variant")
         kind = F.schema_of_variant(member)
         if field.dataType == DOUBLE:
             is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
@@ -58,7 +58,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
             values[field.name] = strict_timestamp(string) if field.dataType == WALL_CLOCK else string
         faults.append(F.col(field.name).isNull() & member.isNotNull() & ~F.is_variant_null(member))
 
-    is_intact = F.try_variant_get("_json", "$.seal", "bigint").eqNullSafe(F.xxhash64(text))
+    is_intact = F.try_variant_get("_json", "$[1][0].seal", "bigint").eqNullSafe(F.xxhash64(text))
     status = (
         F.when(text.isNull() | matches(text, r"[ \t\r\n]*"), "blank")
         .when(~(is_intact & text.rlike(r"\A[ \t\r\n]*\{")), "malformed")

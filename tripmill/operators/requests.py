@@ -9,7 +9,7 @@ from tripmill.operators.joins import Lookup
 from tripmill.operators.ordering import top_per_group
 from tripmill.operators.trips import DEFAULT_LISTING_LIMIT, MAX_LISTING_LIMIT, listing_order
 from tripmill.schemas import TRIP
-from tripmill.workspace import pin, run_together
+from tripmill.workspace import pin, run_together, shuffle_tasks
 
 STATS_ENDPOINTS = {"/stats/daily": ["city", "date"], "/stats/hourly": ["city", "hour"]}
 LISTING_ENDPOINT = "/trips"
@@ -48,8 +48,7 @@ def answer_trip_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     by_position, by_filter = run_together(trips.sparkSession, lambda: Lookup(answers), lambda: Lookup(lengths))
 
     # Each request grows to many rows, so they are spread over all tasks however few they are.
-    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = listings.distinct().repartition(tasks, "request_id")
+    distinct = listings.distinct().repartition(shuffle_tasks(trips.sparkSession), "request_id")
     status = F.when(~allowed, "bad_limit").when(F.col("matches").isNull(), "empty").otherwise("ok")
     listed = F.sequence(F.lit(1), F.least("row_limit", "matches"))
     slots = by_filter.join(distinct, _FILTERS).select(

@@ -72,11 +72,12 @@ def heavy_accounts(trips: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         .groupBy("share")
         .agg(F.expr(f"approx_top_k_accumulate(user_id, {counters})").alias("sketch"), trip_count())
     )
-    merged = partial.agg(
+    # With a key, even a constant one, no sketches give no row; without one, Spark fails to merge none.
+    merged = partial.groupBy(F.lit(0).alias("everyone")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("trip_count").alias("total_trips"),
     )
-    frequent = having(merged, "total_trips").selectExpr(
+    frequent = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (user_id, estimated_trips)", "total_trips"
     )
     return frequent.where(F.col("estimated_trips") >= F.col("total_trips") * (share - error))

@@ -1,6 +1,6 @@
-"""In-task solvers for the network of one city, used only once its size has been checked.
+"""Small numerical solvers that run inside a task, on input whose size the caller has checked.
 
-Each takes that city's links, one row per `zone_start` and `zone_end`.
+The network solvers take the links of one city, one row per `zone_start` and `zone_end`.
 """
 
 import sys
@@ -73,3 +73,25 @@ def balance(links: pd.DataFrame, sweeps: int) -> pd.DataFrame:
         sums = np.bincount(zone, weights=cells)[zone]
         cells = cells * np.divide(target.to_numpy(), sums, out=np.zeros_like(sums), where=sums > 0)
     return links.drop(columns=["start_target", "end_target"]).assign(balanced_trips=cells)
+
+
+def starting_centres(sample: pd.DataFrame, count: int, seed: int, tries: int = 4) -> pd.DataFrame:
+    """The centres of the best of a few k-means++ runs over `features`: `count` of them at most."""
+    points, random = np.stack(sample.features), np.random.default_rng(seed)
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
+
+    def run() -> np.ndarray:
+        centres = random.choice(points, 1)
+        while len(centres) < count and (gaps := squared_distances(centres).min(axis=0)).any():
+            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
+        for _ in range(100):
+            nearest, earlier = squared_distances(centres).argmin(axis=0), centres
+            centres = np.stack([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
+            if np.array_equal(centres, earlier):
+                break
+        return centres
+
+    best = min((run() for _ in range(tries)), key=lambda centres: squared_distances(centres).min(axis=0).sum())
+    return pd.DataFrame({"centre": list(best)})

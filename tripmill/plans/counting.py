@@ -49,6 +49,11 @@ def restore_from_log(tables: TableSet, counter_log: DataFrame) -> DataFrame:
     return restored
 
 
+def stored_counters(tables: TableSet) -> DataFrame:
+    """Both stored counter tables as one, under `JOINT_KEYS`."""
+    return stack(*(tables.read(counter).withColumn("counter_name", F.lit(counter.name)) for counter in COUNTERS))
+
+
 def reconcile(tables: TableSet, counters: DataFrame, trips: DataFrame) -> DataFrame:
     """Write counters, given under `JOINT_KEYS`, with their drift from `trips` put right.
 

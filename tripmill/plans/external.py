@@ -10,6 +10,7 @@ from tripmill.operators.trips import with_calendar
 from tripmill.plans.checks import require_equal
 from tripmill.schemas import KEYED_TRIP, TEXT, WALL_CLOCK, schema_of
 from tripmill.sources.external import ExternalTable
+from tripmill.sources.store import hex_key
 from tripmill.workspace import run_together, stage
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ def load_external(
     is sent, and counters are written as totals, never as increments: a retried task repeats its upserts.
     """
     spark = feed.sparkSession
-    key = F.lower(F.lpad(F.hex(F.monotonically_increasing_id()), 24, "0"))
+    key = hex_key(F.monotonically_increasing_id())
     trips = stage(with_calendar(feed).withColumn("_id", key).select(KEYED_TRIP.names))
     run_together(
         spark,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.operators.quality import check_messages, feed_rules, parse_trip_lines
 from tripmill.operators.trips import with_calendar
 from tripmill.schemas import EXPORT_LINES, FEED, require_columns
-from tripmill.sources.store import write_store
+from tripmill.sources.store import hex_key, write_store
 from tripmill.sources.tables import save_tables
 from tripmill.workspace import run_together, stage
 
@@ -28,13 +28,14 @@ def import_lines(lines: DataFrame, target: str) -> Intake:
     """
     is_ok = F.col("status") == "ok"
     parsed = stage(parse_trip_lines(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
+    trips = with_calendar(parsed.where(is_ok)).withColumn("_id", hex_key(F.col("line_id")))
     outputs = {
         "quarantine": parsed.where(~is_ok).select(*EXPORT_LINES.names, "status"),
         "report": parsed.groupBy("file_name", "status").agg(F.count("*").alias("line_count")),
     }
     _, saved = run_together(
         lines.sparkSession,
-        lambda: write_store(with_calendar(parsed.where(is_ok)), f"{target}/store"),
+        lambda: write_store(trips, f"{target}/store"),
         lambda: save_tables(outputs, target),
     )
     return Intake(parsed.drop("file_name", "line_text"), saved["report"])

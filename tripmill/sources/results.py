@@ -51,13 +51,13 @@ def read_result(spark: SparkSession, results_dir: str, name: str) -> DataFrame |
 
 def read_result_array(spark: SparkSession, results_dir: str, name: str) -> DataFrame:
     """The elements of a result that was published as an array, each with its `position` from 1."""
-    text = F.col("value")
-    sealed = schema_of(body=ArrayType(RESULTS[name].schema), seal=LONG)
+    text, schema = F.col("value"), RESULTS[name].schema
+    sealed = ArrayType(ArrayType(schema_of(schema, seal=LONG)))
     parsed = spark.read.text(f"{results_dir}/{name}.json", wholetext=True).select(
         F.from_json(sealed_json(text), sealed, _STRICT).alias("file"), F.xxhash64(text).alias("seal")
     )
-    body = F.when(_required(F.col("file.seal") == F.col("seal"), name), F.col("file.body"))
-    elements = parsed.select(F.posexplode(body)).select((F.col("pos") + 1).alias("position"), "col.*")
+    body = F.when(_required(F.expr("get(get(file, 1), 0).seal = seal"), name), F.col("file")[0])
+    elements = parsed.select(F.posexplode(body)).selectExpr("pos + 1 AS position", "col.*").drop("seal")
     return elements.where(_required(F.col("trip_count").isNotNull(), name))
 
 

@@ -7,6 +7,7 @@ rows, and rows are sorted within a part, so Parquet's statistics skip most of th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.wallclock import seconds_between, wall_clock
 from tripmill.operators.trips import filter_trips
 from tripmill.schemas import ENVELOPE, HOUR_COUNTS, KEYED_TRIP, TRIP, ZONE_COUNTS, schema_of
 from tripmill.sources.tableset import Layout, Table, TableSet
@@ -66,11 +67,15 @@ def as_stored(trips: DataFrame) -> DataFrame:
     return trips.withColumns(blanks).select(STORED_TRIP.names)
 
 
+def hex_key(number: Column, digits: int = 24) -> Column:
+    """A number as fixed-width hex digits, so that keys sort as their numbers do."""
+    return F.lower(F.lpad(F.hex(number), digits, "0"))
+
+
 def store_key() -> Column:
     """A stored trip's `_id`. A trip from the feed gets one of the same form: receipt time, then message."""
-    seconds = (F.col("received_at") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
-    from_feed = F.concat(F.lpad(F.hex(seconds), 8, "0"), F.lpad(F.hex("message_id"), 16, "0"))
-    return F.coalesce("_id", F.lower(from_feed))
+    seconds = seconds_between(wall_clock("1970-01-01"), F.col("received_at")).cast("long")
+    return F.coalesce("_id", F.concat(hex_key(seconds, 8), hex_key(F.col("message_id"), 16)))
 
 
 def replace_trips(tables: TableSet, trips: DataFrame, layout: Layout) -> DataFrame:

@@ -24,8 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            named = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            context.setCheckpointDir(named or _temporary_folder(context.master))
+            folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or _temporary_folder(context.master)
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 
@@ -59,6 +59,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 
