@@ -68,17 +68,16 @@ def exact_mean(places: int = 2, half_even: bool = False) -> Column:
 
     A tie goes away from zero, or to the even digit if `half_even` is set.
     """
-    count = F.nullif(F.col("amounts"), F.lit(0)).cast(_COUNT)
-    unit = F.lit(Decimal(1).scaleb(-places))
-    step = count * unit
-
+    count = F.col("amounts").cast(_COUNT)
+    half_unit = Decimal(5).scaleb(-places - 1)
     carried = F.pmod(F.col("whole"), count)
     rest = carried + F.col("fraction").cast("decimal(36,18)")
-    left_over = F.pmod(rest, step)
-    whole_part = ((F.col("whole") - carried) / count).cast("decimal(28,6)")
-    below = whole_part + ((rest - left_over) / count).cast("decimal(28,6)")
-
-    tie_goes_up = F.pmod(below, unit * 2) != 0 if half_even else below >= 0
-    goes_up = (left_over * 2 > step) | ((left_over * 2 == step) & tie_goes_up)
-    mean = F.when(goes_up, below + unit).otherwise(below)
-    return mean.cast("double") + F.col("huge") / count * _HUGE_SCALE
+
+    # The mean is cut down to a multiple of half a unit, where both divisions are exact. If anything was cut
+    # off, a nudge upwards keeps the result from being taken for a tie.
+    cut_off = F.pmod(rest, count * half_unit)
+    nudge = F.when(cut_off > 0, half_unit / 2).otherwise(0)
+    parts = ((F.col("whole") - carried) / count, (rest - cut_off) / count)
+    close = sum((part.cast("decimal(30,8)") for part in parts), nudge)
+    mean = (F.bround if half_even else F.round)(close, places)
+    return F.when(F.col("amounts") > 0, mean.cast("double") + F.col("huge") / count * _HUGE_SCALE)

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tripmill.workspace import shuffle_tasks
+from tripmill.workspace import pin, shuffle_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.tripmill.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 64 << 20
 
 _FIELD_BYTES = 16
-_HOT_KEY_SHARE = 0.002
+# Frequent keys are found in this share of the rows. The sample affects only the balance, never the result.
+_KEY_SAMPLE = 0.01
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 _SALTS_PER_TASK = 8
 
@@ -41,14 +42,24 @@ class Lookup:
         """`rows.join(table, keys, how)` for an inner, left, semi or anti join."""
         if self.is_small:
             return rows.join(F.broadcast(self._table), list(keys), how)
-        salts = _SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
-        key = F.xxhash64(*keys)
-        hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0])
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
-        salted = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
-        every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
-        copied = self._table.withColumn("_salt", F.explode(every_salt))
-        return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return _salted_join(rows, self._table, keys, how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Split each frequent key of `rows` in proportion to its share, and repeat its table rows to match."""
+    key, slots = F.xxhash64(*keys), _SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    seen = pin(rows.select(key.alias("_key")).sample(_KEY_SAMPLE, seed=0).groupBy("_key").count())
+    share = F.col("count") / seen.agg(F.sum("count")).scalar()
+    # The shares sum to one, so fewer than `slots` keys can have more than one salt.
+    frequent = seen.select("_key", F.ceil(share * slots).alias("_salts")).where("_salts > 1")
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(frequent), key == F.col("_key"), "left").select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.workspace import pin
+from tripmill.workspace import pin, shuffle_tasks
 
 Order = Sequence[str | Column]
 
@@ -20,6 +20,11 @@ def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
 
 
+def slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Give each slice its own task, for a window by `slice`. Hashing would pile some onto the same one."""
+    return sliced.repartitionById(shuffle_tasks(sliced.sparkSession), "slice")
+
+
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
     """Number all rows from 1 in `order`. Each slice numbers its own and adds the sizes of those before."""
     ordered = in_slices(rows, order).sortWithinPartitions(*order)
@@ -46,9 +51,9 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, measu
         (F.sum("subtotal").over(group.orderBy("_cell.slice")) - F.col("subtotal")).alias("_before"),
         F.sum("subtotal").over(group).alias("group_total"),
     )
-    so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.join(offsets, "_cell")
+        slice_per_task(sliced.join(offsets, "_cell"))
         .withColumn("running_total", F.col("_before") + F.sum(measure).over(so_far))
         .drop("_cell", "_before", "slice")
     )

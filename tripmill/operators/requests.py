@@ -1,15 +1,16 @@
 """Answering a whole log of service requests at once. Each distinct question is worked out only once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.functions.wallclock import hour_number
 from tripmill.operators.dashboard import EVERYTHING, counts_by_selection, matching_filters
-from tripmill.operators.grouping import aggregate_each, trip_count
+from tripmill.operators.grouping import aggregate_each, count_by, sum_by, trip_count
 from tripmill.operators.joins import Lookup
 from tripmill.operators.ordering import top_per_group
 from tripmill.operators.trips import DEFAULT_LISTING_LIMIT, MAX_LISTING_LIMIT, listing_order
 from tripmill.schemas import TRIP
-from tripmill.workspace import pin, run_together, shuffle_tasks
+from tripmill.workspace import pin, shuffle_tasks
 
 STATS_ENDPOINTS = {"/stats/daily": ["city", "date"], "/stats/hourly": ["city", "hour"]}
 LISTING_ENDPOINT = "/trips"
@@ -43,9 +44,8 @@ def answer_trip_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     )
     allowed = F.col("row_limit").between(1, MAX_LISTING_LIMIT)
     questions = listings.where(allowed).groupBy(*_FILTERS).agg(F.max("row_limit").alias("longest"))
-    answers = pin(_first_matches(trips, questions))
-    lengths = answers.groupBy(*_FILTERS).agg(F.max("position").alias("matches"))
-    by_position, by_filter = run_together(trips.sparkSession, lambda: Lookup(answers), lambda: Lookup(lengths))
+    by_filter = Lookup(pin(_reach_of(questions, trips)))
+    by_position = Lookup(pin(_first_matches(trips, by_filter)))
 
     # Each request grows to many rows, so they are spread over all tasks however few they are.
     distinct = listings.distinct().repartition(shuffle_tasks(trips.sparkSession), "request_id")
@@ -61,21 +61,38 @@ def answer_trip_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     return answered.select("request_id", "position", "status", *TRIP.names)
 
 
-def _first_matches(trips: DataFrame, questions: DataFrame) -> DataFrame:
-    """For each pair of filters in `questions`, as many of its first trips as any request wants.
+def _reach_of(questions: DataFrame, trips: DataFrame) -> DataFrame:
+    """For each question that has `matches`: their number, and the `last_slot` that its longest listing needs.
 
-    A trip can only be early under a wider filter if it is early within its own city and date, so the
-    trips are cut down to those before they are copied to the four filters that they pass.
+    Counts per hour are enough to tell, and they spare sorting all the trips that depart after it.
     """
-    early = top_per_group(trips, ["city", "date"], listing_order(), MAX_LISTING_LIMIT, spread=True)
-    candidates = (
-        early.withColumn("city_filter", matching_filters("city"))
-        .withColumn("date_filter", matching_filters("date"))
-        .join(questions, _FILTERS)
+    cells = count_by(trips, "city", "date", _slot().alias("slot"))
+    slots = sum_by(_under_each_filter(cells).drop("city", "date"), [*_FILTERS, "slot"]).join(questions, _FILTERS)
+    before = F.sum("trip_count").over(Window.partitionBy(*_FILTERS).orderBy("slot")) - F.col("trip_count")
+    return (
+        slots.withColumn("needed", F.when(before < F.col("longest"), F.col("slot")))
+        .groupBy(*_FILTERS, "longest")
+        .agg(F.sum("trip_count").alias("matches"), F.max("needed").alias("last_slot"))
     )
-    ranked = top_per_group(candidates, _FILTERS, listing_order(), MAX_LISTING_LIMIT, spread=True)
+
+
+def _first_matches(trips: DataFrame, reach: Lookup) -> DataFrame:
+    """For each pair of filters, as many of its first trips as any request wants."""
+    candidates = reach.join(_under_each_filter(trips.withColumn("slot", _slot())), _FILTERS, "inner")
+    early = candidates.where(F.col("slot") <= F.col("last_slot"))
+    ranked = top_per_group(early, _FILTERS, listing_order(), MAX_LISTING_LIMIT, spread=True)
     return ranked.where(F.col("position") <= F.col("longest")).select(*_FILTERS, "position", *TRIP.names)
 
 
+def _under_each_filter(rows: DataFrame) -> DataFrame:
+    """Each row once for every pair of a city and a date filter that it passes: four times at most."""
+    return rows.withColumn("city_filter", matching_filters("city")).withColumn("date_filter", matching_filters("date"))
+
+
+def _slot() -> Column:
+    """The hour of departure, in listing order: trips without a timestamp come last."""
+    return F.coalesce(hour_number(), F.lit(2**63 - 1))
+
+
 def _filter_on(parameter: str) -> Column:
     return F.coalesce(parameter, F.lit(EVERYTHING)).alias(f"{parameter}_filter")

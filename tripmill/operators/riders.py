@@ -7,7 +7,7 @@ from tripmill.functions import wallclock
 from tripmill.functions.amounts import valid_distance
 from tripmill.functions.picks import total
 from tripmill.operators.grouping import aggregate_each, trip_count
-from tripmill.operators.ordering import in_slices
+from tripmill.operators.ordering import in_slices, slice_per_task
 from tripmill.operators.trips import having
 from tripmill.operators.versions import latest_copies
 from tripmill.workspace import pin
@@ -78,7 +78,7 @@ def rider_journeys(trips: DataFrame, connection_minutes: int = CONNECTION_MINUTE
         "timestamp AS first_departure",
     )
     sliced = in_slices(legs, _JOURNEY_ORDER).selectExpr("*", "first_departure AS last_departure", "1L AS legs")
-    pieces = pin(_chain(sliced, "slice", F.lit(True), connection_minutes))
+    pieces = pin(_chain(slice_per_task(sliced), "slice", F.lit(True), connection_minutes))
 
     at_edge = F.col("is_first") | F.col("is_last")
     stitched = _chain(pieces.where(at_edge), "user_id", F.col("is_first"), connection_minutes)

@@ -44,9 +44,9 @@ class Layout:
         rows = rows.withColumn(self.name, self.part())
         if not self.order:
             return rows.hint("rebalance", self.name)
-        # The source partition is the last sort key, so that even equal rows can go to different tasks.
-        spread = rows.withColumn("_source", F.spark_partition_id())
-        ranged = spread.repartitionByRange(self.name, *self.order, "_source").drop("_source")
+        # A last key that differs from row to row, or at least from task to task, lets a hot key be split.
+        spread = rows.withColumn("_spread", F.hash(*rows.columns, F.spark_partition_id()))
+        ranged = spread.repartitionByRange(self.name, *self.order, "_spread").drop("_spread")
         return ranged.sortWithinPartitions(self.name, *self.order)
 
 

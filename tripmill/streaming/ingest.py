@@ -23,7 +23,9 @@ ON_TIME_SECONDS = 2 * 3600
 _TIMINGS = ("on_time", "late", "early", "undated")
 
 # A redelivery repeats its message's time of receipt, so its first delivery can only be in that day's part.
-MESSAGES = Table("messages", FEED, layout=Layout("day_number", lambda: wallclock.day_number("received_at")))
+MESSAGES = Table(
+    "messages", FEED, layout=Layout("day_number", lambda: wallclock.day_number("received_at"), ("message_id",))
+)
 MAIN = Table("main", FEED)
 BACKFILL = Table("backfill", FEED)
 FEED_DELAYS = Table(
@@ -48,16 +50,12 @@ def ingest_trips(feed: DataFrame, target: str, every: str | None = None) -> Stre
 
 
 def _store_and_count(tables: TableSet, trips: DataFrame) -> None:
-    trips.persist()
-    try:
-        run_together(
-            tables.spark,
-            lambda: tables.append(trips_table(tables), trips),
-            lambda: tables.merge(HOUR_COUNTERS, city_hour_counts(trips), merge_counts),
-            lambda: tables.merge(ZONE_COUNTERS, city_zone_counts(trips), merge_counts),
-        )
-    finally:
-        trips.unpersist()
+    run_together(
+        tables.spark,
+        lambda: tables.append(trips_table(tables), trips),
+        lambda: tables.merge(HOUR_COUNTERS, city_hour_counts(trips), merge_counts),
+        lambda: tables.merge(ZONE_COUNTERS, city_zone_counts(trips), merge_counts),
+    )
 
 
 def drop_redeliveries(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
