@@ -76,7 +76,8 @@ def test_a_writer_clears_away_only_what_it_wrote_and_replaced_itself(spark, targ
     monkeypatch.setattr(tableset, "GRACE_COMMITS", 1)
     earlier_run = TableSet(spark, target)
     with earlier_run.transaction():
-        inherited = earlier_run.replace(PLAIN, spark.range(1))
+        earlier_run.replace(PLAIN, spark.range(1))
+    inherited = earlier_run.read(PLAIN)
     tables = TableSet(spark, target)
     for size in range(2, 7):
         with tables.transaction():

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tripmill.functions.picks import total
 from tripmill.schemas import DISTANCE_RANGE_KM, DOUBLE, LONG, PRICE_RANGE_EUR, schema_of
 
 EXACT_SUM = schema_of(amounts=LONG, whole=DecimalType(38, 0), fraction=DecimalType(38, 18), huge=DOUBLE)
@@ -40,27 +41,31 @@ def valid_price() -> Column:
     return F.when(F.col("price_eur").between(*PRICE_RANGE_EUR), F.col("price_eur"))
 
 
-def as_cents(column: str) -> Column:
-    """An everyday amount, with at most two decimals, in hundredths; null for any other value.
+def split_amount(column: str) -> dict[str, Column]:
+    """The two columns that `exact_sum` adds up.
 
-    Integers add several times faster than decimals, so scans sum these and leave only the rare other
-    values to decimal arithmetic.
+    `cents` holds an everyday amount, with at most two decimals, and `unusual` any other finite value.
+    Integers add several times faster than decimals, so only the rare unusual values pay for the latter.
     """
     cents = F.rint(F.col(column) * 100)
-    return F.when((cents / 100 == F.col(column)) & (F.abs(cents) < _MAX_CENTS), cents.cast("long"))
-
-
-def exact_terms(value: Column, times: Column, cents: Column) -> dict[str, Column]:
-    """The `whole`, `fraction` and `huge` terms of `value * times + cents / 100`; a null value adds nothing."""
-    exact = value.try_cast("decimal(38,18)")
-    known = F.coalesce(exact, F.lit(0))
-    repeats = times.cast(_COUNT)
-    hundredths = (cents.cast("decimal(19,0)") * Decimal("0.01")).cast("decimal(19,2)")
-    return {
-        "whole": F.floor(known) * repeats,
-        "fraction": F.pmod(known, F.lit(Decimal(1))) * repeats + hundredths,
-        "huge": F.when(value.isNotNull() & exact.isNull(), value / _HUGE_SCALE * times).otherwise(0.0),
-    }
+    is_everyday = (cents / 100 == F.col(column)) & (F.abs(cents) < _MAX_CENTS)
+    return {"cents": F.when(is_everyday, cents.cast("long")), "unusual": F.when(~is_everyday, finite(column))}
+
+
+def exact_sum() -> list[Column]:
+    """Aggregates for the `EXACT_SUM` columns, over rows that have the columns of `split_amount`."""
+
+    def sum_of_unusual(term: str) -> Column:
+        return F.expr(f"coalesce(sum({term}) FILTER (WHERE unusual IS NOT NULL), 0)")
+
+    exact = "try_cast(unusual AS decimal(38,18))"
+    everyday = (total("cents").cast("decimal(19,0)") * Decimal("0.01")).cast("decimal(19,2)")
+    return [
+        (F.count("cents") + F.count("unusual")).alias("amounts"),
+        sum_of_unusual(f"cast(floor({exact}) AS decimal(28,0))").alias("whole"),
+        (sum_of_unusual(f"cast(pmod({exact}, 1) AS decimal(26,18))") + everyday).alias("fraction"),
+        sum_of_unusual(f"if({exact} IS NULL, unusual / {_HUGE_SCALE}, 0)").alias("huge"),
+    ]
 
 
 def exact_mean(places: int = 2, half_even: bool = False) -> Column:

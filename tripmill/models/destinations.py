@@ -10,6 +10,7 @@ from tripmill.functions.picks import leader
 from tripmill.operators.grouping import count_by, sum_by
 from tripmill.operators.joins import Lookup
 from tripmill.operators.trips import having
+from tripmill.operators.zones import FLOW_KEYS
 from tripmill.schemas import LONG, TEXT, schema_of
 from tripmill.workspace import pin, run_together
 
@@ -31,27 +32,36 @@ TABLES = {
 
 def fit_destinations(trips: DataFrame) -> dict[str, DataFrame]:
     """Learn `TABLES` from the trips whose city and two zones are known."""
-    flows = pin(count_by(having(trips, "city", "zone_start", "zone_end"), *_KEYS["route"], "zone_end"))
+    rides = pin(count_by(having(trips, *FLOW_KEYS), "user_id", *FLOW_KEYS))
+    flows = pin(sum_by(rides.drop("user_id"), FLOW_KEYS))
 
     # Riders come back the way they went, so a trip is also evidence for the opposite direction, provided
     # that trips are known to end there.
-    ways_back = flows.selectExpr("user_id", "city", "zone_end AS zone_start", "zone_start AS zone_end", "trip_count")
-    arrival_zones = Lookup(pin(flows.select("city", "zone_end").distinct()))
-    both_ways = having(flows.unionByName(arrival_zones.join(ways_back, ["city", "zone_end"], "semi")), "user_id")
-    return {name: _favourites(both_ways if "user_id" in keys else flows, name) for name, keys in _KEYS.items()}
+    outward = having(rides, "user_id")
+    back = outward.withColumns({"zone_start": F.col("zone_end"), "zone_end": F.col("zone_start")})
+    arrival_zones = Lookup(flows.select("city", "zone_end").distinct())
+    both_ways = outward.unionByName(arrival_zones.join(back, ["city", "zone_end"], "semi"))
+    return {
+        "route": _favourites(both_ways, "route"),
+        "home": _favourites(both_ways, "home").where(F.col("home_trips") >= HABIT_TRIPS),
+        "baseline": _favourites(flows, "baseline"),
+        "fallback": _favourites(flows, "fallback"),
+    }
 
 
 def predict_destinations(trips: DataFrame, model: Mapping[str, DataFrame]) -> DataFrame:
     """Add `predicted_zone`, and `baseline_zone`: the most frequent arrival from the same departure zone."""
     lookups = run_together(trips.sparkSession, *(partial(Lookup, model[name]) for name in _KEYS))
-    matched = trips
+    matched, was_shuffled = trips, False
     for lookup, keys in zip(lookups, _KEYS.values(), strict=True):
+        if was_shuffled and not lookup.is_small:
+            # A large lookup reads its other side twice, which would repeat the join before it.
+            matched = pin(matched)
         matched = lookup.join(matched, keys)
+        was_shuffled |= not lookup.is_small
     usual_route = F.when(F.col("route_trips") >= HABIT_TRIPS, F.col("route_zone"))
-    is_away = (F.col("home_trips") >= HABIT_TRIPS) & (F.col("home_zone") != F.col("zone_start"))
-    predicted = F.coalesce(
-        usual_route, F.when(is_away, F.col("home_zone")), "route_zone", "baseline_zone", "fallback_zone"
-    )
+    way_home = F.nullif("home_zone", "zone_start")
+    predicted = F.coalesce(usual_route, way_home, "route_zone", "baseline_zone", "fallback_zone")
     return matched.select(*trips.columns, "baseline_zone", predicted.alias("predicted_zone"))
 
 

@@ -87,7 +87,7 @@ def weekday_counts(trips: DataFrame) -> DataFrame:
 
 def city_stats(trips: DataFrame, half_even: bool = False) -> DataFrame:
     """Trips per city, with the exact mean of their finite distances to two places."""
-    totals = trip_totals(trips, {"cities": ["city"]}, measured=["cities"])
+    totals = trip_totals(trips, {"cities": ["city"]})
     return totals.select("city", exact_mean(half_even=half_even).alias("avg_distance"), "trip_count")
 
 
@@ -111,7 +111,7 @@ def live_result(trips: DataFrame, name: str) -> DataFrame:
 def result_totals(trips: DataFrame, names: Collection[str] = tuple(RESULTS)) -> DataFrame:
     """The additive totals behind `avg_distance` and the other named results, from a single scan."""
     groupings = {name: RESULTS[name].keys for name in RESULTS if name in (*names, "avg_distance")}
-    return trip_totals(with_zone(trips), groupings, measured=["avg_distance"])
+    return trip_totals(with_zone(trips), groupings)
 
 
 def result_from_totals(totals: DataFrame, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.amounts import exact_mean, exact_terms
+from tripmill.functions.amounts import exact_mean, exact_sum, split_amount
 from tripmill.functions.picks import leader, peak_hour, total
 from tripmill.operators.aggregates import DEFAULT_TOP_ZONES, rank_cities, top_zones, with_zone
 from tripmill.operators.grouping import grouping_of, stack, sum_by, trip_totals
@@ -37,14 +37,12 @@ def headline_figures(stats: DataFrame) -> DataFrame:
     `avg_distance` describes the typical city, not the typical trip: it is the unweighted mean of the
     cities' means, to one place, and 0 if no city has one.
     """
-    terms = exact_terms(F.col("avg_distance"), times=F.lit(1), cents=F.lit(0))
-    figures = stats.agg(
+    figures = stats.withColumns(split_amount("avg_distance")).agg(
         total("trip_count").alias("total_trips"),
         F.count("*").alias("city_count"),
         leader("city").alias("top_city"),
         leader("city", "avg_distance").alias("longest_city"),
-        F.count("avg_distance").alias("amounts"),
-        *(F.sum(term).alias(name) for name, term in terms.items()),
+        *exact_sum(),
     )
     mean = F.coalesce(exact_mean(places=1), F.lit(0.0)).alias("avg_distance")
     return figures.select("total_trips", "city_count", mean, "top_city", "longest_city")
@@ -77,7 +75,7 @@ def zone_shares(counts: DataFrame, limit: int = DEFAULT_TOP_ZONES) -> DataFrame:
 
 def dashboard_summary(trips: DataFrame) -> DataFrame:
     """The five headline figures per selection. Only the peak hour depends on the selection."""
-    totals = pin(trip_totals(trips, {"cities": ["city"], "hourly": ["city", "hour"]}, measured=["cities"]))
+    totals = pin(trip_totals(trips, {"cities": ["city"], "hourly": ["city", "hour"]}))
     figures = headline_figures(_city_stats(totals)).select(F.struct("*")).scalar()
     # The picker offers all cities even when there are no trips.
     always = trips.sparkSession.range(1).select(F.lit(EVERYTHING).alias("selection"))
@@ -94,7 +92,7 @@ def dashboard_charts(trips: DataFrame, days: int = CHART_DAYS, zones: int = DEFA
     'daily' and 'hourly' are drawn for every selection; 'cities' and 'zones' only for all cities together.
     """
     groupings = {"daily": ["city", "date"], "hourly": ["city", "hour"], "cities": ["city"], "zones": ["zone"]}
-    totals = pin(trip_totals(with_zone(trips), groupings, measured=["cities"]))
+    totals = pin(trip_totals(with_zone(trips), groupings))
 
     def series(chart: str, key: str) -> DataFrame:
         return counts_by_selection(having(grouping_of(totals, chart), key), [key])

@@ -1,13 +1,12 @@
 """Building blocks for counting: several groupings in one scan, and totals that can be merged."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.amounts import as_cents, exact_terms, finite
-from tripmill.functions.picks import total
+from tripmill.functions.amounts import exact_sum, split_amount
 
 Groupings = Mapping[str, Sequence[str]]
 
@@ -50,27 +49,12 @@ def aggregate_each(rows: DataFrame, groupings: Groupings, *measures: Column) ->
     return grouped.agg(F.coalesce(*labels).alias("grouping"), *measures)
 
 
-def trip_totals(trips: DataFrame, groupings: Groupings, measured: Collection[str]) -> DataFrame:
+def trip_totals(trips: DataFrame, groupings: Groupings) -> DataFrame:
     """Additive totals for several groupings, from one scan.
 
-    Every group has `trip_count`. Those of the groupings named in `measured` also have the `EXACT_SUM`
-    columns of their finite distances, from which `exact_mean` gives the mean.
+    Every group has `trip_count`, and the `EXACT_SUM` of its distances, from which `exact_mean` gives the mean.
     """
-    cents = as_cents("distance_km")
-    prepared = trips.withColumns({"cents": cents, "unusual_km": F.when(cents.isNull(), finite("distance_km"))})
-    finer = {name: [*keys, "unusual_km"] if name in measured else keys for name, keys in groupings.items()}
-    cells = aggregate_each(
-        prepared,
-        finer,
-        trip_count(),
-        F.count(finite("distance_km")).alias("amounts"),
-        total("cents").alias("cents"),
-    )
-    terms = exact_terms(F.col("unusual_km"), F.col("trip_count"), F.col("cents"))
-    is_measured = F.col("grouping").isin(*measured)
-    sums = (F.when(is_measured, term).alias(name) for name, term in {"amounts": F.col("amounts"), **terms}.items())
-    keys = ["grouping", *_all_keys(groupings)]
-    return sum_by(cells.select(*keys, "trip_count", *sums), keys)
+    return aggregate_each(trips.withColumns(split_amount("distance_km")), groupings, trip_count(), *exact_sum())
 
 
 def grouping_of(rows: DataFrame, name: str) -> DataFrame:

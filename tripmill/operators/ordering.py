@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.workspace import pin, shuffle_tasks
+from tripmill.workspace import in_one_partition, pin, shuffle_tasks
 
 Order = Sequence[str | Column]
 
@@ -26,23 +26,27 @@ def slice_per_task(sliced: DataFrame) -> DataFrame:
 
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
-    """Number all rows from 1 in `order`. Each slice numbers its own and adds the sizes of those before."""
-    ordered = in_slices(rows, order).sortWithinPartitions(*order)
-    numbered = pin(ordered.withColumn("_serial", F.monotonically_increasing_id()))
-    shifts, position = {}, 1
-    for index, first, size in sorted(numbered.groupBy("slice").agg(F.min("_serial"), F.count("*")).collect()):
-        shifts[index] = position - first
-        position += size
-    listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    shift = F.get(F.expr(f"array({listed})"), "slice")
-    return numbered.withColumn("position", (F.col("_serial") + shift).cast("int")).drop("slice", "_serial")
+    """Number all rows from 1 in `order`."""
+    counted = with_running_total(rows.withColumn("_one", F.lit(1)), [], order, "_one")
+    return counted.select(*rows.columns, F.col("running_total").cast("int").alias("position"))
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, measure: str) -> DataFrame:
     """Add `running_total`, the group's sum of `measure` up to each row, and `group_total`.
 
-    A large group spans many slices, and only their subtotals meet in one task. Null keys form a group.
+    Unless the rows fit one partition, they are cut into slices. A large group then spans many slices, and
+    only their subtotals meet in one task. Null keys form a group.
     """
+
+    def so_far(*within: str) -> Column:
+        in_order = Window.partitionBy(*within).orderBy(*order)
+        return F.sum(measure).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    rows = pin(rows)
+    if in_one_partition(rows):
+        group_total = F.sum(measure).over(Window.partitionBy(*keys))
+        return rows.withColumns({"group_total": group_total, "running_total": so_far(*keys)})
+
     sliced = pin(in_slices(rows, [*keys, *order])).withColumn("_cell", F.struct("slice", *keys))
     group = Window.partitionBy(*(f"_cell.{key}" for key in keys))
     subtotals = sliced.groupBy("_cell").agg(F.sum(measure).alias("subtotal"))
@@ -51,10 +55,9 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, measu
         (F.sum("subtotal").over(group.orderBy("_cell.slice")) - F.col("subtotal")).alias("_before"),
         F.sum("subtotal").over(group).alias("group_total"),
     )
-    so_far = Window.partitionBy("slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         slice_per_task(sliced.join(offsets, "_cell"))
-        .withColumn("running_total", F.col("_before") + F.sum(measure).over(so_far))
+        .withColumn("running_total", F.col("_before") + so_far("slice", *keys))
         .drop("_cell", "_before", "slice")
     )
 

@@ -5,6 +5,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tripmill.functions.amounts import valid_distance, valid_price
 from tripmill.functions.picks import total
@@ -29,10 +30,13 @@ from tripmill.schemas import (
     TRIP,
     TRIP_FIELDS,
     WALL_CLOCK,
+    with_types,
 )
 
 MAX_TRIP_AGE_DAYS = 365
 
+_LINE_MEMBERS = with_types(TRIP_FIELDS, timestamp=TEXT)
+
 # The profile holds every column's values in one table, in the slot for their type.
 _PROFILE_SLOTS = {"text": (TEXT,), "number": (DOUBLE, INT), "moment": (WALL_CLOCK,)}
 
@@ -43,31 +47,30 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     The other statuses are 'blank', 'malformed' (not exactly one JSON object) and 'bad_value' (a trip field
     of the wrong form). Nothing is coerced: a quoted number or a numeric id is a bad value.
     """
-    text = F.col("line_text")
-    parsed = lines.withColumn("_json", F.try_parse_json(sealed_json(text)))
-
-    values, faults = {}, []
-    for field in TRIP_FIELDS:
-        member = F.try_variant_get("_json", f"$[0].{field.name}", "variant")
-        kind = F.schema_of_variant(member)
-        if field.dataType == DOUBLE:
-            is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-            values[field.name] = F.when(is_number, member.try_cast("double"))
-        else:
-            string = F.when(kind == "STRING", member.try_cast("string"))
-            values[field.name] = strict_timestamp(string) if field.dataType == WALL_CLOCK else string
-        faults.append(F.col(field.name).isNull() & member.isNotNull() & ~F.is_variant_null(member))
-
+    text, members = F.col("line_text"), F.col("_members")
+    decoded = (
+        lines.withColumn("_json", F.try_parse_json(sealed_json(text)))
+        .withColumn("_members", F.try_variant_get("_json", "$[0]", _LINE_MEMBERS.simpleString()))
+        .withColumn("_departure", strict_timestamp(members["timestamp"]))
+    )
     is_intact = F.try_variant_get("_json", "$[1][0].seal", "bigint").eqNullSafe(F.xxhash64(text))
+    bad_timestamp = members["timestamp"].isNotNull() & F.col("_departure").isNull()
     status = (
         F.when(text.isNull() | matches(text, r"[ \t\r\n]*"), "blank")
         .when(~(is_intact & text.rlike(r"\A[ \t\r\n]*\{")), "malformed")
-        .when(reduce(or_, faults), "bad_value")
+        .when(reduce(or_, map(_is_of_wrong_kind, _LINE_MEMBERS), bad_timestamp), "bad_value")
         .otherwise("ok")
     )
-    decoded = parsed.withColumns(values).withColumn("status", status)
-    accepted = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in TRIP_FIELDS.names)
-    return decoded.select(*lines.columns, "status", *accepted)
+    values = {name: members[name] for name in TRIP_FIELDS.names} | {"timestamp": F.col("_departure")}
+    accepted = (F.when(F.col("status") == "ok", value).alias(name) for name, value in values.items())
+    return decoded.withColumn("status", status).select(*lines.columns, "status", *accepted)
+
+
+def _is_of_wrong_kind(field: StructField) -> Column:
+    """Whether a member is neither null nor the JSON number or string that it should be; null if absent."""
+    kind = F.schema_of_variant(F.try_variant_get("_json", f"$[0].{field.name}", "variant"))
+    allowed = ("BIGINT", "DOUBLE", "DECIMAL") if field.dataType == DOUBLE else ("STRING",)
+    return ~F.substring_index(kind, "(", 1).isin("VOID", *allowed)
 
 
 def feed_rules() -> dict[str, Column]:

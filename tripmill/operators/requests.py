@@ -50,7 +50,7 @@ def answer_trip_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     # Each request grows to many rows, so they are spread over all tasks however few they are.
     distinct = listings.distinct().repartition(shuffle_tasks(trips.sparkSession), "request_id")
     status = F.when(~allowed, "bad_limit").when(F.col("matches").isNull(), "empty").otherwise("ok")
-    listed = F.sequence(F.lit(1), F.least("row_limit", "matches"))
+    listed = F.sequence(F.lit(1), F.least("row_limit", "matches").cast("int"))
     slots = by_filter.join(distinct, _FILTERS).select(
         "request_id",
         *_FILTERS,

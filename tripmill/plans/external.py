@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.operators.counters import city_hour_counts, city_zone_counts
 from tripmill.operators.trips import with_calendar
 from tripmill.plans.checks import require_equal
-from tripmill.schemas import KEYED_TRIP, TEXT, WALL_CLOCK, schema_of
+from tripmill.schemas import KEYED_TRIP, TEXT, WALL_CLOCK, with_types
 from tripmill.sources.external import ExternalTable
 from tripmill.sources.store import hex_key
 from tripmill.workspace import run_together, stage
@@ -16,7 +16,7 @@ from tripmill.workspace import run_together, stage
 log = logging.getLogger(__name__)
 
 # Document databases know only instants, to the millisecond, so a wall-clock time travels as sortable text.
-DOCUMENT = schema_of(**{field.name: field.dataType for field in KEYED_TRIP} | {"timestamp": TEXT})
+DOCUMENT = with_types(KEYED_TRIP, timestamp=TEXT)
 
 # A primary key can be neither null nor empty, so such counters are stored under these values.
 UNKNOWN_TEXT = "(unknown)"

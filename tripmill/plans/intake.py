@@ -10,7 +10,7 @@ from tripmill.operators.trips import with_calendar
 from tripmill.schemas import EXPORT_LINES, FEED, require_columns
 from tripmill.sources.store import hex_key, write_store
 from tripmill.sources.tables import save_tables
-from tripmill.workspace import run_together, stage
+from tripmill.workspace import run_together, spread_out, stage
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,8 @@ def import_lines(lines: DataFrame, target: str) -> Intake:
     Lines that cannot be read go to `target/quarantine`, and the report counts lines per file and status.
     """
     is_ok = F.col("status") == "ok"
-    parsed = stage(parse_trip_lines(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
+    judged = parse_trip_lines(spread_out(lines, "line_id"))
+    parsed = stage(judged.withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
     trips = with_calendar(parsed.where(is_ok)).withColumn("_id", hex_key(F.col("line_id")))
     outputs = {
         "quarantine": parsed.where(~is_ok).select(*EXPORT_LINES.names, "status"),

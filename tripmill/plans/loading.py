@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -49,7 +50,7 @@ def full_reload(feed: DataFrame, target: str, layout: Layout | None = None, load
         tables.clear()
         run_together(
             tables.spark,
-            lambda: replace_trips(tables, trips, layout or layout_for(feed)),
+            lambda: replace_trips(tables, trips, layout or layout_for(tables, feed)),
             lambda: tables.replace(HOUR_COUNTERS, city_hour_counts(trips)),
             lambda: tables.replace(ZONE_COUNTERS, city_zone_counts(trips)),
         )
@@ -104,28 +105,37 @@ def append_increments(tables: TableSet, increments: Mapping[str, DataFrame]) ->
 
     The first message about a trip wins and stored rows never change. Each increment is committed under its
     name, so those that an earlier run finished are skipped. Messages without a trip_id are set aside.
+    The store's ids are searched once for all the increments together, since that is the costly step.
     """
-    before, appended = stored_trips(tables).count(), 0
-    for name, messages in increments.items():
-        if not tables.has(f"append/{name}"):
-            with tables.transaction(f"append/{name}"):
-                appended += _append_new_trips(tables, messages)
-    require_equal(store=stored_trips(tables).count(), start_plus_appended=before + appended)
+    pending = {name: messages for name, messages in increments.items() if not tables.has(f"append/{name}")}
+    if not pending:
+        return 0
+    backlog = stack(*(messages.withColumn("increment", F.lit(name)) for name, messages in pending.items()))
+    before, new_trips, unidentified = run_together(
+        tables.spark,
+        stored_trips(tables).count,
+        lambda: pin(_unknown_trips(tables, backlog)),
+        lambda: pin(_newly_unidentified(tables, backlog)),
+    )
+    for name in pending:
+        is_own = F.col("increment") == name
+        with tables.transaction(f"append/{name}"):
+            run_together(
+                tables.spark,
+                partial(tables.append, trips_table(tables), _as_trips(new_trips.where(is_own))),
+                partial(tables.append, SET_ASIDE, _as_trips(unidentified.where(is_own))),
+            )
+    appended, after = run_together(tables.spark, new_trips.count, stored_trips(tables).count)
+    require_equal(store=after, start_plus_appended=before + appended)
     log.info("appended %d trips to %d", appended, before)
     return appended
 
 
-def _append_new_trips(tables: TableSet, messages: DataFrame) -> int:
-    candidates = Lookup(having(messages, "trip_id").select("trip_id").distinct())
-    known = candidates.join(stored_trips(tables).select("trip_id"), ["trip_id"], "semi").distinct()
-    new = pin(earliest_messages(messages).join(known, "trip_id", "anti"))
-    count, *_ = run_together(
-        tables.spark,
-        new.count,
-        lambda: tables.append(trips_table(tables), as_stored(with_calendar(new))),
-        lambda: _set_aside_unidentified(tables, messages),
-    )
-    return count
+def _unknown_trips(tables: TableSet, messages: DataFrame) -> DataFrame:
+    """The first message about each trip that the store lacks."""
+    first = pin(earliest_messages(messages))
+    known = Lookup(first.select("trip_id")).join(stored_trips(tables).select("trip_id"), ["trip_id"], "semi")
+    return first.join(known.distinct(), "trip_id", "anti")
 
 
 def trips_from_feed(tables: TableSet) -> DataFrame:
@@ -139,7 +149,7 @@ def store_latest_copies(trips: DataFrame, target: str) -> TableSet:
     with tables.transaction():
         run_together(
             tables.spark,
-            lambda: replace_trips(tables, latest_copies(having(trips, "trip_id")), layout_for(trips)),
+            lambda: replace_trips(tables, latest_copies(having(trips, "trip_id")), layout_for(tables, trips)),
             lambda: tables.replace(SET_ASIDE, as_stored(trips.where("trip_id IS NULL"))),
         )
     return tables
@@ -149,13 +159,13 @@ def upsert_messages(tables: TableSet, messages: DataFrame) -> None:
     """Let the latest message about each trip replace the stored trip as a whole, or insert it.
 
     A stored trip remembers its message, so pieces of the feed may come in any order and more than once.
-    Only the parts of the store that gain or lose a trip are rewritten.
+    Only the parts of the store that lose a trip are rewritten.
     """
     with tables.transaction():
         run_together(
             tables.spark,
             lambda: _replace_outdated_trips(tables, pin(with_calendar(latest_messages(messages)))),
-            lambda: _set_aside_unidentified(tables, messages),
+            lambda: tables.append(SET_ASIDE, _as_trips(_newly_unidentified(tables, messages))),
         )
 
 
@@ -173,10 +183,12 @@ def _replace_outdated_trips(tables: TableSet, latest: DataFrame) -> None:
     is_newer = F.col("version").isNull() | (message_order() > F.col("version"))
     changes = pin(latest.join(stored, "trip_id", "left").where(is_newer))
 
-    touched = changes.select(F.explode("parts")).union(changes.select(table.layout.part())).distinct()
-    parts = {row[0] for row in touched.collect()}
-    kept = Lookup(changes.select("trip_id")).join(tables.read(table, parts), ["trip_id"], "anti")
-    tables.replace(table, kept.unionByName(as_stored(changes)), parts)
+    parts = {row[0] for row in changes.select(F.explode("parts")).distinct().collect()}
+    if parts:
+        outdated = Lookup(having(changes, "parts").select("trip_id"))
+        kept = outdated.join(tables.read(table, parts), ["trip_id"], "anti")
+        tables.replace(table, kept, parts, shuffle=not outdated.is_small)
+    tables.append(table, as_stored(changes))
 
 
 def trips_with_outcome(tables: TableSet) -> DataFrame:
@@ -187,7 +199,11 @@ def trips_with_outcome(tables: TableSet) -> DataFrame:
     return stored_trips(tables).select(*TRIP.names, outcome.alias("outcome"))
 
 
-def _set_aside_unidentified(tables: TableSet, messages: DataFrame) -> None:
+def _newly_unidentified(tables: TableSet, messages: DataFrame) -> DataFrame:
+    """The messages without a trip_id that have not been set aside yet, each once."""
     unidentified = distinct_messages(messages.where("trip_id IS NULL"))
-    unseen = unidentified.join(tables.read(SET_ASIDE), "message_id", "anti")
-    tables.append(SET_ASIDE, as_stored(with_calendar(unseen)))
+    return unidentified.join(tables.read(SET_ASIDE), "message_id", "anti")
+
+
+def _as_trips(messages: DataFrame) -> DataFrame:
+    return as_stored(with_calendar(messages))

@@ -36,7 +36,7 @@ def compact_duplicates(trips: DataFrame, target: str) -> DataFrame:
         tables.append(REMOVED_COPIES, survivors.join(trips, ["trip_id"], "inner").where("_id != replaced_by"))
 
     with tables.transaction():
-        run_together(tables.spark, lambda: replace_trips(tables, kept, layout_for(trips)), save_removed)
+        run_together(tables.spark, lambda: replace_trips(tables, kept, layout_for(tables, trips)), save_removed)
     return kept
 
 
@@ -49,7 +49,8 @@ def repair_calendar(trips: DataFrame, target: str) -> DataFrame:
 def standardize_cities(trips: DataFrame, service_zones: DataFrame, target: str) -> DataFrame:
     """Store all trips with stray spellings of served cities replaced, and return every spelling's fate."""
     spellings = pin(quality.city_spellings(trips, service_zones))
-    write_store(quality.respell_cities(trips, spellings), target, layout_for(trips))
+    layout = layout_for(TableSet(trips.sparkSession, target), trips)
+    write_store(quality.respell_cities(trips, spellings), target, layout)
     return spellings
 
 
@@ -67,7 +68,7 @@ def expire_trips(tables: TableSet, as_of: str, keep_days: int = KEEP_DAYS) -> No
         with tables.transaction():
             affected = tables.read(table, parts)
             tables.append(ARCHIVE, affected.where(is_expired))
-            tables.replace(table, affected.where(~is_expired | F.col("timestamp").isNull()), parts)
+            tables.replace(table, affected.where(~is_expired | F.col("timestamp").isNull()), parts, shuffle=False)
 
 
 def retention_by_city(tables: TableSet) -> DataFrame:

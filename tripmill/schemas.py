@@ -24,6 +24,11 @@ def schema_of(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def with_types(schema: StructType, **types: DataType) -> StructType:
+    """A copy of a schema in which the named columns have other types."""
+    return schema_of(**{field.name: types.get(field.name, field.dataType) for field in schema})
+
+
 TRIP_FIELDS = schema_of(
     trip_id=TEXT,
     user_id=TEXT,
@@ -59,6 +64,10 @@ REQUESTS = schema_of(
 )
 SERVICE_ZONES = schema_of(city=TEXT, zone=TEXT)
 
+# These columns seldom repeat a value. Building Parquet dictionaries for them doubles the time of a write.
+_SELDOM_REPEATED = ("_id", "trip_id", "user_id", "message_id", "line_id", "timestamp", "received_at")
+PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _SELDOM_REPEATED}
+
 # Inclusive bounds of a plausible trip.
 DISTANCE_RANGE_KM = (0.5, 50.0)
 PRICE_RANGE_EUR = (1.0, 25.0)

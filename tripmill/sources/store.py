@@ -52,11 +52,17 @@ def trips_table(tables: TableSet) -> Table:
 
 
 def stored_trips(tables: TableSet) -> DataFrame:
+    """All trips of the store, exactly as they were written."""
     return tables.read(trips_table(tables))
 
 
-def layout_for(trips: DataFrame) -> Layout:
-    """The date layout that suits this many trips. Pass the input table, which is cheap to count."""
+def layout_for(tables: TableSet, trips: DataFrame) -> Layout:
+    """The layout that the store has; for an empty store, the date layout that suits this many trips.
+
+    Pass the input table, which is cheap to count, and not something derived from it.
+    """
+    if tables.holds(table := trips_table(tables)):
+        return table.layout
     return BY_DAY if trips.count() >= DAILY_LAYOUT_MIN_ROWS else BY_MONTH
 
 
@@ -78,16 +84,16 @@ def store_key() -> Column:
     return F.coalesce("_id", F.concat(hex_key(seconds, 8), hex_key(F.col("message_id"), 16)))
 
 
-def replace_trips(tables: TableSet, trips: DataFrame, layout: Layout) -> DataFrame:
-    """Within a transaction, put `trips` in the place of all stored trips, and return them as written."""
-    return tables.replace(Table("trips", STORED_TRIP, layout=layout), as_stored(trips))
+def replace_trips(tables: TableSet, trips: DataFrame, layout: Layout) -> None:
+    """Within a transaction, put `trips` in the place of all stored trips."""
+    tables.replace(Table("trips", STORED_TRIP, layout=layout), as_stored(trips))
 
 
 def write_store(trips: DataFrame, target: str, layout: Layout | None = None) -> TableSet:
     """Put `trips`, unchanged, in the place of all trips of the store at `target`."""
     tables = TableSet(trips.sparkSession, target)
     with tables.transaction():
-        replace_trips(tables, trips, layout or layout_for(trips))
+        replace_trips(tables, trips, layout or layout_for(tables, trips))
     return tables
 
 
@@ -102,6 +108,6 @@ def read_store(
     parts = None
     part_is_known = city if table.layout is BY_CITY else date
     if part_is_known:
-        wanted = spark.range(1).select(F.lit(city).alias("city"), F.lit(date).alias("date"))
+        wanted = spark.range(1, numPartitions=1).select(F.lit(city).alias("city"), F.lit(date).alias("date"))
         parts = table.layout.parts_of(wanted)
     return filter_trips(tables.read(table, parts), city, date).withColumn("_id", store_key())

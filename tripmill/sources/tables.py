@@ -45,7 +45,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str, verify: bool = Fal
 def save_table(rows: DataFrame, target: str, name: str) -> DataFrame:
     """Write `rows` as the Parquet table `target/name`, in place of an earlier one, and read them back."""
     path = f"{target}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**schemas.PARQUET_OPTIONS).parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -20,12 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmill.schemas import PARQUET_OPTIONS
 from tripmill.sources.files import Folder
 from tripmill.workspace import pin
 
 # A folder that this process replaced stays for this many further commits, for readers still using it.
 GRACE_COMMITS = 10
 
+# The commit file says that a write is complete, so no marker file is needed.
+_WRITE_OPTIONS = {**PARQUET_OPTIONS, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -39,15 +43,13 @@ class Layout:
         """The numbers of the parts that `rows` belong in."""
         return {row[0] for row in rows.select(self.part()).distinct().collect()}
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add the part column and spread the rows so that large parts span tasks and small ones share."""
-        rows = rows.withColumn(self.name, self.part())
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that have the part column so that large parts span tasks and small ones share."""
         if not self.order:
             return rows.hint("rebalance", self.name)
         # A last key that differs from row to row, or at least from task to task, lets a hot key be split.
         spread = rows.withColumn("_spread", F.hash(*rows.columns, F.spark_partition_id()))
-        ranged = spread.repartitionByRange(self.name, *self.order, "_spread").drop("_spread")
-        return ranged.sortWithinPartitions(self.name, *self.order)
+        return spread.repartitionByRange(self.name, *self.order, "_spread").drop("_spread")
 
 
 @dataclass(frozen=True, eq=False)
@@ -96,8 +98,11 @@ class TableSet:
 
     def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
         """A table, or only some of its parts, including the changes of the open transaction."""
-        folders = self._folders.get(table.name, [])
-        return self._scan(table, [name for name in folders if parts is None or _part_of(name) in parts])
+        folders = [name for name in self._folders.get(table.name, []) if parts is None or _part_of(name) in parts]
+        if not folders:
+            blank = F.lit(None).cast(table.schema).alias("row")
+            return self.spark.range(0).select(blank).select("row.*").limit(0)
+        return self.spark.read.schema(table.schema).parquet(*map(self._root.locate, folders))
 
     @contextmanager
     def transaction(self, load: str | None = None, batch: int = 0) -> Iterator[None]:
@@ -118,17 +123,21 @@ class TableSet:
         """Empty every table and forget the loads that filled them."""
         self._loads, self._folders = {}, {}
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as written."""
-        return self.replace(table, rows, parts=())
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table."""
+        self.replace(table, rows, parts=())
+
+    def replace(
+        self, table: Table, rows: DataFrame, parts: Collection[int] | None = None, shuffle: bool = True
+    ) -> None:
+        """Put rows in the place of a table, or of some of its parts.
 
-    def replace(self, table: Table, rows: DataFrame, parts: Collection[int] | None = None) -> DataFrame:
-        """Put rows in the place of a table, or of some of its parts, and return them as written."""
-        written = self._write(table, rows)
+        Rows that come from the table's own files by no more than a filter need no `shuffle`.
+        """
+        written = self._write(table, rows, shuffle)
         earlier = self._folders.get(table.name, [])
         kept = [name for name in earlier if parts is not None and _part_of(name) not in parts]
         self._folders[table.name] = kept + written
-        return self._scan(table, written)
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[..., DataFrame]) -> None:
         """Rewrite the parts that `rows` belong in as `combine(stored rows, rows, table.keys)`."""
@@ -147,22 +156,18 @@ class TableSet:
     def _is_committed(self, version: int) -> bool:
         return self._commits.exists(_commit_file(version))
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{table.name}/write-{uuid.uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame, shuffle: bool) -> list[str]:
+        folder, layout = f"{table.name}/write-{uuid.uuid4().hex}", table.layout
         self._own_writes[folder] = self.version
         rows = rows.select(table.schema.names).to(table.schema)
-        if table.layout is None:
-            rows.write.parquet(self._root.locate(folder))
+        if layout is None:
+            rows.write.options(**_WRITE_OPTIONS).parquet(self._root.locate(folder))
             return [folder]
-        table.layout.arrange(rows).write.partitionBy(table.layout.name).parquet(self._root.locate(folder))
+        rows = rows.withColumn(layout.name, layout.part())
+        in_order = (layout.gather(rows) if shuffle else rows).sortWithinPartitions(layout.name, *layout.order)
+        in_order.write.options(**_WRITE_OPTIONS).partitionBy(layout.name).parquet(self._root.locate(folder))
         return [f"{folder}/{part}" for part in self._root.names(folder)]
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            blank = F.lit(None).cast(table.schema).alias("row")
-            return self.spark.range(0).select(blank).select("row.*").limit(0)
-        return self.spark.read.schema(table.schema).parquet(*map(self._root.locate, folders))
-
     def _used_writes(self) -> set[str]:
         return {"/".join(name.split("/")[:2]) for folders in self._folders.values() for name in folders}
 

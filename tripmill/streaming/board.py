@@ -36,11 +36,12 @@ def keep_city_board(feed: DataFrame, target: str, every: str | None = None) -> S
 
 
 def _redraw(tables: TableSet, trips: DataFrame) -> None:
-    tables.merge(BOARD_TOTALS, trip_totals(trips, _GROUPINGS, measured=["city"]), merge_counts)
-    totals = tables.read(BOARD_TOTALS).withColumn("avg_distance", exact_mean())
-    cities = totals.groupBy("city").agg(
-        F.max(F.when(F.col("grouping") == "city", F.col("trip_count"))).alias("trip_count"),
-        F.max("avg_distance").alias("avg_distance"),
+    tables.merge(BOARD_TOTALS, trip_totals(trips, _GROUPINGS), merge_counts)
+    is_whole_city = F.col("grouping") == "city"
+    by_city = tables.read(BOARD_TOTALS).groupBy("city")
+    cities = by_city.agg(
+        F.max(F.when(is_whole_city, F.col("trip_count"))).alias("trip_count"),
+        F.max(F.when(is_whole_city, exact_mean())).alias("avg_distance"),
         peak_hour().alias("peak_hour"),
         leader("zone").alias("top_zone"),
     )

@@ -39,21 +39,25 @@ def keep_tables(
     recognised and changes nothing. The checkpoint lives in `target`, beside the tables that it describes.
     The query polls at the interval `every`; without one, it stops when it has caught up.
     """
-    tables = TableSet(stream.sparkSession, target)
+    tables, folder = TableSet(stream.sparkSession, target), Folder(stream.sparkSession, target)
+    load, checkpoint = f"stream/{job}", f"_checkpoints/{job}"
+    if tables.has(load) and not folder.exists(checkpoint):
+        # Spark would number its batches from zero again, and they would all be taken for replays.
+        raise RuntimeError(f"{folder.locate(checkpoint)} is missing: restore it, or stream into a new target")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         tables.refresh()
-        if tables.has(f"stream/{job}", number):
+        if tables.has(load, number):
             # Stateful operators save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with tables.transaction(f"stream/{job}", number):
+        with tables.transaction(load, number):
             apply(tables, batch)
 
     return (
         stream.writeStream.foreachBatch(apply_once)
         .outputMode("update")
-        .option("checkpointLocation", f"{target}/_checkpoints/{job}")
+        .option("checkpointLocation", folder.locate(checkpoint))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )

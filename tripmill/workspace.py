@@ -11,6 +11,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.schemas import PARQUET_OPTIONS
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -45,7 +47,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a reliable checkpoint, so that several later steps can share them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    # A checkpoint forgets how it is partitioned. Saying so again moves no row, and spares later shuffles.
+    return pinned.coalesce(1) if in_one_partition(pinned) else pinned
+
+
+def in_one_partition(pinned: DataFrame) -> bool:
+    """Whether Spark, having measured these pinned rows, found them few enough to keep in one partition."""
+    return pinned.rdd.getNumPartitions() <= 1
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -55,7 +64,7 @@ def stage(rows: DataFrame) -> DataFrame:
     true size. That suits wide tables, and loops, where size estimates would otherwise compound.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -64,6 +73,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_out(scanned: DataFrame, key: str) -> DataFrame:
+    """Share rows read from a few unsplittable files among all cores, ahead of costly work on each row."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, key) if len(scanned.inputFiles()) < cores else scanned
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 
