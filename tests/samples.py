@@ -27,6 +27,22 @@ SEVEN_TRIPS = [
     ("t7", "u7", "Bordeaux", "Zone B", "Zone B", 0.50, 1.00, "2024-03-04 12:30:00"),
 ]
 
+# The five standard results of those trips, worked out by hand.
+ORDERED_RESULTS = {
+    "daily": [("2024-02-28", 2), ("2024-02-29", 2), ("2024-03-03", 1), ("2024-03-04", 2)],
+    "rush_hours": [(0, 1), (8, 2), (12, 1), (18, 2), (23, 1)],
+    "avg_distance": [("Lyon", 40.0, 2), ("Paris", 10.13, 4), ("Bordeaux", 0.5, 1)],
+    "top_zones": [("Zone A", 3), ("Zone B", 3), ("Zone C", 1)],
+    "by_day_of_week": [
+        ("Paris", "Wednesday", 2),
+        ("Paris", "Sunday", 1),
+        ("Paris", "Thursday", 1),
+        ("Lyon", "Monday", 1),
+        ("Lyon", "Thursday", 1),
+        ("Bordeaux", "Monday", 1),
+    ],
+}
+
 _USUAL = {
     "trip_id": "t",
     "user_id": "u",
@@ -151,6 +167,7 @@ def awkward_tables(seed: int = 7, size: int = 900) -> dict[str, list[dict]]:
         }
         for number in range(80)
     ]
+    requests += [{**row, "request_id": -number, "endpoint": "/top-zones"} for number, row in enumerate(requests, 1)]
 
     def exported(row: dict) -> str:
         return json.dumps({name: value for name, value in row.items() if name not in ("distance_km", "price_eur")})

@@ -8,6 +8,7 @@ import pytest
 
 from tripmill import cli
 from tripmill.plans.counting import checked_totals
+from tripmill.queries import catalogue
 from tripmill.sources.store import ARCHIVE, read_store
 from tripmill.sources.tableset import TableSet
 
@@ -58,7 +59,7 @@ def test_a_store_is_loaded_grown_tidied_and_published(spark, tmp_path, capsys):
 
 
 def test_an_export_can_be_imported(spark, data_dir, tmp_path):
-    run(f"export-lines {data_dir}/trips.parquet {tmp_path}/export --city Orvelune")
+    run(f"export {data_dir}/trips.parquet {tmp_path}/export --city Orvelune")
     run(f"import-lines {tmp_path}/export/trips {tmp_path}/import --output {tmp_path}/report")
     assert {row.status for row in spark.read.parquet(f"{tmp_path}/report").collect()} == {"ok"}
     exported = spark.read.parquet(f"{data_dir}/trips.parquet").where("city = 'Orvelune'").count()
@@ -69,6 +70,8 @@ def test_an_export_can_be_imported(spark, data_dir, tmp_path):
     "command",
     [
         "validate {feed} {zones} {target}",
+        "stream-validated {feed} {zones} {target}",
+        "export {trips} {target} --file-format parquet",
         "dashboard {feed} {target} monday",
         "restore-counters {data}/counter_log.parquet {target}",
         "create-store {trips} {target}; repair-calendar {target}; standardize {target} {zones}",
@@ -95,3 +98,8 @@ def test_the_other_jobs_write_their_target(spark, awkward_dir, target, command):
 def test_external_stores_must_be_named(spark, awkward_dir):
     with pytest.raises(ValueError, match="external.trips.format is not set"):
         run(f"load-external {awkward_dir}/trip_feed.parquet")
+
+
+def test_every_ready_made_query_is_described(spark, capsys):
+    run("list-queries")
+    assert [line.split()[1] for line in capsys.readouterr().out.splitlines()] == list(catalogue())

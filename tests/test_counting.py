@@ -38,7 +38,7 @@ def test_a_truncation_empties_only_its_own_counter_up_to_and_including_its_secon
     entries = [("trips_by_zone", "truncate", 1), ("trips_by_zone", "truncate", 3), ("other", "truncate", 9)]
     entries += [(name, "increment", second) for name in counters.COUNTER_KEYS for second in (2, 3, 4)]
     log = [
-        {**trip(0), "zone": "A", "counter_name": name, "entry_kind": kind, "logged_at": at(f"2024-07-29 00:00:0{second}")}
+        trip(0, zone="A", counter_name=name, entry_kind=kind, logged_at=at(f"2024-07-29 00:00:0{second}"))
         for name, kind, second in entries
     ]
     tables = TableSet(spark, target)

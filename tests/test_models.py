@@ -54,9 +54,8 @@ def test_the_forecast_covers_every_hour_and_beats_the_flat_mean(spark, folder, t
 def test_the_forecast_ignores_later_trips_and_is_zero_without_earlier_ones(spark, awkward_dir):
     trips, zones = read_input(spark, awkward_dir, "trips"), read_input(spark, awkward_dir, "service_zones")
     later = frame(spark, [trip(0, city=city, timestamp=HOLDOUT_START) for city in ("Orvelune", "Idle")] * 50)
-    plain, flooded = (
-        forecast.forecast_demand(rows, zones, HOLDOUT_START).drop("actual_trips") for rows in (trips, trips.union(later))
-    )
+    plain = forecast.forecast_demand(trips, zones, HOLDOUT_START).drop("actual_trips")
+    flooded = forecast.forecast_demand(trips.union(later), zones, HOLDOUT_START).drop("actual_trips")
     assert_same_rows(plain, flooded)
     assert rows_of(flooded.where("city = 'Idle'").select("predicted_trips").distinct()) == [(0.0,)]
 
@@ -70,7 +69,8 @@ def test_an_exact_tariff_is_recovered_and_thin_cities_are_left_out(spark):
 
 @on("sf0.001", "sf0.1", "awkward")
 def test_estimated_distances_are_plausible_and_beat_the_mean(spark, folder, awkward_dir, target):
-    written = learning.fill_distances(read_input(spark, folder, "trips"), read_input(spark, folder, "trip_feed"), target)
+    trips, feed = read_input(spark, folder, "trips"), read_input(spark, folder, "trip_feed")
+    written = learning.fill_distances(trips, feed, target)
     recorded = "CASE WHEN distance_km BETWEEN 0.5 AND 50 THEN distance_km END"
     sql = f"SELECT DISTINCT message_id, {recorded} AS recorded_km FROM trip_feed"
     assert_matches_sql(written.select("message_id", "recorded_km"), sql, folder)
@@ -142,7 +142,8 @@ def test_zone_clusters(spark, folder):
     counts = ", ".join(f'count(*) FILTER (hour("timestamp") = {hour})' for hour in range(24))
     sql = f"""SELECT city, zone_start, [{counts}] FROM trips
         WHERE city IS NOT NULL AND zone_start IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL"""
-    expected, found = sorted(rows_of(run_sql(sql, folder))), sorted(rows_of(estimates.zone_profile_clusters(spark, folder)))
+    expected = sorted(rows_of(run_sql(sql, folder)))
+    found = sorted(rows_of(estimates.zone_profile_clusters(spark, folder)))
     assert [row[:4] for row in found] == [
         (city, zone, sum(hours), 23 - np.argmax(hours[::-1])) for city, zone, hours in expected
     ]

@@ -10,10 +10,11 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.samples import NAN, frame, read_rows, trip
 from tripmill.operators import network
+from tripmill.operators.zones import FLOW_KEYS
 from tripmill.queries import zones
 
-# With a limit of six, the larger cities below are solved by joins and the smaller ones within a task.
-LIMITS = [network.MAX_ZONES_IN_TASK, 6]
+# With the second limit, the larger cities below are solved by joins and the smaller ones within a task.
+LIMITS = [network.MAX_CITY_BYTES, 1000]
 
 
 def made_up_trips(seed: int) -> list[dict]:
@@ -24,8 +25,10 @@ def made_up_trips(seed: int) -> list[dict]:
     links += [("ring", f"r{index}", f"r{(index + 1) % 5}") for index in range(5)]
     links += [("ring", "m", "n"), ("ring", "n", "r3"), ("ring", "a", "m")]
     links += [("", "a", "b"), ("", "b", "c"), ("", "a", "c"), ("solo", "a", "a"), (None, "a", "b")]
-    rows = [trip(0, city=city, zone_start=start, zone_end=end, distance_km=draw.uniform(1, 30)) for city, start, end in links]
-    return rows + [{**row, "distance_km": draw.choice([0.4, 0.5, 50.0, 51.0, NAN, None])} for row in draw.sample(rows, 30)]
+    links += [("pair\0", "a\0b", "a\0c")]
+    rows = [trip(0, **dict(zip(FLOW_KEYS, link, strict=True)), distance_km=draw.uniform(1, 30)) for link in links]
+    borderline = [0.4, 0.5, 50.0, 51.0, NAN, None]
+    return rows + [{**row, "distance_km": draw.choice(borderline)} for row in draw.sample(rows, 30)]
 
 
 def links_by_city(rows: list[dict]) -> dict[str, dict[tuple[str, str], list[float]]]:
@@ -74,7 +77,8 @@ def searched_routes(rows: list[dict]) -> list[tuple]:
         lengths = {link: fmean(distances) for link, distances in links.items()}
         for origin in {start for start, _ in links}:
             km, hops = dijkstra(lengths, origin), dijkstra(dict.fromkeys(lengths, 1), origin)
-            expected += [(city, origin, end, km[end], hops[end], lengths.get((origin, end))) for end in km.keys() - {origin}]
+            for end in km.keys() - {origin}:
+                expected.append((city, origin, end, km[end], hops[end], lengths.get((origin, end))))
     return expected
 
 

@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import feed_frame, frame, message, seven_trips, trip
-from tests.test_statistics import ORDERED_RESULTS
+from tests.samples import ORDERED_RESULTS, feed_frame, frame, message, seven_trips, trip
 from tripmill.operators.aggregates import RESULTS, zone_counts
 from tripmill.plans import publishing
 from tripmill.plans.publishing import Question

@@ -20,7 +20,7 @@ def test_one_journey_may_run_through_every_slice(spark, as_if_large):
 
 
 @pytest.mark.parametrize("spread_minutes", [1, 20_000])
-def test_journeys_of_a_shared_account_are_stitched_across_slices(spark, as_if_large, configure, tmp_path, spread_minutes):
+def test_a_shared_account_is_stitched_across_slices(spark, as_if_large, configure, tmp_path, spread_minutes):
     configure("spark.sql.shuffle.partitions", "23")
     draw = random.Random(spread_minutes)
     rows = [

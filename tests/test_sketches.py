@@ -34,8 +34,9 @@ def test_distinct_riders(spark, folder):
 
 def test_rider_estimates_do_not_depend_on_repeats_or_order(spark, data_root):
     trips = read_input(spark, f"{data_root}/sf0.1", "trips").withColumn("city", F.substring("city", 1, 0))
-    once, twice = trips, trips.union(trips).repartition(7)
-    assert_same_rows(*(sketches.distinct_riders(sketches.rider_sketches(rows)).drop("trip_count") for rows in (once, twice)))
+    once = sketches.distinct_riders(sketches.rider_sketches(trips))
+    twice = sketches.distinct_riders(sketches.rider_sketches(trips.union(trips).repartition(7)))
+    assert_same_rows(once.drop("trip_count"), twice.drop("trip_count"))
 
 
 def test_distance_quantiles(spark, folder):

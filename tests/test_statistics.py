@@ -3,25 +3,10 @@
 import pytest
 
 from tests.compare import rows_of
-from tests.samples import frame, seven_trips, trip
+from tests.samples import ORDERED_RESULTS, frame, seven_trips, trip
 from tripmill.operators import aggregates, dashboard
 from tripmill.operators.trips import filter_trips, list_trips
 
-ORDERED_RESULTS = {
-    "daily": [("2024-02-28", 2), ("2024-02-29", 2), ("2024-03-03", 1), ("2024-03-04", 2)],
-    "rush_hours": [(0, 1), (8, 2), (12, 1), (18, 2), (23, 1)],
-    "avg_distance": [("Lyon", 40.0, 2), ("Paris", 10.13, 4), ("Bordeaux", 0.5, 1)],
-    "top_zones": [("Zone A", 3), ("Zone B", 3), ("Zone C", 1)],
-    "by_day_of_week": [
-        ("Paris", "Wednesday", 2),
-        ("Paris", "Sunday", 1),
-        ("Paris", "Thursday", 1),
-        ("Lyon", "Monday", 1),
-        ("Lyon", "Thursday", 1),
-        ("Bordeaux", "Monday", 1),
-    ],
-}
-
 
 @pytest.fixture(scope="module")
 def trips(spark):

@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame, seven_trips
 from tripmill.operators.trips import filter_trips
 from tripmill.schemas import KEYED_TRIP, LONG, TRIP, schema_of
-from tripmill.sources import jsonlines, store, tableset
+from tripmill.sources import exchange, store, tableset
 from tripmill.sources.tables import read_input
 from tripmill.sources.tableset import Layout, Table, TableSet
 
@@ -114,17 +114,18 @@ def test_a_missing_store_is_an_error_and_not_an_empty_one(spark, target):
         store.read_store(spark, target)
 
 
-def test_an_export_replaces_the_earlier_one_and_reads_back_without_loss(spark, awkward_dir, target):
+@pytest.mark.parametrize("file_format", exchange.FORMATS)
+def test_an_export_replaces_the_earlier_one_and_reads_back_without_loss(spark, awkward_dir, target, file_format):
     trips = read_input(spark, awkward_dir, "trips")
-    jsonlines.write_trip_lines(frame(spark, seven_trips()), target)
-    jsonlines.write_trip_lines(trips, target)
-    found, wanted = rows_of(jsonlines.read_trip_lines(spark, target)), rows_of(trips.select(TRIP.names))
+    exchange.write_trips(frame(spark, seven_trips()), target)
+    exchange.write_trips(trips, target, file_format)
+    found, wanted = rows_of(exchange.read_trips(spark, target, file_format)), rows_of(trips.select(TRIP.names))
     assert sorted(map(repr, found)) == sorted(map(repr, wanted))
 
 
 def test_an_unreadable_line_in_an_export_fails(spark, target):
-    jsonlines.write_trip_lines(frame(spark, seven_trips()), target)
+    exchange.write_trips(frame(spark, seven_trips()), target)
     # A cut-off line, made up for the test.
     Path(target, "trips", "more.json").write_text('{"trip_id": "t8", "cit')
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        jsonlines.read_trip_lines(spark, target).collect()
+        exchange.read_trips(spark, target).collect()

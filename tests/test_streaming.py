@@ -1,19 +1,20 @@
 """Streaming jobs across several batches, stops and restarts."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import arrow_table, at, message, read_rows
+from tests.samples import arrow_table, at, frame, message, read_rows
 from tripmill.operators.trips import with_calendar
 from tripmill.plans.counting import checked_totals
 from tripmill.plans.loading import agreement_by_day
 from tripmill.plans.upkeep import expire_trips
 from tripmill.queries import streams
-from tripmill.schemas import FEED
+from tripmill.schemas import FEED, SERVICE_ZONES
 from tripmill.sources.store import HOUR_COUNTERS, ZONE_COUNTERS, stored_trips
 from tripmill.sources.tables import input_path, read_input
 from tripmill.sources.tableset import TableSet
@@ -71,6 +72,25 @@ def test_stops_on_either_side_of_a_commit_change_nothing(inbox, awkward_dir, sto
     assert_matches_sql(tables.read(table) if table else agreement_by_day(tables), sql, awkward_dir)
 
 
+def test_a_validating_ingest_stores_or_quarantines_each_message_once(spark, inbox, stopped_at_commit):
+    zones = frame(spark, [{"city": "Paris", "zone": zone} for zone in "AB"], SERVICE_ZONES)
+    job = partial(ingest.ingest_valid_trips, service_zones=zones)
+    sound, faulty = message(1), message(2, price_eur=0.0)
+    with stopped_at_commit(2):
+        inbox.run(job, [sound, sound, faulty], [faulty, message(3), sound])
+    tables = inbox.run(job)
+    assert sorted(rows_of(stored_trips(tables).select("message_id"))) == [(1,), (3,)]
+    assert set(checked_totals(tables, stored_trips(tables)).values()) == {2}
+    assert rows_of(tables.read(ingest.QUARANTINE).select("message_id", "reasons")) == [(2, "bad_price")]
+
+
+def test_a_target_whose_checkpoint_is_missing_is_refused(spark, inbox, target):
+    with TableSet(spark, target).transaction("stream/ingest", batch=4):
+        pass
+    with pytest.raises(RuntimeError, match="_checkpoints/ingest is missing"):
+        inbox.run(ingest.ingest_trips, [message(1)])
+
+
 def test_enrichment_is_the_same_on_a_stream(spark, awkward_dir, target):
     stream = with_calendar(read_feed_stream(spark, input_path(awkward_dir, "trip_feed")))
     writer = stream.writeStream.trigger(availableNow=True)

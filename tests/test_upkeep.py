@@ -79,3 +79,20 @@ def test_consolidation_merges_files_and_keeps_rows_and_progress(spark, target):
     version = tables.version
     loading.append_increments(tables, increments)
     assert tables.version == version
+
+
+def test_consolidation_leaves_alone_the_parts_that_are_in_one_piece(spark, target):
+    tables = write_store(frame(spark, [trip(0), trip(9, timestamp="2024-01-01")]), target)
+    loading.append_increments(tables, {"monday": feed_frame(spark, [message(1)])})
+    january, before = read_store(spark, target, date="2024-01-01").inputFiles(), rows_of(read_store(spark, target))
+    upkeep.consolidate(tables)
+    assert read_store(spark, target, date="2024-01-01").inputFiles() == january
+    assert len(read_store(spark, target).inputFiles()) == 2
+    assert_same_rows(read_store(spark, target), before)
+
+
+def test_a_rewrite_keeps_the_layout_of_the_store(spark, target):
+    write_store(frame(spark, [trip(0, hour=3)]), target, BY_CITY)
+    upkeep.repair_calendar(read_store(spark, target), target)
+    upkeep.compact_duplicates(read_store(spark, target), target)
+    assert TableSet(spark, target).layout_name("trips") == BY_CITY.name

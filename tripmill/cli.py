@@ -18,7 +18,7 @@ from tripmill.operators.trips import DEFAULT_LISTING_LIMIT, filter_trips, list_t
 from tripmill.plans import counting, external, intake, learning, loading, publishing, upkeep
 from tripmill.queries import catalogue
 from tripmill.session import build_session
-from tripmill.sources import jsonlines, synthetic
+from tripmill.sources import exchange, synthetic
 from tripmill.sources.external import SETTING_PREFIX, ExternalTable
 from tripmill.sources.store import HOUR_COUNTERS, LAYOUTS, ZONE_COUNTERS, read_store, write_store
 from tripmill.sources.tables import read_parquet, save_table
@@ -40,10 +40,15 @@ STREAMS = {
 }
 JOBS: dict[str, Callable] = {}
 
+FormatName = Literal[*exchange.FORMATS]
 LayoutName = Literal[*LAYOUTS]
+QueryName = Literal[*catalogue()]
+ResultName = Literal[*RESULTS]
+StreamName = Literal[*STREAMS]
 
 
 def job(function: Callable) -> Callable:
+    """Offer a function on the command line. If it returns rows, they are shown or written."""
     JOBS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -78,23 +83,25 @@ def validate(spark: SparkSession, feed: str, zones: str, target: str):
 @job
 def import_lines(spark: SparkSession, source: str, target: str):
     """Import JSON Lines files into TARGET/store, and count the lines per file and status."""
-    return intake.import_lines(jsonlines.read_raw_lines(spark, source), target).report
+    return intake.import_lines(exchange.read_raw_lines(spark, source), target).report
 
 
 @job
-def export_lines(spark: SparkSession, trips: str, target: str, *, city: str = "", date: str = ""):
-    """Export trips as JSON Lines to TARGET/trips."""
-    jsonlines.write_trip_lines(_trips(spark, trips, city, date), target)
+def export(
+    spark: SparkSession, trips: str, target: str, *, city: str = "", date: str = "", file_format: FormatName = "json"
+):
+    """Export trips to TARGET/trips, as JSON Lines unless another format is asked for."""
+    exchange.write_trips(_trips(spark, trips, city, date), target, file_format)
 
 
 @job
-def create_store(spark: SparkSession, trips: str, store: str, *, layout: LayoutName = None):
+def create_store(spark: SparkSession, trips: str, store: str, *, layout: LayoutName | None = None):
     """Put a table of trips, unchanged, in the place of the store's trips."""
     write_store(_trips(spark, trips), store, LAYOUTS.get(layout))
 
 
 @job
-def reload(spark: SparkSession, feed: str, store: str, *, layout: LayoutName = None):
+def reload(spark: SparkSession, feed: str, store: str, *, layout: LayoutName | None = None):
     """Replace the store and both its counter tables with a fresh load of the feed."""
     return loading.agreement_by_city(loading.full_reload(_feed(spark, feed), store, LAYOUTS.get(layout)))
 
@@ -122,11 +129,18 @@ def load_external(spark: SparkSession, feed: str):
 
 
 @job
-def stream(spark: SparkSession, name: Literal[*STREAMS], feed: str, target: str, *, every: str = None):
+def stream(spark: SparkSession, name: StreamName, feed: str, target: str, *, every: str | None = None):
     """Run a streaming job on the folder FEED until it has caught up, or poll at an interval like '1 minute'."""
     STREAMS[name](read_feed_stream(spark, feed), target, every).awaitTermination()
 
 
+@job
+def stream_validated(spark: SparkSession, feed: str, zones: str, store: str, *, every: str | None = None):
+    """Stream each sound message of the folder FEED into the store once, and quarantine the others."""
+    messages = read_feed_stream(spark, feed)
+    ingest.ingest_valid_trips(messages, store, every, service_zones=_zones(spark, zones)).awaitTermination()
+
+
 @job
 def publish(spark: SparkSession, trips: str, results: str):
     """Publish the five standard results as JSON arrays."""
@@ -153,7 +167,7 @@ def dashboard(spark: SparkSession, feed: str, target: str, run: str):
 
 @job
 def answer(
-    spark: SparkSession, result: Literal[*RESULTS], trips: str, results: str, *, city: str = "", limit: int = None
+    spark: SparkSession, result: ResultName, trips: str, results: str, *, city: str = "", limit: int | None = None
 ):
     """Show a standard result, from its published file if that is usable and otherwise from the trips."""
     return publishing.answer(publishing.Question(result, city, limit), _trips(spark, trips, city), results)
@@ -192,7 +206,9 @@ def reconcile_counters(spark: SparkSession, trips: str, store: str):
 
 
 @job
-def rebuild_counters(spark: SparkSession, store: str, *, opening_hours: str = None, opening_zones: str = None):
+def rebuild_counters(
+    spark: SparkSession, store: str, *, opening_hours: str | None = None, opening_zones: str | None = None
+):
     """Count the store's trips afresh into its counter tables, on top of tables of opening values if given."""
     sources = {HOUR_COUNTERS: opening_hours, ZONE_COUNTERS: opening_zones}
     opening = {table: read_parquet(spark, path, table.schema, verify=True) for table, path in sources.items() if path}
@@ -226,8 +242,8 @@ def expire(spark: SparkSession, store: str, as_of: str, *, keep_days: int = upke
 
 
 @job
-def consolidate(spark: SparkSession, store: str, *, layout: LayoutName = None):
-    """Rewrite the store's trips into few large files, or into another layout."""
+def consolidate(spark: SparkSession, store: str, *, layout: LayoutName | None = None):
+    """Merge the small files that appends left in the store, or rewrite it into another layout."""
     upkeep.consolidate(TableSet(spark, store), LAYOUTS.get(layout))
 
 
@@ -287,11 +303,18 @@ def sample(spark: SparkSession, trips: str, target: str):
 
 
 @job
-def query(spark: SparkSession, name: Literal[*catalogue()], data_dir: str):
+def query(spark: SparkSession, name: QueryName, data_dir: str):
     """Run a ready-made query over a folder of input tables."""
     return catalogue()[name].run(spark, data_dir)
 
 
+@job
+def list_queries(spark: SparkSession):
+    """Say what each ready-made query returns."""
+    for name, ready_made in catalogue().items():
+        print(f"{ready_made.topic:<12}{name:<31}{ready_made.purpose}")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmill", description="Load, maintain and analyse city trips.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -305,10 +328,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    details = {"type": parameter.annotation}
-    if get_origin(parameter.annotation) is Literal:
-        choices = get_args(parameter.annotation)
-        details = {"choices": choices, "help": f"one of {', '.join(choices)}"}
+    kind = get_args(parameter.annotation)[0] if parameter.default is None else parameter.annotation
+    details = {"type": kind}
+    if get_origin(kind) is Literal:
+        details = {"choices": get_args(kind), "help": f"one of {', '.join(get_args(kind))}"}
     if parameter.kind is parameter.KEYWORD_ONLY:
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **details)
     else:

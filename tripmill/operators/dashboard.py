@@ -48,13 +48,18 @@ def headline_figures(stats: DataFrame) -> DataFrame:
     return figures.select("total_trips", "city_count", mean, "top_city", "longest_city")
 
 
+def busiest_hour(hourly: DataFrame) -> DataFrame:
+    """One row from `hourly_counts`: the `peak_hour`, which is the latest on ties and null without trips."""
+    return hourly.agg(peak_hour().alias("peak_hour"))
+
+
 def overview(daily: DataFrame, hourly: DataFrame, stats: DataFrame, zones: DataFrame) -> DataFrame:
     """One row that sums up four standard results, without a look at the trips."""
     return headline_figures(stats).select(
         "total_trips",
         "city_count",
         "avg_distance",
-        hourly.agg(peak_hour()).scalar().alias("peak_hour"),
+        busiest_hour(hourly).scalar().alias("peak_hour"),
         "top_city",
         zones.agg(leader("zone")).scalar().alias("top_zone"),
         "longest_city",

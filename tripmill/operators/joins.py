@@ -70,7 +70,10 @@ def _size_in_bytes(table: DataFrame) -> int:
 
 
 def upsert(current: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`newer`, plus the rows of `current` whose key it lacks. Null matches null."""
-    key = F.struct(*keys)
-    kept = current.join(newer.select(key.alias("_key")), key == F.col("_key"), "left_anti")
-    return kept.unionByName(newer)
+    """`newer`, plus the rows of `current` whose key it lacks. Keys are unique, and null matches null."""
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.struct(*keys).alias("key"), F.struct(*current.columns).alias(name))
+
+    both = packed(current, "current").join(packed(newer, "newer"), "key", "full")
+    return both.select(F.coalesce("newer", "current").alias("row")).select("row.*")

@@ -1,13 +1,14 @@
 """Each city as a network: its zones are the nodes, and the flows between them the links.
 
-Spark first reduces the trips to links, which is nearly all of the work. The zones of every city are then
-counted. A city that is small enough is solved within one task, which saves dozens of shuffles; a larger
-one is solved by repeated joins. Both ways give the same rows.
+Spark first reduces the trips to links, which is nearly all of the work. Every city's network is then
+measured. One that is small enough is solved within a task, which saves dozens of shuffles; a larger one is
+solved by repeated joins. Both ways give the same rows.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.amounts import valid_distance
@@ -19,8 +20,8 @@ from tripmill.operators.trips import having
 from tripmill.operators.zones import FLOW_KEYS
 from tripmill.workspace import pin, stage
 
-# The matrices of a city of this many zones take 8 MB each.
-MAX_ZONES_IN_TASK = 1000
+# Room for about a million links, or for the routes between a thousand zones.
+MAX_CITY_BYTES = 256 << 20
 DAMPING = 0.85
 SCORE_TOLERANCE = 1e-11
 BALANCING_SWEEPS = 20
@@ -28,6 +29,8 @@ BALANCING_SWEEPS = 20
 _START = ["city", "zone_start"]
 _END = ["city", "zone_end"]
 _LINK = "city string, zone_start string, zone_end string"
+# What a link or a route takes in pandas, apart from the text of its labels.
+_ROW_BYTES = 200
 
 
 def flow_counts(trips: DataFrame) -> DataFrame:
@@ -35,9 +38,7 @@ def flow_counts(trips: DataFrame) -> DataFrame:
     return count_by(having(trips, *FLOW_KEYS), *FLOW_KEYS)
 
 
-def zone_importance(
-    trips: DataFrame, damping: float = DAMPING, max_zones_in_task: int = MAX_ZONES_IN_TASK
-) -> DataFrame:
+def zone_importance(trips: DataFrame, damping: float = DAMPING, max_city_bytes: int = MAX_CITY_BYTES) -> DataFrame:
     """Each zone's `arrivals`, and its weighted PageRank `score` within its city.
 
     A walker follows a random trip out of its zone with probability `damping`. Otherwise, and from a zone
@@ -48,13 +49,13 @@ def zone_importance(
     return _solve_cities(
         flow_counts(trips),
         "city string, zone string, arrivals bigint, score double",
-        in_task=lambda links: solvers.importance(links, damping),
+        in_task=lambda links: solvers.importance(links, damping, SCORE_TOLERANCE),
         with_joins=lambda links: _importance_with_joins(links, damping),
-        max_zones_in_task=max_zones_in_task,
+        max_city_bytes=max_city_bytes,
     )
 
 
-def shortest_routes(trips: DataFrame, max_zones_in_task: int = MAX_ZONES_IN_TASK) -> DataFrame:
+def shortest_routes(trips: DataFrame, max_city_bytes: int = MAX_CITY_BYTES) -> DataFrame:
     """The least length and fewest links from each zone to every other that it can reach.
 
     Links are one-way, and as long as the mean plausible distance of their trips.
@@ -66,11 +67,12 @@ def shortest_routes(trips: DataFrame, max_zones_in_task: int = MAX_ZONES_IN_TASK
         f"{_LINK}, shortest_km double, fewest_links int, direct_km double",
         in_task=lambda links: solvers.shortest_routes(links),
         with_joins=_routes_with_joins,
-        max_zones_in_task=max_zones_in_task,
+        max_city_bytes=max_city_bytes,
+        rows_needed=F.pow(F.count_distinct("zone"), 2),
     )
 
 
-def zone_catchments(trips: DataFrame, max_zones_in_task: int = MAX_ZONES_IN_TASK) -> DataFrame:
+def zone_catchments(trips: DataFrame, max_city_bytes: int = MAX_CITY_BYTES) -> DataFrame:
     """Travel areas: the sets of zones that hang together when each is tied to its `main_destination`.
 
     A `catchment` is named after its first zone.
@@ -87,7 +89,7 @@ def zone_catchments(trips: DataFrame, max_zones_in_task: int = MAX_ZONES_IN_TASK
         f"{_LINK}, catchment string, catchment_zones bigint",
         in_task=lambda links: solvers.catchments(links),
         with_joins=_catchments_with_joins,
-        max_zones_in_task=max_zones_in_task,
+        max_city_bytes=max_city_bytes,
     )
     return solved.selectExpr(
         "city",
@@ -102,7 +104,7 @@ def balance_flows(
     trips: DataFrame,
     newest: DataFrame,
     sweeps: int = BALANCING_SWEEPS,
-    max_zones_in_task: int = MAX_ZONES_IN_TASK,
+    max_city_bytes: int = MAX_CITY_BYTES,
 ) -> DataFrame:
     """Scale the origin-destination matrix of `trips` to the departures and arrivals per zone of `newest`.
 
@@ -121,29 +123,46 @@ def balance_flows(
         f"{_LINK}, base_trips bigint, balanced_trips double",
         in_task=lambda links: solvers.balance(links, sweeps),
         with_joins=lambda links: _balance_with_joins(links, sweeps),
-        max_zones_in_task=max_zones_in_task,
+        max_city_bytes=max_city_bytes,
     )
 
 
 def _solve_cities(
     links: DataFrame,
     schema: str,
-    in_task: Callable,
+    in_task: Callable[[pd.DataFrame], pd.DataFrame],
     with_joins: Callable[[DataFrame], DataFrame],
-    max_zones_in_task: int,
+    max_city_bytes: int,
+    rows_needed: Column | None = None,
 ) -> DataFrame:
+    """Solve each city in the way that its size allows.
+
+    A city needs a row for each link, unless the aggregate `rows_needed` over its `_link_ends` says otherwise.
+    """
+
+    def in_tasks(small: DataFrame) -> DataFrame:
+        # Solving costs far more than the size of the links suggests, so the tasks must not be merged.
+        cores = small.sparkSession.sparkContext.defaultParallelism
+        return small.repartition(cores, "city").groupBy("city").applyInPandas(in_task, schema)
+
     links = pin(links)
-    large_cities = _city_sizes(links).where(F.col("zones") > max_zones_in_task).select("city")
+    rows = F.count("*") / 2 if rows_needed is None else rows_needed
+    row_bytes = _ROW_BYTES + F.avg(F.octet_length("city") + 2 * F.octet_length("zone"))
+    sizes = _link_ends(links).groupBy("city").agg((rows * row_bytes).alias("bytes"))
+    large_cities = sizes.where(F.col("bytes") > max_city_bytes).select("city")
     if large_cities.isEmpty():
-        return links.groupBy("city").applyInPandas(in_task, schema)
+        return in_tasks(links)
     large = Lookup(pin(large_cities))
-    solved_in_tasks = large.join(links, ["city"], "anti").groupBy("city").applyInPandas(in_task, schema)
-    return solved_in_tasks.unionByName(with_joins(stage(large.join(links, ["city"], "semi"))))
+    solved_with_joins = with_joins(stage(large.join(links, ["city"], "semi")))
+    return in_tasks(large.join(links, ["city"], "anti")).unionByName(solved_with_joins)
+
+
+def _link_ends(links: DataFrame) -> DataFrame:
+    return links.select("city", F.explode(F.array("zone_start", "zone_end")).alias("zone"))
 
 
 def _city_sizes(links: DataFrame) -> DataFrame:
-    ends = links.select("city", F.explode(F.array("zone_start", "zone_end")).alias("zone"))
-    return ends.groupBy("city").agg(F.count_distinct("zone").alias("zones"))
+    return _link_ends(links).groupBy("city").agg(F.count_distinct("zone").alias("zones"))
 
 
 def _importance_with_joins(links: DataFrame, damping: float) -> DataFrame:

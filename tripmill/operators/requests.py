@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.wallclock import hour_number
+from tripmill.operators.aggregates import DEFAULT_TOP_ZONES, RESULTS, zone_counts
 from tripmill.operators.dashboard import EVERYTHING, counts_by_selection, matching_filters
 from tripmill.operators.grouping import aggregate_each, count_by, sum_by, trip_count
 from tripmill.operators.joins import Lookup
-from tripmill.operators.ordering import top_per_group
+from tripmill.operators.ordering import top_per_group, with_position
 from tripmill.operators.trips import DEFAULT_LISTING_LIMIT, MAX_LISTING_LIMIT, listing_order
 from tripmill.schemas import TRIP
 from tripmill.workspace import pin, shuffle_tasks
 
 STATS_ENDPOINTS = {"/stats/daily": ["city", "date"], "/stats/hourly": ["city", "hour"]}
+ZONES_ENDPOINT = "/top-zones"
 LISTING_ENDPOINT = "/trips"
 
 _FILTERS = ["city_filter", "date_filter"]
@@ -32,6 +34,23 @@ def answer_stats_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     return answers.join(asked, ["endpoint", "city_filter"])
 
 
+def answer_zone_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
+    """The busiest departure zones for each limit that was asked for, with status 'ok', and how many asked.
+
+    A negative limit, or one that yields no zones, gets a single row at position 0 with status 'bad_limit'
+    or 'empty'.
+    """
+    ranking = with_position(zone_counts(trips), RESULTS["top_zones"].sort_columns())
+    asked = (
+        requests.where(F.col("endpoint") == ZONES_ENDPOINT)
+        .groupBy(F.coalesce("row_limit", F.lit(DEFAULT_TOP_ZONES)).alias("row_limit"))
+        .agg(F.count_distinct("request_id").alias("request_count"))
+        .withColumn("matches", ranking.agg(F.max("position")).scalar())
+    )
+    answered = _with_positions(asked, allowed=F.col("row_limit") >= 0).join(ranking, "position", "left")
+    return answered.select("row_limit", "position", "status", "zone", "trip_count", "request_count")
+
+
 def answer_trip_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     """The listed trips of every listing request, with status 'ok'.
 
@@ -49,18 +68,19 @@ def answer_trip_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
 
     # Each request grows to many rows, so they are spread over all tasks however few they are.
     distinct = listings.distinct().repartition(shuffle_tasks(trips.sparkSession), "request_id")
-    status = F.when(~allowed, "bad_limit").when(F.col("matches").isNull(), "empty").otherwise("ok")
-    listed = F.sequence(F.lit(1), F.least("row_limit", "matches").cast("int"))
-    slots = by_filter.join(distinct, _FILTERS).select(
-        "request_id",
-        *_FILTERS,
-        status.alias("status"),
-        F.explode(F.when(status == "ok", listed).otherwise(F.array(F.lit(0)))).alias("position"),
-    )
-    answered = by_position.join(slots, [*_FILTERS, "position"])
+    wanted = _with_positions(by_filter.join(distinct, _FILTERS), allowed)
+    answered = by_position.join(wanted.select("request_id", *_FILTERS, "status", "position"), [*_FILTERS, "position"])
     return answered.select("request_id", "position", "status", *TRIP.names)
 
 
+def _with_positions(requests: DataFrame, allowed: Column) -> DataFrame:
+    """Add `status`, and a row for each `position` of the answer, given `row_limit` and the number of `matches`."""
+    length = F.least("row_limit", F.coalesce("matches", F.lit(0))).cast("int")
+    status = F.when(~allowed, "bad_limit").when(length == 0, "empty").otherwise("ok")
+    positions = F.when(F.col("status") == "ok", F.sequence(F.lit(1), length)).otherwise(F.array(F.lit(0)))
+    return requests.withColumn("status", status).withColumn("position", F.explode(positions))
+
+
 def _reach_of(questions: DataFrame, trips: DataFrame) -> DataFrame:
     """For each question that has `matches`: their number, and the `last_slot` that its longest listing needs.
 

@@ -15,20 +15,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _number_zones(links: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The zones in code point order, and the index of each link's start and end among them."""
-    indices, zones = pd.factorize(pd.concat([links.zone_start, links.zone_end]), sort=True)
-    return zones.to_numpy(), indices[: len(links)], indices[len(links) :]
+    # Not `factorize`, which takes labels for equal if they agree up to a NUL character.
+    zones = pd.Index(sorted({*links.zone_start, *links.zone_end}), dtype=object)
+    return zones.to_numpy(), zones.get_indexer(links.zone_start), zones.get_indexer(links.zone_end)
 
 
-def importance(links: pd.DataFrame, damping: float) -> pd.DataFrame:
-    """Weighted PageRank. Every jump is uniform, so the scores solve one linear system, up to scale."""
+def importance(links: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
+    """Weighted PageRank by power iteration. Whatever does not follow a link is shared among all zones."""
     zones, start, end = _number_zones(links)
-    trips = np.zeros((len(zones), len(zones)), dtype=np.int64)
-    trips[start, end] = links.trip_count
-    moves = trips / np.maximum(trips.sum(axis=1, keepdims=True), 1)
-    visits = np.linalg.solve(np.eye(len(zones)) - damping * moves.T, np.ones(len(zones)))
-    return pd.DataFrame(
-        {"city": links.city.iat[0], "zone": zones, "arrivals": trips.sum(axis=0), "score": visits / visits.sum()}
-    )
+    trips, count = links.trip_count.to_numpy(), len(zones)
+    chances = damping * trips / np.bincount(start, trips)[start]
+    scores, change = np.full(count, 1 / count), 1.0
+    while change > tolerance:
+        inflow, earlier = np.bincount(end, scores[start] * chances, count), scores
+        scores = inflow + (1 - inflow.sum()) / count
+        change = np.abs(scores - earlier).sum()
+    arrivals = np.bincount(end, trips, count).astype(np.int64)
+    return pd.DataFrame({"city": links.city.iat[0], "zone": zones, "arrivals": arrivals, "score": scores})
 
 
 def shortest_routes(links: pd.DataFrame) -> pd.DataFrame:

@@ -41,6 +41,13 @@ def add_loads(tables: TableSet, counter: Table, loads: Mapping[str, DataFrame])
         add_counts(tables, counter, count_by(with_zone(trips), *counter.keys), name)
 
 
+def count_in(tables: TableSet, trips: DataFrame) -> None:
+    """Within a transaction, add trips to both counter tables, from one scan."""
+    counts = pin(joint_counts(trips))
+    merges = (partial(tables.merge, counter, one_counter(counts, counter.name), merge_counts) for counter in COUNTERS)
+    run_together(tables.spark, *merges)
+
+
 def restore_from_log(tables: TableSet, counter_log: DataFrame) -> DataFrame:
     """Replace both counter tables with what the log leaves, and return that as `replay_log` gives it."""
     restored = pin(replay_log(counter_log))

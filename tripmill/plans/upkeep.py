@@ -86,6 +86,11 @@ def retention_by_city(tables: TableSet) -> DataFrame:
 
 
 def consolidate(tables: TableSet, layout: Layout | None = None) -> None:
-    """Rewrite the trips, unchanged, into few large files after many appends, or into another layout."""
+    """Rewrite into few large files the parts that appends have fragmented, or all trips into another layout."""
+    table = trips_table(tables)
     with tables.transaction():
-        replace_trips(tables, stored_trips(tables), layout or trips_table(tables).layout)
+        if layout in (None, table.layout):
+            parts = tables.fragmented_parts(table)
+            tables.replace(table, tables.read(table, parts), parts)
+        else:
+            replace_trips(tables, tables.read(table), layout)

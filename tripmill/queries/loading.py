@@ -15,7 +15,7 @@ from tripmill.queries.common import (
     city_statistics,
 )
 from tripmill.schemas import KEYED_TRIP
-from tripmill.sources import jsonlines, store
+from tripmill.sources import exchange, store
 from tripmill.sources.external import ExternalTable
 from tripmill.sources.tables import read_input
 from tripmill.workspace import scratch_folder
@@ -126,13 +126,23 @@ FROM judged GROUP BY message_id, reasons
 def export_city_trips(spark: SparkSession, data_dir: str, city: str = FEATURED_CITY) -> DataFrame:
     """Export all trips of one city as JSON Lines, and return them as read back."""
     target = scratch_folder(spark, "export")
-    jsonlines.write_trip_lines(filter_trips(read_input(spark, data_dir, "trips"), city), target)
-    return jsonlines.read_trip_lines(spark, target)
+    exchange.write_trips(filter_trips(read_input(spark, data_dir, "trips"), city), target)
+    return exchange.read_trips(spark, target)
 
 
 EXPORT_CITY_TRIPS_SQL = f"SELECT {COLUMNS} FROM trips WHERE city = '{FEATURED_CITY}'"
 
 
+def trips_roundtrip(spark: SparkSession, data_dir: str, file_format: str = "orc") -> DataFrame:
+    """Copy all trips in bulk into another file format, and return them as read back."""
+    target = scratch_folder(spark, "export")
+    exchange.write_trips(read_input(spark, data_dir, "trips"), target, file_format)
+    return exchange.read_trips(spark, target, file_format)
+
+
+TRIPS_ROUNDTRIP_SQL = f"SELECT {COLUMNS} FROM trips"
+
+
 def lookup_trips_by_date(spark: SparkSession, data_dir: str, date: str = FEATURED_DATE) -> DataFrame:
     """Lay the store out by day, and fetch all trips of one date."""
     target = scratch_folder(spark, "store")

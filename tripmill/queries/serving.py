@@ -28,6 +28,27 @@ FROM asked JOIN {_SELECTED_TRIPS} ON selection = city_filter GROUP BY ALL
 """
 
 
+def serve_zone_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to all logged requests for the busiest zones."""
+    log, trips = read_input(spark, data_dir, "api_requests"), read_input(spark, data_dir, "trips")
+    return requests.answer_zone_requests(log, trips)
+
+
+SERVE_ZONE_REQUESTS_SQL = """
+WITH asked AS (
+    SELECT coalesce(row_limit, 10) AS row_limit, count(DISTINCT request_id) AS request_count
+    FROM api_requests WHERE endpoint = '/top-zones' GROUP BY 1),
+ranked AS (
+    SELECT zone_start AS zone, count(*) AS trip_count,
+        row_number() OVER (ORDER BY count(*) DESC, zone_start NULLS FIRST) AS place
+    FROM trips GROUP BY zone_start)
+SELECT row_limit, coalesce(place, 0)::INT AS position,
+    CASE WHEN row_limit < 0 THEN 'bad_limit' WHEN place IS NULL THEN 'empty' ELSE 'ok' END AS status,
+    zone, trip_count, request_count
+FROM asked LEFT JOIN ranked ON place <= row_limit
+"""
+
+
 def serve_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all logged requests for a listing of trips."""
     log, trips = read_input(spark, data_dir, "api_requests"), read_input(spark, data_dir, "trips")

@@ -12,6 +12,7 @@ from tripmill.queries.common import (
     FIELDS,
     LISTING_ORDER,
     city_statistics,
+    most_frequent,
 )
 from tripmill.sources.tables import read_input
 
@@ -72,6 +73,14 @@ def hourly_counts_city(spark: SparkSession, data_dir: str, city: str = FEATURED_
 HOURLY_COUNTS_CITY_SQL = f"SELECT hour, count(*) AS trip_count FROM trips WHERE city = '{FEATURED_CITY}' GROUP BY 1"
 
 
+def peak_hour(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
+    """The hour of day with the most trips, the latest on ties."""
+    return dashboard.busiest_hour(aggregates.hourly_counts(read_input(spark, data_dir, "trips"), city))
+
+
+PEAK_HOUR_SQL = f"SELECT {most_frequent('hour', 'trips', ties='DESC')} AS peak_hour"
+
+
 def weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per city and weekday."""
     return aggregates.weekday_counts(read_input(spark, data_dir, "trips"))
@@ -147,6 +156,22 @@ def filter_city_date(
 FILTER_CITY_DATE_SQL = f"SELECT {COLUMNS} FROM trips WHERE city = '{FEATURED_CITY}' AND date = '{FEATURED_DATE}'"
 
 
+def filter_city(spark: SparkSession, data_dir: str, city: str = FEATURED_CITY) -> DataFrame:
+    """All trips of one city, without the store's key."""
+    return filter_city_date(spark, data_dir, city, date=None)
+
+
+FILTER_CITY_SQL = f"SELECT {COLUMNS} FROM trips WHERE city = '{FEATURED_CITY}'"
+
+
+def filter_date(spark: SparkSession, data_dir: str, date: str = FEATURED_DATE) -> DataFrame:
+    """All trips of one date, without the store's key."""
+    return filter_city_date(spark, data_dir, city=None, date=date)
+
+
+FILTER_DATE_SQL = f"SELECT {COLUMNS} FROM trips WHERE date = '{FEATURED_DATE}'"
+
+
 def list_trips(
     spark: SparkSession,
     data_dir: str,

@@ -1,14 +1,16 @@
 """The streaming jobs, each run over the feed until it has caught up, and the table that it leaves."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.plans.loading import agreement_by_day
 from tripmill.queries.common import FEED_TRIPS, FIELDS, LATEST_MESSAGES, city_statistics
+from tripmill.queries.loading import VALIDATE_TRIP_FEED_SQL
 from tripmill.sources.store import HOUR_COUNTERS, ZONE_COUNTERS
-from tripmill.sources.tables import input_path
+from tripmill.sources.tables import input_path, read_input
 from tripmill.sources.tableset import TableSet
 from tripmill.streaming import board, corrections, counters, ingest, sessions
 from tripmill.streaming.runner import read_feed_stream
@@ -26,11 +28,25 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement_by_day(_caught_up(spark, data_dir, ingest.ingest_trips))
 
 
-STREAM_INGEST_SQL = f"""
+_AGREEMENT_BY_DAY = """
 SELECT city, date, count(*) AS stored_trips, count(DISTINCT [hour]) AS hour_rows, count(*) AS hour_total,
     (sum(count(*)) OVER (PARTITION BY city))::BIGINT AS city_zone_total
-FROM {FEED_TRIPS} GROUP BY city, date
+FROM ingested GROUP BY city, date
 """
+STREAM_INGEST_SQL = f"WITH ingested AS {FEED_TRIPS} {_AGREEMENT_BY_DAY}"
+
+
+def stream_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each sound message once, quarantine the others, and show per day that store and counters agree."""
+    job = partial(ingest.ingest_valid_trips, service_zones=read_input(spark, data_dir, "service_zones"))
+    return agreement_by_day(_caught_up(spark, data_dir, job))
+
+
+STREAM_VALIDATED_INGEST_SQL = f"""
+WITH ingested AS (
+    SELECT DISTINCT message_id, city, date, hour
+    FROM {FEED_TRIPS} JOIN ({VALIDATE_TRIP_FEED_SQL}) USING (message_id) WHERE accepted)
+{_AGREEMENT_BY_DAY}"""
 
 
 def stream_hour_counters(spark: SparkSession, data_dir: str) -> DataFrame:

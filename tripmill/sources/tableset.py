@@ -12,6 +12,7 @@ finds its load recorded. Tables are split into parts, so that a change rewrites
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -96,6 +97,11 @@ class TableSet:
         folders = self._folders.get(table_name)
         return folders[0].rpartition("/")[2].rpartition("=")[0] or None if folders else None
 
+    def fragmented_parts(self, table: Table) -> set[int]:
+        """The parts of a table whose rows are scattered over the folders of several writes."""
+        writes = Counter(map(_part_of, self._folders.get(table.name, [])))
+        return {part for part, count in writes.items() if count > 1}
+
     def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
         """A table, or only some of its parts, including the changes of the open transaction."""
         folders = [name for name in self._folders.get(table.name, []) if parts is None or _part_of(name) in parts]

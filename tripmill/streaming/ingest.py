@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.functions import wallclock
-from tripmill.operators.counters import city_hour_counts, city_zone_counts
-from tripmill.operators.grouping import merge_counts
 from tripmill.operators.joins import Lookup
+from tripmill.operators.quality import check_messages
 from tripmill.operators.trips import with_calendar
 from tripmill.operators.versions import distinct_messages
-from tripmill.schemas import DOUBLE, FEED, LONG, TEXT, schema_of
-from tripmill.sources.store import HOUR_COUNTERS, ZONE_COUNTERS, as_stored, trips_table
+from tripmill.plans.counting import count_in
+from tripmill.schemas import DOUBLE, ENVELOPE, FEED, LONG, TEXT, schema_of
+from tripmill.sources.store import as_stored, trips_table
 from tripmill.sources.tableset import Layout, Table, TableSet
 from tripmill.streaming.runner import keep_tables
 from tripmill.workspace import pin, run_together
@@ -26,6 +26,8 @@ _TIMINGS = ("on_time", "late", "early", "undated")
 MESSAGES = Table(
     "messages", FEED, layout=Layout("day_number", lambda: wallclock.day_number("received_at"), ("message_id",))
 )
+SEEN_MESSAGES = Table("seen_messages", ENVELOPE, layout=MESSAGES.layout)
+QUARANTINE = Table("quarantine", schema_of(FEED, reasons=TEXT))
 MAIN = Table("main", FEED)
 BACKFILL = Table("backfill", FEED)
 FEED_DELAYS = Table(
@@ -46,16 +48,32 @@ def ingest_trips(feed: DataFrame, target: str, every: str | None = None) -> Stre
 
     One commit covers all three, so they agree whenever they are read and wherever the job stops.
     """
-    return keep_tables(as_stored(with_calendar(feed)), target, "ingest", _store_and_count, every)
+    return keep_tables(feed, target, "ingest", _store_and_count, every)
 
 
-def _store_and_count(tables: TableSet, trips: DataFrame) -> None:
-    run_together(
-        tables.spark,
-        lambda: tables.append(trips_table(tables), trips),
-        lambda: tables.merge(HOUR_COUNTERS, city_hour_counts(trips), merge_counts),
-        lambda: tables.merge(ZONE_COUNTERS, city_zone_counts(trips), merge_counts),
-    )
+def ingest_valid_trips(
+    feed: DataFrame, target: str, every: str | None = None, *, service_zones: DataFrame
+) -> StreamingQuery:
+    """Like `ingest_trips`, but take each message once, and only if it passes the rules for the feed.
+
+    The others go to `quarantine` with their reasons, in the same commit.
+    """
+
+    def admit(tables: TableSet, batch: DataFrame) -> None:
+        checked = pin(_unseen(tables, SEEN_MESSAGES, check_messages(batch, service_zones)))
+        run_together(
+            tables.spark,
+            lambda: _store_and_count(tables, checked.where("accepted")),
+            lambda: tables.append(QUARANTINE, checked.where("NOT accepted")),
+            lambda: tables.append(SEEN_MESSAGES, checked),
+        )
+
+    return keep_tables(feed, target, "validated_ingest", admit, every)
+
+
+def _store_and_count(tables: TableSet, messages: DataFrame) -> None:
+    trips = as_stored(with_calendar(messages))
+    run_together(tables.spark, lambda: tables.append(trips_table(tables), trips), lambda: count_in(tables, trips))
 
 
 def drop_redeliveries(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -67,13 +85,17 @@ def drop_redeliveries(feed: DataFrame, target: str, every: str | None = None) ->
 
 
 def _append_unseen(tables: TableSet, batch: DataFrame) -> None:
-    unseen = distinct_messages(batch)
-    if tables.holds(MESSAGES):
-        arrived = pin(unseen)
-        same_days = tables.read(MESSAGES, MESSAGES.layout.parts_of(arrived)).select("message_id")
-        seen = Lookup(arrived.select("message_id")).join(same_days, ["message_id"], "semi")
-        unseen = arrived.join(seen, "message_id", "anti")
-    tables.append(MESSAGES, unseen)
+    tables.append(MESSAGES, _unseen(tables, MESSAGES, distinct_messages(batch)))
+
+
+def _unseen(tables: TableSet, memory: Table, messages: DataFrame) -> DataFrame:
+    """Those of the distinct `messages` that the table `memory` does not hold yet."""
+    if not tables.holds(memory):
+        return messages
+    arrived = pin(messages)
+    same_days = tables.read(memory, memory.layout.parts_of(arrived)).select("message_id")
+    seen = Lookup(arrived.select("message_id")).join(same_days, ["message_id"], "semi")
+    return arrived.join(seen, "message_id", "anti")
 
 
 def split_late_trips(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
