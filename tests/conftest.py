@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.default.parallelism": "4",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -53,6 +55,13 @@ def as_if_large(configure: Callable[[str, str], None]) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request: pytest.FixtureRequest) -> None:
+    """Run a test twice: as it is, and `as_if_large`."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 class Stopped(Exception):
     """Stands for the death of a job."""
 

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame, trip
 from tripmill import workspace
 from tripmill.operators import ordering
-from tripmill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, upsert
+from tripmill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, prefilter, upsert
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,15 @@ def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(as_if_large, trips, nam
     assert max(sizes.values()) < 0.45 * sum(sizes.values())
 
 
+@pytest.mark.parametrize(("limit", "most_let_through"), [(0, 49_000), (6400, 1000), (1 << 20, 5)])
+def test_a_prefilter_keeps_every_match_however_little_room_it_has(spark, configure, limit, most_let_through):
+    configure(BROADCAST_LIMIT_SETTING, str(limit))
+    stored = spark.range(50_000).selectExpr("id", "md5(string(id)) AS trip_id")
+    kept = prefilter(stored, stored.where("id < 1000"), "trip_id")
+    assert kept.where("id < 1000").count() == 1000
+    assert kept.where("id >= 1000").count() <= most_let_through
+
+
 def test_upsert_matches_null_keys(spark):
     def counts(values: dict):
         return frame(spark, [trip(0, city=city, hour=hour) for city, hour in values.items()]).select("city", "hour")
@@ -96,6 +105,17 @@ def test_working_copies_go_to_the_shared_folder(spark, trips):
     assert all(shared in file for file in workspace.stage(trips).inputFiles())
 
 
+@pytest.mark.parametrize("keep", [workspace.pin, workspace.stage])
+def test_a_working_copy_outlives_all_that_executors_hold(spark, keep):
+    never_twice = F.expr("reflect('java.util.UUID', 'randomUUID')").alias("drawn")
+    kept = keep(spark.range(20).select(never_twice).repartition(3))
+    before = rows_of(kept)
+    context = spark.sparkContext._jsc
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    assert not context.getPersistentRDDs()
+    assert_same_rows(kept.select("drawn"), before)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):

@@ -76,6 +76,7 @@ def test_a_late_trip_joins_its_own_date_and_displaces_nothing(spark, target):
     assert sorted(rows_of(read_store(spark, target, date="2023-01-05").select("trip_id"))) == [("t1",), ("t2",)]
 
 
+@pytest.mark.usefixtures("either_size")
 def test_upserts_give_the_same_store_in_any_order_and_twice(spark, awkward_dir, target, stopped_at_commit):
     trips, feed = read_input(spark, awkward_dir, "trips"), read_input(spark, awkward_dir, "trip_feed")
     tables = loading.store_latest_copies(trips, target)

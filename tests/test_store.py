@@ -129,3 +129,10 @@ def test_an_unreadable_line_in_an_export_fails(spark, target):
     Path(target, "trips", "more.json").write_text('{"trip_id": "t8", "cit')
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         exchange.read_trips(spark, target).collect()
+
+
+def test_an_export_cannot_overwrite_a_store(spark, target):
+    store.write_store(frame(spark, seven_trips()), target)
+    with pytest.raises(ValueError, match="holds a store"):
+        exchange.write_trips(store.read_store(spark, target), target)
+    assert store.read_store(spark, target).count() == 7

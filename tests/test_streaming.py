@@ -21,16 +21,20 @@ from tripmill.sources.tableset import TableSet
 from tripmill.streaming import board, corrections, counters, ingest, sessions
 from tripmill.streaming.runner import read_feed_stream
 
+# These jobs join each batch with what earlier batches have stored.
+JOINING_JOBS = [
+    (ingest.drop_redeliveries, ingest.MESSAGES, streams.STREAM_DROP_REDELIVERIES_SQL),
+    (corrections.keep_corrected_counters, corrections.CORRECTED_COUNTERS, streams.STREAM_CORRECTED_COUNTERS_SQL),
+    (sessions.keep_rider_sessions, sessions.SESSIONS, streams.STREAM_RIDER_SESSIONS_SQL),
+]
 JOBS = [
     (ingest.ingest_trips, None, streams.STREAM_INGEST_SQL),
-    (ingest.drop_redeliveries, ingest.MESSAGES, streams.STREAM_DROP_REDELIVERIES_SQL),
     (ingest.split_late_trips, ingest.FEED_DELAYS, streams.STREAM_LATE_TRIP_SPLIT_SQL),
     (counters.keep_hour_counters, HOUR_COUNTERS, streams.STREAM_HOUR_COUNTERS_SQL),
     (counters.keep_zone_counters, ZONE_COUNTERS, streams.STREAM_ZONE_COUNTERS_SQL),
     (counters.keep_sliding_demand, counters.SLIDING_DEMAND, streams.STREAM_SLIDING_DEMAND_SQL),
-    (corrections.keep_corrected_counters, corrections.CORRECTED_COUNTERS, streams.STREAM_CORRECTED_COUNTERS_SQL),
     (board.keep_city_board, board.BOARD, streams.STREAM_CITY_BOARD_SQL),
-    (sessions.keep_rider_sessions, sessions.SESSIONS, streams.STREAM_RIDER_SESSIONS_SQL),
+    *JOINING_JOBS,
 ]
 
 
@@ -72,6 +76,12 @@ def test_stops_on_either_side_of_a_commit_change_nothing(inbox, awkward_dir, sto
     assert_matches_sql(tables.read(table) if table else agreement_by_day(tables), sql, awkward_dir)
 
 
+@pytest.mark.parametrize(("job", "table", "sql"), JOINING_JOBS, ids=[job.__name__ for job, _, _ in JOINING_JOBS])
+def test_batches_too_large_to_broadcast_give_the_same_table(inbox, awkward_dir, as_if_large, job, table, sql):
+    feed = read_rows(awkward_dir, "trip_feed")
+    assert_matches_sql(inbox.run(job, feed[:200], feed[200:]).read(table), sql, awkward_dir)
+
+
 def test_a_validating_ingest_stores_or_quarantines_each_message_once(spark, inbox, stopped_at_commit):
     zones = frame(spark, [{"city": "Paris", "zone": zone} for zone in "AB"], SERVICE_ZONES)
     job = partial(ingest.ingest_valid_trips, service_zones=zones)

@@ -25,6 +25,7 @@ def stored(spark, target: str):
     return read_store(spark, target).select(KEYED_TRIP.names)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_compaction_accounts_for_every_row_and_removes_nothing_the_second_time(spark, trips, target):
     upkeep.compact_duplicates(read_store(spark, target), target)
     again = upkeep.compact_duplicates(read_store(spark, target), target)

@@ -22,7 +22,7 @@ from tripmill.sources import exchange, synthetic
 from tripmill.sources.external import SETTING_PREFIX, ExternalTable
 from tripmill.sources.store import HOUR_COUNTERS, LAYOUTS, ZONE_COUNTERS, read_store, write_store
 from tripmill.sources.tables import read_parquet, save_table
-from tripmill.sources.tableset import TableSet
+from tripmill.sources.tableset import TableSet, is_table_set
 from tripmill.streaming import board, corrections, counters, ingest, sessions
 from tripmill.streaming.runner import read_feed_stream
 
@@ -55,7 +55,7 @@ def job(function: Callable) -> Callable:
 
 def _trips(spark: SparkSession, source: str, city: str | None = None, date: str | None = None) -> DataFrame:
     """The trips of a trip store, or of a plain Parquet table."""
-    if TableSet(spark, source).version:
+    if is_table_set(spark, source):
         return read_store(spark, source, city, date)
     return filter_trips(read_parquet(spark, source, schemas.KEYED_TRIP, verify=True), city, date)
 
@@ -309,20 +309,21 @@ def query(spark: SparkSession, name: QueryName, data_dir: str):
 
 
 @job
-def list_queries(spark: SparkSession):
+def list_queries():
     """Say what each ready-made query returns."""
     for name, ready_made in catalogue().items():
         print(f"{ready_made.topic:<12}{name:<31}{ready_made.purpose}")
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of `JOBS`."""
     parser = argparse.ArgumentParser(prog="tripmill", description="Load, maintain and analyse city trips.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in JOBS.items():
         arguments = jobs.add_parser(name, help=function.__doc__, description=function.__doc__)
-        _, *parameters = inspect.signature(function).parameters.values()
-        for parameter in parameters:
-            _add_argument(arguments, parameter)
+        for parameter in inspect.signature(function).parameters.values():
+            if parameter.name != "spark":
+                _add_argument(arguments, parameter)
         arguments.add_argument("--output", help="write all rows that the job would show to this new folder")
     return parser
 
@@ -339,11 +340,14 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
     function, output = JOBS[arguments.pop("job")], arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tripmill").setLevel(logging.INFO)
-    rows = function(SparkSession.getActiveSession() or build_session(), **arguments)
+    if "spark" in inspect.signature(function).parameters:
+        arguments["spark"] = SparkSession.getActiveSession() or build_session()
+    rows = function(**arguments)
     if rows is not None and output:
         rows.write.parquet(output)
     elif rows is not None:

@@ -43,6 +43,7 @@ def weekday_name(column: str = "timestamp") -> Column:
 
 
 def is_weekend(column: str = "timestamp") -> Column:
+    """Whether the day is a Saturday or a Sunday."""
     return weekday_index(column) >= WEEKDAYS.index("Saturday")
 
 

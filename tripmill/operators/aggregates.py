@@ -29,12 +29,15 @@ class Result:
 
     @property
     def keys(self) -> list[str]:
+        """The columns that the result is grouped by."""
         return [name for name in self.schema.names if name not in ("avg_distance", "trip_count")]
 
     def sort_columns(self) -> list[Column]:
+        """`order`, as arguments for `orderBy`."""
         return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.order]
 
     def ordered(self, rows: DataFrame) -> DataFrame:
+        """Rows with just the result's columns, in its order."""
         return rows.select(self.schema.names).orderBy(*self.sort_columns())
 
 
@@ -58,10 +61,12 @@ def with_zone(trips: DataFrame) -> DataFrame:
 
 
 def count_trips(trips: DataFrame) -> DataFrame:
+    """One row with the number of trips."""
     return trips.agg(trip_count())
 
 
 def distinct_cities(trips: DataFrame) -> DataFrame:
+    """Each spelling of a city once, null included."""
     return trips.select("city").distinct()
 
 

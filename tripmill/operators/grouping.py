@@ -12,6 +12,7 @@ Groupings = Mapping[str, Sequence[str]]
 
 
 def trip_count() -> Column:
+    """The aggregate that counts a group's rows, under the name that every result uses."""
     return F.count("*").alias("trip_count")
 
 

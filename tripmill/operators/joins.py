@@ -1,9 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast no more than a set limit, and stay balanced when one key holds many of the rows."""
 
 import copy
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -17,6 +17,7 @@ _FIELD_BYTES = 16
 _KEY_SAMPLE = 0.01
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 _SALTS_PER_TASK = 8
+_BITS_PER_KEY = 5
 
 
 class Lookup:
@@ -29,8 +30,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self._table = table
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
-        self.is_small = _size_in_bytes(table) <= limit
+        self.is_small = _size_in_bytes(table) <= _broadcast_limit(table.sparkSession)
 
     def select(self, *columns: str | Column) -> "Lookup":
         """The distinct rows of some of the columns, perhaps renamed. They need no measuring of their own."""
@@ -62,6 +62,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     texts = (field.name for field in table.schema if isinstance(field.dataType, StringType))
     fixed = F.lit(_FIELD_BYTES * len(table.columns)).cast("long")
@@ -69,6 +73,22 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most of the `rows` whose `key` does not occur in `wanted`, ahead of an exact join that shuffles.
+
+    This is a blocked Bloom filter: each wanted key sets a few bits in one of a fixed number of words. The
+    words fit the broadcast limit however many keys there are; more keys only let more rows through. At the
+    default limit, ten million keys let through one row in a hundred.
+    """
+    words = max(_broadcast_limit(rows.sparkSession) // (2 * _FIELD_BYTES), 1)
+    word = F.pmod(F.hash(key), F.lit(words))
+    places = (f"int((xxhash64({key}) >> {6 * index}) & 63)" for index in range(_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_occur = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(bloom), may_occur, "semi")
+
+
 def upsert(current: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`newer`, plus the rows of `current` whose key it lacks. Keys are unique, and null matches null."""
 

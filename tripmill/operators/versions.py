@@ -9,8 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.grouping import count_by
+from tripmill.operators.joins import Lookup
 from tripmill.operators.trips import having
 from tripmill.schemas import TRIP_FIELDS
+from tripmill.workspace import pin, stage
 
 
 def message_order() -> Column:
@@ -31,6 +34,23 @@ def compact_copies(trips: DataFrame) -> DataFrame:
     return latest_copies(trips, F.count("*").alias("copies"), conflicting.alias("conflicting"))
 
 
+def split_copies(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `compact_copies`, and all other rows, each with the `_id` that it is `replaced_by`.
+
+    Few trips are repeated. Their ids are found first, so that only their rows have to be sorted and compared.
+    """
+    repeats = count_by(having(trips, "trip_id"), "trip_id").where("trip_count > 1")
+    repeated = Lookup(pin(repeats))
+    marked = repeated.join(trips, ["trip_id"])
+    if not repeated.is_small:
+        marked = stage(marked)
+    singles = marked.where("trip_count IS NULL").selectExpr(*trips.columns, "1L AS copies", "false AS conflicting")
+    copies = pin(having(marked, "trip_count").select(trips.columns))
+    survivors = pin(compact_copies(copies))
+    replaced = Lookup(survivors.selectExpr("trip_id", "_id AS replaced_by")).join(copies, ["trip_id"], "inner")
+    return singles.unionByName(survivors), replaced.where("_id != replaced_by")
+
+
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """Each message once, with its number of `deliveries`. Redeliveries are equal, so any of them will do."""
     return _one_per_group(feed, ["message_id"], F.first, [F.count("*").alias("deliveries")])

@@ -6,5 +6,6 @@ class TotalsDiffer(RuntimeError):
 
 
 def require_equal(**totals: int) -> None:
+    """Raise `TotalsDiffer`, naming each total, unless all are equal."""
     if len(set(totals.values())) > 1:
         raise TotalsDiffer(", ".join(f"{name} has {count}" for name, count in totals.items()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.wallclock import wall_clock
 from tripmill.operators.counters import city_hour_counts, city_zone_counts
 from tripmill.operators.grouping import count_by, stack, sum_by
-from tripmill.operators.joins import Lookup
+from tripmill.operators.joins import Lookup, prefilter
 from tripmill.operators.trips import having, with_calendar
 from tripmill.operators.versions import (
     distinct_messages,
@@ -134,7 +134,7 @@ def append_increments(tables: TableSet, increments: Mapping[str, DataFrame]) ->
 def _unknown_trips(tables: TableSet, messages: DataFrame) -> DataFrame:
     """The first message about each trip that the store lacks."""
     first = pin(earliest_messages(messages))
-    known = Lookup(first.select("trip_id")).join(stored_trips(tables).select("trip_id"), ["trip_id"], "semi")
+    known = prefilter(stored_trips(tables).select("trip_id"), first, "trip_id")
     return first.join(known.distinct(), "trip_id", "anti")
 
 
@@ -175,8 +175,7 @@ def _replace_outdated_trips(tables: TableSet, latest: DataFrame) -> None:
         "trip_id", "_id", message_order().alias("version"), table.layout.part().alias("part")
     )
     stored = (
-        Lookup(latest.select("trip_id"))
-        .join(index, ["trip_id"], "semi")
+        prefilter(index, latest, "trip_id")
         .groupBy("trip_id")
         .agg(F.max("_id").alias("_id"), F.max("version").alias("version"), F.collect_set("part").alias("parts"))
     )

@@ -73,7 +73,7 @@ def refresh_results(new_trips: DataFrame, increment: str, state_dir: str, result
     if not state.has(f"refresh/{increment}"):
         with state.transaction(f"refresh/{increment}"):
             state.merge(RESULT_TOTALS, result_totals(new_trips), merge_counts)
-    _publish(state.read(RESULT_TOTALS), results_dir, RESULTS)
+    _publish(pin(state.read(RESULT_TOTALS)), results_dir, RESULTS)
 
 
 def _publish(totals: DataFrame, results_dir: str, names: Collection[str]) -> None:

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from tripmill.functions.wallclock import wall_clock
 from tripmill.operators import quality
 from tripmill.operators.grouping import stack
-from tripmill.operators.joins import Lookup
-from tripmill.operators.versions import compact_copies
+from tripmill.operators.versions import split_copies
 from tripmill.schemas import KEYED_TRIP, TEXT, schema_of
 from tripmill.sources.store import ARCHIVE, layout_for, replace_trips, stored_trips, trips_table, write_store
 from tripmill.sources.tableset import Layout, Table, TableSet
-from tripmill.workspace import pin, run_together, stage
+from tripmill.workspace import pin, run_together
 
 KEEP_DAYS = 365
 REMOVED_COPIES = Table("removed_copies", schema_of(KEYED_TRIP, replaced_by=TEXT))
@@ -29,14 +28,13 @@ def compact_duplicates(trips: DataFrame, target: str) -> DataFrame:
     The other copies are added to `removed_copies`, each with the `_id` that it was `replaced_by`.
     """
     tables = TableSet(trips.sparkSession, target)
-    kept = stage(compact_copies(trips))
-
-    def save_removed() -> None:
-        survivors = Lookup(kept.where("copies > 1").selectExpr("trip_id", "_id AS replaced_by"))
-        tables.append(REMOVED_COPIES, survivors.join(trips, ["trip_id"], "inner").where("_id != replaced_by"))
-
+    kept, removed = split_copies(trips)
     with tables.transaction():
-        run_together(tables.spark, lambda: replace_trips(tables, kept, layout_for(tables, trips)), save_removed)
+        run_together(
+            tables.spark,
+            lambda: replace_trips(tables, kept, layout_for(tables, trips)),
+            lambda: tables.append(REMOVED_COPIES, removed),
+        )
     return kept
 
 

@@ -30,12 +30,15 @@ TOPICS = (
 
 @dataclass(frozen=True)
 class Query:
+    """A ready-made query, with the module that it is in and the SQL that states its result, if any."""
+
     topic: str
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 
     @property
     def purpose(self) -> str:
+        """What the query returns, in one line."""
         return inspect.getdoc(self.run).splitlines()[0]
 
 

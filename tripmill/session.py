@@ -10,7 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Loads and micro-batches repeat the same plans, whose compiled code is then shared and not built again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.schemas import PARQUET_OPTIONS, TRIP
+from tripmill.sources.tables import output_path
 
 # The formats in which every value survives, and the options that it takes. By default, Spark's JSON drops
 # null members and everything below the millisecond, and reads a damaged line as a row of nulls.
@@ -17,7 +18,7 @@ FORMATS = {
 def write_trips(trips: DataFrame, target: str, file_format: str = "json") -> None:
     """Write the eleven trip columns to `target/trips`, replacing an earlier export. JSON has a trip per line."""
     writer = trips.select(TRIP.names).write.format(file_format).options(**FORMATS[file_format])
-    writer.mode("overwrite").save(f"{target}/trips")
+    writer.mode("overwrite").save(output_path(trips.sparkSession, target, "trips"))
 
 
 def read_trips(spark: SparkSession, target: str, file_format: str = "json") -> DataFrame:

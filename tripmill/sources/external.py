@@ -21,10 +21,12 @@ class ExternalTable:
 
     @classmethod
     def mongodb(cls, uri: str, database: str, collection: str) -> "ExternalTable":
+        """A collection, through the MongoDB Spark connector."""
         return cls("mongodb", {"connection.uri": uri, "database": database, "collection": collection})
 
     @classmethod
     def cassandra(cls, keyspace: str, table: str) -> "ExternalTable":
+        """An existing table, through the Cassandra Spark connector. Counts must be `bigint`, not `counter`."""
         options = {"keyspace": keyspace, "table": table, "confirm.truncate": "true"}
         return cls("org.apache.spark.sql.cassandra", options)
 
@@ -41,6 +43,7 @@ class ExternalTable:
         return spark.read.format(self.format).schema(schema).options(**self.options).load()
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Put rows in the place of the table's contents, or add them if `mode` is 'append'."""
         rows.write.format(self.format).mode(mode).options(**self.options).save()
 
     def index_trips(self) -> bool:

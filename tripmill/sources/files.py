@@ -32,9 +32,11 @@ class Folder:
         return self._new_path(self.locate(name))
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or a subfolder of this name."""
         return self._system.exists(self._entry(name))
 
     def is_file(self, name: str) -> bool:
+        """Whether there is a file of this name."""
         return self._system.isFile(self._entry(name))
 
     def names(self, subfolder: str) -> list[str]:
@@ -53,6 +55,7 @@ class Folder:
             stream.close()
 
     def read_text(self, name: str) -> str:
+        """The whole of a small UTF-8 file."""
         with self._opened(name) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -104,6 +107,7 @@ class Folder:
         context.rename(source, target, options)
 
     def write_text(self, name: str, text: str, replace: bool = True) -> None:
+        """Write a small file all at once. Without `replace`, an existing one raises `FileExistsError`."""
         with self.publishing(name, replace) as output:
             output.write(text.encode())
 

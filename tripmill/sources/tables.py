@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmill import schemas
+from tripmill.sources.tableset import is_table_set
 from tripmill.workspace import run_together
 
 INPUT_SCHEMAS = {
@@ -42,9 +43,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str, verify: bool = Fal
     return read_parquet(spark, input_path(data_dir, name), INPUT_SCHEMAS[name], verify)
 
 
+def output_path(spark: SparkSession, target: str, name: str) -> str:
+    """Where the plain table `name` goes. A store is refused as `target`, lest one of its tables be overwritten."""
+    if is_table_set(spark, target):
+        raise ValueError(f"{target} holds a store; write '{name}' to a folder of its own")
+    return f"{target}/{name}"
+
+
 def save_table(rows: DataFrame, target: str, name: str) -> DataFrame:
     """Write `rows` as the Parquet table `target/name`, in place of an earlier one, and read them back."""
-    path = f"{target}/{name}"
+    path = output_path(rows.sparkSession, target, name)
     rows.write.mode("overwrite").options(**schemas.PARQUET_OPTIONS).parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 

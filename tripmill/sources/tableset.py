@@ -28,6 +28,7 @@ from tripmill.workspace import pin
 # A folder that this process replaced stays for this many further commits, for readers still using it.
 GRACE_COMMITS = 10
 
+_COMMITS = "_commits"
 # The commit file says that a write is complete, so no marker file is needed.
 _WRITE_OPTIONS = {**PARQUET_OPTIONS, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -69,7 +70,7 @@ class TableSet:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
-        self._commits = Folder(spark, self._root.locate("_commits"))
+        self._commits = Folder(spark, self._root.locate(_COMMITS))
         self._own_writes: dict[str, int] = {}
         self.refresh()
 
@@ -187,6 +188,11 @@ class TableSet:
                 del self._own_writes[folder]
 
 
+def is_table_set(spark: SparkSession, root: str) -> bool:
+    """Whether anything has been committed under `root`."""
+    return Folder(spark, root).exists(f"{_COMMITS}/{_commit_file(1)}")
+
+
 def _commit_file(version: int) -> str:
     return f"{version:010d}.json"
 

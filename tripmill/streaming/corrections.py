@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.operators.aggregates import with_zone
 from tripmill.operators.grouping import merge_counts, sum_by
-from tripmill.operators.joins import Lookup
+from tripmill.operators.joins import prefilter
 from tripmill.operators.trips import having, with_calendar
 from tripmill.operators.versions import latest_messages, message_order
 from tripmill.schemas import ENVELOPE, INT, LONG, TEXT, schema_of
@@ -48,7 +48,7 @@ def _apply_versions(tables: TableSet, batch: DataFrame) -> None:
 
 def _against_history(arrived: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The arrived versions that are their trip's newest so far, and the versions that they displace."""
-    current = latest_messages(Lookup(arrived.select("trip_id")).join(history, ["trip_id"], "semi"))
+    current = latest_messages(prefilter(history, arrived, "trip_id"))
     earlier = current.select("trip_id", message_order().alias("rank"), F.struct("*").alias("displaced"))
     is_newer = F.col("rank").isNull() | (message_order() > F.col("rank"))
     changes = pin(arrived.join(earlier, "trip_id", "left").where(is_newer))

@@ -51,5 +51,9 @@ def _merge_in(tables: TableSet, departures: DataFrame) -> None:
     periods = arrived.select(F.explode(F.sequence(_period("first_departure"), _period("last_departure"))))
     parts = {row[0] for row in periods.distinct().collect()} | {_BETWEEN_PERIODS}
     nearby, riders = tables.read(SESSIONS, parts), Lookup(arrived.select("user_id").distinct())
-    merged = merge_sessions(riders.join(nearby, ["user_id"], "semi").unionByName(arrived))
-    tables.replace(SESSIONS, riders.join(nearby, ["user_id"], "anti").unionByName(merged), parts)
+    if riders.is_small:
+        # The sessions of all other riders are copied over without a shuffle.
+        tables.replace(SESSIONS, riders.join(nearby, ["user_id"], "anti"), parts, shuffle=False)
+        tables.append(SESSIONS, merge_sessions(riders.join(nearby, ["user_id"], "semi").unionByName(arrived)))
+    else:
+        tables.replace(SESSIONS, merge_sessions(nearby.unionByName(arrived)), parts)
