@@ -55,6 +55,20 @@ def test_replacing_some_parts_leaves_the_files_of_the_others(spark, target):
         tables.replace(PARTED, spark.range(15, 16), parts=[1, 2])
     assert ids(tables, PARTED) == [8, 9, 15]
     assert tables.read(PARTED, [0]).inputFiles() == untouched
+    assert [Path(folder).name for folder in tables.unused_folders()] == ["tens=1", "tens=2"]
+
+
+def test_small_folders_are_merged_and_large_ones_left(spark, target, monkeypatch):
+    monkeypatch.setattr(tableset, "SMALL_FOLDER_BYTES", 10_000)
+    tables = TableSet(spark, target)
+    with tables.transaction():
+        tables.append(PLAIN, spark.range(4, 20_000))
+        large = set(tables.read(PLAIN).inputFiles())
+        tables.append(PLAIN, spark.range(0, 2))
+        tables.append(PLAIN, spark.range(2, 4))
+        tables.merge_small_folders(PLAIN)
+    assert ids(tables, PLAIN) == list(range(20_000))
+    assert len(large ^ set(tables.read(PLAIN).inputFiles())) == 1
 
 
 def test_the_slower_of_two_writers_is_refused(spark, target):

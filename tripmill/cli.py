@@ -38,6 +38,14 @@ STREAMS = {
     "city-board": board.keep_city_board,
     "rider-sessions": sessions.keep_rider_sessions,
 }
+APPENDED_BY_STREAMS = (
+    ingest.MESSAGES,
+    ingest.SEEN_MESSAGES,
+    ingest.QUARANTINE,
+    ingest.MAIN,
+    ingest.BACKFILL,
+    corrections.TRIP_VERSIONS,
+)
 JOBS: dict[str, Callable] = {}
 
 FormatName = Literal[*exchange.FORMATS]
@@ -244,7 +252,7 @@ def expire(spark: SparkSession, store: str, as_of: str, *, keep_days: int = upke
 @job
 def consolidate(spark: SparkSession, store: str, *, layout: LayoutName | None = None):
     """Merge the small files that appends left in the store, or rewrite it into another layout."""
-    upkeep.consolidate(TableSet(spark, store), LAYOUTS.get(layout))
+    upkeep.consolidate(TableSet(spark, store), LAYOUTS.get(layout), APPENDED_BY_STREAMS)
 
 
 @job

@@ -64,15 +64,19 @@ def daily_trend(trips: DataFrame) -> DataFrame:
 
 
 def monthly_ranking(trips: DataFrame) -> DataFrame:
-    """Each city's trips, share and rank per month, and its rank in the calendar month just before."""
-    counts = count_by(having(trips, "city", "timestamp"), wallclock.month_number().alias("number"), "city")
-    month = Window.partitionBy("number")
-    ranked = counts.withColumns(
-        {
-            "share": F.col("trip_count") / F.sum("trip_count").over(month),
-            "city_rank": F.rank().over(month.orderBy(F.desc("trip_count"))),
-        }
+    """Each city's trips, share and rank per month, and its rank in the calendar month just before.
+
+    Cities with equal counts are ranked together. A month of n trips has at most sqrt(2n) such tiers.
+    """
+    counts = pin(count_by(having(trips, "city", "timestamp"), wallclock.month_number().alias("number"), "city"))
+    month, count, cities = Window.partitionBy("number"), F.col("trip_count"), F.col("cities")
+    ahead = F.sum(cities).over(month.orderBy(count.desc())) - cities
+    tiers = (
+        counts.groupBy("number", "trip_count")
+        .agg(F.count("*").alias("cities"))
+        .withColumns({"share": count / F.sum(count * cities).over(month), "city_rank": (ahead + 1).cast("int")})
     )
+    ranked = counts.join(tiers, ["number", "trip_count"])
     month_before = Window.partitionBy("city").orderBy("number").rangeBetween(-1, -1)
     return ranked.select(
         wallclock.month_label("number").alias("month"),

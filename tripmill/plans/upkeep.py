@@ -4,6 +4,7 @@ The jobs that rewrite the store may read their trips from the very store that th
 counter tables alone; `counting.rebuild` brings those into line.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from tripmill.operators import quality
 from tripmill.operators.grouping import stack
 from tripmill.operators.versions import split_copies
 from tripmill.schemas import KEYED_TRIP, TEXT, schema_of
-from tripmill.sources.store import ARCHIVE, layout_for, replace_trips, stored_trips, trips_table, write_store
+from tripmill.sources.store import ARCHIVE, SET_ASIDE, layout_for, replace_trips, stored_trips, trips_table, write_store
 from tripmill.sources.tableset import Layout, Table, TableSet
 from tripmill.workspace import pin, run_together
 
@@ -83,12 +84,16 @@ def retention_by_city(tables: TableSet) -> DataFrame:
     )
 
 
-def consolidate(tables: TableSet, layout: Layout | None = None) -> None:
-    """Rewrite into few large files the parts that appends have fragmented, or all trips into another layout."""
-    table = trips_table(tables)
+def consolidate(tables: TableSet, layout: Layout | None = None, others: Iterable[Table] = ()) -> None:
+    """Merge the small files that appends have left in the store's tables, and in any `others` beside them.
+
+    If a new `layout` is given, all trips are rewritten into it.
+    """
+    trips = trips_table(tables)
     with tables.transaction():
-        if layout in (None, table.layout):
-            parts = tables.fragmented_parts(table)
-            tables.replace(table, tables.read(table, parts), parts)
+        if layout in (None, trips.layout):
+            tables.merge_small_folders(trips)
         else:
-            replace_trips(tables, tables.read(table), layout)
+            replace_trips(tables, tables.read(trips), layout)
+        for table in (SET_ASIDE, ARCHIVE, REMOVED_COPIES, *others):
+            tables.merge_small_folders(table)

@@ -39,6 +39,10 @@ class Folder:
         """Whether there is a file of this name."""
         return self._system.isFile(self._entry(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it is missing."""
         if not self.exists(subfolder):

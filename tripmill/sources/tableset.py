@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from tripmill.workspace import pin
 
 # A folder that this process replaced stays for this many further commits, for readers still using it.
 GRACE_COMMITS = 10
+SMALL_FOLDER_BYTES = 128 << 20
 
 _COMMITS = "_commits"
 # The commit file says that a write is complete, so no marker file is needed.
@@ -98,18 +100,10 @@ class TableSet:
         folders = self._folders.get(table_name)
         return folders[0].rpartition("/")[2].rpartition("=")[0] or None if folders else None
 
-    def fragmented_parts(self, table: Table) -> set[int]:
-        """The parts of a table whose rows are scattered over the folders of several writes."""
-        writes = Counter(map(_part_of, self._folders.get(table.name, [])))
-        return {part for part, count in writes.items() if count > 1}
-
     def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
         """A table, or only some of its parts, including the changes of the open transaction."""
-        folders = [name for name in self._folders.get(table.name, []) if parts is None or _part_of(name) in parts]
-        if not folders:
-            blank = F.lit(None).cast(table.schema).alias("row")
-            return self.spark.range(0).select(blank).select("row.*").limit(0)
-        return self.spark.read.schema(table.schema).parquet(*map(self._root.locate, folders))
+        folders = self._folders.get(table.name, [])
+        return self._scan(table, [name for name in folders if parts is None or _part_of(name) in parts])
 
     @contextmanager
     def transaction(self, load: str | None = None, batch: int = 0) -> Iterator[None]:
@@ -154,11 +148,24 @@ class TableSet:
             parts = table.layout.parts_of(rows)
         self.replace(table, combine(self.read(table, parts), rows, table.keys), parts)
 
+    def merge_small_folders(self, table: Table) -> None:
+        """Wherever a part has several small folders, rewrite these as one. Large folders are left as they are."""
+        folders = self._folders.get(table.name, [])
+        small = [name for name in folders if self._root.size(name) < SMALL_FOLDER_BYTES]
+        per_part = Counter(map(_part_of, small))
+        fragments = {name for name in small if per_part[_part_of(name)] > 1}
+        if fragments:
+            rows = self._scan(table, sorted(fragments))
+            merged = self._write(table, rows if table.layout else rows.hint("rebalance"), shuffle=True)
+            self._folders[table.name] = [name for name in folders if name not in fragments] + merged
+
     def unused_folders(self) -> list[str]:
         """Folders that earlier or stopped runs left behind, for the owner of the storage to purge."""
-        used = self._used_writes()
+        used_writes, used = self._used_writes(), set(chain(*self._folders.values()))
         found = (f"{table}/{write}" for table in self._root.names("") for write in self._root.names(table))
-        return [self._root.locate(name) for name in found if "/write-" in name and name not in used]
+        writes = [name for name in found if "/write-" in name and name not in used_writes]
+        parts = (f"{write}/{part}" for write in used_writes - used for part in self._root.names(write))
+        return sorted(self._root.locate(name) for name in chain(writes, parts) if name not in used)
 
     def _is_committed(self, version: int) -> bool:
         return self._commits.exists(_commit_file(version))
@@ -175,8 +182,14 @@ class TableSet:
         in_order.write.options(**_WRITE_OPTIONS).partitionBy(layout.name).parquet(self._root.locate(folder))
         return [f"{folder}/{part}" for part in self._root.names(folder)]
 
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            blank = F.lit(None).cast(table.schema).alias("row")
+            return self.spark.range(0).select(blank).select("row.*").limit(0)
+        return self.spark.read.schema(table.schema).parquet(*map(self._root.locate, folders))
+
     def _used_writes(self) -> set[str]:
-        return {"/".join(name.split("/")[:2]) for folders in self._folders.values() for name in folders}
+        return {"/".join(name.split("/")[:2]) for name in chain(*self._folders.values())}
 
     def _drop_own_replaced_writes(self) -> None:
         used = self._used_writes()
