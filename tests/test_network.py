@@ -123,6 +123,13 @@ def test_shortest_routes(spark, limit):
     assert_same_rows(network.shortest_routes(frame(spark, rows), limit), searched_routes(rows))
 
 
+@pytest.mark.parametrize("block_bytes", [1, 20_000])
+def test_shortest_routes_of_a_city_shared_out_by_origin(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(network, "ROUTE_BLOCK_BYTES", block_bytes)
+    rows = made_up_trips(2)
+    assert_same_rows(network.shortest_routes(frame(spark, rows)), searched_routes(rows))
+
+
 @pytest.mark.parametrize("limit", LIMITS)
 def test_catchments(spark, limit):
     chain = [trip(0, city="chain", zone_start=f"z{index:02}", zone_end=f"z{index + 1:02}") for index in range(31)]

@@ -36,6 +36,11 @@ def columns_read(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", fields)) for fields in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
 
+def reduces_before_shuffling(plan: str) -> bool:
+    """Whether the tasks that scan also aggregate their groups, or cut each down to its first row."""
+    return bool(re.search(r"partial_|WindowGroupLimit .*, 1, Partial", plan.rpartition("Exchange ")[2]))
+
+
 def equalities_pushed(plan: str) -> set[str]:
     return set(re.findall(r"EqualTo\((\w+),", plan))
 
@@ -58,11 +63,11 @@ def equalities_pushed(plan: str) -> set[str]:
         ("approx_heavy_accounts", "user_id", 2),
     ],
 )
-def test_one_narrow_scan_is_aggregated_before_anything_is_shuffled(spark, data_dir, name, columns, shuffles):
+def test_one_narrow_scan_is_reduced_before_anything_is_shuffled(spark, data_dir, name, columns, shuffles):
     plan = plan_of(QUERIES[name].run(spark, data_dir))
     assert columns_read(plan) == [set(columns.split())]
     assert plan.count("Exchange ") == shuffles
-    assert "partial_" in plan.rpartition("Exchange ")[2]
+    assert reduces_before_shuffling(plan)
 
 
 @pytest.mark.parametrize(
@@ -84,11 +89,26 @@ def test_the_first_few_rows_are_found_without_a_full_sort(spark, data_dir, name)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("operator", [aggregates.result_totals, counters.joint_counts, versions.compact_copies])
+@pytest.mark.parametrize("operator", [aggregates.result_totals, counters.joint_counts])
 def test_several_results_share_one_scan_and_one_shuffle(trips, operator):
     plan = plan_of(operator(trips))
     assert (plan.count("FileScan"), plan.count("Exchange ")) == (1, 1)
-    assert "partial_" in plan.rpartition("Exchange ")[2]
+    assert reduces_before_shuffling(plan)
+
+
+@pytest.mark.parametrize(
+    ("operator", "table"),
+    [
+        (versions.latest_copies, "trips"),
+        (versions.earliest_messages, "trip_feed"),
+        (versions.latest_messages, "trip_feed"),
+        (versions.distinct_messages, "trip_feed"),
+    ],
+)
+def test_the_copies_of_a_trip_are_not_all_shuffled(spark, data_dir, operator, table):
+    plan = plan_of(operator(read_input(spark, data_dir, table)).where("city IS NOT NULL"))
+    assert plan.count("Exchange ") == 1
+    assert reduces_before_shuffling(plan)
 
 
 def test_a_line_is_parsed_once_and_inside_the_jvm(spark, data_dir):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import wallclock
 from tripmill.functions.picks import total
+from tripmill.operators.demand import ANOMALY_SCORE, SURGE_RATIO
 from tripmill.operators.grouping import count_by, sum_by
 from tripmill.operators.trips import having
 from tripmill.workspace import pin
@@ -36,39 +37,25 @@ def forecast_demand(trips: DataFrame, cities: DataFrame, start: str, days: int =
     day, hour = wallclock.day_number().alias("day"), F.hour("timestamp").alias("hour")
     hourly = pin(count_by(having(trips, "city", "timestamp"), "city", day, hour))
     history = hourly.withColumn("age", first_day - F.col("day")).where("age > 0")
+    actual = hourly.where(F.col("day") >= first_day)
 
     city_slots = pin(_weighted_slots(history))
     city_totals = sum_by(city_slots.drop(*_SLOT), ["city"]).withColumnRenamed("usual", "city_usual")
-    # One row for each hour of the week.
-    all_slots = sum_by(city_slots.drop("city"), _SLOT).select(
-        *_SLOT,
-        F.try_divide("usual", _over_all("usual")).alias("common_share"),
-        F.try_divide(_over_all("recent"), _over_all("usual")).alias("recent_per_usual"),
-    )
-    grid = (
-        cities.select("city")
-        .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(first_day + days - 1))))
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .withColumn("weekday", _weekday())
-        .join(hourly.where(F.col("day") >= first_day), ["city", "day", "hour"], "left")
+    hours = (
+        _every_hour(cities, first_day, days)
+        .join(actual, ["city", "day", "hour"], "left")
         .join(city_slots.select("city", *_SLOT, "usual"), ["city", *_SLOT], "left")
         .join(city_totals, "city", "left")
-        .join(F.broadcast(all_slots), _SLOT, "left")
+        .join(F.broadcast(_common_week(city_slots)), _SLOT, "left")
         .fillna(0)
     )
-
-    expected = F.col("city_usual") * F.col("recent_per_usual")
-    recent = expected * (F.col("recent") + LEVEL_PRIOR_TRIPS) / (expected + LEVEL_PRIOR_TRIPS)
-    share = (F.col("usual") + SHAPE_PRIOR_TRIPS * F.col("common_share")) / (F.col("city_usual") + SHAPE_PRIOR_TRIPS)
-    fading = 0.5 ** (1 / LEVEL_HALF_LIFE_DAYS)
-    days_weighed = fading * (1 - F.pow(fading, history.agg(F.max("age")).scalar())) / (1 - fading)
-    return grid.select(
+    predicted = _weekly_level(days_known=history.agg(F.max("age")).scalar()) * _share_of_week()
+    return hours.select(
         "city",
         wallclock.day_label("day").alias("date"),
         "hour",
         F.col("trip_count").alias("actual_trips"),
-        F.coalesce(recent / days_weighed * 7 * share, F.lit(0.0)).alias("predicted_trips"),
+        F.coalesce(predicted, F.lit(0.0)).alias("predicted_trips"),
         (F.col("last_weeks") / (BASELINE_DAYS * 24)).alias("baseline_trips"),
     )
 
@@ -90,7 +77,8 @@ def _weighted_slots(history: DataFrame) -> DataFrame:
     """
     nearby = Window.partitionBy("city").orderBy("day").rangeBetween(-BASELINE_DAYS, BASELINE_DAYS)
     ordinary = F.exp(F.avg(F.log("trip_count")).over(nearby))
-    trust = F.least(F.lit(1.0), (1.5 * ordinary + 3 * F.sqrt(ordinary)) / F.col("trip_count"))
+    busy = SURGE_RATIO * ordinary + ANOMALY_SCORE * F.sqrt(ordinary)
+    trust = F.least(F.lit(1.0), busy / F.col("trip_count"))
     daily = sum_by(history.select("city", "day", "trip_count"), ["city", "day"])
     trusted = history.join(daily.select("city", "day", trust.alias("trust")), ["city", "day"])
 
@@ -104,6 +92,39 @@ def _weighted_slots(history: DataFrame) -> DataFrame:
     )
 
 
+def _common_week(city_slots: DataFrame) -> DataFrame:
+    """The pattern of all cities together, in at most 168 rows: one for each hour of the week."""
+    return sum_by(city_slots.drop("city"), _SLOT).select(
+        *_SLOT,
+        F.try_divide("usual", _over_all("usual")).alias("common_share"),
+        F.try_divide(_over_all("recent"), _over_all("usual")).alias("recent_per_usual"),
+    )
+
+
+def _every_hour(cities: DataFrame, first_day: int, days: int) -> DataFrame:
+    return (
+        cities.select("city")
+        .distinct()
+        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(first_day + days - 1))))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("weekday", _weekday())
+    )
+
+
+def _weekly_level(days_known: Column) -> Column:
+    """A city's trips per week: its recent ones, drawn towards what its size and the common trend suggest."""
+    expected = F.col("city_usual") * F.col("recent_per_usual")
+    recent = expected * (F.col("recent") + LEVEL_PRIOR_TRIPS) / (expected + LEVEL_PRIOR_TRIPS)
+    fading = 0.5 ** (1 / LEVEL_HALF_LIFE_DAYS)
+    days_weighed = fading * (1 - F.pow(fading, days_known)) / (1 - fading)
+    return recent / days_weighed * 7
+
+
+def _share_of_week() -> Column:
+    """An hour's share of the city's week, drawn towards its share in all cities."""
+    return (F.col("usual") + SHAPE_PRIOR_TRIPS * F.col("common_share")) / (F.col("city_usual") + SHAPE_PRIOR_TRIPS)
+
+
 def _weekday() -> Column:
     return F.weekday(F.date_from_unix_date("day"))
 

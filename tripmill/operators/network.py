@@ -5,9 +5,9 @@ measured. One that is small enough is solved within a task, which saves dozens o
 solved by repeated joins. Both ways give the same rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +20,9 @@ from tripmill.operators.trips import having
 from tripmill.operators.zones import FLOW_KEYS
 from tripmill.workspace import pin, stage
 
-# Room for about a million links, or for the routes between a thousand zones.
+# Room for about a million links, and as many routes.
 MAX_CITY_BYTES = 256 << 20
+ROUTE_BLOCK_BYTES = 256 << 20
 DAMPING = 0.85
 SCORE_TOLERANCE = 1e-11
 BALANCING_SWEEPS = 20
@@ -32,6 +33,8 @@ _LINK = "city string, zone_start string, zone_end string"
 # What a link or a route takes in pandas, apart from the text of its labels.
 _ROW_BYTES = 200
 
+Method = Callable[[DataFrame], DataFrame]
+
 
 def flow_counts(trips: DataFrame) -> DataFrame:
     """Trips per city, departure zone and arrival zone, where all three are known."""
@@ -46,12 +49,12 @@ def zone_importance(trips: DataFrame, damping: float = DAMPING, max_city_bytes:
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    solver = partial(solvers.importance, damping=damping, tolerance=SCORE_TOLERANCE)
     return _solve_cities(
         flow_counts(trips),
-        "city string, zone string, arrivals bigint, score double",
-        in_task=lambda links: solvers.importance(links, damping, SCORE_TOLERANCE),
-        with_joins=lambda links: _importance_with_joins(links, damping),
-        max_city_bytes=max_city_bytes,
+        max_city_bytes,
+        if_small=lambda links: _in_tasks(links, solver, "city string, zone string, arrivals bigint, score double"),
+        if_large=lambda links: _importance_with_joins(links, damping),
     )
 
 
@@ -62,14 +65,8 @@ def shortest_routes(trips: DataFrame, max_city_bytes: int = MAX_CITY_BYTES) -> D
     """
     between_zones = having(trips, *FLOW_KEYS).where(F.col("zone_start") != F.col("zone_end"))
     lengths = between_zones.groupBy(*FLOW_KEYS).agg(F.avg(valid_distance()).alias("direct_km"))
-    return _solve_cities(
-        having(lengths, "direct_km"),
-        f"{_LINK}, shortest_km double, fewest_links int, direct_km double",
-        in_task=lambda links: solvers.shortest_routes(links),
-        with_joins=_routes_with_joins,
-        max_city_bytes=max_city_bytes,
-        rows_needed=F.pow(F.count_distinct("zone"), 2),
-    )
+    links = having(lengths, "direct_km")
+    return _solve_cities(links, max_city_bytes, if_small=_routes_in_blocks, if_large=_routes_with_joins)
 
 
 def zone_catchments(trips: DataFrame, max_city_bytes: int = MAX_CITY_BYTES) -> DataFrame:
@@ -84,12 +81,12 @@ def zone_catchments(trips: DataFrame, max_city_bytes: int = MAX_CITY_BYTES) -> D
         "stack(2, zone_start, nullif(zone_end, zone_start), zone_end, NULL) AS (zone_start, zone_end)",
     )
     strongest = outflows.groupBy(*_START).agg(F.coalesce(leader("zone_end"), "zone_start").alias("zone_end"))
+    schema = f"{_LINK}, catchment string, catchment_zones bigint"
     solved = _solve_cities(
         strongest,
-        f"{_LINK}, catchment string, catchment_zones bigint",
-        in_task=lambda links: solvers.catchments(links),
-        with_joins=_catchments_with_joins,
-        max_city_bytes=max_city_bytes,
+        max_city_bytes,
+        if_small=lambda links: _in_tasks(links, solvers.catchments, schema),
+        if_large=_catchments_with_joins,
     )
     return solved.selectExpr(
         "city",
@@ -118,51 +115,53 @@ def balance_flows(
     for keys, target in ((_START, "start_target"), (_END, "end_target")):
         targets = recent.groupBy(*keys).agg(F.sum("trip_count").alias(target))
         cells = cells.join(targets, keys, "left").fillna(0, [target])
+    solver = partial(solvers.balance, sweeps=sweeps)
     return _solve_cities(
         cells,
-        f"{_LINK}, base_trips bigint, balanced_trips double",
-        in_task=lambda links: solvers.balance(links, sweeps),
-        with_joins=lambda links: _balance_with_joins(links, sweeps),
-        max_city_bytes=max_city_bytes,
+        max_city_bytes,
+        if_small=lambda links: _in_tasks(links, solver, f"{_LINK}, base_trips bigint, balanced_trips double"),
+        if_large=lambda links: _balance_with_joins(links, sweeps),
     )
 
 
-def _solve_cities(
-    links: DataFrame,
-    schema: str,
-    in_task: Callable[[pd.DataFrame], pd.DataFrame],
-    with_joins: Callable[[DataFrame], DataFrame],
-    max_city_bytes: int,
-    rows_needed: Column | None = None,
-) -> DataFrame:
-    """Solve each city in the way that its size allows.
-
-    A city needs a row for each link, unless the aggregate `rows_needed` over its `_link_ends` says otherwise.
-    """
-
-    def in_tasks(small: DataFrame) -> DataFrame:
-        # Solving costs far more than the size of the links suggests, so the tasks must not be merged.
-        cores = small.sparkSession.sparkContext.defaultParallelism
-        return small.repartition(cores, "city").groupBy("city").applyInPandas(in_task, schema)
-
+def _solve_cities(links: DataFrame, max_city_bytes: int, if_small: Method, if_large: Method) -> DataFrame:
+    """Solve each city by the method that the size of its links allows."""
     links = pin(links)
-    rows = F.count("*") / 2 if rows_needed is None else rows_needed
-    row_bytes = _ROW_BYTES + F.avg(F.octet_length("city") + 2 * F.octet_length("zone"))
-    sizes = _link_ends(links).groupBy("city").agg((rows * row_bytes).alias("bytes"))
+    sizes = links.groupBy("city").agg(_link_bytes().alias("bytes"))
     large_cities = sizes.where(F.col("bytes") > max_city_bytes).select("city")
     if large_cities.isEmpty():
-        return in_tasks(links)
+        return if_small(links)
     large = Lookup(pin(large_cities))
-    solved_with_joins = with_joins(stage(large.join(links, ["city"], "semi")))
-    return in_tasks(large.join(links, ["city"], "anti")).unionByName(solved_with_joins)
+    small_links, large_links = (stage(large.join(links, ["city"], how)) for how in ("anti", "semi"))
+    return if_small(small_links).unionByName(if_large(large_links))
+
+
+def _link_bytes() -> Column:
+    return F.sum(sum(map(F.octet_length, FLOW_KEYS), F.lit(_ROW_BYTES)))
+
 
+def _in_tasks(links: DataFrame, solver: Callable, schema: str, keys: Sequence[str] = ("city",)) -> DataFrame:
+    # Solving costs far more than the size of the links suggests, so Spark must not merge the tasks.
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return links.repartition(cores, *keys).groupBy(*keys).applyInPandas(lambda group: solver(group), schema)
 
-def _link_ends(links: DataFrame) -> DataFrame:
-    return links.select("city", F.explode(F.array("zone_start", "zone_end")).alias("zone"))
+
+def _routes_in_blocks(links: DataFrame) -> DataFrame:
+    """Share out each city's origins in blocks, every one with a copy of the city's links.
+
+    An origin has at most as many routes as the city has links, which bounds what a block can produce.
+    """
+    origins = F.count_distinct("zone_start")
+    wanted = F.ceil(origins * (_link_bytes() / ROUTE_BLOCK_BYTES))
+    blocks = links.groupBy("city").agg(F.least(origins, wanted).alias("blocks"))
+    copies = links.join(blocks, "city").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    schema = f"{_LINK}, shortest_km double, fewest_links int, direct_km double"
+    return _in_tasks(copies, solvers.shortest_routes, schema, keys=("city", "block"))
 
 
 def _city_sizes(links: DataFrame) -> DataFrame:
-    return _link_ends(links).groupBy("city").agg(F.count_distinct("zone").alias("zones"))
+    ends = links.select("city", F.explode(F.array("zone_start", "zone_end")).alias("zone"))
+    return ends.groupBy("city").agg(F.count_distinct("zone").alias("zones"))
 
 
 def _importance_with_joins(links: DataFrame, damping: float) -> DataFrame:

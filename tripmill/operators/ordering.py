@@ -68,7 +68,7 @@ def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Order, count: int, spread: bool = False
+    rows: DataFrame, keys: Sequence[str | Column], order: Order, count: int, spread: bool = False
 ) -> DataFrame:
     """The first `count` rows of each group in `order`, with their `position`.
 
@@ -80,3 +80,8 @@ def top_per_group(
         rows = top_per_group(shared_out, [*keys, "_share"], order, count).drop("_share", "position")
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str | Column], order: Order) -> DataFrame:
+    """The first row of each group in `order`. Each task shuffles at most one row of a group."""
+    return top_per_group(rows, keys, order, 1).drop("position")

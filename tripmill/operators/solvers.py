@@ -35,23 +35,36 @@ def importance(links: pd.DataFrame, damping: float, tolerance: float) -> pd.Data
 
 
 def shortest_routes(links: pd.DataFrame) -> pd.DataFrame:
-    """Floyd-Warshall over lengths and over numbers of links."""
+    """Bellman-Ford over lengths and over numbers of links, from the origins in one `block` of `blocks`."""
+    links = links.sort_values("zone_end")
     zones, start, end = _number_zones(links)
-    km, hops = np.full((2, len(zones), len(zones)), np.inf)
-    km[start, end], hops[start, end] = links.direct_km, 1
-    direct = np.where(np.isfinite(km), km, np.nan)
-    for cost in (km, hops):
-        for via in range(len(zones)):
-            np.minimum(cost, cost[:, via, None] + cost[via], out=cost)
-    routes = np.nonzero(np.isfinite(km) & ~np.eye(len(zones), dtype=bool))
+    ends, first_link = np.unique(end, return_index=True)
+    origins = np.arange(links.block.iat[0], len(zones), links.blocks.iat[0])
+    # Costs have a row for each zone and a column for each origin.
+    at_origin = np.where(np.arange(len(zones))[:, None] == origins, 0, np.inf)
+
+    def one_link_further(costs: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        further = costs.copy()
+        further[ends] = np.minimum(costs[ends], np.minimum.reduceat(costs[start] + steps, first_link))
+        return further
+
+    def least_costs(steps: np.ndarray) -> np.ndarray:
+        costs = at_origin
+        while not np.array_equal(further := one_link_further(costs, steps), costs):
+            costs = further
+        return costs
+
+    lengths = links[["direct_km"]].to_numpy()
+    km, hops, direct = least_costs(lengths), least_costs(np.ones_like(lengths)), one_link_further(at_origin, lengths)
+    routes = np.nonzero(np.isfinite(hops) & (hops > 0))
     return pd.DataFrame(
         {
             "city": links.city.iat[0],
-            "zone_start": zones[routes[0]],
-            "zone_end": zones[routes[1]],
+            "zone_start": zones[origins[routes[1]]],
+            "zone_end": zones[routes[0]],
             "shortest_km": km[routes],
             "fewest_links": hops[routes].astype(np.int32),
-            "direct_km": direct[routes],
+            "direct_km": np.where(hops[routes] == 1, direct[routes], np.nan),
         }
     )
 

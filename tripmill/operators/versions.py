@@ -1,16 +1,15 @@
 """Choosing among the copies and versions of a trip.
 
-All choices are aggregates, not windows, so each task first reduces its own copies to one, and a trip
-that was repeated millions of times costs no more to shuffle than any other.
+Each task first reduces its own copies to one, so a trip that was repeated millions of times costs no more
+to shuffle than any other.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.grouping import count_by
 from tripmill.operators.joins import Lookup
+from tripmill.operators.ordering import first_per_group
 from tripmill.operators.trips import having
 from tripmill.schemas import TRIP_FIELDS
 from tripmill.workspace import pin, stage
@@ -21,23 +20,18 @@ def message_order() -> Column:
     return F.struct("received_at", "message_id")
 
 
-def latest_copies(trips: DataFrame, *measures: Column) -> DataFrame:
-    """The last inserted row of each trip, plus `measures` over its rows. Without a trip_id, a row is alone."""
-    identity = ["trip_id", F.when(F.col("trip_id").isNull(), F.col("_id")).alias("_alone")]
-    return _one_per_group(trips, identity, lambda row: F.max_by(row, "_id"), measures)
-
-
-def compact_copies(trips: DataFrame) -> DataFrame:
-    """`latest_copies`, with the number of `copies` and whether their trip fields were `conflicting`."""
-    fields = F.struct(*(name for name in TRIP_FIELDS.names if name != "trip_id"))
-    conflicting = F.min(fields) != F.max(fields)
-    return latest_copies(trips, F.count("*").alias("copies"), conflicting.alias("conflicting"))
+def latest_copies(trips: DataFrame) -> DataFrame:
+    """The last inserted row of each trip. A row without a trip_id is a trip of its own."""
+    identity = ["trip_id", F.when(F.col("trip_id").isNull(), F.col("_id"))]
+    return first_per_group(trips, identity, [F.desc("_id")])
 
 
 def split_copies(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of `compact_copies`, and all other rows, each with the `_id` that it is `replaced_by`.
+    """Split the rows into the `latest_copies` and the rest.
 
-    Few trips are repeated. Their ids are found first, so that only their rows have to be sorted and compared.
+    The former get their number of `copies`, and whether the trip fields of these were `conflicting`. The
+    latter get the `_id` that they are `replaced_by`. Few trips are repeated, so their ids are found first,
+    and only their rows are sorted and compared.
     """
     repeats = count_by(having(trips, "trip_id"), "trip_id").where("trip_count > 1")
     repeated = Lookup(pin(repeats))
@@ -46,34 +40,33 @@ def split_copies(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
         marked = stage(marked)
     singles = marked.where("trip_count IS NULL").selectExpr(*trips.columns, "1L AS copies", "false AS conflicting")
     copies = pin(having(marked, "trip_count").select(trips.columns))
-    survivors = pin(compact_copies(copies))
+    survivors = pin(_survivors(copies))
     replaced = Lookup(survivors.selectExpr("trip_id", "_id AS replaced_by")).join(copies, ["trip_id"], "inner")
     return singles.unionByName(survivors), replaced.where("_id != replaced_by")
 
 
+def _survivors(copies: DataFrame) -> DataFrame:
+    fields = F.struct(*TRIP_FIELDS.names)
+    compared = copies.groupBy("trip_id").agg(
+        F.max_by(F.struct(*copies.columns), "_id").alias("latest"),
+        F.count("*").alias("copies"),
+        (F.min(fields) != F.max(fields)).alias("conflicting"),
+    )
+    return compared.select("latest.*", "copies", "conflicting")
+
+
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """Each message once, with its number of `deliveries`. Redeliveries are equal, so any of them will do."""
-    return _one_per_group(feed, ["message_id"], F.first, [F.count("*").alias("deliveries")])
+    content = F.struct(*feed.drop("message_id").columns)
+    messages = feed.groupBy("message_id").agg(F.first(content).alias("content"), F.count("*").alias("deliveries"))
+    return messages.select("message_id", "content.*", "deliveries")
 
 
 def earliest_messages(feed: DataFrame) -> DataFrame:
     """The first message about each trip that has a trip_id."""
-    return _one_per_group(having(feed, "trip_id"), ["trip_id"], lambda row: F.min_by(row, message_order()))
+    return first_per_group(having(feed, "trip_id"), ["trip_id"], [message_order()])
 
 
 def latest_messages(feed: DataFrame) -> DataFrame:
     """The last message about each trip that has a trip_id."""
-    return _one_per_group(having(feed, "trip_id"), ["trip_id"], lambda row: F.max_by(row, message_order()))
-
-
-def _one_per_group(
-    rows: DataFrame,
-    keys: Sequence[str | Column],
-    choose: Callable[[Column], Column],
-    measures: Sequence[Column] = (),
-) -> DataFrame:
-    """The row that the aggregate `choose` picks in each group. The first key must be a column's name."""
-    others = F.struct(*(name for name in rows.columns if name != keys[0]))
-    chosen = rows.groupBy(*keys).agg(choose(others).alias("_row"), *measures)
-    restored = (name if name == keys[0] else f"_row.{name}" for name in rows.columns)
-    return chosen.select(*restored, *chosen.columns[len(keys) + 1 :])
+    return first_per_group(having(feed, "trip_id"), ["trip_id"], [message_order().desc()])

@@ -24,7 +24,7 @@ REMOVED_COPIES = Table("removed_copies", schema_of(KEYED_TRIP, replaced_by=TEXT)
 
 
 def compact_duplicates(trips: DataFrame, target: str) -> DataFrame:
-    """Store only the last inserted copy of each trip, and return those as `compact_copies` gives them.
+    """Store only the last inserted copy of each trip, and return those as `split_copies` gives them.
 
     The other copies are added to `removed_copies`, each with the `_id` that it was `replaced_by`.
     """

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task keeps a small sketch for each city and month or hour. With more than this many, it sorts its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Loads and micro-batches repeat the same plans, whose compiled code is then shared and not built again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -36,8 +36,8 @@ def _city_part() -> Column:
 
 
 BY_DAY = Layout("day", _day_part, ("city", "timestamp"))
-BY_MONTH = Layout("month", _month_part, ("date", "city", "timestamp"))
-BY_CITY = Layout("city_bucket", _city_part, ("city", "date", "timestamp"))
+BY_MONTH = Layout("month", _month_part, ("date", "city", "timestamp"), in_ranges=True)
+BY_CITY = Layout("city_bucket", _city_part, ("city", "date", "timestamp"), in_ranges=True)
 LAYOUTS = {layout.name: layout for layout in (BY_DAY, BY_MONTH, BY_CITY)}
 
 HOUR_COUNTERS = Table("trips_by_hour", HOUR_COUNTS, ("city", "date", "hour"), Layout("month", _month_part))
@@ -75,7 +75,7 @@ def as_stored(trips: DataFrame) -> DataFrame:
 
 def hex_key(number: Column, digits: int = 24) -> Column:
     """A number as fixed-width hex digits, so that keys sort as their numbers do."""
-    return F.lower(F.lpad(F.hex(number), digits, "0"))
+    return F.lpad(F.translate(F.hex(number), "ABCDEF", "abcdef"), digits, "0")
 
 
 def store_key() -> Column:

@@ -37,11 +37,16 @@ _WRITE_OPTIONS = {**PARQUET_OPTIONS, "mapreduce.fileoutputcommitter.marksuccessf
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is split into parts: `part` numbers each row's part, and `order` sorts rows within it."""
+    """How a table is split into parts: `part` numbers each row's part, and `order` sorts each of its files.
+
+    With `in_ranges`, the files of a part also cover separate ranges of that order. That takes a second pass
+    over the rows, to sample them, and pays where the parts are few and broad.
+    """
 
     name: str
     part: Callable[[], Column]
     order: tuple[str, ...] = ()
+    in_ranges: bool = False
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The numbers of the parts that `rows` belong in."""
@@ -49,7 +54,7 @@ class Layout:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows that have the part column so that large parts span tasks and small ones share."""
-        if not self.order:
+        if not self.in_ranges:
             return rows.hint("rebalance", self.name)
         # A last key that differs from row to row, or at least from task to task, lets a hot key be split.
         spread = rows.withColumn("_spread", F.hash(*rows.columns, F.spark_partition_id()))

@@ -23,10 +23,10 @@ ON_TIME_SECONDS = 2 * 3600
 _TIMINGS = ("on_time", "late", "early", "undated")
 
 # A redelivery repeats its message's time of receipt, so its first delivery can only be in that day's part.
-MESSAGES = Table(
-    "messages", FEED, layout=Layout("day_number", lambda: wallclock.day_number("received_at"), ("message_id",))
-)
-SEEN_MESSAGES = Table("seen_messages", ENVELOPE, layout=MESSAGES.layout)
+_BY_RECEIPT = Layout("day_number", lambda: wallclock.day_number("received_at"), ("message_id",), in_ranges=True)
+
+MESSAGES = Table("messages", FEED, layout=_BY_RECEIPT)
+SEEN_MESSAGES = Table("seen_messages", ENVELOPE, layout=_BY_RECEIPT)
 QUARANTINE = Table("quarantine", schema_of(FEED, reasons=TEXT))
 MAIN = Table("main", FEED)
 BACKFILL = Table("backfill", FEED)

@@ -29,7 +29,7 @@ def _session_part() -> Column:
 SESSIONS = Table(
     "rider_sessions",
     schema_of(user_id=TEXT, first_departure=WALL_CLOCK, last_departure=WALL_CLOCK, trip_count=LONG),
-    layout=Layout("period", _session_part, ("user_id",)),
+    layout=Layout("period", _session_part, ("user_id",), in_ranges=True),
 )
 
 
