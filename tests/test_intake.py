@@ -88,6 +88,12 @@ def test_values_are_decoded_but_not_tidied(spark):
     assert rows_of(parsed) == [decoded, (None,) * 8]
 
 
+def test_a_member_in_other_case_or_deeper_down_is_not_a_trip_field(spark):
+    line = '{"city": "top", "CITY": "other case", "Trip_Id": "t", "device": {"user_id": "nested"}}'
+    parsed = parse_trip_lines(lines_frame(spark, [line]))
+    assert rows_of(parsed.select("status", "trip_id", "user_id", "city")) == [("ok", None, None, "top")]
+
+
 def test_an_import_stores_the_sound_lines_and_quarantines_the_rest(spark, target):
     sound = '{"trip_id": "t", "timestamp": "2024-03-31T02:30:00"}'
     report = intake.import_lines(lines_frame(spark, [sound, "{", None, sound]), target).report

@@ -58,6 +58,14 @@ def test_replacing_some_parts_leaves_the_files_of_the_others(spark, target):
     assert [Path(folder).name for folder in tables.unused_folders()] == ["tens=1", "tens=2"]
 
 
+def test_rows_whose_part_is_null_form_a_part_of_their_own(spark, target):
+    tables, unplaced = TableSet(spark, target), spark.sql("SELECT bigint(NULL) AS id")
+    with tables.transaction():
+        tables.append(PARTED, unplaced)
+        tables.append(PARTED, spark.range(1))
+    assert rows_of(tables.read(PARTED, PARTED.layout.parts_of(unplaced))) == [(None,)]
+
+
 def test_small_folders_are_merged_and_large_ones_left(spark, target, monkeypatch):
     monkeypatch.setattr(tableset, "SMALL_FOLDER_BYTES", 10_000)
     tables = TableSet(spark, target)

@@ -79,7 +79,10 @@ def hex_key(number: Column, digits: int = 24) -> Column:
 
 
 def store_key() -> Column:
-    """A stored trip's `_id`. A trip from the feed gets one of the same form: receipt time, then message."""
+    """A stored trip's `_id`. A trip from the feed gets one of the same form: receipt time, then message.
+
+    Redeliveries of a message are equal in everything, and so also in this key.
+    """
     seconds = seconds_between(wall_clock("1970-01-01"), F.col("received_at")).cast("long")
     return F.coalesce("_id", F.concat(hex_key(seconds, 8), hex_key(F.col("message_id"), 16)))
 

@@ -216,5 +216,6 @@ def _commit_file(version: int) -> str:
 
 
 def _part_of(folder: str) -> int | None:
-    _, separator, number = folder.rpartition("=")
-    return int(number) if separator else None
+    """The number in a folder's name. Tables without a layout have none, nor have rows whose part is null."""
+    number = folder.rpartition("=")[2]
+    return int(number) if number.removeprefix("-").isdigit() else None
