@@ -116,7 +116,8 @@ def test_validation_writes_each_message_once_and_counts_failures_per_rule(spark,
 
     reasons = ["unknown_city", "unknown_zone_start", "unknown_zone_end", "bad_distance", "bad_price"]
     quarantine = spark.read.parquet(f"{target}/quarantine")
-    assert_same_rows(spark.read.parquet(f"{target}/accepted"), feed_frame(spark, [sound]))
+    delivered_twice = feed_frame(spark, [sound]).withColumn("deliveries", F.lit(2))
+    assert_same_rows(spark.read.parquet(f"{target}/accepted"), delivered_twice)
     assert repr(rows_of(quarantine.select(FEED.names))) == repr(rows_of(feed_frame(spark, [faulty])))
     assert rows_of(quarantine.select("deliveries", "reasons")) == [(2, ",".join(reasons))]
     assert dict(rows_of(report)) == {rule: int(rule in reasons) for rule in feed_rules()}

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.picks import leader
 from tripmill.operators.grouping import count_by, sum_by
 from tripmill.operators.joins import Lookup
+from tripmill.operators.ordering import first_per_group
 from tripmill.operators.trips import having
 from tripmill.operators.zones import FLOW_KEYS
 from tripmill.schemas import LONG, TEXT, schema_of
@@ -77,6 +77,5 @@ def destination_accuracy(predictions: DataFrame) -> DataFrame:
 def _favourites(flows: DataFrame, name: str) -> DataFrame:
     keys = _KEYS[name]
     arrivals = sum_by(flows.select(*keys, "zone_end", "trip_count"), [*keys, "zone_end"])
-    return arrivals.groupBy(*keys).agg(
-        leader("zone_end").alias(f"{name}_zone"), F.max("trip_count").alias(f"{name}_trips")
-    )
+    favourites = first_per_group(arrivals, keys, [F.desc("trip_count"), "zone_end"])
+    return favourites.withColumnsRenamed({"zone_end": f"{name}_zone", "trip_count": f"{name}_trips"})

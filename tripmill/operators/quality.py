@@ -20,7 +20,6 @@ from tripmill.functions.text import (
 from tripmill.functions.wallclock import WEEKDAYS, calendar_columns, seconds_between
 from tripmill.operators.grouping import count_by, stack
 from tripmill.operators.joins import Lookup
-from tripmill.operators.versions import distinct_messages
 from tripmill.schemas import (
     DISTANCE_RANGE_KM,
     DOUBLE,
@@ -88,10 +87,9 @@ def feed_rules() -> dict[str, Column]:
     }
 
 
-def check_messages(feed: DataFrame, service_zones: DataFrame) -> DataFrame:
-    """Each message once, with its `deliveries`, the `reasons` why it fails and whether it is `accepted`."""
+def check_messages(messages: DataFrame, service_zones: DataFrame) -> DataFrame:
+    """Add whether each message is `accepted`, and otherwise the `reasons` why not."""
     served = Lookup(service_zones)
-    messages = distinct_messages(feed)
     marked = served.select("city", F.lit(True).alias("city_served")).join(messages, ["city"])
     for end in ("zone_start", "zone_end"):
         zones = served.select("city", F.col("zone").alias(end), F.lit(True).alias(f"{end}_served"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import wallclock
 from tripmill.functions.amounts import finite, valid_distance
-from tripmill.operators.grouping import aggregate_each, trip_count
+from tripmill.operators.grouping import aggregate_each, stack, trip_count
 from tripmill.operators.measures import PERCENTILES
 from tripmill.operators.trips import having
 
@@ -88,16 +88,16 @@ def is_sampled(one_in: int = SAMPLE_ONE_IN, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("_id", F.lit(seed)), F.lit(one_in)) == 0
 
 
-def sampled_city_stats(trips: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int = 0) -> DataFrame:
+def sampled_city_stats(trips: DataFrame, sample: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     """Each city's true trip count, beside the count and mean plausible distance that its sample suggests."""
     drawn = F.col("drawn")
-    return (
-        trips.withColumn("drawn", is_sampled(one_in, seed))
-        .groupBy("city")
-        .agg(
-            trip_count(),
-            F.count_if(drawn).alias("sampled_trips"),
-            (F.count_if(drawn) * one_in).alias("estimated_trips"),
-            F.avg(F.when(drawn, valid_distance())).alias("estimated_distance"),
-        )
+    both = stack(
+        trips.select("city", F.lit(False).alias("drawn")),
+        sample.select("city", F.lit(True).alias("drawn"), valid_distance().alias("km")),
+    )
+    return both.groupBy("city").agg(
+        F.count_if(~drawn).alias("trip_count"),
+        F.count_if(drawn).alias("sampled_trips"),
+        (F.count_if(drawn) * one_in).alias("estimated_trips"),
+        F.avg("km").alias("estimated_distance"),
     )

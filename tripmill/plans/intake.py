@@ -5,11 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.grouping import stack
 from tripmill.operators.quality import check_messages, feed_rules, parse_trip_lines
 from tripmill.operators.trips import with_calendar
+from tripmill.operators.versions import distinct_messages
 from tripmill.schemas import EXPORT_LINES, FEED, require_columns
 from tripmill.sources.store import hex_key, write_store
-from tripmill.sources.tables import save_tables
+from tripmill.sources.tables import save_table, save_tables
 from tripmill.workspace import run_together, spread_out, stage
 
 
@@ -45,16 +47,21 @@ def import_lines(lines: DataFrame, target: str) -> Intake:
 def validate_feed(feed: DataFrame, service_zones: DataFrame, target: str) -> Intake:
     """Split the feed into `target/accepted` and `target/quarantine`, each message once and unchanged.
 
-    The report counts the messages that failed each rule.
+    Both tables say how many `deliveries` a message had. The report counts the messages that failed each rule.
     """
     require_columns(feed.schema, FEED)
-    checked = stage(check_messages(feed.select(FEED.names), service_zones))
-    rules = list(feed_rules())
-    failures = checked.selectExpr(*(f"count_if(find_in_set('{rule}', reasons) > 0) AS {rule}" for rule in rules))
+    # Rows are judged before the shuffle, so each is shuffled and written for one of the two tables only.
+    checked = check_messages(feed.select(FEED.names), service_zones)
     outputs = {
-        "accepted": checked.where("accepted").select(FEED.names),
-        "quarantine": checked.where("NOT accepted").drop("accepted"),
-        "report": failures.unpivot([], rules, "rule", "failed_messages"),
+        "accepted": distinct_messages(checked.where("accepted").select(FEED.names)),
+        "quarantine": distinct_messages(checked.where("NOT accepted").drop("accepted")),
     }
-    report = save_tables(outputs, target)["report"]
-    return Intake(checked.select("message_id", "deliveries", "accepted", "reasons"), report)
+    accepted, quarantine = save_tables(outputs, target).values()
+
+    rules = list(feed_rules())
+    failures = quarantine.selectExpr(*(f"count_if(find_in_set('{rule}', reasons) > 0) AS {rule}" for rule in rules))
+    verdicts = stack(
+        accepted.selectExpr("message_id", "deliveries", "true AS accepted", "'' AS reasons"),
+        quarantine.selectExpr("message_id", "deliveries", "false AS accepted", "reasons"),
+    )
+    return Intake(verdicts, save_table(failures.unpivot([], rules, "rule", "failed_messages"), target, "report"))

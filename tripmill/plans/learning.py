@@ -71,8 +71,8 @@ def count_riders(trips: DataFrame, target: str) -> DataFrame:
 
 def sample_trips(trips: DataFrame, target: str, one_in: int = sketches.SAMPLE_ONE_IN) -> DataFrame:
     """Write a repeatable `sample` of the trips, and return the city statistics that it suggests."""
-    save_table(trips.where(sketches.is_sampled(one_in)), target, "sample")
-    return sketches.sampled_city_stats(trips, one_in)
+    sample = save_table(trips.where(sketches.is_sampled(one_in)), target, "sample")
+    return sketches.sampled_city_stats(trips, sample, one_in)
 
 
 def _cluster(points: DataFrame, count: int, target: str) -> DataFrame:

@@ -60,7 +60,7 @@ def ingest_valid_trips(
     """
 
     def admit(tables: TableSet, batch: DataFrame) -> None:
-        checked = pin(_unseen(tables, SEEN_MESSAGES, check_messages(batch, service_zones)))
+        checked = pin(check_messages(_unseen(tables, SEEN_MESSAGES, batch), service_zones))
         run_together(
             tables.spark,
             lambda: _store_and_count(tables, checked.where("accepted")),
@@ -85,11 +85,12 @@ def drop_redeliveries(feed: DataFrame, target: str, every: str | None = None) ->
 
 
 def _append_unseen(tables: TableSet, batch: DataFrame) -> None:
-    tables.append(MESSAGES, _unseen(tables, MESSAGES, distinct_messages(batch)))
+    tables.append(MESSAGES, _unseen(tables, MESSAGES, batch))
 
 
-def _unseen(tables: TableSet, memory: Table, messages: DataFrame) -> DataFrame:
-    """Those of the distinct `messages` that the table `memory` does not hold yet."""
+def _unseen(tables: TableSet, memory: Table, batch: DataFrame) -> DataFrame:
+    """The batch's messages that the table `memory` does not hold yet, each once."""
+    messages = distinct_messages(batch)
     if not tables.holds(memory):
         return messages
     arrived = pin(messages)

@@ -1,5 +1,6 @@
 """Reading the feed as a stream, and applying each micro-batch to a set of tables exactly once."""
 
+import logging
 import posixpath
 from collections.abc import Callable
 
@@ -10,6 +11,8 @@ from tripmill.schemas import FEED
 from tripmill.sources.files import Folder
 from tripmill.sources.tableset import TableSet
 
+log = logging.getLogger(__name__)
+
 MAX_BATCH_BYTES = 64 << 30
 
 
@@ -53,6 +56,7 @@ def keep_tables(
             return
         with tables.transaction(load, number):
             apply(tables, batch)
+        log.info("%s: committed batch %d to %s", job, number, target)
 
     return (
         stream.writeStream.foreachBatch(apply_once)
