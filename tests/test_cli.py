@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.samples import read_rows
 from tripmill import cli
 from tripmill.plans.counting import checked_totals
 from tripmill.queries import catalogue
@@ -52,6 +53,8 @@ def test_a_store_is_loaded_grown_tidied_and_published(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("stored") == 2
     run(f"listing {store} --city Lyon --limit 3")
     assert capsys.readouterr().out.count("Lyon") == 3
+    run(f"query count_trips {store}")
+    assert f" {kept}|" in capsys.readouterr().out
     run(f"audit {store} {results}")
     assert "changed" in capsys.readouterr().out
     run(f"unused-folders {store}")
@@ -95,6 +98,15 @@ def test_the_other_jobs_write_their_target(spark, awkward_dir, target, command):
     assert any(Path(target).rglob("*.parquet"))
 
 
+def test_results_are_published_from_the_external_trips(spark, configure, awkward_dir, tmp_path):
+    for name in ("trips", "trips_by_hour", "trips_by_zone"):
+        configure(f"spark.tripmill.external.{name}.format", "json")
+        configure(f"spark.tripmill.external.{name}.path", f"{tmp_path}/{name}")
+    run(f"load-external {awkward_dir}/trip_feed.parquet")
+    run(f"publish external: {tmp_path}/results")
+    assert published_trips(f"{tmp_path}/results") == len(read_rows(awkward_dir, "trip_feed"))
+
+
 def test_external_stores_must_be_named(spark, awkward_dir):
     with pytest.raises(ValueError, match="external.trips.format is not set"):
         run(f"load-external {awkward_dir}/trip_feed.parquet")

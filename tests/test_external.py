@@ -3,13 +3,16 @@
 import sys
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tests.compare import assert_same_rows, rows_of
+from tests.samples import arrow_table, frame, trip
 from tripmill.operators.trips import with_calendar
-from tripmill.plans.external import load_external
-from tripmill.schemas import HOUR_COUNTS, TRIP, ZONE_COUNTS
+from tripmill.plans.external import load_external, read_external_trips
+from tripmill.schemas import HOUR_COUNTS, KEYED_TRIP, TRIP, ZONE_COUNTS, with_types
 from tripmill.sources.external import ExternalTable
 from tripmill.sources.tables import read_input
 
@@ -31,6 +34,14 @@ def test_loading_twice_leaves_each_trip_and_count_once(spark, awkward_dir, targe
         assert not any(value in (None, "") for row in counts for value in row)
 
 
+def test_departures_stored_as_instants_keep_their_wall_clock_time(spark, tmp_path):
+    moments = ["2024-03-31 02:30:00.001", "2023-10-29 01:30", "1969-12-31 23:59:59.5", None]
+    rows = [trip(key, timestamp=moment) for key, moment in enumerate(moments)]
+    pq.write_table(arrow_table(rows, with_types(KEYED_TRIP, timestamp=TimestampType())), tmp_path / "trips.parquet")
+    documents = ExternalTable("parquet", {"path": str(tmp_path)})
+    assert_same_rows(read_external_trips(spark, documents, native_times=True), frame(spark, rows))
+
+
 def test_a_table_is_described_by_settings_and_keeps_its_options_out_of_logs(spark, configure):
     assert ExternalTable.from_settings(spark, "trips") is None
     for key, value in {"format": "mongodb", "connection.uri": URI, "database": "d", "collection": "c"}.items():

@@ -27,6 +27,8 @@ from tripmill.streaming import board, corrections, counters, ingest, sessions
 from tripmill.streaming.runner import read_feed_stream
 
 SHOWN_ROWS = 50
+# In place of a path, these stand for the external trips, with departures as text or in the database's own type.
+EXTERNAL, EXTERNAL_NATIVE = "external:", "external:native"
 STREAMS = {
     "ingest": ingest.ingest_trips,
     "drop-redeliveries": ingest.drop_redeliveries,
@@ -62,12 +64,22 @@ def job(function: Callable) -> Callable:
 
 
 def _trips(spark: SparkSession, source: str, city: str | None = None, date: str | None = None) -> DataFrame:
-    """The trips of a trip store, or of a plain Parquet table."""
+    """The trips of the external document database, of a trip store, or of a plain Parquet table."""
+    if source in (EXTERNAL, EXTERNAL_NATIVE):
+        documents = _external_table(spark, "trips")
+        return filter_trips(external.read_external_trips(spark, documents, source == EXTERNAL_NATIVE), city, date)
     if is_table_set(spark, source):
         return read_store(spark, source, city, date)
     return filter_trips(read_parquet(spark, source, schemas.KEYED_TRIP, verify=True), city, date)
 
 
+def _external_table(spark: SparkSession, name: str) -> ExternalTable:
+    table = ExternalTable.from_settings(spark, name)
+    if table is None:
+        raise ValueError(f"{SETTING_PREFIX}.{name}.format is not set")
+    return table
+
+
 def _feed(spark: SparkSession, source: str) -> DataFrame:
     return read_parquet(spark, source, schemas.FEED, verify=True)
 
@@ -130,9 +142,7 @@ def upsert(spark: SparkSession, feed: str, store: str):
 def load_external(spark: SparkSession, feed: str):
     """Replace the trips and counters in the databases that the spark.tripmill.external settings name."""
     names = ("trips", HOUR_COUNTERS.name, ZONE_COUNTERS.name)
-    targets = [ExternalTable.from_settings(spark, name) for name in names]
-    if None in targets:
-        raise ValueError(f"{SETTING_PREFIX}.{names[targets.index(None)]}.format is not set")
+    targets = [_external_table(spark, name) for name in names]
     external.load_external(_feed(spark, feed), *targets)
 
 

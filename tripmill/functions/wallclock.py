@@ -17,6 +17,11 @@ def wall_clock(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def in_utc(column: str) -> Column:
+    """What a clock in UTC showed at the instants in a `timestamp` column."""
+    return wall_clock("1970-01-01") + F.unix_micros(column) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def minutes(count: int) -> Column:
     """An interval to add to, or subtract from, a wall-clock time."""
     return F.expr(f"INTERVAL {count:d} MINUTES")

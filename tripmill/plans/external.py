@@ -4,7 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from tripmill.functions.wallclock import in_utc
 from tripmill.operators.counters import city_hour_counts, city_zone_counts
 from tripmill.operators.trips import with_calendar
 from tripmill.plans.checks import require_equal
@@ -49,8 +51,14 @@ def load_external(
     return stored
 
 
-def read_external_trips(spark: SparkSession, documents: ExternalTable) -> DataFrame:
-    """The trips that `load_external` wrote."""
+def read_external_trips(spark: SparkSession, documents: ExternalTable, native_times: bool = False) -> DataFrame:
+    """The trips of a document database, with departures as `load_external` writes them.
+
+    Set `native_times` for those of another loader that stored each wall-clock time as an instant in UTC.
+    """
+    if native_times:
+        trips = documents.read(spark, with_types(KEYED_TRIP, timestamp=TimestampType()))
+        return trips.withColumn("timestamp", in_utc("timestamp"))
     return documents.read(spark, DOCUMENT).withColumn("timestamp", F.col("timestamp").cast(WALL_CLOCK))
 
 

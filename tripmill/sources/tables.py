@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmill import schemas
+from tripmill.sources.store import read_store
 from tripmill.sources.tableset import is_table_set
 from tripmill.workspace import run_together
 
@@ -39,7 +40,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, verify: bool = False) -> DataFrame:
-    """One of the input tables of a data folder."""
+    """One of the input tables of a data folder. If the folder is a store, `trips` are the trips in it."""
+    if name == "trips" and is_table_set(spark, data_dir):
+        return read_store(spark, data_dir).select(schemas.KEYED_TRIP.names)
     return read_parquet(spark, input_path(data_dir, name), INPUT_SCHEMAS[name], verify)
 
 
