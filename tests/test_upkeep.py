@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import feed_frame, frame, message, trip
 from tripmill.plans import loading, upkeep
 from tripmill.schemas import CALENDAR, KEYED_TRIP
-from tripmill.sources.store import ARCHIVE, BY_CITY, read_store, write_store
+from tripmill.sources.store import ARCHIVE, BY_CITY, look_up, open_store, read_store, write_store
 from tripmill.sources.tables import read_input
 from tripmill.sources.tableset import TableSet
 
@@ -25,10 +25,24 @@ def stored(spark, target: str):
     return read_store(spark, target).select(KEYED_TRIP.names)
 
 
+def in_place(job, spark, target: str, *arguments):
+    tables = open_store(spark, target)
+    return job(tables, look_up(tables), *arguments)
+
+
+def test_a_rewrite_is_refused_if_trips_were_added_since_it_read_the_store(spark, target):
+    tables = write_store(frame(spark, [trip(0)]), target)
+    trips = look_up(tables)
+    loading.append_increments(open_store(spark, target), {"meanwhile": feed_frame(spark, [message(1)])})
+    with pytest.raises(FileExistsError):
+        upkeep.repair_calendar(tables, trips)
+    assert stored(spark, target).count() == 2
+
+
 @pytest.mark.usefixtures("either_size")
 def test_compaction_accounts_for_every_row_and_removes_nothing_the_second_time(spark, trips, target):
-    upkeep.compact_duplicates(read_store(spark, target), target)
-    again = upkeep.compact_duplicates(read_store(spark, target), target)
+    in_place(upkeep.compact_duplicates, spark, target)
+    again = in_place(upkeep.compact_duplicates, spark, target)
     assert rows_of(again.select("copies", "conflicting").distinct()) == [(1, False)]
 
     removed = TableSet(spark, target).read(upkeep.REMOVED_COPIES)
@@ -38,14 +52,14 @@ def test_compaction_accounts_for_every_row_and_removes_nothing_the_second_time(s
 
 
 def test_calendar_repair_changes_nothing_else_and_then_finds_nothing(spark, trips, target):
-    assert not upkeep.repair_calendar(read_store(spark, target), target).isEmpty()
-    assert upkeep.repair_calendar(read_store(spark, target), target).isEmpty()
+    assert not in_place(upkeep.repair_calendar, spark, target).isEmpty()
+    assert in_place(upkeep.repair_calendar, spark, target).isEmpty()
     assert_same_rows(stored(spark, target).drop(*CALENDAR.names), trips.drop(*CALENDAR.names))
     assert_same_rows(stored(spark, target).where("timestamp IS NULL"), trips.where("timestamp IS NULL"))
 
 
 def test_only_stray_spellings_of_served_cities_are_replaced(spark, awkward_dir, trips, target):
-    upkeep.standardize_cities(read_store(spark, target), read_input(spark, awkward_dir, "service_zones"), target)
+    in_place(upkeep.standardize_cities, spark, target, read_input(spark, awkward_dir, "service_zones"))
     respelled = {"ORVELUNE": "Orvelune", " élan ": "ÉLAN", "E\u0301lan": "ÉLAN"}
     before = rows_of(trips.select("_id", "city"))
     assert set(respelled) < {city for _, city in before}
@@ -94,6 +108,6 @@ def test_consolidation_leaves_alone_the_parts_that_are_in_one_piece(spark, targe
 
 def test_a_rewrite_keeps_the_layout_of_the_store(spark, target):
     write_store(frame(spark, [trip(0, hour=3)]), target, BY_CITY)
-    upkeep.repair_calendar(read_store(spark, target), target)
-    upkeep.compact_duplicates(read_store(spark, target), target)
+    in_place(upkeep.repair_calendar, spark, target)
+    in_place(upkeep.compact_duplicates, spark, target)
     assert TableSet(spark, target).layout_name("trips") == BY_CITY.name

@@ -20,7 +20,7 @@ from tripmill.queries import catalogue
 from tripmill.session import build_session
 from tripmill.sources import exchange, synthetic
 from tripmill.sources.external import SETTING_PREFIX, ExternalTable
-from tripmill.sources.store import HOUR_COUNTERS, LAYOUTS, ZONE_COUNTERS, read_store, write_store
+from tripmill.sources.store import HOUR_COUNTERS, LAYOUTS, ZONE_COUNTERS, look_up, open_store, read_store, write_store
 from tripmill.sources.tables import read_parquet, save_table
 from tripmill.sources.tableset import TableSet, is_table_set
 from tripmill.streaming import board, corrections, counters, ingest, sessions
@@ -230,31 +230,35 @@ def rebuild_counters(
     """Count the store's trips afresh into its counter tables, on top of tables of opening values if given."""
     sources = {HOUR_COUNTERS: opening_hours, ZONE_COUNTERS: opening_zones}
     opening = {table: read_parquet(spark, path, table.schema, verify=True) for table, path in sources.items() if path}
-    counting.rebuild(TableSet(spark, store), read_store(spark, store), opening)
+    tables = open_store(spark, store)
+    counting.rebuild(tables, look_up(tables), opening)
 
 
 @job
 def compact(spark: SparkSession, store: str):
     """Keep only the last inserted copy of each stored trip."""
-    upkeep.compact_duplicates(read_store(spark, store), store)
+    tables = open_store(spark, store)
+    upkeep.compact_duplicates(tables, look_up(tables))
 
 
 @job
 def repair_calendar(spark: SparkSession, store: str):
     """Put right the stored hour, weekday and date, and show the trips that had wrong ones."""
-    return upkeep.repair_calendar(read_store(spark, store), store)
+    tables = open_store(spark, store)
+    return upkeep.repair_calendar(tables, look_up(tables))
 
 
 @job
 def standardize(spark: SparkSession, store: str, zones: str):
     """Replace stray spellings of served cities in the store, and show every spelling."""
-    return upkeep.standardize_cities(read_store(spark, store), _zones(spark, zones), store)
+    tables = open_store(spark, store)
+    return upkeep.standardize_cities(tables, look_up(tables), _zones(spark, zones))
 
 
 @job
 def expire(spark: SparkSession, store: str, as_of: str, *, keep_days: int = upkeep.KEEP_DAYS):
     """Move the trips that are too old on the date AS_OF to the store's archive."""
-    tables = TableSet(spark, store)
+    tables = open_store(spark, store)
     upkeep.expire_trips(tables, as_of, keep_days)
     return upkeep.retention_by_city(tables)
 
@@ -262,13 +266,13 @@ def expire(spark: SparkSession, store: str, as_of: str, *, keep_days: int = upke
 @job
 def consolidate(spark: SparkSession, store: str, *, layout: LayoutName | None = None):
     """Merge the small files that appends left in the store, or rewrite it into another layout."""
-    upkeep.consolidate(TableSet(spark, store), LAYOUTS.get(layout), APPENDED_BY_STREAMS)
+    upkeep.consolidate(open_store(spark, store), LAYOUTS.get(layout), APPENDED_BY_STREAMS)
 
 
 @job
 def unused_folders(spark: SparkSession, store: str):
     """List the folders that a store no longer uses. Nothing is removed."""
-    for folder in TableSet(spark, store).unused_folders():
+    for folder in open_store(spark, store).unused_folders():
         print(folder)
 
 

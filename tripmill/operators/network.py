@@ -23,6 +23,7 @@ from tripmill.workspace import pin, stage
 # Room for about a million links, and as many routes.
 MAX_CITY_BYTES = 256 << 20
 ROUTE_BLOCK_BYTES = 256 << 20
+ORIGINS_PER_BLOCK = 128
 DAMPING = 0.85
 SCORE_TOLERANCE = 1e-11
 BALANCING_SWEEPS = 20
@@ -149,10 +150,11 @@ def _in_tasks(links: DataFrame, solver: Callable, schema: str, keys: Sequence[st
 def _routes_in_blocks(links: DataFrame) -> DataFrame:
     """Share out each city's origins in blocks, every one with a copy of the city's links.
 
-    An origin has at most as many routes as the city has links, which bounds what a block can produce.
+    The blocks of a city with very many zones are made smaller still, so that their routes fit in a task.
     """
-    origins = F.count_distinct("zone_start")
-    wanted = F.ceil(origins * (_link_bytes() / ROUTE_BLOCK_BYTES))
+    origins, destinations = F.count_distinct("zone_start"), F.count_distinct("zone_end")
+    route_bytes = _link_bytes() / F.count("*") * origins * destinations
+    wanted = F.ceil(F.greatest(origins / ORIGINS_PER_BLOCK, route_bytes / ROUTE_BLOCK_BYTES))
     blocks = links.groupBy("city").agg(F.least(origins, wanted).alias("blocks"))
     copies = links.join(blocks, "city").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     schema = f"{_LINK}, shortest_km double, fewest_links int, direct_km double"

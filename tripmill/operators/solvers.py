@@ -36,32 +36,30 @@ def importance(links: pd.DataFrame, damping: float, tolerance: float) -> pd.Data
 
 def shortest_routes(links: pd.DataFrame) -> pd.DataFrame:
     """Bellman-Ford over lengths and over numbers of links, from the origins in one `block` of `blocks`."""
-    links = links.sort_values("zone_end")
     zones, start, end = _number_zones(links)
-    ends, first_link = np.unique(end, return_index=True)
-    origins = np.arange(links.block.iat[0], len(zones), links.blocks.iat[0])
-    # Costs have a row for each zone and a column for each origin.
-    at_origin = np.where(np.arange(len(zones))[:, None] == origins, 0, np.inf)
+    origins = np.unique(start)[links.block.iat[0] :: links.blocks.iat[0]]
 
-    def one_link_further(costs: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    def one_link_further(costs: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
         further = costs.copy()
-        further[ends] = np.minimum(costs[ends], np.minimum.reduceat(costs[start] + steps, first_link))
+        np.minimum.at(further, end, costs[start] + steps)
         return further
 
-    def least_costs(steps: np.ndarray) -> np.ndarray:
-        costs = at_origin
+    def least_costs(costs: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
         while not np.array_equal(further := one_link_further(costs, steps), costs):
             costs = further
         return costs
 
-    lengths = links[["direct_km"]].to_numpy()
-    km, hops, direct = least_costs(lengths), least_costs(np.ones_like(lengths)), one_link_further(at_origin, lengths)
+    lengths = links.direct_km.to_numpy()
+    at_origins = np.where(origins[:, None] == np.arange(len(zones)), 0, np.inf)
+    km = np.stack([least_costs(costs, lengths) for costs in at_origins])
+    hops = np.stack([least_costs(costs, 1) for costs in at_origins])
+    direct = np.stack([one_link_further(costs, lengths) for costs in at_origins])
     routes = np.nonzero(np.isfinite(hops) & (hops > 0))
     return pd.DataFrame(
         {
             "city": links.city.iat[0],
-            "zone_start": zones[origins[routes[1]]],
-            "zone_end": zones[routes[0]],
+            "zone_start": zones[origins[routes[0]]],
+            "zone_end": zones[routes[1]],
             "shortest_km": km[routes],
             "fewest_links": hops[routes].astype(np.int32),
             "direct_km": np.where(hops[routes] == 1, direct[routes], np.nan),

@@ -1,7 +1,8 @@
 """Housekeeping of the trip store.
 
-The jobs that rewrite the store may read their trips from the very store that they replace. They leave the
-counter tables alone; `counting.rebuild` brings those into line.
+The jobs that take `trips` put these, tidied, in the place of the stored ones. To tidy a store itself, pass
+`look_up(tables)`: the job is then refused if another has changed the store since. All of them leave the
+counter tables alone; `counting.reconcile` brings those into line.
 """
 
 from collections.abc import Iterable
@@ -15,7 +16,7 @@ from tripmill.operators import quality
 from tripmill.operators.grouping import stack
 from tripmill.operators.versions import split_copies
 from tripmill.schemas import KEYED_TRIP, TEXT, schema_of
-from tripmill.sources.store import ARCHIVE, SET_ASIDE, layout_for, replace_trips, stored_trips, trips_table, write_store
+from tripmill.sources.store import ARCHIVE, SET_ASIDE, layout_for, replace_trips, stored_trips, trips_table
 from tripmill.sources.tableset import Layout, Table, TableSet
 from tripmill.workspace import pin, run_together
 
@@ -23,12 +24,11 @@ KEEP_DAYS = 365
 REMOVED_COPIES = Table("removed_copies", schema_of(KEYED_TRIP, replaced_by=TEXT))
 
 
-def compact_duplicates(trips: DataFrame, target: str) -> DataFrame:
+def compact_duplicates(tables: TableSet, trips: DataFrame) -> DataFrame:
     """Store only the last inserted copy of each trip, and return those as `split_copies` gives them.
 
     The other copies are added to `removed_copies`, each with the `_id` that it was `replaced_by`.
     """
-    tables = TableSet(trips.sparkSession, target)
     kept, removed = split_copies(trips)
     with tables.transaction():
         run_together(
@@ -39,17 +39,18 @@ def compact_duplicates(trips: DataFrame, target: str) -> DataFrame:
     return kept
 
 
-def repair_calendar(trips: DataFrame, target: str) -> DataFrame:
+def repair_calendar(tables: TableSet, trips: DataFrame) -> DataFrame:
     """Store all trips with calendar columns that match their timestamps, and return what was wrong."""
-    write_store(quality.repair_calendar(trips), target)
+    with tables.transaction():
+        replace_trips(tables, quality.repair_calendar(trips), layout_for(tables, trips))
     return quality.calendar_faults(trips)
 
 
-def standardize_cities(trips: DataFrame, service_zones: DataFrame, target: str) -> DataFrame:
+def standardize_cities(tables: TableSet, trips: DataFrame, service_zones: DataFrame) -> DataFrame:
     """Store all trips with stray spellings of served cities replaced, and return every spelling's fate."""
     spellings = pin(quality.city_spellings(trips, service_zones))
-    layout = layout_for(TableSet(trips.sparkSession, target), trips)
-    write_store(quality.respell_cities(trips, spellings), target, layout)
+    with tables.transaction():
+        replace_trips(tables, quality.respell_cities(trips, spellings), layout_for(tables, trips))
     return spellings
 
 

@@ -9,14 +9,19 @@ from tripmill.plans import upkeep
 from tripmill.queries.common import CALENDAR, COLUMNS, FIELDS
 from tripmill.sources.store import write_store
 from tripmill.sources.tables import read_input
+from tripmill.sources.tableset import TableSet
 from tripmill.workspace import scratch_folder
 
 EXPIRY_DATE = "2024-07-29"
 
 
+def _new_store(spark: SparkSession) -> TableSet:
+    return TableSet(spark, scratch_folder(spark, "store"))
+
+
 def compact_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store with one row per trip, and mark the trips whose copies disagreed."""
-    return upkeep.compact_duplicates(read_input(spark, data_dir, "trips"), scratch_folder(spark, "store"))
+    return upkeep.compact_duplicates(_new_store(spark), read_input(spark, data_dir, "trips"))
 
 
 COMPACT_DUPLICATE_TRIPS_SQL = f"""
@@ -30,7 +35,7 @@ QUALIFY _id = max(_id) OVER same_trip
 
 def repair_calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store with the right hour, weekday and date, and list the trips that had wrong ones."""
-    return upkeep.repair_calendar(read_input(spark, data_dir, "trips"), scratch_folder(spark, "store"))
+    return upkeep.repair_calendar(_new_store(spark), read_input(spark, data_dir, "trips"))
 
 
 REPAIR_CALENDAR_COLUMNS_SQL = f"""
@@ -46,7 +51,7 @@ WHERE wrong_columns <> ''
 def standardize_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store with served names for stray spellings of cities, and list every spelling."""
     trips, zones = read_input(spark, data_dir, "trips"), read_input(spark, data_dir, "service_zones")
-    return upkeep.standardize_cities(trips, zones, scratch_folder(spark, "store"))
+    return upkeep.standardize_cities(_new_store(spark), trips, zones)
 
 
 STANDARDIZE_CITY_NAMES_SQL = """

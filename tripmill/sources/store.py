@@ -100,17 +100,25 @@ def write_store(trips: DataFrame, target: str, layout: Layout | None = None) ->
     return tables
 
 
-def read_store(
-    spark: SparkSession, target: str, city: str | None = None, date: str | None = None
-) -> DataFrame:
-    """The stored trips, or those of one city, one date or both. Null or '' means no filter."""
+def open_store(spark: SparkSession, target: str) -> TableSet:
+    """The tables of a store that must exist already."""
     tables = TableSet(spark, target)
     if tables.version == 0:
         raise FileNotFoundError(f"no trip store at {target}")
+    return tables
+
+
+def read_store(spark: SparkSession, target: str, city: str | None = None, date: str | None = None) -> DataFrame:
+    """`look_up` in the store at `target`."""
+    return look_up(open_store(spark, target), city, date)
+
+
+def look_up(tables: TableSet, city: str | None = None, date: str | None = None) -> DataFrame:
+    """The stored trips, or those of one city, one date or both, each with an `_id`. Null or '' means no filter."""
     table = trips_table(tables)
     parts = None
     part_is_known = city if table.layout is BY_CITY else date
     if part_is_known:
-        wanted = spark.range(1, numPartitions=1).select(F.lit(city).alias("city"), F.lit(date).alias("date"))
+        wanted = tables.spark.range(1, numPartitions=1).select(F.lit(city).alias("city"), F.lit(date).alias("date"))
         parts = table.layout.parts_of(wanted)
     return filter_trips(tables.read(table, parts), city, date).withColumn("_id", store_key())

@@ -10,6 +10,7 @@ finds its load recorded. Tables are split into parts, so that a change rewrites
 """
 
 import json
+import posixpath
 import uuid
 from bisect import bisect_left
 from collections import Counter
@@ -103,7 +104,9 @@ class TableSet:
     def layout_name(self, table_name: str) -> str | None:
         """The name of the layout that a table was written in, if it has parts."""
         folders = self._folders.get(table_name)
-        return folders[0].rpartition("/")[2].rpartition("=")[0] or None if folders else None
+        if not folders or "=" not in folders[0]:
+            return None
+        return posixpath.basename(folders[0]).partition("=")[0]
 
     def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
         """A table, or only some of its parts, including the changes of the open transaction."""
