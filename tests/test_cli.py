@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.compare import assert_matches_sql
 from tests.samples import read_rows
 from tripmill import cli
 from tripmill.plans.counting import checked_totals
 from tripmill.queries import catalogue
+from tripmill.queries.streams import STREAM_ZONE_COUNTERS_SQL
 from tripmill.sources.store import ARCHIVE, read_store
 from tripmill.sources.tableset import TableSet
 
@@ -61,6 +63,13 @@ def test_a_store_is_loaded_grown_tidied_and_published(spark, tmp_path, capsys):
     assert capsys.readouterr().out.split() == tables.unused_folders()
 
 
+def test_the_table_that_a_stream_keeps_can_be_copied_out(spark, awkward_dir, target, tmp_path):
+    run(f"stream zone-counters {awkward_dir}/trip_feed.parquet {target}")
+    run(f"consolidate {target}")
+    run(f"show trips_by_zone {target} --output {tmp_path}/copy")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/copy"), STREAM_ZONE_COUNTERS_SQL, awkward_dir)
+
+
 def test_an_export_can_be_imported(spark, data_dir, tmp_path):
     run(f"export {data_dir}/trips.parquet {tmp_path}/export --city Orvelune")
     run(f"import-lines {tmp_path}/export/trips {tmp_path}/import --output {tmp_path}/report")

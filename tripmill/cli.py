@@ -20,7 +20,17 @@ from tripmill.queries import catalogue
 from tripmill.session import build_session
 from tripmill.sources import exchange, synthetic
 from tripmill.sources.external import SETTING_PREFIX, ExternalTable
-from tripmill.sources.store import HOUR_COUNTERS, LAYOUTS, ZONE_COUNTERS, look_up, open_store, read_store, write_store
+from tripmill.sources.store import (
+    ARCHIVE,
+    HOUR_COUNTERS,
+    LAYOUTS,
+    SET_ASIDE,
+    ZONE_COUNTERS,
+    look_up,
+    open_store,
+    read_store,
+    write_store,
+)
 from tripmill.sources.tables import read_parquet, save_table
 from tripmill.sources.tableset import TableSet, is_table_set
 from tripmill.streaming import board, corrections, counters, ingest, sessions
@@ -40,14 +50,29 @@ STREAMS = {
     "city-board": board.keep_city_board,
     "rider-sessions": sessions.keep_rider_sessions,
 }
-APPENDED_BY_STREAMS = (
-    ingest.MESSAGES,
-    ingest.SEEN_MESSAGES,
-    ingest.QUARANTINE,
-    ingest.MAIN,
-    ingest.BACKFILL,
-    corrections.TRIP_VERSIONS,
-)
+# Every table, other than the trips, that a store or the target of a stream may hold.
+TABLES = {
+    table.name: table
+    for table in (
+        HOUR_COUNTERS,
+        ZONE_COUNTERS,
+        SET_ASIDE,
+        ARCHIVE,
+        counting.ADJUSTMENTS,
+        upkeep.REMOVED_COPIES,
+        ingest.MESSAGES,
+        ingest.SEEN_MESSAGES,
+        ingest.QUARANTINE,
+        ingest.MAIN,
+        ingest.BACKFILL,
+        ingest.FEED_DELAYS,
+        counters.SLIDING_DEMAND,
+        corrections.CORRECTED_COUNTERS,
+        corrections.TRIP_VERSIONS,
+        board.BOARD,
+        sessions.SESSIONS,
+    )
+}
 JOBS: dict[str, Callable] = {}
 
 FormatName = Literal[*exchange.FORMATS]
@@ -55,6 +80,7 @@ LayoutName = Literal[*LAYOUTS]
 QueryName = Literal[*catalogue()]
 ResultName = Literal[*RESULTS]
 StreamName = Literal[*STREAMS]
+TableName = Literal[*TABLES]
 
 
 def job(function: Callable) -> Callable:
@@ -203,6 +229,12 @@ def listing(spark: SparkSession, trips: str, *, city: str = "", date: str = "",
     return list_trips(_trips(spark, trips, city, date), limit=limit)
 
 
+@job
+def show(spark: SparkSession, table: TableName, store: str):
+    """Show a table of a store, or of the target of a stream."""
+    return open_store(spark, store).read(TABLES[table])
+
+
 @job
 def add_counts(spark: SparkSession, feed: str, store: str, load: str):
     """Count a named load of the feed into both counter tables, unless they already have it."""
@@ -266,7 +298,7 @@ def expire(spark: SparkSession, store: str, as_of: str, *, keep_days: int = upke
 @job
 def consolidate(spark: SparkSession, store: str, *, layout: LayoutName | None = None):
     """Merge the small files that appends left in the store, or rewrite it into another layout."""
-    upkeep.consolidate(open_store(spark, store), LAYOUTS.get(layout), APPENDED_BY_STREAMS)
+    upkeep.consolidate(open_store(spark, store), LAYOUTS.get(layout), TABLES.values())
 
 
 @job

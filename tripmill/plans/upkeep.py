@@ -16,7 +16,7 @@ from tripmill.operators import quality
 from tripmill.operators.grouping import stack
 from tripmill.operators.versions import split_copies
 from tripmill.schemas import KEYED_TRIP, TEXT, schema_of
-from tripmill.sources.store import ARCHIVE, SET_ASIDE, layout_for, replace_trips, stored_trips, trips_table
+from tripmill.sources.store import ARCHIVE, layout_for, replace_trips, stored_trips, trips_table
 from tripmill.sources.tableset import Layout, Table, TableSet
 from tripmill.workspace import pin, run_together
 
@@ -86,7 +86,7 @@ def retention_by_city(tables: TableSet) -> DataFrame:
 
 
 def consolidate(tables: TableSet, layout: Layout | None = None, others: Iterable[Table] = ()) -> None:
-    """Merge the small files that appends have left in the store's tables, and in any `others` beside them.
+    """Merge the small files that appends have left in the store's trips, and in the tables `others`.
 
     If a new `layout` is given, all trips are rewritten into it.
     """
@@ -96,5 +96,5 @@ def consolidate(tables: TableSet, layout: Layout | None = None, others: Iterable
             tables.merge_small_folders(trips)
         else:
             replace_trips(tables, tables.read(trips), layout)
-        for table in (SET_ASIDE, ARCHIVE, REMOVED_COPIES, *others):
+        for table in others:
             tables.merge_small_folders(table)
