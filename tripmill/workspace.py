@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.schemas import PARQUET_OPTIONS
+from tripmill.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="tripmill-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -57,14 +58,32 @@ def in_one_partition(pinned: DataFrame) -> bool:
     return pinned.rdd.getNumPartitions() <= 1
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a Parquet table in the shared folder.
+def stage(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute `rows` once, into a Parquet table in the shared folder, written with any further `options`.
 
     Slower to start than `pin`, but readers skip the columns they do not need and the optimizer sees the
     true size. That suits wide tables, and loops, where size estimates would otherwise compound.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"), **options)
+
+
+class Relay:
+    """The state of a loop, handed from pass to pass as a staged table of which only the latest is kept."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_folder(spark, "relay"))
+        self._passes = 0
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Stage `rows`, which may derive from the previous table. That one can no longer be read afterwards."""
+        staged = _written(rows, self._folder.locate(f"pass-{self._passes + 1}"))
+        self._folder.discard(f"pass-{self._passes}")
+        self._passes += 1
+        return staged
+
+
+def _written(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**PARQUET_OPTIONS, **options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
