@@ -25,7 +25,7 @@ from tripmill.llm.tasks import scramble, sigmoid
 from tripmill.workspace import shuffle_tasks
 
 ORDERS = (1, 2, 3, 4, 5)
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 32 << 20
 # The last mixer takes a step after this many bytes.
 STRIDE = 256
 ADAPTATION_RATE = 2e-4
@@ -65,7 +65,7 @@ class ContextMixer(NamedTuple):
         # One more row, of zeros, stands for the places beyond a text's end.
         inputs = np.zeros((len(grams) + 1, 8, len(ORDERS) + 1), np.float32)
         for chunk in _chunks(len(grams), _GRAMS_AT_ONCE):
-            inputs[chunk] = self._final_inputs(grams[chunk])
+            inputs[chunk] = self.final_inputs(grams[chunk])
         rows, starts, bits = encoded.indices.to_numpy(), np.cumsum(sizes) - sizes, np.zeros(len(texts))
         longest_first = np.argsort(-sizes)
         for chunk in _chunks(len(texts), _TEXTS_AT_ONCE):
@@ -73,7 +73,7 @@ class ContextMixer(NamedTuple):
             bits[chosen] = _read_adaptively(inputs, rows, starts[chosen], sizes[chosen], rate)
         return bits
 
-    def _final_inputs(self, grams: np.ndarray) -> np.ndarray:
+    def final_inputs(self, grams: np.ndarray) -> np.ndarray:
         """The refined log odds and each order's dissent from them, signed so that positive means right."""
         odds, gates = _predictions(grams, self.counts.value)
         mixed = _mixed(odds, gates, self.weights)

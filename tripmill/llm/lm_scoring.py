@@ -22,9 +22,10 @@ from tripmill.llm.context_mixing import TABLE_BYTES, ContextMixer, fit_context_m
 from tripmill.workspace import stage
 
 SMOOTHING = 0.5
-BROADCAST_TOKENS = 2_000_000
+BROADCAST_TOKENS = 1_000_000
 
-_BLOCK_BYTES = 4 << 20
+# The text that a task works on at once. Scoring needs about fifty times that in memory, and counting half as much.
+_COUNTED_BYTES, _SCORED_BYTES = 4 << 20, 2 << 20
 _SCORED = "doc_id long, n_tokens long, n_known long, gain double, others array<long>, n_bytes long, bits double"
 
 
@@ -112,15 +113,15 @@ class _Block:
         return np.add.reduceat(per_distinct_token[self.codes], self.bounds[:-1])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[_Block]:
     for batch in batches:
-        numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _BLOCK_BYTES
+        numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // block_bytes
         _, starts, sizes = np.unique(numbers, return_index=True, return_counts=True)
         yield from (_Block(batch.slice(start, size)) for start, size in zip(starts, sizes, strict=True))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches):
+    for block in _blocks(batches, _COUNTED_BYTES):
         tokens = block.hashes, np.bincount(block.codes)
         grams = np.unique(np.concatenate([grams_of(text) for text in block.texts]), return_counts=True)
         for is_token, (keys, counts) in ((True, tokens), (False, grams)):
@@ -129,7 +130,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, mixer: ContextMixer) -> Iterator[pa.RecordBatch]:
     """Score what a task can by itself. `gain` is the log10 by which the common tokens beat unknown ones."""
-    for block in _blocks(batches):
+    for block in _blocks(batches, _SCORED_BYTES):
         hashes, counts = common.value
         places = np.searchsorted(hashes, block.hashes)
         seen = np.where(hashes[places] == block.hashes, counts[places], 0)
