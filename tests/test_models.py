@@ -175,11 +175,9 @@ def test_as_many_clusters_are_used_as_the_distinct_profiles_allow(spark, target,
     assert_same_rows(kinds, [(row.cluster, row.centre.index(1), 0.0) for row in centres for _ in range(row.members)])
 
 
-@pytest.mark.parametrize("common", [0, 3000])
-def test_clusters_settle_over_all_points_when_the_starting_sample_is_poor(spark, monkeypatch, common):
-    """With many equal points, the sample holds nothing else, and the other clusters have to be found later."""
-    monkeypatch.setattr(clusters, "STARTING_POINTS", 12)
-    points = np.vstack([np.random.default_rng(0).random((60, 2)), np.full((common, 2), 0.1)])
+@pytest.mark.parametrize(("varied", "common"), [(60, 0), (60, 3000), (2, 25_000), (25_000, 0)])
+def test_clusters_settle_over_all_points_however_many_or_alike(spark, varied, common):
+    points = np.vstack([np.random.default_rng(0).random((varied, 2)) ** 3, np.full((common, 2), 0.1)])
     rows = frame(spark, [{"features": point} for point in points], schema_of(features=ArrayType(DOUBLE)))
     _, labels, distances = zip(*rows_of(clusters.fit_clusters(rows, 3).assign(rows)), strict=True)
     assert distances == pytest.approx(distances_to_own_centre(points, np.array(labels), 3), abs=1e-9)

@@ -1,4 +1,4 @@
-"""Both ways of solving a city's network, against plain Python that follows the definitions."""
+"""The operators on a city's network, against plain Python that follows the definitions."""
 
 import heapq
 import random
@@ -13,9 +13,6 @@ from tripmill.operators import network
 from tripmill.operators.zones import FLOW_KEYS
 from tripmill.queries import zones
 
-# With the second limit, the larger cities below are solved by joins and the smaller ones within a task.
-LIMITS = [network.MAX_CITY_BYTES, 1000]
-
 
 def made_up_trips(seed: int) -> list[dict]:
     draw = random.Random(seed)
@@ -111,37 +108,28 @@ def fitted_flows(rows: list[dict], newest: list[dict], sweeps: int) -> list[tupl
     return expected
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_importance(spark, limit):
+@pytest.mark.parametrize("damping", [0.0, network.DAMPING])
+def test_importance(spark, as_if_large, damping):
     rows = made_up_trips(1)
-    assert_same_rows(network.zone_importance(frame(spark, rows), 0.4, limit), walked_importance(rows, 0.4))
-
-
-@pytest.mark.parametrize("limit", LIMITS)
-def test_shortest_routes(spark, limit):
-    rows = made_up_trips(2)
-    assert_same_rows(network.shortest_routes(frame(spark, rows), limit), searched_routes(rows))
+    assert_same_rows(network.zone_importance(frame(spark, rows), damping), walked_importance(rows, damping))
 
 
-@pytest.mark.parametrize("block_bytes", [1, 20_000])
-def test_shortest_routes_of_a_city_shared_out_by_origin(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(network, "ROUTE_BLOCK_BYTES", block_bytes)
+def test_shortest_routes(spark, as_if_large):
     rows = made_up_trips(2)
     assert_same_rows(network.shortest_routes(frame(spark, rows)), searched_routes(rows))
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_catchments(spark, limit):
+def test_catchments(spark, either_size):
     chain = [trip(0, city="chain", zone_start=f"z{index:02}", zone_end=f"z{index + 1:02}") for index in range(31)]
     rows = made_up_trips(3) + chain
-    assert_same_rows(network.zone_catchments(frame(spark, rows), limit), flooded_catchments(rows))
+    assert_same_rows(network.zone_catchments(frame(spark, rows)), flooded_catchments(rows))
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_balancing(spark, limit):
+@pytest.mark.parametrize("sweeps", [1, network.BALANCING_SWEEPS])
+def test_balancing(spark, as_if_large, sweeps):
     rows, newest = made_up_trips(4), made_up_trips(5)[::3]
-    balanced = network.balance_flows(frame(spark, rows), frame(spark, newest), 3, limit)
-    assert_same_rows(balanced, fitted_flows(rows, newest, 3))
+    balanced = network.balance_flows(frame(spark, rows), frame(spark, newest), sweeps)
+    assert_same_rows(balanced, fitted_flows(rows, newest, sweeps))
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])

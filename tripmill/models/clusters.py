@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions import wallclock
 from tripmill.functions.picks import peak_hour
-from tripmill.operators import solvers
 from tripmill.operators.grouping import count_by, trip_count
 from tripmill.operators.trips import having
 
@@ -20,10 +21,7 @@ RIDER_SEGMENTS = 3
 REGULAR_TRIPS = 5
 RIDER_SHARES = ("rush_share", "night_share", "weekend_share")
 
-# Clusters have settled once no more than this share of the points would rather be in another.
-SETTLED_SHARE = 0.005
-# The starting centres are chosen from about this many points.
-STARTING_POINTS = 20_000
+_UNTIL_SETTLED = 2**31 - 1
 
 Centres = Sequence[Sequence[float]]
 
@@ -68,20 +66,15 @@ def rider_habits(trips: DataFrame, min_trips: int = REGULAR_TRIPS) -> DataFrame:
 def fit_clusters(points: DataFrame, count: int, seed: int = 0) -> Clusters:
     """Split points into `count` clusters by their `features`, or into fewer if fewer are distinct.
 
-    Lloyd passes run over all the points until every cluster is in use and the members have settled. They
-    start from centres fitted to a sample, so one or two passes do the work of dozens. Pin the points first.
+    Spark's k-means seeds the centres from all the points and moves them until they rest. It may leave a cluster
+    empty, so passes follow until every cluster is in use and no point changes sides. Pin the points first.
     """
-    size = points.count()
-    if size == 0:
+    anchors, candidate = _fitted_centres(points.select("features"), count, seed), None
+    if not anchors:
         return Clusters([], [])
-    sample = points.select("features").sample(min(1.0, STARTING_POINTS / size), seed)
-    start = sample.groupBy().applyInPandas(
-        lambda rows: solvers.starting_centres(rows, count, seed), "centre array<double>"
-    )
-    anchors, candidate = [row.centre for row in start.collect()], None
     while True:
         centres, moved, is_mixed = _lloyd_pass(points, anchors, candidate.anchors if candidate else anchors)
-        if candidate and moved <= SETTLED_SHARE * size:
+        if candidate and not moved:
             return candidate
         candidate = Clusters(anchors, centres) if len(centres) == len(anchors) else None
         if len(centres) < count and is_mixed:
@@ -97,6 +90,16 @@ def cluster_centres(assigned: DataFrame, clusters: Clusters) -> DataFrame:
     return sizes.withColumn("centre", F.get(_literal(clusters.centres), "cluster"))
 
 
+def _fitted_centres(features: DataFrame, count: int, seed: int) -> Centres:
+    """Spark's k-means fails unless its seeding finds as many distinct points as it is asked for clusters."""
+    distinct = features.distinct().take(count + 1)
+    if len(distinct) <= count or count == 1:
+        return sorted(row.features for row in distinct)[:count]
+    k_means = KMeans(k=count, initSteps=count + 1, seed=seed, tol=1e-9, maxIter=_UNTIL_SETTLED)
+    fitted = k_means.fit(features.select(array_to_vector("features").alias("features")))
+    return [centre.tolist() for centre in fitted.clusterCenters()]
+
+
 def _lloyd_pass(points: DataFrame, anchors: Centres, earlier: Centres) -> tuple[Centres, int, bool]:
     """Group the points by their nearest anchor.
 

@@ -1,40 +1,31 @@
 """Each city as a network: its zones are the nodes, and the flows between them the links.
 
-Spark first reduces the trips to links, which is nearly all of the work. Every city's network is then
-measured. One that is small enough is solved within a task, which saves dozens of shuffles; a larger one is
-solved by repeated joins. Both ways give the same rows.
+Spark first reduces the trips to links, and then solves all cities together by repeated joins on the zone, so
+a city of any size spreads over all tasks. A pass refers to the one before it only once. Several passes
+therefore make one plan, which shuffles the links once, and only then is the state written and tested.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.amounts import valid_distance
-from tripmill.functions.picks import leader, total
-from tripmill.operators import solvers
+from tripmill.functions.picks import leader
 from tripmill.operators.grouping import count_by, stack
-from tripmill.operators.joins import Lookup
 from tripmill.operators.trips import having
 from tripmill.operators.zones import FLOW_KEYS
-from tripmill.workspace import pin, stage
+from tripmill.workspace import Relay, stage
 
-# Room for about a million links, and as many routes.
-MAX_CITY_BYTES = 256 << 20
-ROUTE_BLOCK_BYTES = 256 << 20
-ORIGINS_PER_BLOCK = 128
 DAMPING = 0.85
 SCORE_TOLERANCE = 1e-11
 BALANCING_SWEEPS = 20
 
 _START = ["city", "zone_start"]
 _END = ["city", "zone_end"]
-_LINK = "city string, zone_start string, zone_end string"
-# What a link or a route takes in pandas, apart from the text of its labels.
-_ROW_BYTES = 200
-
-Method = Callable[[DataFrame], DataFrame]
+# A multiple of the lengths of short cycles, which `zone_importance` relies on for speed.
+_WALKS_PER_PLAN = 12
 
 
 def flow_counts(trips: DataFrame) -> DataFrame:
@@ -42,38 +33,84 @@ def flow_counts(trips: DataFrame) -> DataFrame:
     return count_by(having(trips, *FLOW_KEYS), *FLOW_KEYS)
 
 
-def zone_importance(trips: DataFrame, damping: float = DAMPING, max_city_bytes: int = MAX_CITY_BYTES) -> DataFrame:
+def zone_importance(trips: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Each zone's `arrivals`, and its weighted PageRank `score` within its city.
 
     A walker follows a random trip out of its zone with probability `damping`. Otherwise, and from a zone
     that no trip leaves, it jumps to a random zone of the city.
+
+    Scores are in proportion to the `visits` of walkers who start one in each zone and stop instead of jumping,
+    so a pass needs no sum over the city. Passes go on until no city's visits move by more than the tolerance.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    solver = partial(solvers.importance, damping=damping, tolerance=SCORE_TOLERANCE)
-    return _solve_cities(
-        flow_counts(trips),
-        max_city_bytes,
-        if_small=lambda links: _in_tasks(links, solver, "city string, zone string, arrivals bigint, score double"),
-        if_large=lambda links: _importance_with_joins(links, damping),
-    )
-
-
-def shortest_routes(trips: DataFrame, max_city_bytes: int = MAX_CITY_BYTES) -> DataFrame:
+    links = stage(flow_counts(trips))
+    leaving = links.groupBy(*_START).agg(F.sum("trip_count").alias("leaving"))
+    chances = links.join(leaving, _START).withColumn("chance", damping * F.col("trip_count") / F.col("leaving"))
+    moves = stage(stack(chances.drop("leaving"), _stays(links)).fillna(0))
+
+    def walk(visits: DataFrame) -> DataFrame:
+        arriving = moves.join(visits, _START).groupBy("city", F.col("zone_end").alias("zone_start"))
+        return arriving.agg(F.expr("1 + sum(chance * visits) AS visits"))
+
+    relay, fading = Relay(trips.sparkSession), damping**_WALKS_PER_PLAN
+    visits = relay.stage(moves.select(*_START, F.lit(1.0).alias("visits")).distinct())
+    for number in count():
+        earlier = visits.selectExpr(*_START, "visits AS earlier")
+        walked = _repeated(walk, _WALKS_PER_PLAN, visits).join(earlier, _START)
+        # Where walkers cannot get out, the error fades at a known rate, and the rest of it can be added at once
+        # (Haveliwala et al., 2003). Plain walks in between remove what this does to the other zones.
+        leap = fading / (1 - fading) if number % 2 == 0 and fading < 1 / 3 else 0.0
+        moved = F.col("visits") - F.col("earlier")
+        visits = relay.stage(walked.withColumns({"moved": F.abs(moved), "visits": F.col("visits") + leap * moved}))
+        cities = visits.groupBy("city").agg(F.sum("visits").alias("total"), F.sum("moved").alias("moved"))
+        if cities.where(F.col("moved") > SCORE_TOLERANCE * F.col("total")).isEmpty():
+            break
+    arrivals = moves.groupBy("city", F.col("zone_end").alias("zone")).agg(F.sum("trip_count").alias("arrivals"))
+    scores = visits.join(stage(cities), "city").selectExpr("city", "zone_start AS zone", "visits / total AS score")
+    return arrivals.join(scores, ["city", "zone"])
+
+
+def shortest_routes(trips: DataFrame) -> DataFrame:
     """The least length and fewest links from each zone to every other that it can reach.
 
-    Links are one-way, and as long as the mean plausible distance of their trips.
+    Links are one-way, and as long as the mean plausible distance of their trips. This is Bellman-Ford from all
+    zones at once, in which only the routes that have just improved are extended.
     """
     between_zones = having(trips, *FLOW_KEYS).where(F.col("zone_start") != F.col("zone_end"))
     lengths = between_zones.groupBy(*FLOW_KEYS).agg(F.avg(valid_distance()).alias("direct_km"))
-    links = having(lengths, "direct_km")
-    return _solve_cities(links, max_city_bytes, if_small=_routes_in_blocks, if_large=_routes_with_joins)
+    links = stage(having(lengths, "direct_km"))
+    steps = stage(
+        stack(links, _stays(links)).selectExpr(
+            "city", "zone_start AS zone_end", "zone_end AS next_zone", "direct_km AS km", "direct_km IS NULL AS stays"
+        )
+    )
+
+    def extend(routes: DataFrame) -> DataFrame:
+        onward = routes.join(steps, _END).where("stays OR (improved AND next_zone != zone_start)")
+        best = onward.groupBy(*_START, F.col("next_zone").alias("zone_end")).agg(
+            F.expr("min(shortest_km + coalesce(km, 0)) AS shortest_km"),
+            F.expr("min(fewest_links + int(NOT stays)) AS fewest_links"),
+            F.expr("min(direct_km) FILTER (WHERE stays) AS direct_km"),
+            F.expr("min(shortest_km) FILTER (WHERE stays) AS known_km"),
+            F.expr("min(fewest_links) FILTER (WHERE stays) AS known_links"),
+        )
+        improved = F.expr("NOT (shortest_km <=> known_km AND fewest_links <=> known_links)")
+        return best.withColumn("improved", improved).drop("known_km", "known_links")
+
+    relay = Relay(trips.sparkSession)
+    routes = links.selectExpr("*", "direct_km AS shortest_km", "1 AS fewest_links", "true AS improved")
+    while True:
+        routes = relay.stage(_repeated(extend, 4, routes))
+        if routes.where("improved").isEmpty():
+            return routes.drop("improved")
 
 
-def zone_catchments(trips: DataFrame, max_city_bytes: int = MAX_CITY_BYTES) -> DataFrame:
+def zone_catchments(trips: DataFrame) -> DataFrame:
     """Travel areas: the sets of zones that hang together when each is tied to its `main_destination`.
 
-    A `catchment` is named after its first zone.
+    A `catchment` is named after its first zone. Each pass doubles how far a zone has looked ahead, noting the
+    least zone passed. Every chain ends in a cycle, whose least zone is common to the whole catchment.
     """
     # Every arrival zone is listed as an origin too, and a zone that no trip leaves points at itself.
     outflows = flow_counts(trips).selectExpr(
@@ -81,15 +118,20 @@ def zone_catchments(trips: DataFrame, max_city_bytes: int = MAX_CITY_BYTES) -> D
         "trip_count",
         "stack(2, zone_start, nullif(zone_end, zone_start), zone_end, NULL) AS (zone_start, zone_end)",
     )
-    strongest = outflows.groupBy(*_START).agg(F.coalesce(leader("zone_end"), "zone_start").alias("zone_end"))
-    schema = f"{_LINK}, catchment string, catchment_zones bigint"
-    solved = _solve_cities(
-        strongest,
-        max_city_bytes,
-        if_small=lambda links: _in_tasks(links, solvers.catchments, schema),
-        if_large=_catchments_with_joins,
+    links = stage(outflows.groupBy(*_START).agg(F.coalesce(leader("zone_end"), "zone_start").alias("zone_end")))
+
+    def double(paths: DataFrame) -> DataFrame:
+        onward = paths.selectExpr("city", "zone_start AS zone_end", "zone_end AS further", "least AS cycle")
+        joined = paths.drop("cycle").join(onward, _END)
+        return joined.selectExpr(*_START, "further AS zone_end", "least(least, cycle) AS least", "cycle")
+
+    largest = links.groupBy("city").count().agg(F.max("count")).first()[0] or 0
+    paths = _in_plans(double, largest.bit_length() + 1, 2, links.withColumn("least", F.col("zone_start")))
+    areas = paths.groupBy("city", "cycle").agg(
+        F.min("zone_start").alias("catchment"), F.count("*").alias("catchment_zones")
     )
-    return solved.selectExpr(
+    members = paths.select(*_START, "cycle").join(stage(areas), ["city", "cycle"])
+    return links.join(members, _START).selectExpr(
         "city",
         "zone_start AS zone",
         "nullif(zone_end, zone_start) AS main_destination",
@@ -98,16 +140,12 @@ def zone_catchments(trips: DataFrame, max_city_bytes: int = MAX_CITY_BYTES) -> D
     )
 
 
-def balance_flows(
-    trips: DataFrame,
-    newest: DataFrame,
-    sweeps: int = BALANCING_SWEEPS,
-    max_city_bytes: int = MAX_CITY_BYTES,
-) -> DataFrame:
+def balance_flows(trips: DataFrame, newest: DataFrame, sweeps: int = BALANCING_SWEEPS) -> DataFrame:
     """Scale the origin-destination matrix of `trips` to the departures and arrivals per zone of `newest`.
 
     Each sweep fits the departures and then the arrivals (iterative proportional fitting). No cell is added,
-    and cells that sum to zero stay zero.
+    and cells that sum to zero stay zero. A cell is its base times a factor of its origin and one of its
+    destination, and only these factors are iterated.
     """
     if sweeps < 1:
         raise ValueError(f"balancing takes at least one sweep, not {sweeps}")
@@ -116,139 +154,32 @@ def balance_flows(
     for keys, target in ((_START, "start_target"), (_END, "end_target")):
         targets = recent.groupBy(*keys).agg(F.sum("trip_count").alias(target))
         cells = cells.join(targets, keys, "left").fillna(0, [target])
-    solver = partial(solvers.balance, sweeps=sweeps)
-    return _solve_cities(
-        cells,
-        max_city_bytes,
-        if_small=lambda links: _in_tasks(links, solver, f"{_LINK}, base_trips bigint, balanced_trips double"),
-        if_large=lambda links: _balance_with_joins(links, sweeps),
-    )
-
-
-def _solve_cities(links: DataFrame, max_city_bytes: int, if_small: Method, if_large: Method) -> DataFrame:
-    """Solve each city by the method that the size of its links allows."""
-    links = pin(links)
-    sizes = links.groupBy("city").agg(_link_bytes().alias("bytes"))
-    large_cities = sizes.where(F.col("bytes") > max_city_bytes).select("city")
-    if large_cities.isEmpty():
-        return if_small(links)
-    large = Lookup(pin(large_cities))
-    small_links, large_links = (stage(large.join(links, ["city"], how)) for how in ("anti", "semi"))
-    return if_small(small_links).unionByName(if_large(large_links))
-
-
-def _link_bytes() -> Column:
-    return F.sum(sum(map(F.octet_length, FLOW_KEYS), F.lit(_ROW_BYTES)))
-
+    cells = stage(cells)
 
-def _in_tasks(links: DataFrame, solver: Callable, schema: str, keys: Sequence[str] = ("city",)) -> DataFrame:
-    # Solving costs far more than the size of the links suggests, so Spark must not merge the tasks.
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    return links.repartition(cores, *keys).groupBy(*keys).applyInPandas(lambda group: solver(group), schema)
+    def fit(side: str, other: str, factors: DataFrame) -> DataFrame:
+        factor = f"coalesce(try_divide(max({side}_target), sum(base_trips * {other}_factor)), 0) AS {side}_factor"
+        return cells.join(factors, ["city", f"zone_{other}"]).groupBy("city", f"zone_{side}").agg(F.expr(factor))
 
+    first = fit("start", "end", cells.select(*_END, F.lit(1.0).alias("end_factor")).distinct())
+    origins = _in_plans(lambda factors: fit("start", "end", fit("end", "start", factors)), sweeps - 1, 5, first)
+    scaled = cells.join(origins, _START).join(fit("end", "start", origins), _END)
+    return scaled.selectExpr(*FLOW_KEYS, "base_trips", "base_trips * start_factor * end_factor AS balanced_trips")
 
-def _routes_in_blocks(links: DataFrame) -> DataFrame:
-    """Share out each city's origins in blocks, every one with a copy of the city's links.
-
-    The blocks of a city with very many zones are made smaller still, so that their routes fit in a task.
-    """
-    origins, destinations = F.count_distinct("zone_start"), F.count_distinct("zone_end")
-    route_bytes = _link_bytes() / F.count("*") * origins * destinations
-    wanted = F.ceil(F.greatest(origins / ORIGINS_PER_BLOCK, route_bytes / ROUTE_BLOCK_BYTES))
-    blocks = links.groupBy("city").agg(F.least(origins, wanted).alias("blocks"))
-    copies = links.join(blocks, "city").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    schema = f"{_LINK}, shortest_km double, fewest_links int, direct_km double"
-    return _in_tasks(copies, solvers.shortest_routes, schema, keys=("city", "block"))
-
-
-def _city_sizes(links: DataFrame) -> DataFrame:
-    ends = links.select("city", F.explode(F.array("zone_start", "zone_end")).alias("zone"))
-    return ends.groupBy("city").agg(F.count_distinct("zone").alias("zones"))
-
-
-def _importance_with_joins(links: DataFrame, damping: float) -> DataFrame:
-    """Power iteration, until the scores of no city move by more than the tolerance in all."""
-    leaving = links.groupBy(*_START).agg(F.sum("trip_count").alias("leaving"))
-    chance = (damping * F.col("trip_count") / F.col("leaving")).alias("chance")
-    moves = stage(links.join(leaving, _START).select(*FLOW_KEYS, chance))
-    ends = links.selectExpr("city", "stack(2, zone_start, 0L, zone_end, trip_count) AS (zone, arrivals)")
-    zones = ends.groupBy("city", "zone").agg(F.sum("arrivals").alias("arrivals"))
-    scores = stage(zones.join(_city_sizes(links), "city").withColumn("score", 1 / F.col("zones")))
-
-    change = 1.0
-    while change > SCORE_TOLERANCE:
-        walked = moves.join(scores.selectExpr("city", "zone AS zone_start", "score"), _START)
-        inflow = walked.groupBy("city", F.col("zone_end").alias("zone")).agg(
-            F.sum(F.col("score") * F.col("chance")).alias("inflow")
-        )
-        jumping = inflow.groupBy("city").agg((1 - F.sum("inflow")).alias("jumping"))
-        score = F.coalesce("inflow", F.lit(0.0)) + F.col("jumping") / F.col("zones")
-        scores = stage(
-            scores.join(inflow, ["city", "zone"], "left")
-            .join(jumping, "city")
-            .withColumns({"score": score, "moved": F.abs(score - F.col("score"))})
-            .drop("inflow", "jumping")
-        )
-        change = scores.groupBy("city").agg(F.sum("moved").alias("moved")).agg(F.max("moved")).first()[0]
-    return scores.select("city", "zone", "arrivals", "score")
-
-
-def _routes_with_joins(links: DataFrame) -> DataFrame:
-    """Bellman-Ford from all zones at once. Only the routes that have just improved are extended."""
-    onward = links.selectExpr("city", "zone_start AS zone_end", "zone_end AS next_zone", "direct_km AS next_km")
-    routes = links.selectExpr("*", "direct_km AS shortest_km", "1 AS fewest_links", "true AS improved")
-    while not (frontier := routes.where("improved")).isEmpty():
-        extended = (
-            frontier.join(onward, _END)
-            .where(F.col("next_zone") != F.col("zone_start"))
-            .selectExpr(*_START, "next_zone AS zone_end", "shortest_km + next_km AS km", "fewest_links + 1 AS hops")
-        )
-        known_km, known_hops = F.min("shortest_km"), F.min("fewest_links")
-        km, hops = F.least(known_km, F.min("km")), F.least(known_hops, F.min("hops"))
-        routes = stage(
-            stack(routes, extended)
-            .groupBy(*FLOW_KEYS)
-            .agg(
-                km.alias("shortest_km"),
-                hops.alias("fewest_links"),
-                F.min("direct_km").alias("direct_km"),
-                (~km.eqNullSafe(known_km) | ~hops.eqNullSafe(known_hops)).alias("improved"),
-            )
-        )
-    return routes.drop("improved")
-
-
-def _catchments_with_joins(links: DataFrame) -> DataFrame:
-    """Pointer doubling: each pass doubles how far a zone has looked ahead, noting the least zone passed.
-
-    Every chain ends in a cycle, and the least zone of that cycle is common to the whole catchment.
-    """
-    paths = links.withColumn("least", F.col("zone_start"))
-    largest = _city_sizes(links).agg(F.max("zones")).first()[0]
-    for _ in range(largest.bit_length() + 1):
-        onward = paths.selectExpr("city", "zone_start AS zone_end", "zone_end AS further", "least AS cycle")
-        joined = Lookup(onward).join(paths.drop("cycle"), _END, "inner")
-        paths = stage(joined.selectExpr(*_START, "further AS zone_end", "least(least, cycle) AS least", "cycle"))
-    areas = paths.groupBy("city", "cycle").agg(
-        F.min("zone_start").alias("catchment"), F.count("*").alias("catchment_zones")
-    )
-    members = Lookup(areas).join(paths.select(*_START, "cycle"), ["city", "cycle"], "inner")
-    return links.join(members.drop("cycle"), _START)
 
+def _stays(links: DataFrame) -> DataFrame:
+    """A link from every zone to itself, by which a pass carries the zone along without a second join."""
+    zones = links.selectExpr("city", "explode(array(zone_start, zone_end)) AS zone_start").distinct()
+    return zones.withColumn("zone_end", F.col("zone_start"))
 
-def _balance_with_joins(cells: DataFrame, sweeps: int) -> DataFrame:
-    """A cell is its base times a factor of its origin and one of its destination; only these are iterated."""
 
-    def fit(keys: list[str], target: str, scaled: DataFrame) -> Lookup:
-        factor = F.try_divide(F.max(target), total("balanced_trips"))
-        return Lookup(stage(scaled.groupBy(*keys).agg(F.coalesce(factor, F.lit(0.0)).alias("factor"))))
+def _repeated(step: Callable[[DataFrame], DataFrame], passes: int, state: DataFrame) -> DataFrame:
+    for _ in range(passes):
+        state = step(state)
+    return state
 
-    def scale(rows: DataFrame, factors: Lookup, keys: list[str]) -> DataFrame:
-        joined = factors.join(rows, keys, "inner")
-        return joined.withColumn("balanced_trips", F.col("balanced_trips") * F.col("factor")).drop("factor")
 
-    base = by_destination = cells.withColumn("balanced_trips", F.col("base_trips").cast("double"))
-    for _ in range(sweeps):
-        origins = fit(_START, "start_target", by_destination)
-        by_destination = scale(base, fit(_END, "end_target", scale(base, origins, _START)), _END)
-    return scale(by_destination, origins, _START).drop("start_target", "end_target")
+def _in_plans(step: Callable[[DataFrame], DataFrame], passes: int, per_plan: int, state: DataFrame) -> DataFrame:
+    relay = Relay(state.sparkSession)
+    for done in range(0, passes, per_plan):
+        state = relay.stage(_repeated(step, min(per_plan, passes - done), state))
+    return state
