@@ -45,18 +45,26 @@ def read_result(spark: SparkSession, results_dir: str, name: str) -> DataFrame |
         return None
     if folder.is_file(file) and folder.first_character(file) == "[":
         return read_result_array(spark, results_dir, name).drop("position")
-    rows = spark.read.schema(RESULTS[name].schema).options(**_STRICT).json(folder.locate(file))
-    return rows.where(_required(F.col("trip_count").isNotNull(), name))
+    lines = spark.read.text(folder.locate(file)).where(F.col("value").rlike(r"[^ \t]"))
+    return _elements(lines.select(F.format_string("[%s]", "value").alias("value")), name, single=True).drop("position")
 
 
 def read_result_array(spark: SparkSession, results_dir: str, name: str) -> DataFrame:
     """The elements of a result that was published as an array, each with its `position` from 1."""
+    return _elements(spark.read.text(f"{results_dir}/{name}.json", wholetext=True), name)
+
+
+def _elements(arrays: DataFrame, name: str, single: bool = False) -> DataFrame:
+    """The elements of the JSON arrays in `value`. Each must name all columns of the result, if only as null."""
     text, schema = F.col("value"), RESULTS[name].schema
-    sealed = ArrayType(ArrayType(schema_of(schema, seal=LONG)))
-    parsed = spark.read.text(f"{results_dir}/{name}.json", wholetext=True).select(
-        F.from_json(sealed_json(text), sealed, _STRICT).alias("file"), F.xxhash64(text).alias("seal")
+    parsed = arrays.select(
+        F.from_json(sealed_json(text), ArrayType(ArrayType(schema_of(schema, seal=LONG))), _STRICT).alias("file"),
+        F.from_json(text, "array<map<string, string>>", _STRICT).alias("members"),
+        F.xxhash64(text).alias("seal"),
     )
-    body = F.when(_required(F.expr("get(get(file, 1), 0).seal = seal"), name), F.col("file")[0])
+    is_whole = F.expr(f"get(get(file, 1), 0).seal = seal AND (NOT {single} OR size(members) = 1)")
+    lacks_none = F.forall("members", lambda found: F.size(F.array_except(F.lit(schema.names), F.map_keys(found))) == 0)
+    body = F.when(_required(is_whole & lacks_none, name), F.col("file")[0])
     elements = parsed.select(F.posexplode(body)).selectExpr("pos + 1 AS position", "col.*").drop("seal")
     return elements.where(_required(F.col("trip_count").isNotNull(), name))
 
