@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import arrow_table, frame, trip
+from tests.samples import arrow_table, feed_frame, frame, message, trip
 from tripmill.operators.trips import with_calendar
 from tripmill.plans.external import load_external, read_external_trips
 from tripmill.schemas import HOUR_COUNTS, KEYED_TRIP, TRIP, ZONE_COUNTS, with_types
@@ -34,6 +34,13 @@ def test_loading_twice_leaves_each_trip_and_count_once(spark, awkward_dir, targe
         assert not any(value in (None, "") for row in counts for value in row)
 
 
+def test_no_real_city_shares_the_key_of_a_null_or_empty_one(spark, target):
+    cities = [None, "", "(unknown)", "(empty)", "((unknown)"]
+    tables = [ExternalTable("json", {"path": f"{target}/{name}"}) for name in "abc"]
+    load_external(feed_frame(spark, [message(1, city=city) for city in cities]), *tables)
+    assert len({row.city for row in tables[2].read(spark, ZONE_COUNTS).collect()}) == len(cities)
+
+
 def test_departures_stored_as_instants_keep_their_wall_clock_time(spark, tmp_path):
     moments = ["2024-03-31 02:30:00.001", "2023-10-29 01:30", "1969-12-31 23:59:59.5", None]
     rows = [trip(key, timestamp=moment) for key, moment in enumerate(moments)]

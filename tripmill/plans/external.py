@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 # Document databases know only instants, to the millisecond, so a wall-clock time travels as sortable text.
 DOCUMENT = with_types(KEYED_TRIP, timestamp=TEXT)
 
-# A primary key can be neither null nor empty, so such counters are stored under these values.
+# A primary key can be neither null nor empty, so such counters are stored under these values. A real value that
+# begins with a bracket gets a second one, and so cannot be taken for them.
 UNKNOWN_TEXT = "(unknown)"
 EMPTY_TEXT = "(empty)"
 UNKNOWN_HOUR = -1
@@ -63,4 +64,6 @@ def read_external_trips(spark: SparkSession, documents: ExternalTable, native_ti
 
 
 def _with_storable_keys(counts: DataFrame) -> DataFrame:
-    return counts.replace("", EMPTY_TEXT).fillna(UNKNOWN_TEXT).fillna(UNKNOWN_HOUR)
+    texts = (field.name for field in counts.schema if field.dataType == TEXT)
+    escaped = counts.withColumns({name: F.regexp_replace(name, r"\A\(", "((") for name in texts})
+    return escaped.replace("", EMPTY_TEXT).fillna(UNKNOWN_TEXT).fillna(UNKNOWN_HOUR)

@@ -38,6 +38,11 @@ class ExternalTable:
         options = {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
         return cls(options.pop("format"), options) if "format" in options else None
 
+    @property
+    def indexes(self) -> tuple[tuple[str, ...], ...]:
+        """The indexes that `index_trips` creates: none, unless this is a MongoDB collection."""
+        return TRIP_INDEXES if self.format == "mongodb" else ()
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Read a table that has no schema of its own, such as a collection of documents."""
         return spark.read.format(self.format).schema(schema).options(**self.options).load()
@@ -48,7 +53,7 @@ class ExternalTable:
 
     def index_trips(self) -> bool:
         """Create `TRIP_INDEXES` if this is a MongoDB collection, and say whether it was. Needs pymongo."""
-        if self.format != "mongodb":
+        if not self.indexes:
             return False
         try:
             from pymongo import MongoClient
@@ -56,6 +61,6 @@ class ExternalTable:
             raise RuntimeError("creating indexes needs pymongo: install tripmill[mongodb]") from error
         with MongoClient(self.options["connection.uri"]) as client:
             collection = client[self.options["database"]][self.options["collection"]]
-            for columns in TRIP_INDEXES:
+            for columns in self.indexes:
                 collection.create_index([(column, 1) for column in columns])
         return True
