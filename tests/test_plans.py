@@ -49,8 +49,8 @@ def equalities_pushed(plan: str) -> set[str]:
     ("name", "columns", "shuffles"),
     [
         ("count_trips", "", 1),
-        ("daily_counts", "date", 1),
-        ("hourly_counts_city", "city hour", 1),
+        ("daily_counts", "date", 2),
+        ("hourly_counts_city", "city hour", 2),
         ("weekday_counts", "city day_of_week", 1),
         ("top_zones", "zone_start", 1),
         ("headline_figures", "city distance_km", 2),

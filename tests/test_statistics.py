@@ -3,9 +3,10 @@
 import pytest
 
 from tests.compare import rows_of
-from tests.samples import ORDERED_RESULTS, frame, seven_trips, trip
+from tests.samples import ORDERED_RESULTS, frame, seven_trips, trip, write_data_folder
 from tripmill.operators import aggregates, dashboard
 from tripmill.operators.trips import filter_trips, list_trips
+from tripmill.queries import statistics
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +27,15 @@ def test_counts_for_one_city(trips):
     assert sorted(rows_of(aggregates.daily_counts(trips, "Lyon"))) == [("2024-02-29", 1), ("2024-03-04", 1)]
 
 
+def test_live_series_come_in_order(spark, tmp_path):
+    folder = write_data_folder(tmp_path, {"trips": seven_trips()})
+    assert rows_of(statistics.daily_counts(spark, folder)) == ORDERED_RESULTS["daily"]
+    assert rows_of(statistics.hourly_counts(spark, folder)) == ORDERED_RESULTS["rush_hours"]
+    assert rows_of(statistics.zone_counts(spark, folder)) == ORDERED_RESULTS["top_zones"]
+    assert rows_of(statistics.hourly_counts_city(spark, folder, "Paris")) == [(8, 2), (18, 1), (23, 1)]
+    assert rows_of(statistics.daily_counts_city(spark, folder, "Lyon")) == [("2024-02-29", 1), ("2024-03-04", 1)]
+
+
 def test_cities_by_trips_with_ties_to_the_even_digit(trips):
     ranked = aggregates.rank_cities(aggregates.city_stats(trips, half_even=True))
     assert rows_of(ranked) == [("Paris", 10.12, 4, 1), ("Lyon", 40.0, 2, 2), ("Bordeaux", 0.5, 1, 3)]

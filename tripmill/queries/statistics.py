@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators import aggregates, dashboard
 from tripmill.operators import trips as whole_trips
+from tripmill.operators.aggregates import RESULTS
 from tripmill.queries.common import (
     CALENDAR,
     COLUMNS,
@@ -42,32 +43,32 @@ DISTINCT_CITIES_SQL = "SELECT DISTINCT city FROM trips"
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per date in all cities."""
-    return aggregates.daily_counts(read_input(spark, data_dir, "trips"))
+    """Trips per date in all cities, oldest first."""
+    return RESULTS["daily"].ordered(aggregates.daily_counts(read_input(spark, data_dir, "trips")))
 
 
 DAILY_COUNTS_SQL = "SELECT date, count(*) AS trip_count FROM trips GROUP BY date"
 
 
 def daily_counts_city(spark: SparkSession, data_dir: str, city: str = FEATURED_CITY) -> DataFrame:
-    """Trips per date in one city."""
-    return aggregates.daily_counts(read_input(spark, data_dir, "trips"), city)
+    """Trips per date in one city, oldest first."""
+    return RESULTS["daily"].ordered(aggregates.daily_counts(read_input(spark, data_dir, "trips"), city))
 
 
 DAILY_COUNTS_CITY_SQL = f"SELECT date, count(*) AS trip_count FROM trips WHERE city = '{FEATURED_CITY}' GROUP BY 1"
 
 
 def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per hour of day in all cities."""
-    return aggregates.hourly_counts(read_input(spark, data_dir, "trips"))
+    """Trips per hour of day in all cities, from midnight on."""
+    return RESULTS["rush_hours"].ordered(aggregates.hourly_counts(read_input(spark, data_dir, "trips")))
 
 
 HOURLY_COUNTS_SQL = "SELECT hour, count(*) AS trip_count FROM trips GROUP BY hour"
 
 
 def hourly_counts_city(spark: SparkSession, data_dir: str, city: str = FEATURED_CITY) -> DataFrame:
-    """Trips per hour of day in one city."""
-    return aggregates.hourly_counts(read_input(spark, data_dir, "trips"), city)
+    """Trips per hour of day in one city, from midnight on."""
+    return RESULTS["rush_hours"].ordered(aggregates.hourly_counts(read_input(spark, data_dir, "trips"), city))
 
 
 HOURLY_COUNTS_CITY_SQL = f"SELECT hour, count(*) AS trip_count FROM trips WHERE city = '{FEATURED_CITY}' GROUP BY 1"
@@ -112,8 +113,8 @@ FROM {city_statistics()}
 
 
 def zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departures per zone label, across cities."""
-    return aggregates.zone_counts(read_input(spark, data_dir, "trips"))
+    """Departures per zone label, across cities, busiest first."""
+    return RESULTS["top_zones"].ordered(aggregates.zone_counts(read_input(spark, data_dir, "trips")))
 
 
 ZONE_COUNTS_SQL = "SELECT zone_start AS zone, count(*) AS trip_count FROM trips GROUP BY zone_start"
@@ -121,7 +122,7 @@ ZONE_COUNTS_SQL = "SELECT zone_start AS zone, count(*) AS trip_count FROM trips
 
 def top_zones(spark: SparkSession, data_dir: str, limit: int = aggregates.DEFAULT_TOP_ZONES) -> DataFrame:
     """The busiest departure zones."""
-    return aggregates.top_zones(zone_counts(spark, data_dir), limit)
+    return aggregates.top_zones(aggregates.zone_counts(read_input(spark, data_dir, "trips")), limit)
 
 
 TOP_ZONES_SQL = f"""
@@ -132,15 +133,17 @@ FROM ({ZONE_COUNTS_SQL}) QUALIFY position <= 10
 
 def zone_shares(spark: SparkSession, data_dir: str, limit: int = aggregates.DEFAULT_TOP_ZONES) -> DataFrame:
     """The busiest departure zones, each with its share of the trips of those shown."""
-    return dashboard.zone_shares(zone_counts(spark, data_dir), limit)
+    return dashboard.zone_shares(aggregates.zone_counts(read_input(spark, data_dir, "trips")), limit)
 
 
 ZONE_SHARES_SQL = f"SELECT *, trip_count / sum(trip_count) OVER () AS share FROM ({TOP_ZONES_SQL})"
 
 
-def last_days(spark: SparkSession, data_dir: str, count: int = dashboard.CHART_DAYS) -> DataFrame:
+def last_days(
+    spark: SparkSession, data_dir: str, city: str | None = None, limit: int = dashboard.CHART_DAYS
+) -> DataFrame:
     """Trips on the latest dates that have any."""
-    return dashboard.last_days(daily_counts(spark, data_dir), count)
+    return dashboard.last_days(aggregates.daily_counts(read_input(spark, data_dir, "trips"), city), limit)
 
 
 LAST_DAYS_SQL = f"SELECT * FROM ({DAILY_COUNTS_SQL}) WHERE date IS NOT NULL ORDER BY date DESC LIMIT 30"
