@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tripmill.sources.tables import INPUT_SCHEMAS, input_path
@@ -46,6 +47,17 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(found, wanted)
 
 
+def files_opened(scan: DataFrame) -> int:
+    """How many files Spark opens, after all pruning, for a query that is a single scan."""
+    scan.collect()
+    return scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
+def rows_on_disk(folder: str) -> int:
+    """The rows in all Parquet files below a folder, in use or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = repr([value for value in row if not isinstance(value, float)])
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame, trip
 from tripmill import workspace
 from tripmill.operators import ordering
-from tripmill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, prefilter, upsert
+from tripmill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, prefilter
 
 
 @pytest.fixture(scope="module")
@@ -64,14 +64,6 @@ def test_a_prefilter_keeps_every_match_however_little_room_it_has(spark, configu
     assert kept.where("id >= 1000").count() <= most_let_through
 
 
-def test_upsert_matches_null_keys(spark):
-    def counts(values: dict):
-        return frame(spark, [trip(0, city=city, hour=hour) for city, hour in values.items()]).select("city", "hour")
-
-    merged = upsert(counts({None: 1, "": 2, "a": 3}), counts({None: 4, "b": 5}), ["city"])
-    assert_same_rows(merged, [(None, 4), ("", 2), ("a", 3), ("b", 5)])
-
-
 def test_positions_run_on_across_slices(as_if_large, rows, trips):
     expected = sorted(rows, key=lambda row: (-row["hour"], row["_id"]))
     found = ordering.with_position(trips, [F.desc("hour"), "_id"]).select("position", "_id")

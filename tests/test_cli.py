@@ -60,6 +60,8 @@ def test_a_store_is_loaded_grown_tidied_and_published(spark, tmp_path, capsys):
     run(f"audit {store} {results}")
     assert "changed" in capsys.readouterr().out
     run(f"unused-folders {store}")
+    assert capsys.readouterr().out == ""
+    run(f"unused-folders {store} --hours 0")
     assert capsys.readouterr().out.split() == tables.unused_folders()
 
 
@@ -88,6 +90,9 @@ def test_an_export_can_be_imported(spark, data_dir, tmp_path):
         "restore-counters {data}/counter_log.parquet {target}",
         "create-store {trips} {target}; repair-calendar {target}; standardize {target} {zones}",
         "create-store {trips} {target}; rebuild-counters {target} --opening-zones {data}/prior_zone_counts.parquet",
+        "append-all {feed} {target}/store all; maintain {target}/store {zones} 2024-07-29 {target}/results",
+        "count-backlog {feed} {target}/store; refresh-backlog {feed} {target}/totals {target}/results",
+        "export {trips} {target}/lines; discover-fields {target}/lines/trips {target}",
         "forecast {trips} {zones} 2024-06-03 {target}",
         "learn-fares {trips} {target}",
         "fill-distances {trips} {feed} {target}",
@@ -116,6 +121,13 @@ def test_results_are_published_from_the_external_trips(spark, configure, awkward
     assert published_trips(f"{tmp_path}/results") == len(read_rows(awkward_dir, "trip_feed"))
 
 
+def test_a_query_takes_the_options_that_it_has_and_refuses_others(spark, awkward_dir, capsys):
+    run(f"query list_trips {awkward_dir} --city a/b=c --limit 2")
+    assert capsys.readouterr().out.count("a/b=c") == 2
+    with pytest.raises(ValueError, match="takes no date"):
+        run(f"query peak_hour {awkward_dir} --city Paris --date 2024-05-18")
+
+
 def test_external_stores_must_be_named(spark, awkward_dir):
     with pytest.raises(ValueError, match="external.trips.format is not set"):
         run(f"load-external {awkward_dir}/trip_feed.parquet")

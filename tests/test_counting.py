@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import at, frame, seven_trips, trip
+from tests.samples import at, feed_frame, frame, message, seven_trips, trip
 from tripmill.operators import counters
 from tripmill.plans import counting
 from tripmill.schemas import COUNTER_LOG, ZONE_COUNTS
@@ -56,3 +56,18 @@ def test_reconciling_leaves_the_true_counts_and_then_finds_nothing(spark, target
     assert_same_rows(tables.read(HOUR_COUNTERS), counters.city_hour_counts(trips))
     assert_same_rows(tables.read(ZONE_COUNTERS), counters.city_zone_counts(trips))
     assert counting.reconcile(tables, counting.stored_counters(tables), trips).isEmpty()
+
+
+def test_a_rerun_over_a_grown_or_trimmed_backlog_counts_each_row_once(spark, target, stopped_at_commit):
+    def count_after(backlog: list[dict]) -> int:
+        counting.add_backlog(TableSet(spark, target), ZONE_COUNTERS, feed_frame(spark, backlog), loads=2)
+        return TableSet(spark, target).read(ZONE_COUNTERS).first().trip_count
+
+    backlog = [message(1, "2024-07-01"), message(2, "2024-07-02"), message(2, "2024-07-02"), message(3, "2024-07-09")]
+    with stopped_at_commit(2):
+        count_after(backlog)
+    assert count_after(backlog) == count_after(backlog) == 4
+    backlog += [message(4, "2024-07-09"), message(0, "2024-07-10")]
+    assert count_after(backlog) == count_after(backlog[3:]) == 6
+    with pytest.raises(ValueError, match="1 more rows"):
+        count_after([*backlog, message(5, "2024-07-03")])

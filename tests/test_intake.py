@@ -133,3 +133,36 @@ def test_a_feed_with_a_missing_or_mistyped_field_fails_before_anything_is_writte
     feed.write.parquet(str(tmp_path / "feed"))
     with pytest.raises(SchemaError, match=faults):
         read_parquet(spark, str(tmp_path / "feed"), FEED, verify=True)
+
+
+def test_a_valid_line_is_ok_however_oversized_its_unknown_members(spark, target):
+    # Oversized and cut-off lines, made up for the test.
+    extras = ['"deep": ' + "[" * 1200 + "]" * 1200, '"long": ' + "7" * 1200, f'"{"n" * 60_000}": 1']
+    texts = [f'{{"city": "a", "price_eur": 2, {extra}}}' for extra in extras]
+    texts += [texts[1][:-1], texts[1].replace('"a"', "{}"), texts[1].replace("2", "NaN")]
+    verdicts = intake.import_lines(lines_frame(spark, texts), target).verdicts.orderBy("line_id")
+    refused = [(status, None, None) for status in ("malformed", "bad_value", "malformed")]
+    assert rows_of(verdicts.select("status", "city", "price_eur")) == [("ok", "a", 2.0)] * 3 + refused
+    assert_same_rows(spark.read.parquet(f"{target}/quarantine").select("line_text"), [(text,) for text in texts[3:]])
+
+
+def test_fields_are_discovered_at_any_depth_and_held_against_the_trip_schema(spark, target):
+    texts = [
+        '{"city": 1, "city": "a", "price_eur": "2", "a/b": {"~": {"": null}, "list": [{"hidden": 1}]}}',
+        ' {"\\u0063ity": "b", "price_eur": null, "City": true} ',
+        "{}",
+        *LINES["blank"],
+        *LINES["malformed"],
+    ]
+    fields = intake.report_fields(lines_frame(spark, texts), target)
+    expected = [
+        ("/city", "string", 2, 0, "expected"),
+        ("/price_eur", "string", 1, 0, "wrong_type"),
+        ("/price_eur", "null", 1, 1, "expected"),
+        ("/City", "boolean", 1, 1, "unknown"),
+        ("/a~1b", "object", 1, 0, "unknown"),
+        ("/a~1b/~0", "object", 1, 0, "unknown"),
+        ("/a~1b/~0/", "null", 1, 0, "unknown"),
+        ("/a~1b/list", "array", 1, 0, "unknown"),
+    ]
+    assert_same_rows(fields, [("a.jsonl", *row[:-1], 3, row[-1]) for row in expected])

@@ -2,14 +2,17 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, files_opened, rows_of, rows_on_disk
 from tests.samples import feed_frame, frame, message, read_rows, trip
-from tripmill.plans import counting, loading
+from tripmill.plans import counting, loading, upkeep
+from tripmill.plans.backlog import split_by_arrival
 from tripmill.plans.checks import TotalsDiffer
 from tripmill.queries.loading import APPEND_FEED_INCREMENTS_SQL, UPSERT_TRIPS_SQL
-from tripmill.sources.store import BY_DAY, SET_ASIDE, read_store, stored_trips, write_store
-from tripmill.sources.tables import read_input
+from tripmill.sources.store import BY_DAY, SET_ASIDE, read_store, stored_trips, trips_table, write_store
+from tripmill.sources.tables import input_path, read_input
 from tripmill.sources.tableset import TableSet
+from tripmill.streaming.ingest import ingest_trips
+from tripmill.streaming.runner import read_feed_stream
 
 
 def totals(spark, target: str) -> set[int]:
@@ -49,7 +52,7 @@ def test_trips_from_the_feed_get_keys_that_sort_by_arrival(spark, target):
 @pytest.mark.parametrize("receipts", [["2024-03-31 01:00", "2024-03-31 02:30", "2024-03-31 04:00"], ["2024-07-01"] * 2])
 def test_increments_hold_every_message_once_and_in_order(spark, receipts):
     feed = feed_frame(spark, [message(number, receipt) for number, receipt in enumerate(receipts)])
-    increments = loading.split_by_arrival(feed, 4)
+    increments = split_by_arrival(feed, 4)
     assert len(increments) == 4
     numbers = [row[0] for increment in increments.values() for row in sorted(rows_of(increment))]
     assert numbers == list(range(len(receipts)))
@@ -60,10 +63,10 @@ def test_appending_resumes_after_a_stop_and_ignores_repeats(spark, awkward_dir,
     feed = read_input(spark, awkward_dir, "trip_feed")
     write_store(read_input(spark, awkward_dir, "trips"), target)
     with stopped_at_commit(2, after):
-        loading.append_increments(TableSet(spark, target), loading.split_by_arrival(feed, 4))
+        loading.append_increments(TableSet(spark, target), split_by_arrival(feed, 4))
 
     tables = TableSet(spark, target)
-    loading.append_increments(tables, loading.split_by_arrival(feed, 4))
+    loading.append_increments(tables, split_by_arrival(feed, 4))
     assert loading.append_increments(tables, {"sent again under another name": feed}) == 0
     assert_matches_sql(loading.trips_from_feed(tables), APPEND_FEED_INCREMENTS_SQL, awkward_dir)
     assert tables.read(SET_ASIDE).count() == unidentified_messages(awkward_dir)
@@ -93,7 +96,7 @@ def test_upserts_give_the_same_store_in_any_order_and_twice(spark, awkward_dir,
     assert tables.read(SET_ASIDE).count() == set_aside
 
 
-def test_a_corrected_date_moves_the_trip_and_rewrites_only_the_two_days(spark, target):
+def test_a_corrected_date_moves_the_trip_and_leaves_other_days_alone(spark, target):
     stored = [trip(1, timestamp="2024-01-01 10:00"), trip(2, timestamp="2024-01-03 10:00")]
     tables = write_store(frame(spark, stored), target, BY_DAY)
     bystander = read_store(spark, target, date="2024-01-03").inputFiles()
@@ -101,3 +104,41 @@ def test_a_corrected_date_moves_the_trip_and_rewrites_only_the_two_days(spark, t
     assert read_store(spark, target, date="2024-01-01").isEmpty()
     assert rows_of(read_store(spark, target, date="2024-01-02").select("trip_id", "city")) == [("t1", None)]
     assert read_store(spark, target, date="2024-01-03").inputFiles() == bystander
+
+
+@pytest.mark.parametrize("job", ["reload", "append", "stream"])
+def test_lookups_by_city_by_date_and_by_both_each_skip_files(spark, awkward_dir, target, job):
+    feed = read_input(spark, awkward_dir, "trip_feed")
+    if job == "reload":
+        loading.full_reload(feed, target)
+    elif job == "append":
+        loading.append_all(TableSet(spark, target), feed, "all")
+    else:
+        ingest_trips(read_feed_stream(spark, input_path(awkward_dir, "trip_feed")), target).awaitTermination()
+    lookups = [(city, date) for city in ("", "Orvelune") for date in ("", "2024-05-18")]
+    everything, by_date, by_city, by_both = (files_opened(read_store(spark, target, *lookup)) for lookup in lookups)
+    assert 0 < by_both < min(by_date, by_city) <= max(by_date, by_city) < everything
+
+
+def test_an_upsert_leaves_each_trip_once_whichever_job_filled_the_store(spark, awkward_dir, target):
+    tables = write_store(read_input(spark, awkward_dir, "trips"), target)
+    loading.upsert_messages(tables, read_input(spark, awkward_dir, "trip_feed"))
+    assert_matches_sql(loading.trips_with_outcome(tables), UPSERT_TRIPS_SQL, awkward_dir)
+
+    loading.append_all(tables, feed_frame(spark, [message(1, trip_id="twice")] * 2), "repeats")
+    loading.upsert_messages(tables, feed_frame(spark, []))
+    assert stored_trips(tables).where("trip_id = 'twice'").count() == 1
+
+
+def test_corrections_spread_over_the_year_rewrite_no_other_row_until_upkeep(spark, target):
+    stored = [trip(number, timestamp=f"2023-{number % 12 + 1:02}-05") for number in range(240)]
+    tables = write_store(frame(spark, stored), target)
+    loading.upsert_messages(tables, feed_frame(spark, [message(number) for number in range(12)]))
+    loading.append_increments(tables, {"new": feed_frame(spark, [message(0), message(240)])})
+    assert rows_on_disk(target) == 240 + 2 * 12 + 1
+
+    upkeep.expire_trips(tables, "2023-02-01", keep_days=0)
+    current = rows_of(stored_trips(tables))
+    assert len(current) == 241 - 19
+    upkeep.consolidate(tables)
+    assert_same_rows(tables.read(trips_table(tables)), current)

@@ -80,6 +80,12 @@ def test_a_published_result_is_used_only_where_it_is_usable(trips, tmp_path, con
         "[",
         "[]]",
         '{"hour": 5, "trip_count": 9}\n{"hour": 6, "tr',
+        '{"hour": 5, "trip_count": 9},{"hour": 6, "tri',
+        '{"hour": 5, "trip_count": 9},{"hour": 6, "trip_count": 1}',
+        '{"hour": 5, "trip_count": 9}{"hour": 6, "trip_count": 1}',
+        '{"hour": 5, "trip_count": 9} junk',
+        '[{"date": "a", "trip_count": 1}, {"date": "b", "trip_count": 2}]',
+        '{"trip_count": 1}',
         '{"error": "timeout"}',
         "not json",
     ],
@@ -147,3 +153,17 @@ def test_the_dashboard_chain_resumes_after_its_last_finished_stage(spark, target
     assert Path(target, "results", "daily.json").stat().st_mtime_ns == published_at
     anew = publishing.load_to_dashboard(second, target, "tuesday")
     assert rows_of(anew) == [(2, 1, 2.0, 8, "Lyon", "A", "Lyon", "2024-07-01")]
+
+
+@pytest.mark.parametrize("content", ['[{"hour": null, "trip_count": 2}]', '\n{"hour": null, "trip_count": 2}\r\n \n'])
+def test_a_key_that_is_explicitly_null_reads_back(spark, tmp_path, content):
+    (tmp_path / "rush_hours.json").write_text(content)
+    assert rows_of(read_result(spark, str(tmp_path), "rush_hours")) == [(None, 2)]
+
+
+def test_a_refresh_from_a_grown_backlog_adds_only_what_is_new(spark, tmp_path):
+    state, results = str(tmp_path / "state"), str(tmp_path / "results")
+    backlog = [message(day, f"2024-07-0{day}") for day in range(1, 5)]
+    for grown_to in (3, 4):
+        publishing.refresh_from_backlog(feed_frame(spark, backlog[:grown_to]), state, results, increments=2)
+    assert rows_of(read_result(spark, results, "daily")) == [("2024-07-01", 4)]

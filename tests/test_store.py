@@ -1,5 +1,6 @@
 """Table sets, the trip store built on them, and JSON Lines exports."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -94,19 +95,30 @@ def test_the_latest_of_many_commits_is_found(spark, target):
         assert TableSet(spark, target).version == version
 
 
-def test_a_writer_clears_away_only_what_it_wrote_and_replaced_itself(spark, target, monkeypatch):
-    monkeypatch.setattr(tableset, "GRACE_COMMITS", 1)
-    earlier_run = TableSet(spark, target)
-    with earlier_run.transaction():
-        earlier_run.replace(PLAIN, spark.range(1))
-    inherited = earlier_run.read(PLAIN)
+def test_a_reader_outlives_twenty_later_commits(spark, target):
+    tables, readers = TableSet(spark, target), []
+    for size in range(1, 22):
+        with tables.transaction():
+            tables.replace(PLAIN, spark.range(size, numPartitions=1))
+        readers.append(tables.read(PLAIN))
+    assert readers[0].count() == 1
+    assert len(tables.unused_folders()) == 20
+    assert tables.unused_folders(for_seconds=3600) == []
+
+
+def test_a_commit_names_each_write_once_however_many_parts_it_has(spark, target):
+    def named_writes() -> list[list[str]]:
+        latest = max(Path(target, "_commits").iterdir())
+        return list(json.loads(latest.read_text())["writes"][PARTED.name].values())
+
     tables = TableSet(spark, target)
-    for size in range(2, 7):
+    for _ in range(2):
         with tables.transaction():
-            tables.replace(PLAIN, spark.range(size))
-    assert inherited.count() == 1
-    assert len(list(Path(target, PLAIN.name).iterdir())) == 3
-    assert len(tables.unused_folders()) == 2
+            tables.append(PARTED, spark.range(50))
+    assert named_writes() == [[], []]
+    with tables.transaction():
+        tables.replace(PARTED, spark.range(1), parts=range(5))
+    assert named_writes() == [[]]
 
 
 @pytest.mark.parametrize("layout", store.LAYOUTS)

@@ -7,14 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import arrow_table, at, frame, message, read_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, rows_on_disk
+from tests.samples import arrow_table, at, feed_frame, frame, message, read_rows
 from tripmill.operators.trips import with_calendar
 from tripmill.plans.counting import checked_totals
-from tripmill.plans.loading import agreement_by_day
+from tripmill.plans.loading import agreement_by_day, full_reload
 from tripmill.plans.upkeep import expire_trips
 from tripmill.queries import streams
 from tripmill.schemas import FEED, SERVICE_ZONES
+from tripmill.sources.revisions import current_rows
 from tripmill.sources.store import HOUR_COUNTERS, ZONE_COUNTERS, stored_trips
 from tripmill.sources.tables import input_path, read_input
 from tripmill.sources.tableset import TableSet
@@ -73,13 +74,13 @@ def test_stops_on_either_side_of_a_commit_change_nothing(inbox, awkward_dir, sto
     with stopped_at_commit(1, after=True):
         inbox.run(job)
     tables = inbox.run(job, feed[400:], [])
-    assert_matches_sql(tables.read(table) if table else agreement_by_day(tables), sql, awkward_dir)
+    assert_matches_sql(current_rows(tables, table) if table else agreement_by_day(tables), sql, awkward_dir)
 
 
 @pytest.mark.parametrize(("job", "table", "sql"), JOINING_JOBS, ids=[job.__name__ for job, _, _ in JOINING_JOBS])
 def test_batches_too_large_to_broadcast_give_the_same_table(inbox, awkward_dir, as_if_large, job, table, sql):
     feed = read_rows(awkward_dir, "trip_feed")
-    assert_matches_sql(inbox.run(job, feed[:200], feed[200:]).read(table), sql, awkward_dir)
+    assert_matches_sql(current_rows(inbox.run(job, feed[:200], feed[200:]), table), sql, awkward_dir)
 
 
 def test_a_validating_ingest_stores_or_quarantines_each_message_once(spark, inbox, stopped_at_commit):
@@ -149,9 +150,25 @@ def test_a_late_trip_joins_two_sessions_wherever_they_are_stored(inbox, middle):
 
     def sessions_after(*offsets: int) -> list[tuple]:
         feed = [message(0, timestamp=at(middle) + timedelta(minutes=offset)) for offset in offsets]
-        found = rows_of(inbox.run(sessions.keep_rider_sessions, feed).read(sessions.SESSIONS))
+        found = rows_of(current_rows(inbox.run(sessions.keep_rider_sessions, feed), sessions.SESSIONS))
         return sorted(((first - at(middle)) // timedelta(minutes=1), count) for _, first, _, count in found)
 
     assert sessions_after(-118, 118, 178) == [(-118, 1), (118, 1), (178, 1)]
     assert sessions_after(-59, 59) == [(-118, 2), (59, 2), (178, 1)]
     assert sessions_after(0) == [(-118, 5), (178, 1)]
+
+
+def test_a_counter_stream_adds_to_the_counts_that_its_target_holds(spark, inbox, target):
+    full_reload(feed_frame(spark, [message(1), message(2)]), target)
+    assert rows_of(inbox.run(counters.keep_zone_counters, [message(3)]).read(ZONE_COUNTERS)) == [("Paris", "A", 3)]
+
+
+def test_a_late_trip_writes_only_the_session_that_it_makes_and_the_one_that_it_supersedes(inbox, target):
+    earlier = [message(number, user_id=f"u{number % 10}", timestamp=f"2024-07-{number + 1:02}") for number in range(20)]
+    inbox.run(sessions.keep_rider_sessions, earlier, [message(20, user_id="u0", timestamp="2024-07-01 00:30")])
+    assert rows_on_disk(target) == 20 + 2
+
+
+def test_corrected_counters_write_no_history_of_versions(inbox, target):
+    inbox.run(corrections.keep_corrected_counters, [message(number) for number in range(-5, 50)], [message(50)])
+    assert rows_on_disk(target) == 2

@@ -4,9 +4,10 @@ from collections import Counter
 
 import pytest
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import feed_frame, frame, message, trip
-from tripmill.plans import loading, upkeep
+from tripmill.plans import loading, maintenance, upkeep
+from tripmill.queries.upkeep import EXPIRY_DATE, MAINTAIN_AND_REPUBLISH_SQL
 from tripmill.schemas import CALENDAR, KEYED_TRIP
 from tripmill.sources.store import ARCHIVE, BY_CITY, look_up, open_store, read_store, write_store
 from tripmill.sources.tables import read_input
@@ -111,3 +112,20 @@ def test_a_rewrite_keeps_the_layout_of_the_store(spark, target):
     in_place(upkeep.repair_calendar, spark, target)
     in_place(upkeep.compact_duplicates, spark, target)
     assert TableSet(spark, target).layout_name("trips") == BY_CITY.name
+
+
+def test_compaction_accounts_for_redeliveries_although_they_share_a_key(spark, target):
+    loading.full_reload(feed_frame(spark, [message(1)] * 2 + [message(2, trip_id="t1")] * 3 + [message(3)]), target)
+    in_place(upkeep.compact_duplicates, spark, target)
+    assert_same_rows(read_store(spark, target).select("message_id"), [(2,), (3,)])
+    assert TableSet(spark, target).read(upkeep.REMOVED_COPIES).count() == 4
+
+
+def test_the_whole_upkeep_is_made_good_by_a_rerun(spark, awkward_dir, trips, target, tmp_path, stopped_at_commit):
+    arguments = read_input(spark, awkward_dir, "service_zones"), EXPIRY_DATE, str(tmp_path / "results")
+    for after in (False, True):
+        with stopped_at_commit(after=after):
+            maintenance.maintain(open_store(spark, target), *arguments)
+    maintenance.maintain(open_store(spark, target), *arguments)
+    report = maintenance.maintenance_report(open_store(spark, target), arguments[-1])
+    assert_matches_sql(report, MAINTAIN_AND_REPUBLISH_SQL, awkward_dir)

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill import schemas
 from tripmill.operators.aggregates import RESULTS
 from tripmill.operators.trips import DEFAULT_LISTING_LIMIT, filter_trips, list_trips, with_calendar
-from tripmill.plans import counting, external, intake, learning, loading, publishing, upkeep
+from tripmill.plans import counting, external, intake, learning, loading, maintenance, publishing, upkeep
 from tripmill.queries import catalogue
 from tripmill.session import build_session
 from tripmill.sources import exchange, synthetic
 from tripmill.sources.external import SETTING_PREFIX, ExternalTable
+from tripmill.sources.revisions import current_rows
 from tripmill.sources.store import (
     ARCHIVE,
     HOUR_COUNTERS,
@@ -68,7 +69,6 @@ TABLES = {
         ingest.FEED_DELAYS,
         counters.SLIDING_DEMAND,
         corrections.CORRECTED_COUNTERS,
-        corrections.TRIP_VERSIONS,
         board.BOARD,
         sessions.SESSIONS,
     )
@@ -132,6 +132,12 @@ def import_lines(spark: SparkSession, source: str, target: str):
     return intake.import_lines(exchange.read_raw_lines(spark, source), target).report
 
 
+@job
+def discover_fields(spark: SparkSession, source: str, target: str):
+    """Report the members and types in JSON Lines files, and where they drift from the trip schema."""
+    return intake.report_fields(exchange.read_raw_lines(spark, source), target)
+
+
 @job
 def export(
     spark: SparkSession, trips: str, target: str, *, city: str = "", date: str = "", file_format: FormatName = "json"
@@ -158,6 +164,12 @@ def append(spark: SparkSession, feed: str, store: str, increment: str):
     loading.append_increments(TableSet(spark, store), {increment: _feed(spark, feed)})
 
 
+@job
+def append_all(spark: SparkSession, feed: str, store: str, load: str):
+    """Append every row of the feed to the store, repeats too, as the load of the given name."""
+    loading.append_all(TableSet(spark, store), _feed(spark, feed), load)
+
+
 @job
 def upsert(spark: SparkSession, feed: str, store: str):
     """Let the feed's latest message about each trip replace the stored trip, or insert it."""
@@ -203,6 +215,12 @@ def refresh(spark: SparkSession, feed: str, state: str, results: str, increment:
     publishing.refresh_results(with_calendar(_feed(spark, feed)), increment, state, results)
 
 
+@job
+def refresh_backlog(spark: SparkSession, feed: str, state: str, results: str, *, increments: int = 1):
+    """Add what a growing feed has gained since the last run to the saved totals, and publish again."""
+    publishing.refresh_from_backlog(_feed(spark, feed), state, results, increments)
+
+
 @job
 def dashboard(spark: SparkSession, feed: str, target: str, run: str):
     """Load, publish and sum up in one go. Giving the same name of a RUN again resumes it."""
@@ -232,7 +250,7 @@ def listing(spark: SparkSession, trips: str, *, city: str = "", date: str = "",
 @job
 def show(spark: SparkSession, table: TableName, store: str):
     """Show a table of a store, or of the target of a stream."""
-    return open_store(spark, store).read(TABLES[table])
+    return current_rows(open_store(spark, store), TABLES[table])
 
 
 @job
@@ -242,6 +260,13 @@ def add_counts(spark: SparkSession, feed: str, store: str, load: str):
         counting.add_loads(TableSet(spark, store), counter, {load: with_calendar(_feed(spark, feed))})
 
 
+@job
+def count_backlog(spark: SparkSession, feed: str, store: str, *, loads: int = 1):
+    """Count what a growing feed has gained since the last run into both counter tables."""
+    for counter in counting.COUNTERS:
+        counting.add_backlog(TableSet(spark, store), counter, _feed(spark, feed), loads)
+
+
 @job
 def restore_counters(spark: SparkSession, log: str, store: str):
     """Replace both counter tables with what a log of increments and truncations leaves."""
@@ -295,16 +320,26 @@ def expire(spark: SparkSession, store: str, as_of: str, *, keep_days: int = upke
     return upkeep.retention_by_city(tables)
 
 
+@job
+def maintain(
+    spark: SparkSession, store: str, zones: str, as_of: str, results: str, *, keep_days: int = upkeep.KEEP_DAYS
+):
+    """Respell, repair, compact and expire in one rewrite of the store, then count and publish afresh."""
+    tables = open_store(spark, store)
+    maintenance.maintain(tables, _zones(spark, zones), as_of, results, keep_days)
+    return maintenance.maintenance_report(tables, results)
+
+
 @job
 def consolidate(spark: SparkSession, store: str, *, layout: LayoutName | None = None):
-    """Merge the small files that appends left in the store, or rewrite it into another layout."""
+    """Drop the store's superseded rows and merge its small files, or rewrite it into another layout."""
     upkeep.consolidate(open_store(spark, store), LAYOUTS.get(layout), TABLES.values())
 
 
 @job
-def unused_folders(spark: SparkSession, store: str):
-    """List the folders that a store no longer uses. Nothing is removed."""
-    for folder in open_store(spark, store).unused_folders():
+def unused_folders(spark: SparkSession, store: str, *, hours: float = 24.0):
+    """List the folders that a store has not used for so many hours. Nothing is removed."""
+    for folder in open_store(spark, store).unused_folders(for_seconds=hours * 3600):
         print(folder)
 
 
@@ -357,9 +392,21 @@ def sample(spark: SparkSession, trips: str, target: str):
 
 
 @job
-def query(spark: SparkSession, name: QueryName, data_dir: str):
-    """Run a ready-made query over a folder of input tables."""
-    return catalogue()[name].run(spark, data_dir)
+def query(
+    spark: SparkSession,
+    name: QueryName,
+    data_dir: str,
+    *,
+    city: str | None = None,
+    date: str | None = None,
+    limit: int | None = None,
+):
+    """Run a ready-made query over a folder of input tables, with those of the options that it takes."""
+    run = catalogue()[name].run
+    options = {option: value for option, value in (("city", city), ("date", date), ("limit", limit)) if value is not None}
+    if unknown := options.keys() - inspect.signature(run).parameters.keys():
+        raise ValueError(f"{name} takes no {' or '.join(sorted(unknown))}")
+    return run(spark, data_dir, **options)
 
 
 @job

@@ -87,13 +87,3 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_occur = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
     return rows.join(F.broadcast(bloom), may_occur, "semi")
-
-
-def upsert(current: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`newer`, plus the rows of `current` whose key it lacks. Keys are unique, and null matches null."""
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*keys).alias("key"), F.struct(*current.columns).alias(name))
-
-    both = packed(current, "current").join(packed(newer, "newer"), "key", "full")
-    return both.select(F.coalesce("newer", "current").alias("row")).select("row.*")

@@ -21,9 +21,13 @@ def message_order() -> Column:
 
 
 def latest_copies(trips: DataFrame) -> DataFrame:
-    """The last inserted row of each trip. A row without a trip_id is a trip of its own."""
+    """The last inserted row of each trip. A row without a trip_id is a trip of its own.
+
+    Where rows remember the message that they came from, a later message wins, and any message over none.
+    """
     identity = ["trip_id", F.when(F.col("trip_id").isNull(), F.col("_id"))]
-    return first_per_group(trips, identity, [F.desc("_id")])
+    by_message = [message_order().desc()] if "message_id" in trips.columns else []
+    return first_per_group(trips, identity, [*by_message, F.desc("_id")])
 
 
 def split_copies(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -31,7 +35,8 @@ def split_copies(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The former get their number of `copies`, and whether the trip fields of these were `conflicting`. The
     latter get the `_id` that they are `replaced_by`. Few trips are repeated, so their ids are found first,
-    and only their rows are sorted and compared.
+    and only their rows are sorted and compared. Redeliveries share an `_id`; one of them stays, and the others
+    are replaced by it, so every row ends up on one side.
     """
     repeats = count_by(having(trips, "trip_id"), "trip_id").where("trip_count > 1")
     repeated = Lookup(pin(repeats))
@@ -42,7 +47,9 @@ def split_copies(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = pin(having(marked, "trip_count").select(trips.columns))
     survivors = pin(_survivors(copies))
     replaced = Lookup(survivors.selectExpr("trip_id", "_id AS replaced_by")).join(copies, ["trip_id"], "inner")
-    return singles.unionByName(survivors), replaced.where("_id != replaced_by")
+    is_latest = F.col("_id").eqNullSafe(F.col("replaced_by"))
+    kept = survivors.withColumn("replaced_by", F.col("_id")).select(replaced.columns)
+    return singles.unionByName(survivors), replaced.where(~is_latest).union(replaced.where(is_latest).exceptAll(kept))
 
 
 def _survivors(copies: DataFrame) -> DataFrame:

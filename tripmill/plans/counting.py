@@ -11,6 +11,8 @@ from tripmill.functions.picks import total
 from tripmill.operators.aggregates import with_zone
 from tripmill.operators.counters import compare_counters, joint_counts, one_counter, replay_log
 from tripmill.operators.grouping import count_by, merge_counts, stack
+from tripmill.operators.trips import with_calendar
+from tripmill.plans.backlog import increments_after
 from tripmill.plans.checks import require_equal
 from tripmill.schemas import INT, LONG, TEXT, schema_of
 from tripmill.sources.store import HOUR_COUNTERS, ZONE_COUNTERS
@@ -41,6 +43,14 @@ def add_loads(tables: TableSet, counter: Table, loads: Mapping[str, DataFrame])
         add_counts(tables, counter, count_by(with_zone(trips), *counter.keys), name)
 
 
+def add_backlog(tables: TableSet, counter: Table, feed: DataFrame, loads: int = 1) -> None:
+    """Count those rows of the feed into a counter table that came after the last that it has had from here."""
+    name = f"backlog/{counter.name}"
+    for mark, messages in increments_after(feed, tables.progress(name), loads).items():
+        with tables.transaction(name, list(mark)):
+            tables.merge(counter, count_by(with_zone(with_calendar(messages)), *counter.keys), merge_counts)
+
+
 def count_in(tables: TableSet, trips: DataFrame) -> None:
     """Within a transaction, add trips to both counter tables, from one scan."""
     counts = pin(joint_counts(trips))

@@ -1,10 +1,12 @@
 """The gate in front of the store: what is sound goes through, and the rest is kept with the reason why."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.documents import discover_fields, without_unknown_members
 from tripmill.operators.grouping import stack
 from tripmill.operators.quality import check_messages, feed_rules, parse_trip_lines
 from tripmill.operators.trips import with_calendar
@@ -14,6 +16,9 @@ from tripmill.sources.store import hex_key, write_store
 from tripmill.sources.tables import save_table, save_tables
 from tripmill.workspace import run_together, spread_out, stage
 
+# Spark's parser refuses numbers, names and nesting that no line up to this length has room for.
+_WITHIN_PARSER_LIMITS = 1000
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -27,10 +32,14 @@ def import_lines(lines: DataFrame, target: str) -> Intake:
     """Load lines of JSON into the trip store `target/store`. A bad line never fails the job.
 
     Lines that cannot be read go to `target/quarantine`, and the report counts lines per file and status.
+    Long lines that Spark finds malformed get a second reading, since they may merely exceed its parser's limits.
     """
     is_ok = F.col("status") == "ok"
-    judged = parse_trip_lines(spread_out(lines, "line_id"))
-    parsed = stage(judged.withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
+    parsed = _judged(spread_out(lines, "line_id"))
+    may_be_oversized = (F.col("status") == "malformed") & (F.length("line_text") > _WITHIN_PARSER_LIMITS)
+    doubtful = parsed.where(may_be_oversized).select(EXPORT_LINES.names)
+    if not doubtful.isEmpty():
+        parsed = parsed.where(~may_be_oversized).unionByName(_judged(doubtful, without_unknown_members))
     trips = with_calendar(parsed.where(is_ok)).withColumn("_id", hex_key(F.col("line_id")))
     outputs = {
         "quarantine": parsed.where(~is_ok).select(*EXPORT_LINES.names, "status"),
@@ -44,6 +53,17 @@ def import_lines(lines: DataFrame, target: str) -> Intake:
     return Intake(parsed.drop("file_name", "line_text"), saved["report"])
 
 
+def _judged(lines: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
+    """The parsed lines, staged. Only those that are not 'ok' keep their text, as it was before `prepare`."""
+    parsed = parse_trip_lines(prepare(lines.withColumn("as_given", F.col("line_text"))))
+    return stage(parsed.withColumn("line_text", F.when(F.col("status") != "ok", F.col("as_given"))).drop("as_given"))
+
+
+def report_fields(lines: DataFrame, target: str) -> DataFrame:
+    """Write `target/fields`: the members that each file's lines have, and where they drift from the trip schema."""
+    return save_table(discover_fields(spread_out(lines, "line_id")), target, "fields")
+
+
 def validate_feed(feed: DataFrame, service_zones: DataFrame, target: str) -> Intake:
     """Split the feed into `target/accepted` and `target/quarantine`, each message once and unchanged.
 

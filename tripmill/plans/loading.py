@@ -3,15 +3,13 @@
 import logging
 from collections.abc import Mapping
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.wallclock import wall_clock
 from tripmill.operators.counters import city_hour_counts, city_zone_counts
 from tripmill.operators.grouping import count_by, stack, sum_by
-from tripmill.operators.joins import Lookup, prefilter
+from tripmill.operators.joins import prefilter
 from tripmill.operators.trips import having, with_calendar
 from tripmill.operators.versions import (
     distinct_messages,
@@ -23,12 +21,12 @@ from tripmill.operators.versions import (
 from tripmill.plans.checks import require_equal
 from tripmill.plans.counting import checked_totals
 from tripmill.schemas import TRIP
+from tripmill.sources.revisions import current_rows, superseded
 from tripmill.sources.store import (
     HOUR_COUNTERS,
     SET_ASIDE,
     ZONE_COUNTERS,
     as_stored,
-    layout_for,
     replace_trips,
     stored_trips,
     trips_table,
@@ -38,6 +36,9 @@ from tripmill.workspace import pin, run_together
 
 log = logging.getLogger(__name__)
 
+# Under this name a store records its latest write after which it was known to hold each trip once.
+_ONE_ROW_PER_TRIP = "one_row_per_trip"
+
 
 def full_reload(feed: DataFrame, target: str, layout: Layout | None = None, load: str | None = None) -> TableSet:
     """Replace everything in the store at `target` with the feed's rows and their two counter tables.
@@ -50,7 +51,7 @@ def full_reload(feed: DataFrame, target: str, layout: Layout | None = None, load
         tables.clear()
         run_together(
             tables.spark,
-            lambda: replace_trips(tables, trips, layout or layout_for(tables, feed)),
+            lambda: replace_trips(tables, trips, layout),
             lambda: tables.replace(HOUR_COUNTERS, city_hour_counts(trips)),
             lambda: tables.replace(ZONE_COUNTERS, city_zone_counts(trips)),
         )
@@ -82,22 +83,11 @@ def agreement_by_day(tables: TableSet) -> DataFrame:
     return joined.drop("zone_city").fillna(0)
 
 
-def split_by_arrival(feed: DataFrame, count: int) -> dict[str, DataFrame]:
-    """Cut a backlog into `count` named increments, oldest first, each an equal span of `received_at`.
-
-    The same backlog is always cut and named in the same way, so a job that stopped can be run again.
-    """
-    bounds = feed.agg(F.min("received_at"), F.max("received_at")).first()
-    if bounds[0] is None:
-        return {}
-    first, last = bounds
-    cuts = [(first + (last - first) * index / count).isoformat() for index in range(count + 1)]
-    increments = {}
-    for index, (start, end) in enumerate(pairwise(cuts), start=1):
-        received = F.col("received_at")
-        before_end = received <= wall_clock(end) if index == count else received < wall_clock(end)
-        increments[f"{start}/{end}/{index}"] = feed.where((received >= wall_clock(start)) & before_end)
-    return increments
+def append_all(tables: TableSet, messages: DataFrame, load: str) -> None:
+    """Append every message as a trip, repeats too, unless the store has already had this `load`."""
+    if not tables.has(f"append_all/{load}"):
+        with tables.transaction(f"append_all/{load}"):
+            tables.append(trips_table(tables), _as_trips(messages))
 
 
 def append_increments(tables: TableSet, increments: Mapping[str, DataFrame]) -> int:
@@ -105,37 +95,48 @@ def append_increments(tables: TableSet, increments: Mapping[str, DataFrame]) ->
 
     The first message about a trip wins and stored rows never change. Each increment is committed under its
     name, so those that an earlier run finished are skipped. Messages without a trip_id are set aside.
-    The store's ids are searched once for all the increments together, since that is the costly step.
+    The store's column of ids is read once for all the increments together, and only likely matches are
+    shuffled. Nothing is committed unless the store grows by exactly the increment's new trips.
     """
     pending = {name: messages for name, messages in increments.items() if not tables.has(f"append/{name}")}
     if not pending:
         return 0
     backlog = stack(*(messages.withColumn("increment", F.lit(name)) for name, messages in pending.items()))
-    before, new_trips, unidentified = run_together(
-        tables.spark,
-        stored_trips(tables).count,
-        lambda: pin(_unknown_trips(tables, backlog)),
-        lambda: pin(_newly_unidentified(tables, backlog)),
+    new_trips, unidentified = run_together(
+        tables.spark, lambda: pin(_unknown_trips(tables, backlog)), lambda: pin(_newly_unidentified(tables, backlog))
     )
+    expected = dict(count_by(new_trips, "increment").collect())
     for name in pending:
         is_own = F.col("increment") == name
         with tables.transaction(f"append/{name}"):
             run_together(
                 tables.spark,
-                partial(tables.append, trips_table(tables), _as_trips(new_trips.where(is_own))),
+                partial(_append_checked, tables, new_trips.where(is_own), expected.get(name, 0)),
                 partial(tables.append, SET_ASIDE, _as_trips(unidentified.where(is_own))),
             )
-    appended, after = run_together(tables.spark, new_trips.count, stored_trips(tables).count)
-    require_equal(store=after, start_plus_appended=before + appended)
-    log.info("appended %d trips to %d", appended, before)
-    return appended
+    log.info("appended trips: %s", expected)
+    return sum(expected.values())
+
+
+def _append_checked(tables: TableSet, messages: DataFrame, expected: int) -> None:
+    """An append leaves earlier files alone, so the rows in its own files are what the store's count grows by."""
+    if expected:
+        table, was_unique = trips_table(tables), _holds_each_trip_once(tables)
+        tables.append(table, _as_trips(messages))
+        require_equal(growth_of_store=tables.last_written(table).count(), new_trips=expected)
+        if was_unique:
+            _note_each_trip_once(tables)
 
 
 def _unknown_trips(tables: TableSet, messages: DataFrame) -> DataFrame:
     """The first message about each trip that the store lacks."""
     first = pin(earliest_messages(messages))
-    known = prefilter(stored_trips(tables).select("trip_id"), first, "trip_id")
-    return first.join(known.distinct(), "trip_id", "anti")
+    return first.join(_stored_among(tables, first).select("trip_id").distinct(), "trip_id", "anti")
+
+
+def _stored_among(tables: TableSet, messages: DataFrame) -> DataFrame:
+    """The stored rows of the trips that pinned messages are about, and a few others."""
+    return current_rows(tables, trips_table(tables), among=lambda rows: prefilter(rows, messages, "trip_id"))
 
 
 def trips_from_feed(tables: TableSet) -> DataFrame:
@@ -147,47 +148,57 @@ def store_latest_copies(trips: DataFrame, target: str) -> TableSet:
     """Start a store that holds each trip once, as last inserted. Rows without a trip_id are set aside."""
     tables = TableSet(trips.sparkSession, target)
     with tables.transaction():
-        run_together(
-            tables.spark,
-            lambda: replace_trips(tables, latest_copies(having(trips, "trip_id")), layout_for(tables, trips)),
-            lambda: tables.replace(SET_ASIDE, as_stored(trips.where("trip_id IS NULL"))),
-        )
+        _keep_latest_copies(tables, trips)
+        _note_each_trip_once(tables)
     return tables
 
 
 def upsert_messages(tables: TableSet, messages: DataFrame) -> None:
     """Let the latest message about each trip replace the stored trip as a whole, or insert it.
 
-    A stored trip remembers its message, so pieces of the feed may come in any order and more than once.
-    Only the parts of the store that lose a trip are rewritten.
+    A stored trip remembers its message, so pieces of the feed may come in any order and more than once. Only
+    the new versions and the superseded ones are written. If another job has filled the store, it is first
+    reduced to one row per trip, and its rows without a trip_id are set aside.
     """
     with tables.transaction():
+        if not _holds_each_trip_once(tables):
+            repeats = count_by(stored_trips(tables), "trip_id").where("trip_count > 1 OR trip_id IS NULL")
+            if not repeats.isEmpty():
+                _keep_latest_copies(tables, stored_trips(tables))
         run_together(
             tables.spark,
-            lambda: _replace_outdated_trips(tables, pin(with_calendar(latest_messages(messages)))),
+            lambda: _supersede_outdated_trips(tables, pin(with_calendar(latest_messages(messages)))),
             lambda: tables.append(SET_ASIDE, _as_trips(_newly_unidentified(tables, messages))),
         )
+        _note_each_trip_once(tables)
 
 
-def _replace_outdated_trips(tables: TableSet, latest: DataFrame) -> None:
-    table = trips_table(tables)
-    index = tables.read(table).select(
-        "trip_id", "_id", message_order().alias("version"), table.layout.part().alias("part")
-    )
-    stored = (
-        prefilter(index, latest, "trip_id")
-        .groupBy("trip_id")
-        .agg(F.max("_id").alias("_id"), F.max("version").alias("version"), F.collect_set("part").alias("parts"))
+def _holds_each_trip_once(tables: TableSet) -> bool:
+    return tables.progress(_ONE_ROW_PER_TRIP) == tables.writes(trips_table(tables))[-1:]
+
+
+def _note_each_trip_once(tables: TableSet) -> None:
+    tables.record(_ONE_ROW_PER_TRIP, tables.writes(trips_table(tables))[-1:])
+
+
+def _keep_latest_copies(tables: TableSet, trips: DataFrame) -> None:
+    run_together(
+        tables.spark,
+        lambda: replace_trips(tables, latest_copies(having(trips, "trip_id"))),
+        lambda: tables.append(SET_ASIDE, as_stored(trips.where("trip_id IS NULL"))),
     )
+
+
+def _supersede_outdated_trips(tables: TableSet, latest: DataFrame) -> None:
+    table = trips_table(tables)
+    stored = _stored_among(tables, latest).select("trip_id", message_order().alias("version"), F.struct("*").alias("old"))
     is_newer = F.col("version").isNull() | (message_order() > F.col("version"))
     changes = pin(latest.join(stored, "trip_id", "left").where(is_newer))
-
-    parts = {row[0] for row in changes.select(F.explode("parts")).distinct().collect()}
-    if parts:
-        outdated = Lookup(having(changes, "parts").select("trip_id"))
-        kept = outdated.join(tables.read(table, parts), ["trip_id"], "anti")
-        tables.replace(table, kept, parts, shuffle=not outdated.is_small)
-    tables.append(table, as_stored(changes))
+    run_together(
+        tables.spark,
+        lambda: tables.append(table, as_stored(changes.withColumn("_id", F.col("old._id")))),
+        lambda: tables.append(superseded(table), having(changes, "old").select("old.*")),
+    )
 
 
 def trips_with_outcome(tables: TableSet) -> DataFrame:

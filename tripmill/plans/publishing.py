@@ -11,10 +11,19 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.amounts import EXACT_SUM
 from tripmill.functions.picks import total
-from tripmill.operators.aggregates import RESULT_KEYS, RESULTS, live_result, result_from_totals, result_totals
+from tripmill.operators.aggregates import (
+    RESULT_KEYS,
+    RESULTS,
+    distinct_cities,
+    live_result,
+    result_from_totals,
+    result_totals,
+)
 from tripmill.operators.dashboard import overview
 from tripmill.operators.grouping import merge_counts, stack
-from tripmill.operators.trips import filter_trips
+from tripmill.operators.ordering import with_position
+from tripmill.operators.trips import filter_trips, with_calendar
+from tripmill.plans.backlog import increments_after
 from tripmill.plans.loading import full_reload
 from tripmill.schemas import LONG, TEXT, schema_of
 from tripmill.sources.files import Folder
@@ -31,6 +40,9 @@ RESULT_TOTALS = Table(
     keys=("grouping", *RESULT_KEYS.names),
 )
 HEADLINE_FILE = "headline.json"
+# The endpoints without parameters: those that hand out a standard result, and the list of cities.
+OVERVIEW_ENDPOINTS = {"/stats/cities": "avg_distance", "/stats/weekday": "by_day_of_week"}
+CITIES_ENDPOINT = "/cities"
 
 
 @dataclass(frozen=True)
@@ -76,6 +88,18 @@ def refresh_results(new_trips: DataFrame, increment: str, state_dir: str, result
     _publish(pin(state.read(RESULT_TOTALS)), results_dir, RESULTS)
 
 
+def refresh_from_backlog(feed: DataFrame, state_dir: str, results_dir: str, increments: int = 1) -> None:
+    """Like `refresh_results`, for those rows of the feed that came after the last that the totals have had."""
+    state = TableSet(feed.sparkSession, state_dir)
+    pending = increments_after(feed, state.progress("backlog"), increments)
+    for mark, messages in pending.items():
+        with state.transaction("backlog", list(mark)):
+            state.merge(RESULT_TOTALS, result_totals(with_calendar(messages)), merge_counts)
+        _publish(pin(state.read(RESULT_TOTALS)), results_dir, RESULTS)
+    if not pending:
+        _publish(pin(state.read(RESULT_TOTALS)), results_dir, RESULTS)
+
+
 def _publish(totals: DataFrame, results_dir: str, names: Collection[str]) -> None:
     writes = (partial(write_result, result_from_totals(totals, name), results_dir, name) for name in names)
     run_together(totals.sparkSession, *writes)
@@ -120,6 +144,28 @@ def answer_all(questions: Mapping[str, Question], live_trips: DataFrame, results
     return stack(*run_together(live_trips.sparkSession, *answers))
 
 
+def answer_overview_requests(requests: DataFrame, live_trips: DataFrame, results_dir: str) -> DataFrame:
+    """The rows of each endpoint without parameters that was asked for, with their `position` and how many asked.
+
+    The two statistics are given as `answer` gives them. The list of cities is always live, and has no order.
+    """
+
+    def served(endpoint: str, name: str) -> DataFrame:
+        rows = with_position(answer(Question(name), live_trips, results_dir), RESULTS[name].sort_columns())
+        return rows.withColumn("endpoint", F.lit(endpoint))
+
+    statistics = run_together(requests.sparkSession, *(partial(served, *pair) for pair in OVERVIEW_ENDPOINTS.items()))
+    answers = stack(*statistics, distinct_cities(live_trips).withColumn("endpoint", F.lit(CITIES_ENDPOINT)))
+    asked = (
+        requests.where(F.col("endpoint").isin(*OVERVIEW_ENDPOINTS, CITIES_ENDPOINT))
+        .groupBy("endpoint")
+        .agg(F.count_distinct("request_id").alias("request_count"))
+    )
+    return answers.join(F.broadcast(asked), "endpoint").selectExpr(
+        "endpoint", "city", "day_of_week", "bigint(position)", "avg_distance", "trip_count", "request_count"
+    )
+
+
 def audit_results(live_trips: DataFrame, results_dir: str) -> DataFrame:
     """The daily counts and city statistics that differ between the published files and the trips.
 

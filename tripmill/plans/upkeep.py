@@ -8,7 +8,7 @@ counter tables alone; `counting.reconcile` brings those into line.
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.wallclock import wall_clock
@@ -16,7 +16,8 @@ from tripmill.operators import quality
 from tripmill.operators.grouping import stack
 from tripmill.operators.versions import split_copies
 from tripmill.schemas import KEYED_TRIP, TEXT, schema_of
-from tripmill.sources.store import ARCHIVE, layout_for, replace_trips, stored_trips, trips_table
+from tripmill.sources.revisions import current_rows, drop_superseded, superseded
+from tripmill.sources.store import ARCHIVE, replace_trips, stored_trips, trips_table
 from tripmill.sources.tableset import Layout, Table, TableSet
 from tripmill.workspace import pin, run_together
 
@@ -33,7 +34,7 @@ def compact_duplicates(tables: TableSet, trips: DataFrame) -> DataFrame:
     with tables.transaction():
         run_together(
             tables.spark,
-            lambda: replace_trips(tables, kept, layout_for(tables, trips)),
+            lambda: replace_trips(tables, kept),
             lambda: tables.append(REMOVED_COPIES, removed),
         )
     return kept
@@ -42,7 +43,7 @@ def compact_duplicates(tables: TableSet, trips: DataFrame) -> DataFrame:
 def repair_calendar(tables: TableSet, trips: DataFrame) -> DataFrame:
     """Store all trips with calendar columns that match their timestamps, and return what was wrong."""
     with tables.transaction():
-        replace_trips(tables, quality.repair_calendar(trips), layout_for(tables, trips))
+        replace_trips(tables, quality.repair_calendar(trips))
     return quality.calendar_faults(trips)
 
 
@@ -50,25 +51,29 @@ def standardize_cities(tables: TableSet, trips: DataFrame, service_zones: DataFr
     """Store all trips with stray spellings of served cities replaced, and return every spelling's fate."""
     spellings = pin(quality.city_spellings(trips, service_zones))
     with tables.transaction():
-        replace_trips(tables, quality.respell_cities(trips, spellings), layout_for(tables, trips))
+        replace_trips(tables, quality.respell_cities(trips, spellings))
     return spellings
 
 
+def is_expired(as_of: str, keep_days: int = KEEP_DAYS) -> Column:
+    """Whether a trip departed more than `keep_days` days before the date `as_of`. An undated one never has."""
+    cutoff = date.fromisoformat(as_of) - timedelta(days=keep_days)
+    return F.col("timestamp").isNotNull() & (F.col("timestamp") < wall_clock(cutoff.isoformat()))
+
+
 def expire_trips(tables: TableSet, as_of: str, keep_days: int = KEEP_DAYS) -> None:
     """Move trips that departed more than `keep_days` days before the date `as_of` to the archive.
 
     The archive is written first, and one commit then switches both tables, so a row is always in exactly
     one of them. Only the parts of the store that hold expired trips are rewritten.
     """
-    table = trips_table(tables)
-    cutoff = date.fromisoformat(as_of) - timedelta(days=keep_days)
-    is_expired = F.col("timestamp") < wall_clock(cutoff.isoformat())
-    parts = table.layout.parts_of(tables.read(table).where(is_expired))
+    table, expired = trips_table(tables), is_expired(as_of, keep_days)
+    parts = table.layout.parts_of(stored_trips(tables).where(expired))
     if parts:
         with tables.transaction():
-            affected = tables.read(table, parts)
-            tables.append(ARCHIVE, affected.where(is_expired))
-            tables.replace(table, affected.where(~is_expired | F.col("timestamp").isNull()), parts, shuffle=False)
+            affected = current_rows(tables, table, parts)
+            tables.append(ARCHIVE, affected.where(expired))
+            tables.replace(table, affected.where(~expired), parts, shuffle=tables.holds(superseded(table)))
 
 
 def retention_by_city(tables: TableSet) -> DataFrame:
@@ -86,15 +91,13 @@ def retention_by_city(tables: TableSet) -> DataFrame:
 
 
 def consolidate(tables: TableSet, layout: Layout | None = None, others: Iterable[Table] = ()) -> None:
-    """Merge the small files that appends have left in the store's trips, and in the tables `others`.
+    """Drop superseded rows and merge small files, in the store's trips and in the tables `others`.
 
     If a new `layout` is given, all trips are rewritten into it.
     """
-    trips = trips_table(tables)
     with tables.transaction():
-        if layout in (None, trips.layout):
-            tables.merge_small_folders(trips)
-        else:
-            replace_trips(tables, tables.read(trips), layout)
-        for table in others:
+        if layout not in (None, trips_table(tables).layout):
+            replace_trips(tables, stored_trips(tables), layout)
+        for table in (trips_table(tables), *others):
+            drop_superseded(tables, table)
             tables.merge_small_folders(table)

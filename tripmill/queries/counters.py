@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.operators import counters
 from tripmill.operators.trips import with_calendar
 from tripmill.plans import counting
-from tripmill.plans.loading import split_by_arrival
 from tripmill.queries.common import FEED_TRIPS
 from tripmill.sources.store import HOUR_COUNTERS, ZONE_COUNTERS
 from tripmill.sources.tables import read_input
@@ -32,7 +31,7 @@ CITY_ZONE_COUNTS_SQL = "SELECT city, zone_start AS zone, count(*) AS trip_count
 def _merge_feed(counter: Table, prior: DataFrame, feed: DataFrame, loads: int) -> DataFrame:
     tables = TableSet(prior.sparkSession, scratch_folder(prior.sparkSession, "counters"))
     counting.add_counts(tables, counter, prior, "opening")
-    counting.add_loads(tables, counter, split_by_arrival(with_calendar(feed), loads))
+    counting.add_backlog(tables, counter, feed, loads)
     return counters.side_by_side(list(counter.keys), prior_count=prior, trip_count=tables.read(counter))
 
 

@@ -1,10 +1,13 @@
 """Moving trips into the store and out of it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmill.operators import aggregates
+from tripmill.operators.grouping import stack
 from tripmill.operators.trips import filter_trips
 from tripmill.plans import external, intake, loading
+from tripmill.plans.backlog import split_by_arrival
 from tripmill.queries.common import (
     COLUMNS,
     FEATURED_CITY,
@@ -12,9 +15,10 @@ from tripmill.queries.common import (
     FEED_TRIPS,
     LATEST_COPIES,
     LATEST_MESSAGES,
+    STORE_AND_FEED,
     city_statistics,
 )
-from tripmill.schemas import KEYED_TRIP
+from tripmill.schemas import KEYED_TRIP, TRIP
 from tripmill.sources import exchange, store
 from tripmill.sources.external import ExternalTable
 from tripmill.sources.tables import read_input
@@ -38,7 +42,7 @@ FROM {FEED_TRIPS} GROUP BY city
 def append_feed_increments(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
     """Append the feed's new trips to the store, increment by increment, and return those appended."""
     tables = store.write_store(read_input(spark, data_dir, "trips"), scratch_folder(spark, "store"))
-    backlog = loading.split_by_arrival(read_input(spark, data_dir, "trip_feed"), increments)
+    backlog = split_by_arrival(read_input(spark, data_dir, "trip_feed"), increments)
     loading.append_increments(tables, backlog)
     return loading.trips_from_feed(tables)
 
@@ -98,6 +102,11 @@ FROM (SELECT *, CASE WHEN status = 'ok' THEN body END AS trip FROM judged)
 """
 
 
+def discover_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members and types that each exported file holds, and where they drift from the trip schema."""
+    return intake.report_fields(read_input(spark, data_dir, "trip_export"), scratch_folder(spark, "fields"))
+
+
 def validate_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each message against the served zones and the allowed ranges, and quarantine those that fail."""
     feed = read_input(spark, data_dir, "trip_feed", verify=True)
@@ -165,19 +174,48 @@ def lookup_trips_by_city_date(
 LOOKUP_TRIPS_BY_CITY_DATE_SQL = f"{LOOKUP_TRIPS_BY_DATE_SQL} AND city = '{FEATURED_CITY}'"
 
 
-def external_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed into external document and counter stores, and give city statistics of what they hold.
+def index_trip_store(
+    spark: SparkSession, data_dir: str, city: str | None = FEATURED_CITY, date: str | None = FEATURED_DATE
+) -> DataFrame:
+    """Write one store, append the feed to it, and look up a city, a date and both, each without a full read."""
+    tables = store.write_store(read_input(spark, data_dir, "trips"), scratch_folder(spark, "store"))
+    loading.append_all(tables, read_input(spark, data_dir, "trip_feed"), "feed")
+    lookups = {"city": (city, None), "date": (None, date), "city_date": (city, date)}
+    found = (store.look_up(tables, *wanted).withColumn("lookup", F.lit(name)) for name, wanted in lookups.items())
+    return stack(*found).select("lookup", *TRIP.names)
 
-    The stores are those named by the `spark.tripmill.external.*` settings. Where none is named, a folder of
-    files stands in for it, without indexes.
-    """
 
-    def named(name: str, file_format: str) -> ExternalTable:
-        stand_in = ExternalTable(file_format, {"path": scratch_folder(spark, name)})
-        return ExternalTable.from_settings(spark, name) or stand_in
+INDEX_TRIP_STORE_SQL = f"""
+SELECT 'city' AS lookup, * FROM {STORE_AND_FEED} WHERE city = '{FEATURED_CITY}'
+UNION ALL SELECT 'date', * FROM {STORE_AND_FEED} WHERE date = '{FEATURED_DATE}'
+UNION ALL SELECT 'city_date', * FROM {STORE_AND_FEED} WHERE city = '{FEATURED_CITY}' AND date = '{FEATURED_DATE}'
+"""
 
-    targets = named("trips", "json"), named("trips_by_hour", "parquet"), named("trips_by_zone", "parquet")
-    return aggregates.city_stats(external.load_external(read_input(spark, data_dir, "trip_feed"), *targets))
 
+def external_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed into external document and counter stores, and give city statistics of what they hold.
 
-EXTERNAL_STORE_LOAD_SQL = f"SELECT * FROM {city_statistics('trip_feed')}"
+    The stores are those named by the `spark.tripmill.external.*` settings. Where none is named, a folder of
+    files stands in for it, without indexes. Every row says which format each table went to, how many
+    indexes were created, and for how many tables a folder stood in.
+    """
+    stand_ins = {"trips": "json", "trips_by_hour": "parquet", "trips_by_zone": "parquet"}
+    named = {name: ExternalTable.from_settings(spark, name) for name in stand_ins}
+    targets = {
+        name: table or ExternalTable(stand_ins[name], {"path": scratch_folder(spark, name)})
+        for name, table in named.items()
+    }
+    stored = external.load_external(read_input(spark, data_dir, "trip_feed"), *targets.values())
+    return aggregates.city_stats(stored).select(
+        "*",
+        *(F.lit(table.format).alias(f"{name}_format") for name, table in targets.items()),
+        F.lit(len(targets["trips"].indexes)).alias("trip_indexes"),
+        F.lit(sum(table is None for table in named.values())).alias("stand_ins"),
+    )
+
+
+EXTERNAL_STORE_LOAD_SQL = f"""
+SELECT *, 'json' AS trips_format, 'parquet' AS trips_by_hour_format, 'parquet' AS trips_by_zone_format,
+    0 AS trip_indexes, 3 AS stand_ins
+FROM {city_statistics("trip_feed")}
+"""

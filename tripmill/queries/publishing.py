@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.operators.grouping import stack
 from tripmill.operators.trips import with_calendar
 from tripmill.plans import publishing
-from tripmill.plans.loading import split_by_arrival
 from tripmill.queries.common import FEED_TRIPS, STORE_AND_FEED, city_statistics, decimal_mean, most_frequent
 from tripmill.sources.tables import read_input
 from tripmill.workspace import scratch_folder
@@ -67,9 +66,8 @@ FROM {city_statistics("trip_feed")} AS cities
 def refresh_results_incrementally(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
     """Publish the five results from the store, then keep them current as the feed arrives in increments."""
     state_dir, results_dir = scratch_folder(spark, "totals"), scratch_folder(spark, "results")
-    arriving = split_by_arrival(with_calendar(read_input(spark, data_dir, "trip_feed")), increments)
-    for name, trips in {"history": read_input(spark, data_dir, "trips"), **arriving}.items():
-        publishing.refresh_results(trips, name, state_dir, results_dir)
+    publishing.refresh_results(read_input(spark, data_dir, "trips"), "history", state_dir, results_dir)
+    publishing.refresh_from_backlog(read_input(spark, data_dir, "trip_feed"), state_dir, results_dir, increments)
     return publishing.published_results(spark, results_dir).drop("position")
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators import aggregates, dashboard, requests
+from tripmill.plans import publishing
 from tripmill.queries.common import COLUMNS, LISTING_ORDER, city_statistics, decimal_mean
 from tripmill.sources.tables import read_input
+from tripmill.workspace import scratch_folder
 
 _SELECTED_TRIPS = """(
     SELECT '' AS selection, * FROM trips UNION ALL SELECT city AS selection, * FROM trips WHERE city <> '')"""
@@ -28,6 +30,29 @@ FROM asked JOIN {_SELECTED_TRIPS} ON selection = city_filter GROUP BY ALL
 """
 
 
+def serve_overview_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to all logged requests for city statistics, weekday activity and the list of cities."""
+    log, trips = read_input(spark, data_dir, "api_requests"), read_input(spark, data_dir, "trips")
+    results_dir = scratch_folder(spark, "results")
+    publishing.publish_results(trips, results_dir, publishing.OVERVIEW_ENDPOINTS.values())
+    return publishing.answer_overview_requests(log, trips, results_dir)
+
+
+SERVE_OVERVIEW_REQUESTS_SQL = f"""
+SELECT endpoint, city, day_of_week, position, avg_distance, trip_count, request_count FROM (
+    SELECT '/stats/cities' AS endpoint, *,
+        row_number() OVER (ORDER BY avg_distance DESC NULLS LAST, city NULLS FIRST) AS position
+    FROM {city_statistics()}
+    UNION ALL BY NAME
+    SELECT '/stats/weekday' AS endpoint, city, day_of_week, count(*) AS trip_count,
+        row_number() OVER (ORDER BY city DESC NULLS LAST, count(*) DESC, day_of_week NULLS FIRST) AS position
+    FROM trips GROUP BY city, day_of_week
+    UNION ALL BY NAME
+    SELECT DISTINCT '/cities' AS endpoint, city FROM trips)
+JOIN (SELECT endpoint, count(DISTINCT request_id) AS request_count FROM api_requests GROUP BY ALL) USING (endpoint)
+"""
+
+
 def serve_zone_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all logged requests for the busiest zones."""
     log, trips = read_input(spark, data_dir, "api_requests"), read_input(spark, data_dir, "trips")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmill.plans.loading import agreement_by_day
 from tripmill.queries.common import FEED_TRIPS, FIELDS, LATEST_MESSAGES, city_statistics
 from tripmill.queries.loading import VALIDATE_TRIP_FEED_SQL
+from tripmill.sources.revisions import current_rows
 from tripmill.sources.store import HOUR_COUNTERS, ZONE_COUNTERS
 from tripmill.sources.tables import input_path, read_input
 from tripmill.sources.tableset import TableSet
@@ -131,7 +132,7 @@ GROUP BY ALL
 
 def stream_rider_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rider's travel sessions, separated by an hour without departures."""
-    return _caught_up(spark, data_dir, sessions.keep_rider_sessions).read(sessions.SESSIONS)
+    return current_rows(_caught_up(spark, data_dir, sessions.keep_rider_sessions), sessions.SESSIONS)
 
 
 STREAM_RIDER_SESSIONS_SQL = """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.functions.text import UUID_PATTERN
 from tripmill.functions.wallclock import WEEKDAYS
 from tripmill.operators import quality
-from tripmill.plans import upkeep
+from tripmill.plans import maintenance, upkeep
 from tripmill.queries.common import CALENDAR, COLUMNS, FIELDS
 from tripmill.sources.store import write_store
 from tripmill.sources.tables import read_input
@@ -85,6 +85,31 @@ FROM (SELECT *, "timestamp" < DATE '{EXPIRY_DATE}' - 365 AS expired FROM trips)
 """
 
 
+def maintain_and_republish(spark: SparkSession, data_dir: str, as_of: str = EXPIRY_DATE) -> DataFrame:
+    """Run the store's whole upkeep, count and publish afresh, and show per city what lies where."""
+    tables = write_store(read_input(spark, data_dir, "trips"), scratch_folder(spark, "store"))
+    results_dir = scratch_folder(spark, "results")
+    maintenance.maintain(tables, read_input(spark, data_dir, "service_zones"), as_of, results_dir)
+    return maintenance.maintenance_report(tables, results_dir)
+
+
+MAINTAIN_AND_REPUBLISH_SQL = f"""
+WITH tidied AS (
+    SELECT coalesce(standard_city, trips.city) AS city, zone_start,
+        coalesce(hour("timestamp"), hour) AS due_hour, coalesce(dayname("timestamp"), day_of_week) AS due_weekday,
+        coalesce(strftime("timestamp", '%Y-%m-%d'), date) AS due_date,
+        CASE WHEN trip_id IS NOT NULL AND _id < max(_id) OVER (PARTITION BY trip_id) THEN 'removed'
+             WHEN "timestamp" < DATE '{EXPIRY_DATE}' - 365 THEN 'archived' ELSE 'kept' END AS fate
+    FROM trips LEFT JOIN ({STANDARDIZE_CITY_NAMES_SQL}) AS spellings ON spellings.city = trips.city)
+SELECT city, count(*) FILTER (fate = 'removed') AS removed_copies, count(*) FILTER (fate = 'archived') AS archived_trips,
+    count(*) FILTER (fate = 'kept') AS kept_trips,
+    count(DISTINCT [due_date, due_hour::VARCHAR]) FILTER (fate = 'kept') AS hour_rows,
+    count(DISTINCT [zone_start]) FILTER (fate = 'kept') AS zone_rows,
+    count(DISTINCT [due_weekday]) FILTER (fate = 'kept') AS weekday_rows, kept_trips AS published_trips
+FROM tidied GROUP BY city
+"""
+
+
 def profile_trip_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, distinct and out-of-domain values in each column of the store."""
     trips, zones = read_input(spark, data_dir, "trips"), read_input(spark, data_dir, "service_zones")

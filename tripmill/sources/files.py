@@ -43,6 +43,10 @@ class Folder:
         """The bytes in a file, or in all files of a subfolder."""
         return self._system.getContentSummary(self._entry(name)).getLength()
 
+    def modified(self, name: str) -> float:
+        """When an entry last changed, in seconds since 1970."""
+        return self._system.getFileStatus(self._entry(name)).getModificationTime() / 1000
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it is missing."""
         if not self.exists(subfolder):

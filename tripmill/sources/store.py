@@ -1,7 +1,9 @@
 """The trip store: trips and their two counter tables, laid out so that lookups skip other data.
 
 The layouts do the work that indexes do in a database. A lookup opens only the part that can hold its
-rows, and rows are sorted within a part, so Parquet's statistics skip most of that too.
+rows, and rows are sorted within a part, so Parquet's statistics skip most of that too. Unless another layout
+is asked for, a store of any size has a part per month with a subfolder per bucket of cities, so that lookups
+by date, by city and by both all skip files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +12,14 @@ from pyspark.sql import functions as F
 from tripmill.functions.wallclock import seconds_between, wall_clock
 from tripmill.operators.trips import filter_trips
 from tripmill.schemas import ENVELOPE, HOUR_COUNTS, KEYED_TRIP, TRIP, ZONE_COUNTS, schema_of
+from tripmill.sources.revisions import current_rows, superseded
 from tripmill.sources.tableset import Layout, Table, TableSet
 
 # A stored trip remembers where it came from: `_id` if from another store, the envelope if from the feed.
 STORED_TRIP = schema_of(KEYED_TRIP, ENVELOPE)
 
 CITY_BUCKETS = 64
-# Below this size, a folder for each day would hold files too small to be worth opening.
-DAILY_LAYOUT_MIN_ROWS = 50_000_000
+CITY_BUCKETS_PER_MONTH = 8
 
 
 def _day_part() -> Column:
@@ -30,13 +32,15 @@ def _month_part() -> Column:
     return F.floor(_day_part() / 100)
 
 
-def _city_part() -> Column:
+def _city_part(buckets: int = CITY_BUCKETS) -> Column:
     """A hash bucket, because a folder name can hold neither null, nor '', nor a very long city."""
-    return F.pmod(F.xxhash64("city"), F.lit(CITY_BUCKETS))
+    return F.pmod(F.xxhash64("city"), F.lit(buckets))
 
 
+_FEW_CITIES = Layout("city_bucket", lambda: _city_part(CITY_BUCKETS_PER_MONTH))
+
 BY_DAY = Layout("day", _day_part, ("city", "timestamp"))
-BY_MONTH = Layout("month", _month_part, ("date", "city", "timestamp"), in_ranges=True)
+BY_MONTH = Layout("month", _month_part, ("date", "city", "timestamp"), in_ranges=True, buckets=_FEW_CITIES)
 BY_CITY = Layout("city_bucket", _city_part, ("city", "date", "timestamp"), in_ranges=True)
 LAYOUTS = {layout.name: layout for layout in (BY_DAY, BY_MONTH, BY_CITY)}
 
@@ -48,22 +52,16 @@ ARCHIVE = Table("archive", STORED_TRIP, layout=BY_MONTH)
 
 def trips_table(tables: TableSet) -> Table:
     """The store's table of trips, in the layout that it was written in; by month while it is empty."""
-    return Table("trips", STORED_TRIP, layout=LAYOUTS.get(tables.layout_name("trips"), BY_MONTH))
-
+    return _trips_in(LAYOUTS.get(tables.layout_name("trips"), BY_MONTH))
 
-def stored_trips(tables: TableSet) -> DataFrame:
-    """All trips of the store, exactly as they were written."""
-    return tables.read(trips_table(tables))
 
+def _trips_in(layout: Layout) -> Table:
+    return Table("trips", STORED_TRIP, ("trip_id", "_id", "message_id"), layout)
 
-def layout_for(tables: TableSet, trips: DataFrame) -> Layout:
-    """The layout that the store has; for an empty store, the date layout that suits this many trips.
 
-    Pass the input table, which is cheap to count, and not something derived from it.
-    """
-    if tables.holds(table := trips_table(tables)):
-        return table.layout
-    return BY_DAY if trips.count() >= DAILY_LAYOUT_MIN_ROWS else BY_MONTH
+def stored_trips(tables: TableSet) -> DataFrame:
+    """All current trips of the store, exactly as they were written."""
+    return current_rows(tables, trips_table(tables))
 
 
 def as_stored(trips: DataFrame) -> DataFrame:
@@ -87,16 +85,18 @@ def store_key() -> Column:
     return F.coalesce("_id", F.concat(hex_key(seconds, 8), hex_key(F.col("message_id"), 16)))
 
 
-def replace_trips(tables: TableSet, trips: DataFrame, layout: Layout) -> None:
-    """Within a transaction, put `trips` in the place of all stored trips."""
-    tables.replace(Table("trips", STORED_TRIP, layout=layout), as_stored(trips))
+def replace_trips(tables: TableSet, trips: DataFrame, layout: Layout | None = None) -> None:
+    """Within a transaction, put `trips` in the place of all stored trips, in a new layout or the store's own."""
+    table = _trips_in(layout) if layout else trips_table(tables)
+    tables.replace(table, as_stored(trips))
+    tables.clear(superseded(table))
 
 
 def write_store(trips: DataFrame, target: str, layout: Layout | None = None) -> TableSet:
     """Put `trips`, unchanged, in the place of all trips of the store at `target`."""
     tables = TableSet(trips.sparkSession, target)
     with tables.transaction():
-        replace_trips(tables, trips, layout or layout_for(tables, trips))
+        replace_trips(tables, trips, layout)
     return tables
 
 
@@ -116,9 +116,9 @@ def read_store(spark: SparkSession, target: str, city: str | None = None, date:
 def look_up(tables: TableSet, city: str | None = None, date: str | None = None) -> DataFrame:
     """The stored trips, or those of one city, one date or both, each with an `_id`. Null or '' means no filter."""
     table = trips_table(tables)
-    parts = None
-    part_is_known = city if table.layout is BY_CITY else date
-    if part_is_known:
-        wanted = tables.spark.range(1, numPartitions=1).select(F.lit(city).alias("city"), F.lit(date).alias("date"))
-        parts = table.layout.parts_of(wanted)
-    return filter_trips(tables.read(table, parts), city, date).withColumn("_id", store_key())
+    layout = table.layout
+    wanted = tables.spark.range(1, numPartitions=1).select(F.lit(city).alias("city"), F.lit(date).alias("date"))
+    parts = layout.parts_of(wanted) if (city if layout is BY_CITY else date) else None
+    buckets = layout.buckets.parts_of(wanted) if city and layout.buckets else None
+    found = current_rows(tables, table, parts, buckets, among=lambda rows: filter_trips(rows, city, date))
+    return found.withColumn("_id", store_key())

@@ -1,34 +1,32 @@
 """Parquet tables that change together or not at all.
 
 Overwriting a Parquet folder is not atomic, and a job cannot overwrite what it is reading. So every write
-goes to a new folder, and one small commit file then names the folders that make up each table and the
+goes to a new folder, and one small commit file then names the writes that make up each table and the
 loads applied so far. A job that stops before its commit has changed nothing, and one that is run again
 finds its load recorded. Tables are split into parts, so that a change rewrites only those it touches.
+Nothing here deletes a file, so a reader outlives any number of later commits.
 
-    root/trips/write-3f9c.../month=202405/part-00000.parquet
+    root/trips/write=3f9c.../month=202405/city_bucket=3/part-00000.parquet
     root/_commits/0000000007.json
 """
 
 import json
-import posixpath
+import time
 import uuid
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.schemas import PARQUET_OPTIONS
+from tripmill.schemas import PARQUET_OPTIONS, TEXT, schema_of
 from tripmill.sources.files import Folder
 from tripmill.workspace import pin
 
-# A folder that this process replaced stays for this many further commits, for readers still using it.
-GRACE_COMMITS = 10
 SMALL_FOLDER_BYTES = 128 << 20
 
 _COMMITS = "_commits"
@@ -41,25 +39,31 @@ class Layout:
     """How a table is split into parts: `part` numbers each row's part, and `order` sorts each of its files.
 
     With `in_ranges`, the files of a part also cover separate ranges of that order. That takes a second pass
-    over the rows, to sample them, and pays where the parts are few and broad.
+    over the rows, to sample them, and pays where the parts are few and broad. With `buckets`, each part is
+    split once more, into subfolders that Spark prunes.
     """
 
     name: str
     part: Callable[[], Column]
     order: tuple[str, ...] = ()
     in_ranges: bool = False
+    buckets: "Layout | None" = None
+
+    def folder_columns(self) -> dict[str, Column]:
+        """The columns that name a row's folder."""
+        return {level.name: level.part() for level in (self, self.buckets) if level}
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The numbers of the parts that `rows` belong in."""
         return {row[0] for row in rows.select(self.part()).distinct().collect()}
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows that have the part column so that large parts span tasks and small ones share."""
+        """Shuffle rows that have the folder columns so that large parts span tasks and small ones share."""
         if not self.in_ranges:
-            return rows.hint("rebalance", self.name)
+            return rows.hint("rebalance", *self.folder_columns())
         # A last key that differs from row to row, or at least from task to task, lets a hot key be split.
         spread = rows.withColumn("_spread", F.hash(*rows.columns, F.spark_partition_id()))
-        return spread.repartitionByRange(self.name, *self.order, "_spread").drop("_spread")
+        return spread.repartitionByRange(*self.folder_columns(), *self.order, "_spread").drop("_spread")
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,7 +83,6 @@ class TableSet:
         self.spark = spark
         self._root = Folder(spark, root)
         self._commits = Folder(spark, self._root.locate(_COMMITS))
-        self._own_writes: dict[str, int] = {}
         self.refresh()
 
     def refresh(self) -> None:
@@ -89,53 +92,74 @@ class TableSet:
         while self._is_committed(beyond):
             beyond *= 2
         self.version = bisect_left(range(1, beyond), True, key=lambda number: not self._is_committed(number))
-        state = json.loads(self._commits.read_text(_commit_file(self.version))) if self.version else {}
-        self._loads: dict[str, int] = state.get("loads", {})
-        self._folders: dict[str, list[str]] = state.get("folders", {})
+        state = self._committed(self.version)
+        self._loads: dict[str, int | list] = state.get("loads", {})
+        # For each table, the folder of each write, with the subfolders of it that later writes have replaced.
+        self._writes: dict[str, dict[str, list[str]]] = state.get("writes", {})
 
     def has(self, load: str, batch: int = 0) -> bool:
         """Whether a load, or a numbered batch of it, has been committed."""
         return self._loads.get(load, -1) >= batch
 
+    def progress(self, load: str) -> int | list | None:
+        """The `batch` that a load was last committed with."""
+        return self._loads.get(load)
+
+    def writes(self, table: Table) -> list[str]:
+        """The folders of the writes that a table consists of, oldest first."""
+        return list(self._writes.get(table.name, {}))
+
     def holds(self, table: Table) -> bool:
         """Whether anything has been written to a table."""
-        return bool(self._folders.get(table.name))
+        return bool(self.writes(table))
 
     def layout_name(self, table_name: str) -> str | None:
         """The name of the layout that a table was written in, if it has parts."""
-        folders = self._folders.get(table_name)
-        if not folders or "=" not in folders[0]:
-            return None
-        return posixpath.basename(folders[0]).partition("=")[0]
-
-    def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
-        """A table, or only some of its parts, including the changes of the open transaction."""
-        folders = self._folders.get(table.name, [])
-        return self._scan(table, [name for name in folders if parts is None or _part_of(name) in parts])
+        parts = (part for write in self._writes.get(table_name, {}) for part in self._root.names(write))
+        return next((part.partition("=")[0] for part in parts if "=" in part), None)
+
+    def read(
+        self, table: Table, parts: Collection[int] | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """A table, or only some of its parts and buckets, including the changes of the open transaction."""
+        writes = self._writes.get(table.name, {})
+        whole = [write for write, replaced in writes.items() if parts is None and not replaced]
+        some = self._folders(table, writes.keys() - whole)
+        return self._scan(table, whole + [name for name in some if parts is None or _part_of(name) in parts], buckets)
 
     @contextmanager
-    def transaction(self, load: str | None = None, batch: int = 0) -> Iterator[None]:
+    def transaction(self, load: str | None = None, batch: int | list = 0) -> Iterator[None]:
         """Commit the changes made in the block as one, and record them as `load`. An error undoes them."""
         try:
             yield
             if load is not None:
-                self._loads[load] = batch
-            state = json.dumps({"loads": self._loads, "folders": self._folders})
+                self.record(load, batch)
+            state = json.dumps({"time": time.time(), "loads": self._loads, "writes": self._writes})
             self._commits.write_text(_commit_file(self.version + 1), state, replace=False)
         except BaseException:
             self.refresh()
             raise
         self.version += 1
-        self._drop_own_replaced_writes()
 
-    def clear(self) -> None:
-        """Empty every table and forget the loads that filled them."""
-        self._loads, self._folders = {}, {}
+    def record(self, load: str, batch: int | list) -> None:
+        """Within a transaction, note how far a load has come."""
+        self._loads[load] = batch
+
+    def clear(self, table: Table | None = None) -> None:
+        """Empty one table, or else every table, forgetting the loads that filled them."""
+        if table is None:
+            self._loads, self._writes = {}, {}
+        else:
+            self._writes.pop(table.name, None)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
         self.replace(table, rows, parts=())
 
+    def last_written(self, table: Table) -> DataFrame:
+        """The rows of a table's latest write, read from its files alone."""
+        return self._scan(table, self.writes(table)[-1:])
+
     def replace(
         self, table: Table, rows: DataFrame, parts: Collection[int] | None = None, shuffle: bool = True
     ) -> None:
@@ -143,10 +167,11 @@ class TableSet:
 
         Rows that come from the table's own files by no more than a filter need no `shuffle`.
         """
-        written = self._write(table, rows, shuffle)
-        earlier = self._folders.get(table.name, [])
-        kept = [name for name in earlier if parts is not None and _part_of(name) not in parts]
-        self._folders[table.name] = kept + written
+        if parts is None:
+            self.clear(table)
+        elif parts:
+            self._retire(table, [name for name in self._folders(table, self.writes(table)) if _part_of(name) in parts])
+        self._write(table, rows, shuffle)
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[..., DataFrame]) -> None:
         """Rewrite the parts that `rows` belong in as `combine(stored rows, rows, table.keys)`."""
@@ -158,55 +183,76 @@ class TableSet:
 
     def merge_small_folders(self, table: Table) -> None:
         """Wherever a part has several small folders, rewrite these as one. Large folders are left as they are."""
-        folders = self._folders.get(table.name, [])
+        folders = self._folders(table, self.writes(table))
         small = [name for name in folders if self._root.size(name) < SMALL_FOLDER_BYTES]
         per_part = Counter(map(_part_of, small))
-        fragments = {name for name in small if per_part[_part_of(name)] > 1}
+        fragments = [name for name in small if per_part[_part_of(name)] > 1]
         if fragments:
-            rows = self._scan(table, sorted(fragments))
-            merged = self._write(table, rows if table.layout else rows.hint("rebalance"), shuffle=True)
-            self._folders[table.name] = [name for name in folders if name not in fragments] + merged
-
-    def unused_folders(self) -> list[str]:
-        """Folders that earlier or stopped runs left behind, for the owner of the storage to purge."""
-        used_writes, used = self._used_writes(), set(chain(*self._folders.values()))
+            rows = self._scan(table, fragments)
+            self._retire(table, fragments)
+            self.append(table, rows if table.layout else rows.hint("rebalance"))
+
+    def unused_folders(self, for_seconds: float = 0) -> list[str]:
+        """Folders that no table has used and no job has written for this long, for the storage's owner to purge."""
+        since = time.time() - for_seconds
+        needed: dict[str, list[str]] = {}
+        for version in range(self.version, 0, -1):
+            state = self._committed(version)
+            for writes in state["writes"].values():
+                needed |= writes
+            if state["time"] <= since:
+                break
         found = (f"{table}/{write}" for table in self._root.names("") for write in self._root.names(table))
-        writes = [name for name in found if "/write-" in name and name not in used_writes]
-        parts = (f"{write}/{part}" for write in used_writes - used for part in self._root.names(write))
-        return sorted(self._root.locate(name) for name in chain(writes, parts) if name not in used)
+        unused = [name for name in found if "/write=" in name and name not in needed]
+        unused += [f"{write}/{part}" for write, replaced in needed.items() for part in replaced]
+        old = (name for name in unused if self._root.exists(name) and self._root.modified(name) <= since)
+        return sorted(map(self._root.locate, old))
 
     def _is_committed(self, version: int) -> bool:
         return self._commits.exists(_commit_file(version))
 
-    def _write(self, table: Table, rows: DataFrame, shuffle: bool) -> list[str]:
-        folder, layout = f"{table.name}/write-{uuid.uuid4().hex}", table.layout
-        self._own_writes[folder] = self.version
-        rows = rows.select(table.schema.names).to(table.schema)
-        if layout is None:
-            rows.write.options(**_WRITE_OPTIONS).parquet(self._root.locate(folder))
-            return [folder]
-        rows = rows.withColumn(layout.name, layout.part())
-        in_order = (layout.gather(rows) if shuffle else rows).sortWithinPartitions(layout.name, *layout.order)
-        in_order.write.options(**_WRITE_OPTIONS).partitionBy(layout.name).parquet(self._root.locate(folder))
-        return [f"{folder}/{part}" for part in self._root.names(folder)]
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _committed(self, version: int) -> dict:
+        state = json.loads(self._commits.read_text(_commit_file(version))) if version else {}
+        if state and "writes" not in state:
+            raise ValueError(f"{self._root.path} is in the format of tripmill 0.1; export it with that version")
+        return state
+
+    def _folders(self, table: Table, writes: Collection[str]) -> list[str]:
+        """The parts of these writes that are still in use. Without a layout, a write is its own only part."""
+        if table.layout is None:
+            return sorted(writes)
+        replaced = self._writes.get(table.name, {})
+        return sorted(f"{write}/{part}" for write in writes for part in {*self._root.names(write)} - {*replaced[write]})
+
+    def _retire(self, table: Table, folders: list[str]) -> None:
+        writes, touched = self._writes.get(table.name, {}), set()
+        for name in folders:
+            write, _, part = name.rpartition("/") if table.layout else (name, "", "")
+            writes[write].append(part)
+            touched.add(write)
+        for write in touched:
+            if table.layout is None or not self._folders(table, [write]):
+                del writes[write]
+
+    def _write(self, table: Table, rows: DataFrame, shuffle: bool) -> None:
+        folder, layout = f"{table.name}/write={uuid.uuid4().hex}", table.layout
+        rows, levels = rows.select(table.schema.names).to(table.schema), layout.folder_columns() if layout else {}
+        if layout:
+            rows = rows.withColumns(levels)
+            rows = (layout.gather(rows) if shuffle else rows).sortWithinPartitions(*levels, *layout.order)
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(*levels).parquet(self._root.locate(folder))
+        if self._root.names(folder):
+            self._writes.setdefault(table.name, {})[folder] = []
+
+    def _scan(self, table: Table, folders: list[str], buckets: Collection[int] | None = None) -> DataFrame:
         if not folders:
             blank = F.lit(None).cast(table.schema).alias("row")
             return self.spark.range(0).select(blank).select("row.*").limit(0)
-        return self.spark.read.schema(table.schema).parquet(*map(self._root.locate, folders))
-
-    def _used_writes(self) -> set[str]:
-        return {"/".join(name.split("/")[:2]) for name in chain(*self._folders.values())}
-
-    def _drop_own_replaced_writes(self) -> None:
-        used = self._used_writes()
-        for folder, last_used in list(self._own_writes.items()):
-            if folder in used:
-                self._own_writes[folder] = self.version
-            elif self.version - last_used > GRACE_COMMITS:
-                self._root.discard(folder)
-                del self._own_writes[folder]
+        reader = self.spark.read.schema(schema_of(table.schema, write=TEXT))
+        rows = reader.option("basePath", self._root.locate(table.name)).parquet(*map(self._root.locate, folders))
+        if buckets is not None:
+            rows = rows.where(F.col(table.layout.buckets.name).isin(*buckets))
+        return rows.select(table.schema.names)
 
 
 def is_table_set(spark: SparkSession, root: str) -> bool:

@@ -1,58 +1,75 @@
-"""Running counts in which a resent trip counts once and a correction moves its count."""
+"""Running counts in which a resent trip counts once and a correction moves its count.
 
-from collections.abc import Sequence
+Spark's state store keeps each trip's current version under its trip_id, so a batch costs the same however many
+came before it. Where the state outgrows the executors' memory, choose Spark's RocksDB state store provider.
+"""
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripmill.operators.aggregates import with_zone
 from tripmill.operators.grouping import merge_counts, sum_by
-from tripmill.operators.joins import prefilter
 from tripmill.operators.trips import having, with_calendar
-from tripmill.operators.versions import latest_messages, message_order
-from tripmill.schemas import ENVELOPE, INT, LONG, TEXT, schema_of
+from tripmill.schemas import INT, LONG, TEXT, schema_of
 from tripmill.sources.store import HOUR_COUNTERS
 from tripmill.sources.tableset import Table, TableSet
 from tripmill.streaming.runner import keep_tables
-from tripmill.workspace import pin, run_together
+
+# The two functions that run inside tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _KEY = schema_of(city=TEXT, zone=TEXT, date=TEXT, hour=INT)
+_RANK_DIGITS = 32
 
 CORRECTED_COUNTERS = Table(
     "corrected_counters", schema_of(_KEY, trip_count=LONG), tuple(_KEY.names), HOUR_COUNTERS.layout
 )
-# Every version of a trip that was ever its current one, with the key that it counted under.
-TRIP_VERSIONS = Table("trip_versions", schema_of(ENVELOPE, _KEY, trip_id=TEXT))
 
 
 def keep_corrected_counters(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep `corrected_counters`: trips per city, zone, date and hour, each trip under its latest version."""
-    versions = with_zone(with_calendar(having(feed, "trip_id"))).select(TRIP_VERSIONS.schema.names)
-    return keep_tables(versions, target, CORRECTED_COUNTERS.name, _apply_versions, every)
-
-
-def _apply_versions(tables: TableSet, batch: DataFrame) -> None:
-    newer = pin(latest_messages(batch))
-    outdated = newer.limit(0)
-    if tables.holds(TRIP_VERSIONS):
-        newer, outdated = _against_history(newer, tables.read(TRIP_VERSIONS))
-    gained, lost = newer.withColumn("trip_count", F.lit(1)), outdated.withColumn("trip_count", F.lit(-1))
-    moves = sum_by(gained.unionByName(lost).select(CORRECTED_COUNTERS.schema.names), _KEY.names)
-    run_together(
-        tables.spark,
-        lambda: tables.append(TRIP_VERSIONS, newer),
-        lambda: tables.merge(CORRECTED_COUNTERS, moves, _add_and_drop_zeros),
+    versions = with_zone(with_calendar(having(feed, "trip_id"))).select("trip_id", _version().alias("version"))
+    by_trip = versions.mapInArrow(_latest_of_each_batch, versions.schema).groupBy("trip_id")
+    changes = by_trip.applyInPandasWithState(
+        _advance, "gained string, lost string", "version string", "update", GroupStateTimeout.NoTimeout
     )
+    return keep_tables(changes, target, CORRECTED_COUNTERS.name, _move_counts, every)
+
+
+def _version() -> Column:
+    """A text that sorts as the messages do: their rank in hex digits, then the key that they count under."""
+    received = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
+    rank = (F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0") for number in (received, F.col("message_id")))
+    return F.concat(*rank, F.to_json(F.struct(*_KEY.names)))
+
+
+def _latest_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out the versions before the shuffle, so that a trip sent millions of times swamps no task."""
+    for batch in batches:
+        latest = pa.table(batch).group_by("trip_id", use_threads=False).aggregate([("version", "max")])
+        yield from latest.rename_columns(batch.schema.names).to_batches()
+
+
+def _advance(trip: tuple[str], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    latest, (current,) = max(max(rows["version"]) for rows in arrived), state.getOption or ("",)
+    if latest > current:
+        state.update((latest,))
+        yield pd.DataFrame([[latest, current]], columns=["gained", "lost"])
 
 
-def _against_history(arrived: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The arrived versions that are their trip's newest so far, and the versions that they displace."""
-    current = latest_messages(prefilter(history, arrived, "trip_id"))
-    earlier = current.select("trip_id", message_order().alias("rank"), F.struct("*").alias("displaced"))
-    is_newer = F.col("rank").isNull() | (message_order() > F.col("rank"))
-    changes = pin(arrived.join(earlier, "trip_id", "left").where(is_newer))
-    return changes.select(arrived.columns), having(changes, "displaced").select("displaced.*")
+def _move_counts(tables: TableSet, changes: DataFrame) -> None:
+    signed = changes.selectExpr("stack(2, gained, 1L, lost, -1L) AS (version, trip_count)").where("version != ''")
+    moves = sum_by(signed.selectExpr(f"substr(version, {_RANK_DIGITS + 1}) AS key", "trip_count"), ["key"])
+    decoded = moves.select(F.from_json("key", _KEY).alias("key"), "trip_count").select("key.*", "trip_count")
+    tables.merge(CORRECTED_COUNTERS, decoded, _add_and_drop_zeros)
 
 
 def _add_and_drop_zeros(current: DataFrame, moves: DataFrame, keys: Sequence[str]) -> DataFrame:

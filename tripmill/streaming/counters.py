@@ -1,41 +1,50 @@
 """Running counts. Trips can be handed in over a year late and must still count, so none has a watermark."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.functions import wallclock
 from tripmill.operators.counters import city_hour_counts, city_zone_counts
 from tripmill.operators.demand import sliding_demand
-from tripmill.operators.joins import upsert
+from tripmill.operators.grouping import merge_counts
 from tripmill.operators.trips import with_calendar
 from tripmill.schemas import LONG, TEXT, WALL_CLOCK, schema_of
 from tripmill.sources.store import HOUR_COUNTERS, ZONE_COUNTERS
-from tripmill.sources.tableset import Layout, Table
+from tripmill.sources.tableset import Layout, Table, TableSet
 from tripmill.streaming.runner import keep_tables
 
 SLIDING_DEMAND = Table(
     "sliding_demand",
     schema_of(city=TEXT, window_start=WALL_CLOCK, window_end=WALL_CLOCK, trip_count=LONG),
-    keys=("city", "window_start"),
+    keys=("city", "window_start", "window_end"),
     layout=Layout("month_number", lambda: wallclock.month_number("window_start")),
 )
 
 
 def keep_hour_counters(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep `trips_by_hour`: trips per city, date and hour."""
-    return _keep_counts(city_hour_counts(with_calendar(feed)), HOUR_COUNTERS, target, every)
+    return _keep_counts(with_calendar(feed), city_hour_counts, HOUR_COUNTERS, target, every)
 
 
 def keep_zone_counters(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep `trips_by_zone`: departures per city and zone."""
-    return _keep_counts(city_zone_counts(feed), ZONE_COUNTERS, target, every)
+    return _keep_counts(feed, city_zone_counts, ZONE_COUNTERS, target, every)
 
 
 def keep_sliding_demand(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep `sliding_demand`: each city's trips in the hour from every quarter of an hour."""
-    return _keep_counts(sliding_demand(feed), SLIDING_DEMAND, target, every)
+    return _keep_counts(feed, sliding_demand, SLIDING_DEMAND, target, every)
+
+
+def _keep_counts(
+    feed: DataFrame, count: Callable[[DataFrame], DataFrame], table: Table, target: str, every: str | None
+) -> StreamingQuery:
+    """Each batch's counts are added to the table exactly once, on top of whatever it held before."""
 
+    def add(tables: TableSet, batch: DataFrame) -> None:
+        tables.merge(table, count(batch), merge_counts)
 
-def _keep_counts(counts: DataFrame, table: Table, target: str, every: str | None) -> StreamingQuery:
-    """Spark's state store holds the running totals, and each batch upserts those that changed."""
-    return keep_tables(counts, target, table.name, lambda tables, changed: tables.merge(table, changed, upsert), every)
+    needed = feed.drop("message_id", "received_at", "trip_id", "user_id", "zone_end", "distance_km", "price_eur")
+    return keep_tables(needed, target, table.name, add, every)

@@ -8,9 +8,10 @@ from tripmill.functions import wallclock
 from tripmill.operators.joins import Lookup
 from tripmill.operators.riders import SESSION_GAP_MINUTES, merge_sessions, single_trip_sessions
 from tripmill.schemas import LONG, TEXT, WALL_CLOCK, schema_of
+from tripmill.sources.revisions import current_rows, superseded
 from tripmill.sources.tableset import Layout, Table, TableSet
 from tripmill.streaming.runner import keep_tables
-from tripmill.workspace import pin
+from tripmill.workspace import pin, run_together
 
 _PERIOD_MINUTES = 28 * 24 * 60
 _BETWEEN_PERIODS = 2**31 - 1
@@ -29,6 +30,8 @@ def _session_part() -> Column:
 SESSIONS = Table(
     "rider_sessions",
     schema_of(user_id=TEXT, first_departure=WALL_CLOCK, last_departure=WALL_CLOCK, trip_count=LONG),
+    # A session that changes gains trips, so no later session has the keys of an earlier one.
+    keys=("user_id", "first_departure", "trip_count"),
     layout=Layout("period", _session_part, ("user_id",), in_ranges=True),
 )
 
@@ -37,7 +40,8 @@ def keep_rider_sessions(feed: DataFrame, target: str, every: str | None = None)
     """Keep `rider_sessions`: each rider's departures, split wherever an hour or more passes without one.
 
     No session is ever final, since a late trip may extend it or join it to the next. That rules out Spark's
-    session windows, which drop late rows and put all of a rider's rows through one task.
+    session windows, which drop late rows and put all of a rider's rows through one task. A batch writes only the
+    sessions that it makes and those that it supersedes, so read the table with `current_rows`.
     """
     return keep_tables(single_trip_sessions(feed), target, SESSIONS.name, _merge_in, every)
 
@@ -50,10 +54,11 @@ def _merge_in(tables: TableSet, departures: DataFrame) -> None:
     arrived = pin(arrived)
     periods = arrived.select(F.explode(F.sequence(_period("first_departure"), _period("last_departure"))))
     parts = {row[0] for row in periods.distinct().collect()} | {_BETWEEN_PERIODS}
-    nearby, riders = tables.read(SESSIONS, parts), Lookup(arrived.select("user_id").distinct())
-    if riders.is_small:
-        # The sessions of all other riders are copied over without a shuffle.
-        tables.replace(SESSIONS, riders.join(nearby, ["user_id"], "anti"), parts, shuffle=False)
-        tables.append(SESSIONS, merge_sessions(riders.join(nearby, ["user_id"], "semi").unionByName(arrived)))
-    else:
-        tables.replace(SESSIONS, merge_sessions(nearby.unionByName(arrived)), parts)
+    riders = Lookup(arrived.select("user_id").distinct())
+    earlier = pin(current_rows(tables, SESSIONS, parts, among=lambda rows: riders.join(rows, ["user_id"], "semi")))
+    merged = pin(merge_sessions(earlier.unionByName(arrived)))
+    run_together(
+        tables.spark,
+        lambda: tables.append(SESSIONS, merged.join(earlier, list(SESSIONS.keys), "anti")),
+        lambda: tables.append(superseded(SESSIONS), earlier.join(merged, list(SESSIONS.keys), "anti")),
+    )
