@@ -41,12 +41,14 @@ def prose(seed: int, length: int = 80, lang: str = "en") -> str:
 
 
 def doc(doc_id: int | None, text: str | None, lang: str | None = "en", source: str | None = "web") -> dict:
-    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": None if text is None else len(text)}
+    n_chars = None if text is None else len(text)
+    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": n_chars}
 
 
 def odd_docs() -> list[dict]:
     """Nulls in every column, empty and very long texts, unusual characters, repeated rows and repeated ids."""
-    texts = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "123 456 !!", "\0 😀 É é ﻿\x1c  中文 <|endoftext|>"]
+    texts = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "123 456 !!"]
+    texts += ["\0 😀 É\u00a0é \ufeff\x1c\u2028 中文 <|endoftext|>"]
     texts += [prose(1, 40_000), "x" * 50_000, "again " * 20_000]
     return [
         *(doc(9000 + number, text) for number, text in enumerate(texts)),
@@ -66,7 +68,8 @@ def docs_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 def cluttered(rows: DataFrame) -> DataFrame:
     """The rows with further columns, named like those that the operators use."""
-    return rows.select("*", *(F.lit("extra").alias(name) for name in [*CLASHING_NAMES, "a.b"] if name not in rows.columns))
+    names = (name for name in [*CLASHING_NAMES, "a.b"] if name not in rows.columns)
+    return rows.select("*", *(F.lit("extra").alias(name) for name in names))
 
 
 def corpus_sql(sql: str, data_dir: str) -> pa.Table:

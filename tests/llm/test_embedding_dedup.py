@@ -33,7 +33,8 @@ def compare_all(rows: list[tuple]) -> list[tuple]:
         return np.array(vector) / math.hypot(*vector) if is_usable else None
 
     units = {row: found for row, (_, vector) in enumerate(rows) if (found := unit(vector)) is not None}
-    links = [(a, b) for a, b in combinations(units, 2) if len(units[a]) == len(units[b]) and units[a] @ units[b] >= 0.95]
+    comparable = ((a, b) for a, b in combinations(units, 2) if len(units[a]) == len(units[b]))
+    links = [(a, b) for a, b in comparable if units[a] @ units[b] >= 0.95]
     ids, degrees = [key for key, _ in rows], np.bincount(np.ravel(links), minlength=len(rows)).tolist()
     groups = zip(ids, degrees, least_ids(ids, links), strict=True)
     return [(key, degree, least, key is not None and key == least) for key, degree, least in groups]

@@ -43,8 +43,10 @@ def test_odd_rows_each_get_a_verdict(spark, model):
     found = identify_languages(cluttered(docs_frame(spark, odd_docs())), model).collect()
     assert len(found) == len(odd_docs()) and all(0 <= row.score <= 1 and row.key == "extra" for row in found)
     for row in found:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in SYLLABLES if has_letter else (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in SYLLABLES
+        else:
+            assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
 
 
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0.0, False)), ("de", ("de", 1.0, False))])

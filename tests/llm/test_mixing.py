@@ -22,7 +22,8 @@ def reshared_targets(rows: list[dict]) -> dict:
     weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle((3, 1, 2))))
     full = {}
     while True:
-        rest, open_weight = 1.5 * sizes.total() - sum(full.values()), sum(weights[key] for key in sizes if key not in full)
+        rest = 1.5 * sizes.total() - sum(full.values())
+        open_weight = sum(weights[key] for key in sizes if key not in full)
         targets = {source: rest * weights[source] / open_weight for source in sizes if source not in full}
         if not (above := {source: 2.0 * sizes[source] for source in targets if targets[source] > 2 * sizes[source]}):
             return targets | full
@@ -30,7 +31,7 @@ def reshared_targets(rows: list[dict]) -> dict:
 
 
 def test_odd_rows_and_a_source_with_most_of_the_rows(spark, as_if_large):
-    rows = odd_docs() + [doc(key, prose(key, 150), source="hot" if key % 4 else "é😀￮"[key % 3]) for key in range(400)]
+    rows = odd_docs() + [doc(key, prose(key, 150), source="hot" if key % 4 else "é😀\uffee"[key % 3]) for key in range(400)]
     rows.append(doc(1, None, source="wordless"))
     docs = cluttered(docs_frame(spark, rows))
     stream = mix_sources(docs, cycled_weights(docs, queries.SOURCE_CYCLE), keep_unread=True).collect()
@@ -44,7 +45,8 @@ def test_odd_rows_and_a_source_with_most_of_the_rows(spark, as_if_large):
 
 def test_words_are_supplied_as_the_schedules_demand_however_the_rows_are_partitioned(spark, configure):
     schedules = {"early": [2.0, 0.0, 0.0], "late": [0.0, 0.0, 1.0, 3.0], "twice": [1.0, 0.0, 1.0], None: [5.0, 5.0]}
-    docs = docs_frame(spark, [doc(key, "word", source=source) for source in [*schedules, "unlisted"] for key in range(200)])
+    sources = [*schedules, "unlisted"]
+    docs = docs_frame(spark, [doc(key, "word", source=source) for source in sources for key in range(200)])
     weights = spark.createDataFrame([(source, 1.0, knots) for source, knots in schedules.items()], WEIGHTS)
     stream = rows_of(mix_sources(docs, weights, budget=1.2).select("position", "source", "doc_id"))
     assert len(stream) == 1200 and [row[0] for row in stream] == sorted(row[0] for row in stream)
@@ -55,7 +57,8 @@ def test_words_are_supplied_as_the_schedules_demand_however_the_rows_are_partiti
         assert reached == pytest.approx(np.arange(300) + 0.5, abs=0.02)
 
     configure("spark.sql.shuffle.partitions", "9")
-    assert rows_of(mix_sources(docs.repartition(3), weights, budget=1.2).select("position", "source", "doc_id")) == stream
+    rerun = mix_sources(docs.repartition(3), weights, budget=1.2)
+    assert rows_of(rerun.select("position", "source", "doc_id")) == stream
 
 
 def test_a_budget_beyond_all_limits_reads_everything_as_often_as_allowed(spark):

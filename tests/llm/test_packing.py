@@ -39,7 +39,7 @@ def expected_pieces(rows: list[dict], encode, capacity: int) -> list[tuple]:
 
 
 @settings(deadline=None, max_examples=300, derandomize=True)
-@given(st.text() | st.text(" \n\t 's1a!é"))
+@given(st.text() | st.text(" \n\t\u00a0's1a!é"))
 def test_ids_are_those_of_the_tokenizers_library(encoders, text):
     assert encoders[0](text).tolist() == encoders[1](text)
 

@@ -28,7 +28,8 @@ def empty_corpus(tmp_path_factory):
 def test_the_decisions_of_each_stage_take_effect_on_odd_rows_with_further_columns(spark):
     clean = [doc(key, prose(key + 50, 900, lang), lang, f"s{key % 4}") for key, lang in enumerate(list(SYLLABLES) * 20)]
     # The password is made up for the test.
-    planted = [doc(100, clean[0]["text"].upper()), doc(101, f"{prose(9)} password=k3Jd8sPq2"), doc(102, "Привет мир", None)]
+    planted = [doc(100, clean[0]["text"].upper()), doc(101, f"{prose(9)} password=k3Jd8sPq2")]
+    planted.append(doc(102, "Привет мир", lang=None))
     docs = cluttered(docs_frame(spark, clean + planted + odd_docs()))
     results = [docs]
     for _, step in corpus_pipeline.STAGES:
@@ -36,8 +37,10 @@ def test_the_decisions_of_each_stage_take_effect_on_odd_rows_with_further_column
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
 
     known, unique, redacted, mixed, packed = (result.collect() for result in results[1:])
-    assert {*range(60), 100, 101} < {row.doc_id for row in known} and not any(row.doc_id in (102, 9000) for row in known)
-    assert {*range(60), 101} < {row.doc_id for row in unique} and not any(row.doc_id in (100, 9101) for row in unique)
+    assert {*range(60), 100, 101} < {row.doc_id for row in known}
+    assert not any(row.doc_id in (102, 9000) for row in known)
+    assert {*range(60), 101} < {row.doc_id for row in unique}
+    assert not any(row.doc_id in (100, 9101) for row in unique)
     [changed] = set(redacted) - set(unique)
     assert len(redacted) == len(unique) == len({row.text for row in unique})
     assert (changed.text, changed.n_chars) == (f"{prose(9)} password=[REDACTED]", len(changed.text))

@@ -22,7 +22,7 @@ def counted(text: str | None) -> tuple:
 
 
 def test_counts_of_odd_and_repetitive_texts(spark):
-    draw, parts = random.Random(0), ["a ", "a ", "b ", "A", "\n", "\n", "\r\n", " ", "#|", "😀", " "]
+    draw, parts = random.Random(0), ["a ", "a ", "b ", "A", "\n", "\n", "\r\n", " ", "#|", "😀", "\u00a0"]
     rows = odd_docs() + [doc(key, "".join(draw.choices(parts, k=key % 40))) for key in range(300)]
     found = apply_quality_rules(cluttered(docs_frame(spark, rows))).select("doc_id", *COUNTS)
     assert_same_rows(found, [(row["doc_id"], *counted(row["text"])) for row in rows])
@@ -51,7 +51,8 @@ def test_each_rule_catches_its_own_kind_of_junk(spark):
 def test_another_table_of_rules_replaces_all_but_the_base_rules(spark):
     rows = [doc(0, "\n".join(LINES)), doc(1, "# ".join(LINES)), doc(2, None)]
     judged = apply_quality_rules(docs_frame(spark, rows), [Rule("one_line", "n_lines", most=1)])
-    assert_same_rows(judged.select("doc_id", "base_failed", "kept"), [(0, False, False), (1, False, True), (2, True, False)])
+    expected = [(0, False, False), (1, False, True), (2, True, False)]
+    assert_same_rows(judged.select("doc_id", "base_failed", "kept"), expected)
 
 
 def test_a_filter_on_the_verdict_neither_shuffles_nor_counts_twice(spark, data_dir, capsys):

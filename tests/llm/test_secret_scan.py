@@ -31,7 +31,8 @@ def base_spans(text: str | None) -> list[tuple]:
 
 def test_base_spans_of_tangled_odd_and_crowded_texts(spark, as_if_large):
     draw = random.Random(0)
-    parts = ["token", "API_Key", "paſſword", "passwd", "=", " : ", '"', "abcde", "😀é", "\n", "AKIA", "Z" * 15, HEX, HEX[1:]]
+    parts = ["token", "API_Key", "paſſword", "passwd", "=", " : ", '"', "abcde", "😀é", "\n"]
+    parts += ["AKIA", "Z" * 15, HEX, HEX[1:]]
     rows = [doc(number, "".join(draw.choices(parts, k=30))) for number in range(150)]
     rows += [*odd_docs(), *rows[:3], doc(0, "token=token : abcdefgh"), doc(None, f"é {HEX} " * 5000, source=None)]
     found = scan_secrets(cluttered(docs_frame(spark, rows))).select("doc_id", "text", "secrets").collect()
@@ -59,7 +60,7 @@ def test_redaction_replaces_just_the_values_and_spares_examples(spark):
         "": "",
         "nothing here": "nothing here",
         HEX: "#",
-        f'﻿😀 token = "{HEX}"﻿ é {HEX}﻿end': '﻿😀 token = "#"﻿ é #﻿end',
+        f'\ufeff😀 token = "{HEX}"\ufeff é {HEX}\ufeffend': '\ufeff😀 token = "#"\ufeff é #\ufeffend',
         f"secret: x{HEX}x{HEX}y z": "secret: # z",
         "token=tutorial1": "token=tutorial1",
     }

@@ -49,7 +49,8 @@ def test_propagation_cuts_far_fewer_links_than_chance_although_every_document_is
 def test_the_ready_made_query_keeps_copies_together(spark, data_dir):
     texts = {row["doc_id"]: row["text"].encode() for row in read_rows(data_dir, "documents")}
     rows = queries.balanced_shards(spark, data_dir).collect()
-    assert_same_rows([row[:4] for row in rows], [(key, len(text) + 16, crc32(text), "bytes") for key, text in texts.items()])
+    expected = [(key, len(text) + 16, crc32(text), "bytes") for key, text in texts.items()]
+    assert_same_rows([row[:4] for row in rows], expected)
     loads, homes = checked_loads(rows, queries.SHARDS), defaultdict(set)
     for row in rows:
         homes[texts[row.doc_id]].add(row.shard)

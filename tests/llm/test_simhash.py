@@ -21,7 +21,8 @@ def expected_groups(rows: list[dict], shingle_words: int = 3, radius: int = 2) -
 def test_links_are_within_the_radius_and_connect_all_that_are(spark, radius):
     draw = random.Random(radius)
     values = sorted({sum(1 << bit for bit in draw.sample(range(0, 63, 2), draw.randint(0, 5))) for _ in range(90)})
-    links = rows_of(close_fingerprints(spark.createDataFrame([(value,) for value in values], "fingerprint long"), radius))
+    fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    links = rows_of(close_fingerprints(fingerprints, radius))
     assert all(0 < (one ^ other).bit_count() <= radius for one, other in links)
     all_pairs = [(values[one], values[other]) for one, other in close_pairs(values, radius)]
     assert least_connected(values, links) == least_connected(values, all_pairs)
@@ -31,14 +32,16 @@ def test_links_are_within_the_radius_and_connect_all_that_are(spark, radius):
 def test_odd_rows_and_near_copies(spark, as_if_large, shingle_words, radius):
     rows = odd_docs() + [doc(number, f"{prose(7, 300)} {prose(number, number % 5)}") for number in range(40)]
     found = rows_of(simhash_groups(cluttered(docs_frame(spark, rows)), shingle_words, radius))
-    assert_same_rows([(key, bits % 2**64, least) for key, bits, least in found], expected_groups(rows, shingle_words, radius))
+    unsigned = [(key, bits % 2**64, least) for key, bits, least in found]
+    assert_same_rows(unsigned, expected_groups(rows, shingle_words, radius))
 
 
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     docs = cluttered(docs_frame(spark, odd_docs()))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and set(rows := rows_of(kept)) < set(rows_of(docs))
-    assert_same_rows([row[:1] for row in rows], [(key,) for key in (9000, *range(9003, 9010), 9100, 9100, None, -(2**63))])
+    survivors = (9000, *range(9003, 9010), 9100, 9100, None, -(2**63))
+    assert_same_rows([row[:1] for row in rows], [(key,) for key in survivors])
 
 
 def test_the_ready_made_query(spark, data_dir):

@@ -13,6 +13,7 @@ to counts of grams and fits them from all of those, and a task evaluates them on
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -99,11 +100,11 @@ def fit_context_mixer(grams: DataFrame, table_bytes: int = TABLE_BYTES) -> Conte
 
     # The learners' weights are averaged, each by the curvature that says how sure its learner is of it.
     start, prior = _untrained_mixer()
-    beliefs = _summed(grams, learners, lambda *share: _learn_weights(*share, counts.value), (_GATES, orders, orders + 1))
+    beliefs = _summed(grams, learners, _learn_weights, counts, (_GATES, orders, orders + 1))
     shift = np.linalg.solve(prior + beliefs[..., :orders], beliefs[..., orders:])
     weights = (start + shift[..., 0]).astype(np.float32)
 
-    errors, sizes = _summed(grams, learners, lambda *share: _map_errors(*share, counts.value, weights), (2, 256 * _KNOTS))
+    errors, sizes = _summed(grams, learners, partial(_map_errors, weights=weights), counts, (2, 256 * _KNOTS))
     return ContextMixer(counts, weights, (2 * errors / (sizes + 20)).astype(np.float32))
 
 
@@ -198,23 +199,25 @@ def _map_errors(grams: np.ndarray, counts: np.ndarray, table: np.ndarray, weight
     return sums
 
 
-def _summed(grams: DataFrame, shares: int, measure: Callable, shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of the arrays `measure(grams, counts)` over equal, shuffled shares of the grams."""
+def _summed(grams: DataFrame, shares: int, measure: Callable, table: Broadcast, shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of the arrays `measure(grams, counts, table)` over equal, shuffled shares of the grams."""
 
     def measured(share: pa.Table) -> pa.Table:
         share = share.sort_by("lot")
-        values = measure(share["gram"].to_numpy(), share["count"].to_numpy()).ravel()
+        values = measure(share["gram"].to_numpy(), share["count"].to_numpy(), table.value).ravel()
         return pa.table({"cell": np.flatnonzero(values), "value": values[values != 0]})
 
     dealt = grams.selectExpr("gram", "count", "xxhash64(gram) AS lot", f"pmod(xxhash64(gram), {shares}) AS share")
     by_share = dealt.repartition(shuffle_tasks(grams.sparkSession), "share").groupBy("share")
-    total = np.zeros(shape)
-    for cell, value in by_share.applyInArrow(measured, "cell long, value double").groupBy("cell").sum("value").collect():
+    terms, total = by_share.applyInArrow(measured, "cell long, value double"), np.zeros(shape)
+    for cell, value in terms.groupBy("cell").sum("value").collect():
         total.flat[cell] = value
     return total
 
 
-def _read_adaptively(inputs: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, rate: float) -> np.ndarray:
+def _read_adaptively(
+    inputs: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, rate: float
+) -> np.ndarray:
     """The bits of a few texts, longest first, which are read side by side, each with a last mixer of its own."""
     weights, nats = np.zeros((len(sizes), inputs.shape[-1], 1), np.float32), np.zeros(len(sizes))
     weights[:, 0] = 1

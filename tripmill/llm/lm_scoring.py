@@ -42,7 +42,8 @@ def fit_corpus_model(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> CorpusM
     counted = _texts(docs).mapInArrow(_count, "is_token boolean, key long, count long")
     counts = stage(counted.groupBy("is_token", "key").agg(F.sum("count").alias("count")))
     grams = counts.where("NOT is_token").selectExpr("key AS gram", "count")
-    return CorpusModel(counts.where("is_token").selectExpr("key AS token", "count"), fit_context_mixer(grams, table_bytes))
+    vocabulary = counts.where("is_token").selectExpr("key AS token", "count")
+    return CorpusModel(vocabulary, fit_context_mixer(grams, table_bytes))
 
 
 def score_texts(docs: DataFrame, model: CorpusModel, broadcast_tokens: int = BROADCAST_TOKENS) -> DataFrame:
@@ -135,13 +136,14 @@ def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, mixer: ContextM
         places = np.searchsorted(hashes, block.hashes)
         seen = np.where(hashes[places] == block.hashes, counts[places], 0)
         others = np.flatnonzero((seen == 0)[block.codes])
+        other_hashes = block.hashes[block.codes[others]]
         yield pa.record_batch(
             {
                 "doc_id": block.doc_ids,
                 "n_tokens": np.diff(block.bounds).astype(np.int64),
                 "n_known": block.per_text(np.sign(seen)),
                 "gain": block.per_text(np.log10(1 + seen / SMOOTHING)),
-                "others": pa.ListArray.from_arrays(others.searchsorted(block.bounds), block.hashes[block.codes[others]]),
+                "others": pa.ListArray.from_arrays(others.searchsorted(block.bounds), other_hashes),
                 "n_bytes": [len(text) + 1 for text in block.texts],
                 "bits": mixer.code_lengths(block.texts),
             }

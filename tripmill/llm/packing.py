@@ -43,7 +43,8 @@ def pack_documents(
     places = spark.createDataFrame(list(_places(plan_patterns(histogram, sequence_tokens))), _PLACES)
 
     ranked = Queue.by_lot(spark, F.col("lot"), ["length"]).with_sum_ahead(pieces, "rank", F.lit(1))
-    placed = ranked.join(F.broadcast(places), F.expr("length = place_length AND rank >= first_rank AND rank < end_rank"))
+    fills_place = F.expr("length = place_length AND rank >= first_rank AND rank < end_rank")
+    placed = ranked.join(F.broadcast(places), fills_place)
     # Neighbouring ranks, such as the repeats of one document, go to different sequences where there are several.
     sequences = "((end_rank - first_rank) DIV repeats)"
     return placed.selectExpr(

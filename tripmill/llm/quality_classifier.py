@@ -114,7 +114,8 @@ def fit_quality_model(
     learn from, every score is 0.5.
     """
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).where("label BETWEEN 0 AND 1")
-    of_documents = known.groupBy("doc_id").agg(F.avg("label").alias("label")).join(docs.select("doc_id").distinct(), "doc_id")
+    averaged = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    of_documents = averaged.join(docs.select("doc_id").distinct(), "doc_id")
     lot = F.xxhash64("doc_id", F.lit(seed))
     drawn = stage(of_documents.orderBy(lot, "doc_id").limit(sample_size))
     texts = docs.select("doc_id", "text", _facts(metadata).alias("facts")).join(F.broadcast(drawn), "doc_id")

@@ -101,7 +101,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each document's words, symbols and repeats, and which quality rules it breaks."""
     judged = apply_quality_rules(spread_out(_documents(spark, data_dir), "doc_id"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+    broken_rules = F.array_join("broken_rules", ",").alias("broken_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", broken_rules)
 
 
 TEXT_COUNTS_SQL = r"""
@@ -141,7 +142,8 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = pack_documents(spread_out(_documents(spark, data_dir), "doc_id"))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

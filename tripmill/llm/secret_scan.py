@@ -170,7 +170,7 @@ def _pieces_around(text: Column, starts: Column, ends: Column) -> Column:
     # In UTF-32 a cut takes constant time. The leading mark keeps a piece's own U+FEFF from being taken for one.
     def cut(wide: Column, gap: Column) -> Column:
         piece = F.substring(wide, (4 * gap["first"] + 1).cast("int"), (4 * (gap["beyond"] - gap["first"])).cast("int"))
-        return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+        return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), piece), "UTF-32")
 
     gaps = let(bounds, between_spans)
     return let(F.encode(text, "UTF-32"), lambda wide: F.transform(gaps, lambda gap: cut(wide, gap)))

@@ -34,10 +34,11 @@ def document_manifest(docs: DataFrame) -> DataFrame:
 
 
 def copy_links(manifest: DataFrame) -> DataFrame:
-    """A link from each document to the least id with the same text: one link per copy, not one per pair."""
-    groups = manifest.groupBy("text_sha256").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+    """A link from each document to the least id with the same text, null as empty: one per copy, not per pair."""
+    texts = manifest.select("doc_id", F.coalesce("text_sha256", F.unhex(F.sha2(F.lit(""), 256))).alias("digest"))
+    groups = texts.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     originals = stage(groups.where("copies > 1"))
-    return manifest.join(originals, "text_sha256").where("doc_id != original").select("doc_id", "original")
+    return texts.join(originals, "digest").where("doc_id != original").select("doc_id", "original")
 
 
 def assign_shards(
@@ -80,7 +81,8 @@ def _propagate(manifest: DataFrame, links: DataFrame, shards: int, capacity: flo
     """The `shard` of each linked `doc_id` that there is room for."""
     spark = manifest.sparkSession
     one_way = links.toDF("doc_id", "neighbour").where("doc_id != neighbour")
-    edges = stage(one_way.selectExpr("stack(2, doc_id, neighbour, neighbour, doc_id) AS (doc_id, neighbour)").distinct())
+    both_ways = one_way.selectExpr("stack(2, doc_id, neighbour, neighbour, doc_id) AS (doc_id, neighbour)")
+    edges = stage(both_ways.distinct())
     sizes = manifest.groupBy("doc_id").agg(F.sum("size").alias("size"))
     start = F.pmod(F.hash("doc_id"), F.lit(shards))
     node_relay, wish_relay, move_relay = Relay(spark), Relay(spark), Relay(spark)
@@ -121,7 +123,8 @@ def _wishes(nodes: DataFrame, edges: DataFrame, follow_lower: bool) -> DataFrame
             F.sum(F.when(is_home, F.col("votes")).otherwise(0)).alias("at_home"),
         )
     )
-    return weighed.selectExpr("doc_id", "size", "shard", "best.target", "best.votes - at_home AS gain").where("gain > 0")
+    gains = weighed.selectExpr("doc_id", "size", "shard", "best.target", "best.votes - at_home AS gain")
+    return gains.where("gain > 0")
 
 
 def _granted(wishes: DataFrame, nodes: DataFrame, capacity: float) -> DataFrame:
@@ -161,7 +164,11 @@ def _last_at_most(ascending: list[float], value: Column) -> Column:
     """The index of the last number that does not exceed `value`, by binary search."""
     numbers = F.from_json(F.lit(json.dumps(ascending)), "array<double>")
     steps = F.lit([1 << bit for bit in reversed(range(len(ascending).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(numbers, at + step) <= value, at + step).otherwise(at))
+
+    def advanced(index: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, index + step) <= value, index + step).otherwise(index)
+
+    return F.aggregate(steps, F.lit(0), advanced)
 
 
 def _queue(rows: DataFrame, *group: str) -> Queue:

@@ -5,7 +5,6 @@ both. So every distinct fingerprint emits the values around it, and a shuffle on
 together. Copies are collapsed beforehand, so no value is emitted by more fingerprints than one ball holds.
 """
 
-from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
@@ -81,8 +80,7 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's `key` and fingerprint (`node`), with the key that leads its group as `component_id.key`."""
     if shingle_words < 1:
         raise ValueError(f"a shingle has at least one word, not {shingle_words}")
-    fingerprint = partial(simhash, shingle_words=shingle_words)
-    hashed = for_each_text(lambda text: (fingerprint(text),), "node long")
+    hashed = for_each_text(lambda text: (simhash(text, shingle_words),), "node long")
     rows = stage(docs.select(document_key().alias("key"), hashed["node"].alias("node")))
     nulls_last = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
     distinct = stage(rows.groupBy("node").agg(F.min(nulls_last).alias("least_id")))

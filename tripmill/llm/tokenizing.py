@@ -23,7 +23,9 @@ ID_TYPE = np.dtype("<u4")
 # How byte-level tokenizers split a text before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()})
+_PIECES = pa.schema(
+    {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
+)
 _PIECES_PER_BATCH = 2048
 # The pattern engine of tiktoken gives up on runs of about a million characters.
 _LONGEST_RANKED_TEXT = 500_000
@@ -84,7 +86,7 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
         model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and all(token["special"] for token in definition["added_tokens"])
     )
     if not is_plain:
@@ -100,7 +102,9 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     return {token.translate(to_latin1).encode("latin-1"): model["vocab"][token] for token in singles + merged}
 
 
-def _cut(batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, max_tokens: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, max_tokens: int
+) -> Iterator[pa.RecordBatch]:
     def pieces() -> Iterator[tuple]:
         encode, end = None, np.array([end_id], ID_TYPE)
         for batch in batches:
