@@ -24,7 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The model learns from the documents' own `lang`. One whose `lang` is null is judged like any other.
     """
     model = fit_language_identifier(docs.where(~in_fold(*CLASSIFIER_FOLD)))
-    return keeping_columns(spread_out(docs, "doc_id"), lambda rows: identify_languages(rows, model).where("NOT rejected"))
+    spread = spread_out(docs, "doc_id")
+    return keeping_columns(spread, lambda rows: identify_languages(rows, model).where("NOT rejected"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
