@@ -403,7 +403,8 @@ def query(
 ):
     """Run a ready-made query over a folder of input tables, with those of the options that it takes."""
     run = catalogue()[name].run
-    options = {option: value for option, value in (("city", city), ("date", date), ("limit", limit)) if value is not None}
+    offered = {"city": city, "date": date, "limit": limit}
+    options = {option: value for option, value in offered.items() if value is not None}
     if unknown := options.keys() - inspect.signature(run).parameters.keys():
         raise ValueError(f"{name} takes no {' or '.join(sorted(unknown))}")
     return run(spark, data_dir, **options)

@@ -47,7 +47,7 @@ def increments_after(feed: DataFrame, mark: list | None, count: int) -> dict[Mar
     rows = 0
     if mark:
         received_at, message_id, rows = mark
-        last = F.struct(wall_clock(received_at).alias("received_at"), F.lit(message_id).cast("long").alias("message_id"))
+        last = F.struct(wall_clock(received_at), F.lit(message_id).cast("long"))
         if (below := feed.where(message_order() <= last).count()) > rows:
             raise ValueError(f"{below - rows} more rows were received by {received_at}; add them as a named load")
         feed = feed.where(message_order() > last)

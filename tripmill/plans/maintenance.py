@@ -44,7 +44,8 @@ def maintain(
 
 def maintenance_report(tables: TableSet, results_dir: str) -> DataFrame:
     """Per city: where its rows now lie, how many counters it has, and what has been published of it."""
-    weekdays, cities = (read_result_array(tables.spark, results_dir, name) for name in ("by_day_of_week", "avg_distance"))
+    weekdays = read_result_array(tables.spark, results_dir, "by_day_of_week")
+    cities = read_result_array(tables.spark, results_dir, "avg_distance")
     figures = stack(
         _whereabouts(tables),
         _one_per_row(tables.read(HOUR_COUNTERS), "hour_rows"),

@@ -101,8 +101,8 @@ WITH tidied AS (
         CASE WHEN trip_id IS NOT NULL AND _id < max(_id) OVER (PARTITION BY trip_id) THEN 'removed'
              WHEN "timestamp" < DATE '{EXPIRY_DATE}' - 365 THEN 'archived' ELSE 'kept' END AS fate
     FROM trips LEFT JOIN ({STANDARDIZE_CITY_NAMES_SQL}) AS spellings ON spellings.city = trips.city)
-SELECT city, count(*) FILTER (fate = 'removed') AS removed_copies, count(*) FILTER (fate = 'archived') AS archived_trips,
-    count(*) FILTER (fate = 'kept') AS kept_trips,
+SELECT city, count(*) FILTER (fate = 'removed') AS removed_copies,
+    count(*) FILTER (fate = 'archived') AS archived_trips, count(*) FILTER (fate = 'kept') AS kept_trips,
     count(DISTINCT [due_date, due_hour::VARCHAR]) FILTER (fate = 'kept') AS hour_rows,
     count(DISTINCT [zone_start]) FILTER (fate = 'kept') AS zone_rows,
     count(DISTINCT [due_weekday]) FILTER (fate = 'kept') AS weekday_rows, kept_trips AS published_trips
