@@ -34,7 +34,8 @@ def test_a_small_sample_still_teaches_the_rare_languages(spark, model):
 
 
 def test_the_whole_text_decides_and_unknown_scripts_are_rejected(spark, model):
-    late, foreign = verdicts(spark, model, [f"{prose(1, 2000)} {prose(1, 20_000, 'de')}", "Это совсем другой язык " * 9])
+    german_after_english = f"{prose(1, 2000)} {prose(1, 20_000, 'de')}"
+    late, foreign = verdicts(spark, model, [german_after_english, "Это совсем другой язык " * 9])
     assert late[::2] == ("de", False)
     assert foreign[0] in SYLLABLES and foreign[2]
 

@@ -31,8 +31,8 @@ def reshared_targets(rows: list[dict]) -> dict:
 
 
 def test_odd_rows_and_a_source_with_most_of_the_rows(spark, as_if_large):
-    rows = odd_docs() + [doc(key, prose(key, 150), source="hot" if key % 4 else "é😀\uffee"[key % 3]) for key in range(400)]
-    rows.append(doc(1, None, source="wordless"))
+    rows = [doc(key, prose(key, 150), source="hot" if key % 4 else "é😀\uffee"[key % 3]) for key in range(400)]
+    rows += [*odd_docs(), doc(1, None, source="wordless")]
     docs = cluttered(docs_frame(spark, rows))
     stream = mix_sources(docs, cycled_weights(docs, queries.SOURCE_CYCLE), keep_unread=True).collect()
     assert_same_rows([row[:5] for row in stream if not row.epoch], [row.values() for row in rows])
