@@ -47,7 +47,8 @@ def answer_zone_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
         .agg(F.count_distinct("request_id").alias("request_count"))
         .withColumn("matches", ranking.agg(F.max("position")).scalar())
     )
-    answered = _with_positions(asked, allowed=F.col("row_limit") >= 0).join(ranking, "position", "left")
+    spread = asked.repartition(shuffle_tasks(trips.sparkSession), "row_limit")
+    answered = _with_positions(spread, allowed=F.col("row_limit") >= 0).join(ranking, "position", "left")
     return answered.select("row_limit", "position", "status", "zone", "trip_count", "request_count")
 
 
