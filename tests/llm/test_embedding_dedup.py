@@ -9,6 +9,8 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.brute_force import least_ids
 from tests.llm.samples import cluttered
+from tests.samples import read_rows
+from tripmill.llm import embedding_dedup, queries
 from tripmill.llm.embedding_dedup import Forest, embedding_groups
 
 
@@ -35,7 +37,7 @@ def compare_all(rows: list[tuple]) -> list[tuple]:
     units = {row: found for row, (_, vector) in enumerate(rows) if (found := unit(vector)) is not None}
     comparable = ((a, b) for a, b in combinations(units, 2) if len(units[a]) == len(units[b]))
     links = [(a, b) for a, b in comparable if units[a] @ units[b] >= 0.95]
-    ids, degrees = [key for key, _ in rows], np.bincount(np.ravel(links), minlength=len(rows)).tolist()
+    ids, degrees = [key for key, _ in rows], np.bincount(np.ravel(links).astype(int), minlength=len(rows)).tolist()
     groups = zip(ids, degrees, least_ids(ids, links), strict=True)
     return [(key, degree, least, key is not None and key == least) for key, degree, least in groups]
 
@@ -44,7 +46,7 @@ def test_odd_vectors_chains_and_a_dense_cluster_cut_into_blocks(spark, as_if_lar
     random = np.random.default_rng(0)
     units = random_units(40, random)
     chain = [[math.cos(0.25 * step), math.sin(0.25 * step)] for step in range(8)]
-    cluster = at_cosine(units[[0] * 90], 0.975, random)
+    cluster = np.vstack([at_cosine(units[[0] * 45], cosine, random) for cosine in (0.975, 0.987, 0.999)])
     vectors = np.vstack([units, at_cosine(units, 0.9501, random), at_cosine(units, 0.9499, random), cluster]).tolist()
     vectors += [*chain, *[vectors[1]] * 60, [1e300, 0.0], [1e-300, 0.0], [1.0, -0.0], [1.0], [-1.0]]
     vectors += [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
@@ -68,3 +70,18 @@ def test_a_forest_for_a_large_table_has_the_recall_that_it_was_sized_for(vectors
     units = random_units(1000, random)
     sides = (forest.leaves(side, forest.directions(32)).to_pylist() for side in (units, at_cosine(units, 0.95, random)))
     assert np.mean([not set(one).isdisjoint(other) for one, other in zip(*sides, strict=True)]) >= 0.98
+
+
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random, tiles, in_tiles = np.random.default_rng(3), [], embedding_dedup._in_tiles
+    monkeypatch.setattr(embedding_dedup, "_in_tiles", lambda *given: tiles.append(in_tiles(*given)) or tiles[-1])
+    units = random_units(200, random)
+    rows = list(enumerate(np.vstack([units, at_cosine(units[[0] * 3000], 0.998, random)]).tolist()))
+    found = embedding_groups(vector_frame(spark, rows), block_size=64).groupBy("n_links", "kept").count()
+    assert_same_rows(found, [(0, True, 199), (3000, True, 1), (3000, False, 3000)])
+    assert tiles[0].count() < 20 * len(rows)
+
+
+def test_the_ready_made_query(spark, data_dir):
+    rows = [(row["vec_id"], row["embedding"]) for row in read_rows(data_dir, "embeddings")]
+    assert_same_rows(queries.embedding_near_duplicates(spark, data_dir), compare_all(rows))

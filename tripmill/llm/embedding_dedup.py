@@ -4,6 +4,9 @@ Every node of a tree splits its vectors by a random hyperplane of its own, and v
 to both sides. Vectors are compared, exactly, only within leaves. The planes pass through the origin, so the
 chance that two vectors stay together depends on their angle alone, and the forest is made as large as the
 wanted recall requires. Pairs never leave a task: a leaf reports counts of links and one edge per vector.
+
+No plane separates near copies, so a large group of them crowds a leaf in every tree. Those within half the
+threshold's angle of that leaf's centre form a clique: they are certain to be linked, and are only counted.
 """
 
 import math
@@ -32,6 +35,9 @@ MIN_TREES = 4
 
 _DIRECTIONS = 1024
 _ROUTED_AT_ONCE = 512
+_ROUNDING_MARGIN = 1e-9
+_ROUTED = "node long, copies long, scaled array<double>, norm double, leaves array<long>"
+_TILE = ("leaf", "low", "high")
 _FOUND = pa.schema({"node": pa.int64(), "hub": pa.int64(), "links": pa.int64()})
 
 
@@ -85,8 +91,8 @@ def embedding_groups(
     """One row per input row: `vec_id`, `n_links`, `component_id` (the least id that links lead to) and `kept`.
 
     No pair with a cosine below `threshold` is linked. A pair exactly at it is found with about the probability
-    `recall`, and a closer pair more surely. A leaf beyond `block_size` is compared block against block by many
-    tasks, so nothing is left out, though the work within a dense cluster grows with its square.
+    `recall`, and a closer pair more surely. In a leaf beyond `block_size`, whatever lies outside its
+    clique is compared with all the rest, block against block in many tasks, so nothing is left out.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and neither do
     vectors of different lengths with each other. Equal vectors are compared as one; repeated rows are such
@@ -96,21 +102,13 @@ def embedding_groups(
         raise ValueError(f"threshold and recall must lie between 0 and 1, not {threshold} and {recall}")
     is_usable = F.expr("exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))")
     rows = vectors.select("vec_id", "embedding", is_usable.eqNullSafe(True).alias("usable"))
-    copies = rows.where("usable").groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
+    equal = rows.where("usable").groupBy("embedding")
+    copies = equal.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     points = stage(copies.sortWithinPartitions("embedding").withColumn("node", F.monotonically_increasing_id()))
 
-    forest = Forest.sized_for(points.count(), threshold, recall, leaf_size, seed)
-    routed = stage(
-        points.selectExpr("node", "copies", "CAST(embedding AS array<double>) AS embedding").mapInArrow(
-            partial(_route, forest=forest), "node long, copies long, embedding array<double>, leaves array<long>"
-        )
-    )
-    tiles = _in_tiles(routed, block_size).repartition(shuffle_tasks(vectors.sparkSession), "leaf", "low", "high")
-    found = stage(
-        tiles.groupBy("leaf", "low", "high").applyInArrow(
-            lambda tile: _compare(tile, threshold), "node long, hub long, links long"
-        )
-    )
+    route = partial(_route, forest=Forest.sized_for(points.count(), threshold, recall, leaf_size, seed))
+    precise = points.selectExpr("node", "copies", "CAST(embedding AS array<double>) AS embedding")
+    found = _find_links(stage(precise.mapInArrow(route, _ROUTED)), threshold, block_size)
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = with_component_id(points, connected_components(found.select("node", "hub"))).join(counts, "node", "left")
@@ -120,6 +118,17 @@ def embedding_groups(
     return linked.union(alone).withColumn("kept", F.expr("(vec_id = component_id) <=> true"))
 
 
+def _find_links(routed: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Rows of a `node`, a number of its `links`, and a `hub` that these connect it with. No link is in two."""
+    cliques = stage(_cliques(routed, threshold, block_size))
+    totals = stage(cliques.groupBy("clique").agg(F.min("node").alias("hub"), F.sum("copies").alias("members")))
+    counted = cliques.join(totals, "clique").selectExpr("node", "hub", "members - copies AS links")
+
+    tiles = _in_tiles(routed.join(cliques.select("node", "clique"), "node", "left"), block_size)
+    by_tile = tiles.repartition(shuffle_tasks(routed.sparkSession), *_TILE).groupBy(*_TILE)
+    return stage(by_tile.applyInArrow(lambda tile: _compare(tile, threshold), counted.schema)).union(counted)
+
+
 def _route(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"])
@@ -127,22 +136,56 @@ def _route(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.Rec
             alike, directions = batch.filter(pc.equal(lengths, length)), forest.directions(length.as_py())
             for start in range(0, len(alike), _ROUTED_AT_ONCE):
                 part = alike.slice(start, _ROUTED_AT_ONCE)
-                matrix, norms = _scaled(part["embedding"])
-                yield part.append_column("leaves", forest.leaves(matrix / norms[:, None], directions))
+                matrix = _scaled(_matrix(part["embedding"]))
+                norms = np.linalg.norm(matrix, axis=1)
+                scaled = pa.ListArray.from_arrays(np.arange(len(part) + 1) * length.as_py(), matrix.ravel())
+                leaves = forest.leaves(matrix / norms[:, None], directions)
+                yield pa.record_batch(
+                    {"node": part["node"], "copies": part["copies"], "scaled": scaled, "norm": norms, "leaves": leaves}
+                )
+
+
+def _cliques(routed: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """The `clique` of each vector near the centre of a crowded leaf: the most crowded of such leaves."""
+    members = routed.withColumn("leaf", F.explode("leaves"))
+    crowded = stage(members.groupBy("leaf").count().where(F.col("count") > block_size))
+    coordinates = members.join(crowded, "leaf").selectExpr("leaf", "count", "norm", "posexplode(scaled) AS (axis, x)")
+    sums = coordinates.groupBy("leaf", "count", "axis").agg(F.expr("sum(x / norm) AS x"))
+    centres = sums.groupBy("leaf", "count").agg(
+        F.expr("sort_array(collect_list(struct(axis, x))).x AS centre"), F.expr("sqrt(sum(x * x)) AS centre_norm")
+    )
+    product = F.aggregate(F.zip_with("scaled", "centre", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+    near = members.join(stage(centres), "leaf").where(product > half_angle_cosine * F.expr("norm * centre_norm"))
+    return near.groupBy("node", "copies").agg(F.max_by("leaf", F.struct("count", "leaf")).alias("clique"))
 
 
 def _in_tiles(routed: DataFrame, block_size: int) -> DataFrame:
-    """Send each vector to its leaves. In a large leaf it joins a `block`, which meets each block in one tile."""
+    """Send each vector to its leaves. In a crowded leaf it joins a `block`, which meets other blocks in tiles.
+
+    The leaf's largest clique has blocks of its own, numbered last, which need not meet each other.
+    """
     members = routed.withColumn("leaf", F.explode("leaves"))
-    sizes = members.groupBy("leaf").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    split = members.join(stage(sizes.where("blocks > 1")), "leaf", "left").fillna(1, ["blocks"])
-    paired = split.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-    return paired.selectExpr(*routed.columns, "leaf", "block", "least(block, other) AS low", "greatest(block, other) AS high")
+    leaves = members.groupBy("leaf", "clique").count().groupBy("leaf").agg(
+        F.expr("sum(count) AS size"), F.expr("max(struct(if(clique IS NULL, 0, count) AS size, clique)) AS main")
+    )
+    crowded = leaves.where(F.col("size") > block_size).selectExpr(
+        "leaf",
+        "main.clique AS main_clique",
+        f"ceil(main.size / {block_size}) AS main_blocks",
+        f"ceil((size - main.size) / {block_size}) AS loose_blocks",
+    )
+    split = members.join(stage(crowded), "leaf", "left").fillna({"main_blocks": 0, "loose_blocks": 1})
+    is_main, main, loose = F.col("clique") == F.col("main_clique"), F.col("main_blocks"), F.col("loose_blocks")
+    block = F.when(is_main, loose + F.pmod(F.xxhash64("node"), main)).otherwise(F.pmod(F.xxhash64("node"), loose))
+    others = F.sequence(F.lit(0), F.when(is_main, loose).otherwise(loose + main) - 1)
+    paired = split.where(loose > 0).select(*members.columns, block.alias("block"), F.explode(others).alias("other"))
+    return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """For each vector with links in this tile: how many rows these lead to, and a `hub` of its component."""
-    matrix, norms = _scaled(tile["embedding"].combine_chunks())
+    matrix, norms = _matrix(tile["scaled"].combine_chunks()), tile["norm"].to_numpy()
     is_linked = np.triu(matrix @ matrix.T / np.outer(norms, norms) >= threshold, 1)
     if tile["low"][0] != tile["high"][0]:
         blocks = tile["block"].to_numpy()
@@ -159,18 +202,21 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _met_before(tile: pa.Table) -> np.ndarray:
-    """Which vectors share a leaf with a lower number. A pair is counted in its lowest leaf, and so only once."""
+    """Which vectors share a clique or a lower leaf. A pair is counted in the first place it meets, and so once."""
     lists = tile["leaves"].combine_chunks()
     leaves, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
     is_lower = leaves < tile["leaf"][0].as_py()
     lower, columns = np.unique(leaves[is_lower], return_inverse=True)
     membership = np.zeros((len(tile), len(lower)), np.float32)
     membership[rows[is_lower], columns] = 1
-    return membership @ membership.T > 0
+    cliques, in_clique = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_valid().to_numpy()
+    return (membership @ membership.T > 0) | (cliques[:, None] == cliques) & np.outer(in_clique, in_clique)
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _scaled(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of one length and their norms, scaled by powers of two so that no square overflows or vanishes."""
-    matrix = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix, np.linalg.norm(matrix, axis=1)
+def _scaled(matrix: np.ndarray) -> np.ndarray:
+    """Each row times a power of two, which rounds nothing and keeps its squares from overflowing or vanishing."""
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
