@@ -48,7 +48,9 @@ class Queue:
         starts = subtotals.withColumn(name, F.sum("subtotal").over(cells) - F.col("subtotal"))
         starts = starts.drop("subtotal").withColumnRenamed("cell", cell)
         so_far = Window.partitionBy(cell).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-        joined = rows.drop(*starts.columns).withColumn(cell, self._cell()).join(starts, cell)
+        # If the join had to cast the key, if only for nullability, the window would shuffle the rows again.
+        key = self._cell().cast(starts.schema[cell].dataType)
+        joined = rows.drop(*starts.columns).withColumn(cell, key).join(starts, cell)
         return joined.withColumn(name, F.col(name) + F.sum(measure).over(so_far) - measure).drop(cell)
 
     def _cell(self) -> Column:
