@@ -72,7 +72,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     winners = _groups(docs, shingle_words, radius).where("key = component_id.key").select(F.col("key").alias(key))
     by_content = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
-    once = docs.withColumn(key, document_key()).withColumn(copy, F.row_number().over(by_content))
+    # With exactly the type of the other side, the window and the join share one shuffle.
+    keyed = docs.withColumn(key, document_key().cast(winners.schema[key].dataType))
+    once = keyed.withColumn(copy, F.row_number().over(by_content))
     return once.where(F.col(copy) == 1).join(winners.distinct(), key, "semi").drop(key, copy)
 
 
