@@ -18,7 +18,8 @@ def for_each_text(function: Callable[..., tuple], fields: str, *more: Column) ->
     arrow_type = to_arrow_type(schema)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
+        results = [function(*(value.as_py() for value in row)) for row in zip(*columns, strict=True)]
+        return pa.array(results, arrow_type)
 
     return F.arrow_udf(over_batch, schema)(whole_text().cast("binary"), *more)
 

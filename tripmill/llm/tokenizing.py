@@ -55,19 +55,25 @@ def load_encoder(definition: str) -> Encoder:
 
     A plain byte-level BPE is run by tiktoken, which gives the same ids in under a third of the time.
     """
+    ranks = _merge_ranks(json.loads(definition))
+    if ranks is None:
+        return _general_encoder(definition)
+    ranked = tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(part: str) -> np.ndarray:
+        if len(part) > _LONGEST_RANKED_TEXT:
+            return _general_encoder(definition)(part)
+        return ranked.encode_to_numpy(part, disallowed_special=())
+
+    return lambda text: np.concatenate([encode(part) for part in _at_word_ends(text)])
+
+
+def _general_encoder(definition: str) -> Encoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    ranks = _merge_ranks(json.loads(definition))
-    ranked = ranks and tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(text: str) -> np.ndarray:
-        if ranked and len(text) <= _LONGEST_RANKED_TEXT:
-            return ranked.encode_to_numpy(text, disallowed_special=())
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-
-    return (lambda text: np.concatenate([encode(part) for part in _at_word_ends(text)])) if ranked else encode
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
 
 def _at_word_ends(text: str) -> Iterator[str]:
