@@ -131,15 +131,13 @@ def _find_links(routed: DataFrame, threshold: float, block_size: int) -> DataFra
 
 def _route(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lengths = pc.list_value_length(batch["embedding"])
-        for length in pc.unique(lengths):
-            alike, directions = batch.filter(pc.equal(lengths, length)), forest.directions(length.as_py())
+        for alike in _by_length(batch, "embedding"):
+            directions = forest.directions(len(alike["embedding"][0]))
             for start in range(0, len(alike), _ROUTED_AT_ONCE):
                 part = alike.slice(start, _ROUTED_AT_ONCE)
                 matrix = _scaled(_matrix(part["embedding"]))
                 norms = np.linalg.norm(matrix, axis=1)
-                scaled = pa.ListArray.from_arrays(np.arange(len(part) + 1) * length.as_py(), matrix.ravel())
-                leaves = forest.leaves(matrix / norms[:, None], directions)
+                scaled, leaves = _lists(matrix), forest.leaves(matrix / norms[:, None], directions)
                 yield pa.record_batch(
                     {"node": part["node"], "copies": part["copies"], "scaled": scaled, "norm": norms, "leaves": leaves}
                 )
@@ -149,8 +147,10 @@ def _cliques(routed: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """The `clique` of each vector near the centre of a crowded leaf: the most crowded of such leaves."""
     members = routed.withColumn("leaf", F.explode("leaves"))
     crowded = stage(members.groupBy("leaf").count().where(F.col("count") > block_size))
-    coordinates = members.join(crowded, "leaf").selectExpr("leaf", "count", "norm", "posexplode(scaled) AS (axis, x)")
-    sums = coordinates.groupBy("leaf", "count", "axis").agg(F.expr("sum(x / norm) AS x"))
+    crowd = members.join(crowded, "leaf").select("leaf", "count", "scaled", "norm")
+    subtotals = crowd.mapInArrow(_sum_per_leaf, "leaf long, count long, total array<double>")
+    coordinates = subtotals.selectExpr("leaf", "count", "posexplode(total) AS (axis, x)")
+    sums = coordinates.groupBy("leaf", "count", "axis").agg(F.sum("x").alias("x"))
     centres = sums.groupBy("leaf", "count").agg(
         F.expr("sort_array(collect_list(struct(axis, x))).x AS centre"), F.expr("sqrt(sum(x * x)) AS centre_norm")
     )
@@ -160,6 +160,16 @@ def _cliques(routed: DataFrame, threshold: float, block_size: int) -> DataFrame:
     return near.groupBy("node", "copies").agg(F.max_by("leaf", F.struct("count", "leaf")).alias("clique"))
 
 
+def _sum_per_leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each batch's unit vectors in each leaf."""
+    for batch in batches:
+        for alike in _by_length(batch, "scaled"):
+            in_order = alike.sort_by("leaf")
+            _, firsts = np.unique(in_order["leaf"].to_numpy(), return_index=True)
+            totals = np.add.reduceat(_matrix(in_order["scaled"]) / in_order["norm"].to_numpy()[:, None], firsts)
+            yield in_order.select(["leaf", "count"]).take(firsts).append_column("total", _lists(totals))
+
+
 def _in_tiles(routed: DataFrame, block_size: int) -> DataFrame:
     """Send each vector to its leaves. In a crowded leaf it joins a `block`, which meets other blocks in tiles.
 
@@ -213,6 +223,15 @@ def _met_before(tile: pa.Table) -> np.ndarray:
     return (membership @ membership.T > 0) | (cliques[:, None] == cliques) & np.outer(in_clique, in_clique)
 
 
+def _by_length(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    lengths = pc.list_value_length(batch[column])
+    return (batch.filter(pc.equal(lengths, length)) for length in pc.unique(lengths))
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
