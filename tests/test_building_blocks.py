@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +110,14 @@ def test_a_working_copy_outlives_all_that_executors_hold(spark, keep):
     assert_same_rows(kept.select("drawn"), before)
 
 
+def test_a_loop_keeps_only_the_table_of_its_latest_pass(spark):
+    relay, numbers = workspace.Relay(spark), spark.range(1)
+    for _ in range(3):
+        numbers = relay.stage(numbers.selectExpr("id + 1 AS id"))
+    assert rows_of(numbers) == [(3,)]
+    assert len(list(Path(urlparse(numbers.inputFiles()[0]).path).parents[1].iterdir())) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):

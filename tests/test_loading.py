@@ -142,3 +142,12 @@ def test_corrections_spread_over_the_year_rewrite_no_other_row_until_upkeep(spar
     assert len(current) == 241 - 19
     upkeep.consolidate(tables)
     assert_same_rows(tables.read(trips_table(tables)), current)
+
+
+def test_only_the_stored_rows_that_an_increment_is_about_reach_a_shuffle(spark, target, capsys):
+    tables = write_store(frame(spark, [trip(number) for number in range(2000)]), target)
+    concerned = loading.stored_among(tables, feed_frame(spark, [message(number) for number in (5, 1500, 9000)]))
+    concerned.explain()
+    above_the_store, scan, _ = capsys.readouterr().out.partition("FileScan")
+    assert scan and "Exchange" not in above_the_store
+    assert_same_rows(concerned.select("trip_id"), [("t5",), ("t1500",)])

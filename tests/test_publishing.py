@@ -167,3 +167,10 @@ def test_a_refresh_from_a_grown_backlog_adds_only_what_is_new(spark, tmp_path):
     for grown_to in (3, 4):
         publishing.refresh_from_backlog(feed_frame(spark, backlog[:grown_to]), state, results, increments=2)
     assert rows_of(read_result(spark, results, "daily")) == [("2024-07-01", 4)]
+
+
+def test_a_result_too_large_for_one_file_is_refused(trips, target, monkeypatch):
+    monkeypatch.setattr("tripmill.sources.results.MAX_RESULT_BYTES", 50)
+    with pytest.raises(ValueError, match="too many for one file"):
+        write_result(zone_counts(trips), target, "top_zones")
+    assert not any(Path(target).iterdir())

@@ -41,7 +41,9 @@ def test_cities_by_trips_with_ties_to_the_even_digit(trips):
     assert rows_of(ranked) == [("Paris", 10.12, 4, 1), ("Lyon", 40.0, 2, 2), ("Bordeaux", 0.5, 1, 3)]
 
 
-@pytest.mark.parametrize(("limit", "zones"), [(0, []), (1, ["Zone A"]), (99, ["Zone A", "Zone B", "Zone C"])])
+@pytest.mark.parametrize(
+    ("limit", "zones"), [(0, []), (1, ["Zone A"]), *((limit, ["Zone A", "Zone B", "Zone C"]) for limit in (99, 10**9))]
+)
 def test_top_zones_are_cut_at_the_limit_even_within_a_tie(trips, limit, zones):
     assert [row[0] for row in rows_of(aggregates.top_zones(aggregates.zone_counts(trips), limit))] == zones
 

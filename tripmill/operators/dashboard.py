@@ -74,8 +74,8 @@ def last_days(daily: DataFrame, count: int = CHART_DAYS) -> DataFrame:
 
 def zone_shares(counts: DataFrame, limit: int = DEFAULT_TOP_ZONES) -> DataFrame:
     """The busiest zones of `zone_counts`, each with its `share` of the trips of the zones shown."""
-    shown = F.sum("trip_count").over(Window.partitionBy())
-    return top_zones(counts, limit).withColumn("share", F.col("trip_count") / shown)
+    shown = top_zones(pin(counts), limit)
+    return shown.withColumn("share", F.col("trip_count") / shown.agg(F.sum("trip_count")).scalar())
 
 
 def dashboard_summary(trips: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tripmill.workspace import in_one_partition, pin, shuffle_tasks
 Order = Sequence[str | Column]
 
 _TOP_FAN_IN = 256
+_TOP_IN_ONE_TASK = 10_000
 
 
 def in_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -63,7 +64,9 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, measu
 
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first `count` rows in `order`, with their `position`. Each task passes on only its own first."""
+    """The first `count` rows in `order`, with their `position`. A few are found without a full sort."""
+    if count > _TOP_IN_ONE_TASK:
+        return with_position(rows, order).where(F.col("position") <= count).orderBy("position")
     return rows.orderBy(*order).limit(count).withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 

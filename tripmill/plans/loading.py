@@ -131,10 +131,10 @@ def _append_checked(tables: TableSet, messages: DataFrame, expected: int) -> Non
 def _unknown_trips(tables: TableSet, messages: DataFrame) -> DataFrame:
     """The first message about each trip that the store lacks."""
     first = pin(earliest_messages(messages))
-    return first.join(_stored_among(tables, first).select("trip_id").distinct(), "trip_id", "anti")
+    return first.join(stored_among(tables, first).select("trip_id").distinct(), "trip_id", "anti")
 
 
-def _stored_among(tables: TableSet, messages: DataFrame) -> DataFrame:
+def stored_among(tables: TableSet, messages: DataFrame) -> DataFrame:
     """The stored rows of the trips that pinned messages are about, and a few others."""
     return current_rows(tables, trips_table(tables), among=lambda rows: prefilter(rows, messages, "trip_id"))
 
@@ -191,7 +191,7 @@ def _keep_latest_copies(tables: TableSet, trips: DataFrame) -> None:
 
 def _supersede_outdated_trips(tables: TableSet, latest: DataFrame) -> None:
     table = trips_table(tables)
-    concerned = _stored_among(tables, latest)
+    concerned = stored_among(tables, latest)
     stored = concerned.select("trip_id", message_order().alias("version"), F.struct("*").alias("old"))
     is_newer = F.col("version").isNull() | (message_order() > F.col("version"))
     changes = pin(latest.join(stored, "trip_id", "left").where(is_newer))

@@ -9,6 +9,9 @@ from tripmill.operators.aggregates import RESULTS
 from tripmill.schemas import LONG, schema_of
 from tripmill.sources.files import Folder
 
+# A published result is one file, and an array is read back by one task.
+MAX_RESULT_BYTES = 256 << 20
+
 _STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 
 
@@ -16,7 +19,8 @@ def write_result(rows: DataFrame, results_dir: str, name: str, as_array: bool =
     """Publish a standard result as `NAME.json`, in its order, as one JSON array or as JSON Lines.
 
     Spark sorts and formats the rows; its part files are then joined byte for byte and renamed into place,
-    so a reader sees the earlier file or the new one and never half of either.
+    so a reader sees the earlier file or the new one and never half of either. A result beyond `MAX_RESULT_BYTES`
+    is refused, and the earlier file stays.
     """
     result = RESULTS[name]
     record = F.to_json(F.struct(*result.schema.names), {"ignoreNullFields": "false"})
@@ -26,6 +30,8 @@ def write_result(rows: DataFrame, results_dir: str, name: str, as_array: bool =
         result.ordered(rows).select(F.concat(F.lit(separator), record)).write.text(
             folder.locate(draft), compression="none"
         )
+        if (size := folder.size(draft)) > MAX_RESULT_BYTES:
+            raise ValueError(f"'{name}' takes {size} bytes, too many for one file; save it as a table instead")
         parts = (f"{draft}/{part}" for part in folder.names(draft))
         with folder.publishing(f"{name}.json") as output:
             output.write(opening.encode())
