@@ -192,7 +192,7 @@ def _keep_latest_copies(tables: TableSet, trips: DataFrame) -> None:
 def _supersede_outdated_trips(tables: TableSet, latest: DataFrame) -> None:
     table = trips_table(tables)
     concerned = stored_among(tables, latest)
-    stored = concerned.select("trip_id", message_order().alias("version"), F.struct("*").alias("old"))
+    stored = concerned.select("trip_id", message_order().alias("version"), F.struct(*table.keys).alias("old"))
     is_newer = F.col("version").isNull() | (message_order() > F.col("version"))
     changes = pin(latest.join(stored, "trip_id", "left").where(is_newer))
     run_together(

@@ -1,7 +1,8 @@
 """Tables whose rows get superseded here and there, without a rewrite of the parts that they lie in.
 
-A job appends the new rows to the table, and the rows that they supersede to a second table. Readers take
-the one less the other, until upkeep rewrites the parts concerned. The table's `keys` identify a row.
+A job appends the new rows to the table, and the keys of the rows that they supersede to a second table. Readers
+take the one less the other, until upkeep rewrites the parts concerned. The table's `keys` must identify a row
+and include the columns that decide its part.
 """
 
 from collections.abc import Callable, Collection
@@ -9,14 +10,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmill.sources.tableset import Table, TableSet
 
 
 def superseded(table: Table) -> Table:
-    """The table that holds the rows of `table` that no longer count."""
-    layout = table.layout and replace(table.layout, in_ranges=False, buckets=None)
-    return Table(f"superseded_{table.name}", table.schema, table.keys, layout)
+    """The table that holds the keys of the rows of `table` that no longer count."""
+    layout = table.layout and replace(table.layout, order=(), in_ranges=False, buckets=None)
+    return Table(f"superseded_{table.name}", StructType([table.schema[key] for key in table.keys]), layout=layout)
 
 
 def current_rows(
@@ -26,7 +28,7 @@ def current_rows(
     buckets: Collection[int] | None = None,
     among: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """The rows that have not been superseded. `among` narrows both tables down before they are joined."""
+    """The rows that have not been superseded. `among` narrows both tables down, by keys, before the join."""
     rows = among(tables.read(table, parts, buckets))
     if not tables.holds(superseded(table)):
         return rows

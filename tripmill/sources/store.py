@@ -56,7 +56,7 @@ def trips_table(tables: TableSet) -> Table:
 
 
 def _trips_in(layout: Layout) -> Table:
-    return Table("trips", STORED_TRIP, ("trip_id", "_id", "message_id"), layout)
+    return Table("trips", STORED_TRIP, ("trip_id", "_id", "message_id", "city", "date"), layout)
 
 
 def stored_trips(tables: TableSet) -> DataFrame:

@@ -31,7 +31,7 @@ SESSIONS = Table(
     "rider_sessions",
     schema_of(user_id=TEXT, first_departure=WALL_CLOCK, last_departure=WALL_CLOCK, trip_count=LONG),
     # A session that changes gains trips, so no later session has the keys of an earlier one.
-    keys=("user_id", "first_departure", "trip_count"),
+    keys=("user_id", "first_departure", "last_departure", "trip_count"),
     layout=Layout("period", _session_part, ("user_id",), in_ranges=True),
 )
 
