@@ -29,11 +29,13 @@ def test_odd_rows_are_all_placed_and_written(spark, as_if_large, target):
     assert_same_rows(spark.read.parquet(target).select("doc_id", "text"), docs.select("doc_id", "text"))
 
 
-def test_a_group_with_a_third_of_all_rows_is_split_to_keep_sizes_even(spark):
-    rows = [doc(number, prose(number if number % 3 else 0, 20)) for number in range(1200)]
-    manifest = document_manifest(docs_frame(spark, rows))
-    loads = checked_loads(assign_shards(manifest, copy_links(manifest), 8).collect(), 8)
+def test_a_group_with_a_third_of_all_rows_is_split_to_keep_sizes_even_and_no_other_is(spark):
+    seeds = [0 if number % 3 == 0 else 1 + number // 9 if number < 700 else number for number in range(3000)]
+    manifest = document_manifest(docs_frame(spark, [doc(key, prose(seed, 20)) for key, seed in enumerate(seeds)]))
+    rows = assign_shards(manifest, copy_links(manifest), 8).collect()
+    loads = checked_loads(rows, 8)
     assert min(loads) > 0.97 * max(loads)
+    assert len({(seeds[row.doc_id], row.shard) for row in rows if seeds[row.doc_id]}) == len(set(seeds)) - 1
 
 
 def test_propagation_cuts_far_fewer_links_than_chance_although_every_document_is_linked(spark):

@@ -24,12 +24,10 @@ class Queue:
     order: Columns
 
     @classmethod
-    def by_lot(
-        cls, spark: SparkSession, lot: Column, group: Sequence[str] = (), first: Columns = (), ties: Columns = ()
-    ) -> "Queue":
+    def by_lot(cls, spark: SparkSession, lot: Column, group: Sequence[str] = (), first: Columns = ()) -> "Queue":
         """In order of `first`, then of the 64-bit hash `lot`, whose leading bits give cells of even size."""
         leading_bits = shuffle_tasks(spark).bit_length() + 1
-        return cls(group, [*first, F.shiftright(lot, 64 - leading_bits)], [lot, *ties])
+        return cls(group, [*first, F.shiftright(lot, 64 - leading_bits)], [lot])
 
     def subtotals(self, rows: DataFrame, measure: Column) -> DataFrame:
         """The `subtotal` of each `cell`, a struct that begins with the columns of the group."""

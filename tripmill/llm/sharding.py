@@ -86,7 +86,8 @@ def _propagate(manifest: DataFrame, links: DataFrame, shards: int, capacity: flo
     sizes = manifest.groupBy("doc_id").agg(F.sum("size").alias("size"))
     start = F.pmod(F.hash("doc_id"), F.lit(shards))
     node_relay, wish_relay, move_relay = Relay(spark), Relay(spark), Relay(spark)
-    nodes = node_relay.stage(sizes.join(edges.select("doc_id").distinct(), "doc_id").withColumn("shard", start))
+    degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
+    nodes = node_relay.stage(sizes.join(degrees, "doc_id").withColumn("shard", start))
 
     idle_passes = 0
     for number in range(max_passes):
@@ -97,7 +98,7 @@ def _propagate(manifest: DataFrame, links: DataFrame, shards: int, capacity: flo
             break
         if not idle_passes:
             moved = nodes.join(moves.select("doc_id", "target"), "doc_id", "left")
-            nodes = node_relay.stage(moved.select("doc_id", "size", F.coalesce("target", "shard").alias("shard")))
+            nodes = node_relay.stage(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
 
     # The random start, or a swap of unequal documents, can overfill a shard. Its last documents are set free.
     lined_up = _queue(nodes, "shard").with_sum_ahead(nodes, "ahead", F.col("size"))
@@ -107,14 +108,18 @@ def _propagate(manifest: DataFrame, links: DataFrame, shards: int, capacity: flo
 def _wishes(nodes: DataFrame, edges: DataFrame, follow_lower: bool) -> DataFrame:
     """The documents that would cut fewer links in a `target` shard, with their `gain` in links.
 
+    `crowd` is the least degree among their neighbours there.
+
     Neighbours that moved at once would trade places for ever. So a pass lets documents follow only neighbours
     with a lower id, and the next only those with a higher one.
     """
-    around = edges.join(nodes.selectExpr("doc_id AS neighbour", "shard AS target"), "neighbour")
+    around = edges.join(nodes.selectExpr("doc_id AS neighbour", "shard AS target", "degree"), "neighbour")
     leads = (F.col("neighbour") < F.col("doc_id")) == follow_lower
-    votes = around.groupBy("doc_id", "target").agg(F.count("*").alias("votes"), F.bool_or(leads).alias("leads"))
+    votes = around.groupBy("doc_id", "target").agg(
+        F.count("*").alias("votes"), F.bool_or(leads).alias("leads"), F.min("degree").alias("crowd")
+    )
     is_home = F.col("target") == F.col("shard")
-    choice = F.struct("votes", F.hash("doc_id", "target").alias("lot"), "target")
+    choice = F.struct("votes", F.hash("doc_id", "target").alias("lot"), "target", "crowd")
     weighed = (
         votes.join(nodes, "doc_id")
         .groupBy("doc_id", "size", "shard")
@@ -123,7 +128,7 @@ def _wishes(nodes: DataFrame, edges: DataFrame, follow_lower: bool) -> DataFrame
             F.sum(F.when(is_home, F.col("votes")).otherwise(0)).alias("at_home"),
         )
     )
-    gains = weighed.selectExpr("doc_id", "size", "shard", "best.target", "best.votes - at_home AS gain")
+    gains = weighed.selectExpr("doc_id", "size", "shard", "best.target", "best.crowd", "best.votes - at_home AS gain")
     return gains.where("gain > 0")
 
 
@@ -131,6 +136,7 @@ def _granted(wishes: DataFrame, nodes: DataFrame, capacity: float) -> DataFrame:
     """The wishes that fit the quota of their pair of shards, greatest gain first.
 
     Two shards may always swap equal amounts. What is asked beyond that shares the free room of the target.
+    Among equal gains the small crowds go first, so that a group too large for a shard does not split others.
     """
     both_ways = wishes.selectExpr("stack(2, shard, target, size, 0L, target, shard, 0L, size)")
     flows = both_ways.toDF("shard", "target", "asked", "offered").groupBy("shard", "target")
@@ -143,7 +149,8 @@ def _granted(wishes: DataFrame, nodes: DataFrame, capacity: float) -> DataFrame:
         .join(loads, "target")
         .select("shard", "target", (F.col("asked") - refused * F.col("excess")).alias("quota"))
     )
-    queue = Queue.by_lot(wishes.sparkSession, F.xxhash64("doc_id"), ["shard", "target"], first=[-F.col("gain")])
+    priority = [-F.col("gain"), F.floor(F.log2("crowd"))]
+    queue = Queue.by_lot(wishes.sparkSession, F.xxhash64("doc_id"), ["shard", "target"], first=priority)
     cells = queue.subtotals(wishes, F.col("size")).join(quotas, F.expr("cell.shard = shard AND cell.target = target"))
     lined_up = queue.with_sum_ahead(wishes, "ahead", F.col("size"), cells.drop("shard", "target"))
     return lined_up.where("ahead + size <= quota")
