@@ -17,6 +17,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -40,9 +41,10 @@ _PAGE_PRIME = 1_000_003
 _PRIOR_COUNT = np.float32(0.3)
 _GATED_ORDERS, _GATES = 3, 4**3
 _KNOTS = 17
-_GRAMS_AT_ONCE = 2048
+_GRAMS_AT_ONCE = 8192
+_GRAMS_PER_STEP = 2048
 _GRAMS_PER_LEARNER = 65_536
-_TEXTS_AT_ONCE = 16
+_TEXTS_AT_ONCE = 32
 
 # For each byte and each of its bits: the bit, the bits before it under a leading 1, and the same within a nibble.
 _BYTES, _PLACES = np.ogrid[:256, :8]
@@ -61,13 +63,13 @@ class ContextMixer(NamedTuple):
 
     def code_lengths(self, texts: Sequence[bytes], rate: float = ADAPTATION_RATE) -> np.ndarray:
         """The bits that each text takes, its end included. The texts do not affect each other."""
-        encoded = pa.array(np.concatenate([grams_of(text) for text in texts])).dictionary_encode()
-        grams, sizes = encoded.dictionary.to_numpy(), np.array([len(text) + 1 for text in texts])
+        grams, rows = _distinct_by_ending(np.concatenate([grams_of(text) for text in texts]))
         # One more row, of zeros, stands for the places beyond a text's end.
-        inputs = np.zeros((len(grams) + 1, 8, len(ORDERS) + 1), np.float32)
+        inputs = np.zeros((len(grams) + 1, len(ORDERS) + 1, 8), np.float32)
         for chunk in _chunks(len(grams), _GRAMS_AT_ONCE):
-            inputs[chunk] = self.final_inputs(grams[chunk])
-        rows, starts, bits = encoded.indices.to_numpy(), np.cumsum(sizes) - sizes, np.zeros(len(texts))
+            inputs[chunk] = self.final_inputs(grams[chunk]).swapaxes(1, 2)
+        sizes = np.array([len(text) + 1 for text in texts])
+        starts, bits = np.cumsum(sizes) - sizes, np.zeros(len(texts))
         longest_first = np.argsort(-sizes)
         for chunk in _chunks(len(texts), _TEXTS_AT_ONCE):
             chosen = longest_first[chunk]
@@ -78,8 +80,8 @@ class ContextMixer(NamedTuple):
         """The refined log odds and each order's dissent from them, signed so that positive means right."""
         odds, gates = _predictions(grams, self.counts.value)
         mixed = _mixed(odds, gates, self.weights)
-        refined = mixed + self.corrections[_map_cells(grams, mixed)]
-        return np.moveaxis(np.concatenate([refined[None], odds - refined]) * _SIGN[grams & 255], 0, -1)
+        refined = mixed + self.corrections.take(_map_cells(grams, mixed))
+        return np.moveaxis(np.concatenate([refined[None], odds - refined]) * _SIGN.take(grams & 255, axis=0), 0, -1)
 
 
 def grams_of(text: bytes) -> np.ndarray:
@@ -88,6 +90,14 @@ def grams_of(text: bytes) -> np.ndarray:
     return windows & ((1 << 8 * (max(ORDERS) + 1)) - 1)
 
 
+def _distinct_by_ending(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams, with those that end alike side by side, and the place of each given gram among them."""
+    codes, distinct = pd.factorize(grams, size_hint=len(grams) // 4)
+    order, places = np.argsort(distinct.byteswap()), np.empty(len(distinct), np.int32)
+    places[order] = np.arange(len(distinct))
+    return distinct[order], places.take(codes)
+
+
 def fit_context_mixer(grams: DataFrame, table_bytes: int = TABLE_BYTES) -> ContextMixer:
     """Fit the model to a staged table of each distinct `gram` and its `count`.
 
@@ -137,7 +147,7 @@ def _slots(contexts: np.ndarray, followers: np.ndarray, page_starts: np.ndarray
     """The slots for the eight bits of a byte. Those of one nibble lie together, which spares cache misses."""
     nibbles = np.stack([contexts << 5, contexts << 5 | 16 | followers >> 4], axis=-1)
     starts = (scramble(nibbles.view(np.uint64)) >> (64 - _PAGE_BITS)).view(np.int64) + page_starts
-    return starts.repeat(4, axis=-1) + _NIBBLE_PREFIX[followers]
+    return starts.repeat(4, axis=-1) + _NIBBLE_PREFIX.take(followers, axis=0)
 
 
 def _predictions(grams: np.ndarray, table: np.ndarray, unseen: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -145,18 +155,30 @@ def _predictions(grams: np.ndarray, table: np.ndarray, unseen: bool = False) ->
 
     With `unseen`, one occurrence of the gram is taken off the counts, as if it came from a new text.
     """
-    followers, marks = grams & 255, 1 << 8 * np.array(ORDERS)[:, None]
-    contexts = (grams >> 8) & (marks - 1) | marks
-    slots = _slots(contexts, followers, (contexts % _PAGE_PRIME % len(table) * _PAGE_SLOTS)[..., None])
+    odds, gates = np.empty((len(ORDERS), len(grams), 8), np.float32), np.zeros((len(grams), 8), np.uint8)
+    for index, order in enumerate(ORDERS):
+        # Neighbours that end alike share one prediction.
+        endings = grams & (1 << 8 * (order + 1)) - 1
+        is_new = np.append(True, endings[1:] != endings[:-1])
+        runs = is_new.cumsum() - 1
+        zeros, ones = _counts_of(endings[is_new], order, table, unseen)
+        odds[index] = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)).take(runs, axis=0)
+        if order in ORDERS[-_GATED_ORDERS:]:
+            seen = zeros + ones
+            gates = 4 * gates + ((seen > 0).view(np.uint8) + (seen > 3) + (seen > 31)).take(runs, axis=0)
+    return odds, gates.astype(np.intp)
+
+
+def _counts_of(endings: np.ndarray, order: int, table: np.ndarray, unseen: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The zeros and the ones that the table has counted at each bit of a byte after a context of this order."""
+    followers, contexts = endings & 255, endings >> 8 | 1 << 8 * order
+    slots = _slots(contexts, followers, (contexts % _PAGE_PRIME % len(table) * _PAGE_SLOTS)[:, None])
     pairs = table.view(np.uint32).take(slots)[..., None].view(np.uint16)
     zeros, ones = pairs[..., 0].astype(np.float32), pairs[..., 1].astype(np.float32)
-    if unseen:
-        is_one = _BIT[followers] == 1
-        zeros, ones = np.maximum(zeros - ~is_one, 0), np.maximum(ones - is_one, 0)
-    gates = np.zeros((len(grams), 8), np.uint8)
-    for seen in zeros[-_GATED_ORDERS:] + ones[-_GATED_ORDERS:]:
-        gates = 4 * gates + (seen > 0) + (seen > 3) + (seen > 31)
-    return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), gates.astype(np.intp)
+    if not unseen:
+        return zeros, ones
+    is_one = _BIT[followers] == 1
+    return np.maximum(zeros - ~is_one, 0), np.maximum(ones - is_one, 0)
 
 
 def _mixed(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -165,7 +187,7 @@ def _mixed(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> np.ndarr
 
 def _map_cells(grams: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     knots = np.clip(mixed + _KNOTS / 2, 0, _KNOTS - 1).astype(np.intp)
-    return _PREFIX[grams & 255] * _KNOTS + knots
+    return _PREFIX.take(grams & 255, axis=0) * _KNOTS + knots
 
 
 def _untrained_mixer() -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +200,7 @@ def _learn_weights(grams: np.ndarray, counts: np.ndarray, table: np.ndarray) ->
     """Online Newton steps over a share of the grams. Returns the curvature met, and that times the shift made."""
     start, prior = _untrained_mixer()
     weights, curvature = start.copy(), prior.copy()
-    for chunk in _chunks(len(grams), _GRAMS_AT_ONCE):
+    for chunk in _chunks(len(grams), _GRAMS_PER_STEP):
         odds, gates = _predictions(grams[chunk], table, unseen=True)
         errors = (_BIT[grams[chunk] & 255] - sigmoid(_mixed(odds, gates, weights))) * counts[chunk, None]
         for gate in np.unique(gates):
@@ -219,19 +241,23 @@ def _read_adaptively(
     inputs: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, rate: float
 ) -> np.ndarray:
     """The bits of a few texts, longest first, which are read side by side, each with a last mixer of its own."""
-    weights, nats = np.zeros((len(sizes), inputs.shape[-1], 1), np.float32), np.zeros(len(sizes))
-    weights[:, 0] = 1
+    width, eights = inputs.shape[1], inputs.reshape(-1, 8)
+    weights, bits = np.zeros((len(sizes), 1, width), np.float32), np.zeros(len(sizes))
+    weights[..., 0] = 1
     for done in range(0, sizes[0], STRIDE):
         reading, places = np.count_nonzero(sizes > done), done + np.arange(STRIDE)
-        is_text = places < sizes[:reading, None]
-        chosen = np.where(is_text, rows.take(starts[:reading, None] + places, mode="clip"), len(inputs) - 1)
-        stretch = inputs.take(chosen, axis=0).reshape(reading, 8 * STRIDE, -1)
-        against = np.exp(np.clip(-(stretch @ weights[:reading])[..., 0], -30, 30))
-        against *= is_text.repeat(8, axis=1)
+        is_beyond = places >= sizes[:reading, None]
+        chosen = np.where(is_beyond, len(inputs) - 1, rows.take(starts[:reading, None] + places, mode="clip"))
+        # Each input is gathered into one long row, for which matrix products are fastest.
+        stretch = eights.take(width * chosen[:, None] + np.arange(width)[:, None], axis=0).reshape(reading, width, -1)
+        against = -weights[:reading] @ stretch
+        np.exp(against.clip(-30, 30, out=against), out=against)
+        against.reshape(reading, STRIDE, 8)[is_beyond] = 0
         inverse_chances = 1 + against
-        nats[:reading] += np.log(inverse_chances).sum(axis=1)
-        weights[:reading, :, 0] += rate * ((against / inverse_chances)[:, None] @ stretch)[:, 0]
-    return nats / math.log(2)
+        # Sixteen of these factors cannot overflow a double, so they share one logarithm.
+        bits[:reading] += np.log2(inverse_chances.reshape(reading, 16, -1).prod(axis=1, dtype=float)).sum(axis=1)
+        weights[:reading, 0] += rate * np.vecdot(stretch, against / inverse_chances)
+    return bits
 
 
 def _chunks(count: int, size: int) -> Iterator[slice]:

@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tripmill.llm.columns import whole_text
 from tripmill.llm.context_mixing import TABLE_BYTES, ContextMixer, fit_context_mixer, grams_of
+from tripmill.llm.tasks import in_blocks
 from tripmill.workspace import stage
 
 SMOOTHING = 0.5
@@ -26,8 +27,14 @@ BROADCAST_TOKENS = 1_000_000
 
 # The text that a task works on at once. Scoring needs about fifty times that in memory, and counting half as much.
 _COUNTED_BYTES, _SCORED_BYTES = 4 << 20, 2 << 20
+# A task hands its counts on, and starts afresh, once it holds this many keys.
+_COUNTED_KEYS = 1_500_000
+_ROWS_PER_BATCH = 65_536
 _SCORED = "doc_id long, n_tokens long, n_known long, gain double, others array<long>, n_bytes long, bits double"
 
+# Keys in ascending order, and how often each occurs.
+Counts = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class CorpusModel:
@@ -109,31 +116,48 @@ class _Block:
         self.codes, self.bounds = encoded.indices.to_numpy(), tokens.offsets.to_numpy()
         self.texts = pc.binary_join(tokens, " ").cast(pa.binary()).to_pylist()
 
+    def counts(self) -> tuple[Counts, Counts]:
+        """How often each token occurs, and each gram."""
+        order = np.argsort(self.hashes)
+        grams = np.concatenate([grams_of(text) for text in self.texts])
+        return (self.hashes[order], np.bincount(self.codes)[order]), np.unique(grams, return_counts=True)
+
     def per_text(self, per_distinct_token: np.ndarray) -> np.ndarray:
         """The sum of a figure over the tokens of each text."""
         return np.add.reduceat(per_distinct_token[self.codes], self.bounds[:-1])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[_Block]:
-    for batch in batches:
-        numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // block_bytes
-        _, starts, sizes = np.unique(numbers, return_index=True, return_counts=True)
-        yield from (_Block(batch.slice(start, size)) for start, size in zip(starts, sizes, strict=True))
+    return map(_Block, in_blocks(batches, block_bytes))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, _COUNTED_BYTES):
-        tokens = block.hashes, np.bincount(block.codes)
-        grams = np.unique(np.concatenate([grams_of(text) for text in block.texts]), return_counts=True)
+    """Counts of tokens and of grams, summed over as many blocks as a bounded number of keys allows."""
+    blocks = _blocks(batches, _COUNTED_BYTES)
+    for first in blocks:
+        tokens, grams = first.counts()
+        while len(tokens[0]) + len(grams[0]) < _COUNTED_KEYS and (block := next(blocks, None)):
+            tokens, grams = map(_merged, (tokens, grams), block.counts())
         for is_token, (keys, counts) in ((True, tokens), (False, grams)):
-            yield pa.record_batch({"is_token": np.full(len(keys), is_token), "key": keys, "count": counts})
+            counted = pa.table({"is_token": np.full(len(keys), is_token), "key": keys, "count": counts})
+            yield from counted.to_batches(_ROWS_PER_BATCH)
+
+
+def _merged(*sides: Counts) -> Counts:
+    keys, counts = map(np.concatenate, zip(*sides, strict=True))
+    # A stable sort merges sorted runs in linear time.
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    is_last = np.append(keys[1:] != keys[:-1], True)
+    return keys[is_last], np.diff(counts[order].cumsum()[is_last], prepend=0)
 
 
 def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, mixer: ContextMixer) -> Iterator[pa.RecordBatch]:
     """Score what a task can by itself. `gain` is the log10 by which the common tokens beat unknown ones."""
     for block in _blocks(batches, _SCORED_BYTES):
         hashes, counts = common.value
-        places = np.searchsorted(hashes, block.hashes)
+        order, places = np.argsort(block.hashes), np.empty_like(block.hashes)
+        places[order] = hashes.searchsorted(block.hashes[order])
         seen = np.where(hashes[places] == block.hashes, counts[places], 0)
         others = np.flatnonzero((seen == 0)[block.codes])
         other_hashes = block.hashes[block.codes[others]]

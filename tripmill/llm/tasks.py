@@ -1,9 +1,10 @@
 """Handing texts to Python inside Spark's tasks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -24,6 +25,28 @@ def for_each_text(function: Callable[..., tuple], fields: str, *more: Column) ->
     return F.arrow_udf(over_batch, schema)(whole_text().cast("binary"), *more)
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows whose `text`, but for the first one's, takes less than `block_bytes`."""
+    for batch in batches:
+        numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // block_bytes
+        _, starts, sizes = np.unique(numbers, return_index=True, return_counts=True)
+        yield from (batch.slice(start, size) for start, size in zip(starts, sizes, strict=True))
+
+
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts that are not null, end to end and uncopied, and the bounds of the texts among them."""
+    large = texts.cast(pa.large_binary())
+    _, offsets, data = large.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(large) + 1, 8 * large.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_bytes(numbers: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of the numbers from each bound to the next, uncopied."""
+    buffers = [None, pa.py_buffer(bounds * np.int64(numbers.itemsize)), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit integers: the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
