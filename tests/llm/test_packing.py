@@ -5,6 +5,7 @@ from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,9 +25,14 @@ def plain_encoder(path: str):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def block_encoder(path: str):
+    encode = load_encoder(Path(path).read_text(encoding="utf-8"))
+    return lambda *texts: encode(pa.array(["left out", *texts], pa.binary()).slice(1)).to_pylist()
+
+
 @pytest.fixture(scope="module")
 def encoders():
-    return load_encoder(Path(default_tokenizer()).read_text(encoding="utf-8")), plain_encoder(default_tokenizer())
+    return block_encoder(default_tokenizer()), plain_encoder(default_tokenizer())
 
 
 def expected_pieces(rows: list[dict], encode, capacity: int) -> list[tuple]:
@@ -39,16 +45,27 @@ def expected_pieces(rows: list[dict], encode, capacity: int) -> list[tuple]:
 
 
 @settings(deadline=None, max_examples=300, derandomize=True)
-@given(st.text() | st.text(" \n\t\u00a0's1a!é"))
-def test_ids_are_those_of_the_tokenizers_library(encoders, text):
-    assert encoders[0](text).tolist() == encoders[1](text)
+@given(st.lists(st.text() | st.text(" \n\t\0\u00a0's1al!é"), min_size=1))
+def test_ids_are_those_of_the_tokenizers_library(encoders, texts):
+    assert encoders[0](*texts) == [encoders[1](text) for text in texts]
+
+
+def test_no_run_of_white_space_is_cut(encoders):
+    texts = [f"a{gap}{gap} {gap}\n{gap}  b{gap}\n" for gap in map(chr, range(0x3100))]
+    assert encoders[0](*texts) == [encoders[1](text) for text in texts]
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(encoders):
+    # Corrupted text, made up for this test.
+    text = b"caf\xc3 au \xff\xfe\nlait\xe2\x80"
+    assert encoders[0](text) == [encoders[1](text.decode(errors="replace"))]
 
 
 def test_ids_of_very_long_texts_and_of_another_kind_of_tokenizer(encoders):
-    for text in (prose(0, 60_000).replace(" t", " \n t"), " " * 1_100_000 + "a"):
-        assert encoders[0](text).tolist() == encoders[1](text)
+    for text in (prose(0, 60_000).replace(" t", " \n t"), "b c" + " " * 1_100_000 + "a d"):
+        assert encoders[0](text) == [encoders[1](text)]
     other = Path(default_tokenizer()).with_name("word_bpe_49k.json")
-    assert load_encoder(other.read_text(encoding="utf-8"))("Some Text").tolist() == plain_encoder(other)("Some Text")
+    assert block_encoder(other)("Some Text") == [plain_encoder(other)("Some Text")]
 
 
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 10**12)))

@@ -2,14 +2,13 @@
 
 import json
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripmill.llm.columns import whole_text
+from tripmill.llm.tasks import cut_bytes, in_blocks, joined_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
@@ -26,11 +26,19 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 )
-_PIECES_PER_BATCH = 2048
+# The text that a task tokenizes at once.
+_BLOCK_BYTES = 4 << 20
 # The pattern engine of tiktoken gives up on runs of about a million characters.
-_LONGEST_RANKED_TEXT = 500_000
+_LONGEST_RANKED_WORD = 500_000
+# This stands between the words that are encoded together. No word holds it, since it would be cut in two.
+_SEPARATOR = "\0 "
 
-Encoder = Callable[[str], np.ndarray]
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_ENDS_LETTERS = ~_IS_LETTER & (np.arange(256) < 128)
+# White space in UTF-8, by its last one or two bytes. U+3000 is the last such character.
+_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x3001) if chr(code).isspace()]
+
+Encoder = Callable[[pa.Array], pa.LargeListArray]
 
 
 def default_tokenizer() -> str:
@@ -51,21 +59,34 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_token
 
 
 def load_encoder(definition: str) -> Encoder:
-    """A function from a text to its ids under a tokenizer in the JSON format of the `tokenizers` library.
+    """A function from UTF-8 texts to their ids under a tokenizer in the JSON format of the `tokenizers` library.
 
-    A plain byte-level BPE is run by tiktoken, which gives the same ids in under a third of the time.
+    A plain byte-level BPE never merges across the end of a word. So each distinct word among the texts is encoded
+    only once, and by tiktoken, which gives the same ids in under a third of the time.
     """
     ranks = _merge_ranks(json.loads(definition))
     if ranks is None:
         return _general_encoder(definition)
-    ranked = tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    mark = max(ranks.values()) + 1
+    bpe = tiktoken.Encoding("bpe", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={_SEPARATOR: mark})
+
+    def encode_words(words: pa.Array) -> pa.LargeListArray:
+        is_long = pc.binary_length(words).to_numpy() > _LONGEST_RANKED_WORD
+        if is_long.any():
+            parts = [encode_words(words.filter(~is_long)), _general_encoder(definition)(words.filter(is_long))]
+            return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_long, kind="stable")))
+        ended, _ = joined_bytes(pc.binary_join_element_wise(words.cast(pa.binary()), b"", _SEPARATOR.encode()))
+        ids = bpe.encode_to_numpy(str(ended, errors="replace"), allowed_special="all")
+        ends = np.flatnonzero(ids == mark)
+        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != mark])
 
-    def encode(part: str) -> np.ndarray:
-        if len(part) > _LONGEST_RANKED_TEXT:
-            return _general_encoder(definition)(part)
-        return ranked.encode_to_numpy(part, disallowed_special=())
+    def encode(texts: pa.Array) -> pa.LargeListArray:
+        words, first_words = _at_word_ends(texts)
+        distinct = words.dictionary_encode()
+        ids = encode_words(distinct.dictionary).take(distinct.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
-    return lambda text: np.concatenate([encode(part) for part in _at_word_ends(text)])
+    return encode
 
 
 def _general_encoder(definition: str) -> Encoder:
@@ -73,16 +94,28 @@ def _general_encoder(definition: str) -> Encoder:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
+    def ids_of(text: bytes) -> np.ndarray:
+        return np.array(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, np.uint32)
+
+    return lambda texts: pa.array([ids_of(text.as_py()) for text in texts], pa.large_list(pa.uint32()))
 
-def _at_word_ends(text: str) -> Iterator[str]:
-    """A long text in parts that a byte-level tokenizer would have split it into anyway, to bound its memory."""
-    word_end, start = re.compile(r"\S(?=[ \n])"), 0
-    while found := word_end.search(text, start + _LONGEST_RANKED_TEXT // 2):
-        yield text[start : found.end()]
-        start = found.end()
-    yield text[start:]
+
+def _at_word_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts in words, and the number of each one's first word.
+
+    They are cut where `BYTE_LEVEL_PATTERN` is sure to: between an ASCII letter and an ASCII character that is
+    none, and before a space or line break that follows no white space.
+    """
+    data, bounds = joined_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = _IS_LETTER[data[:-1]] & _ENDS_LETTERS[data[1:]]
+    gaps = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~is_cut[:-1])
+    last, last_but_one = (data.take(gaps - back, mode="clip").astype(int) for back in (1, 2))
+    is_cut[gaps] = ~np.isin(np.where(last < 128, last, last_but_one << 8 | last), _SPACE_ENDINGS)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts), cuts.searchsorted(bounds)
 
 
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
@@ -111,16 +144,14 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
 def _cut(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, max_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    def pieces() -> Iterator[tuple]:
-        encode, end = None, np.array([end_id], ID_TYPE)
-        for batch in batches:
-            encode = encode or load_encoder(definition.value)
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.concatenate([encode(text.as_py().decode(errors="replace")), end], dtype=ID_TYPE)
-                for start in range(0, len(ids), max_tokens):
-                    piece = ids[start : start + max_tokens]
-                    yield doc_id, start, len(piece), len(ids), piece.tobytes()
-
-    remaining = pieces()
-    while rows := list(islice(remaining, _PIECES_PER_BATCH)):
-        yield pa.record_batch(list(zip(*rows, strict=True)), schema=_PIECES)
+    encode = None
+    for block in in_blocks(batches, _BLOCK_BYTES):
+        encode = encode or load_encoder(definition.value)
+        encoded = encode(block["text"])
+        bounds = encoded.offsets.to_numpy()
+        ids, doc_tokens = np.insert(encoded.values.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
+        rows = np.repeat(np.arange(len(block)), -(-doc_tokens // max_tokens))
+        starts = (np.arange(len(rows)) - rows.searchsorted(rows)) * max_tokens
+        lengths = np.minimum(doc_tokens[rows] - starts, max_tokens)
+        pieces = cut_bytes(ids.astype(ID_TYPE), np.append(0, lengths.cumsum())).cast(pa.binary())
+        yield pa.record_batch([block["doc_id"].take(rows), starts, lengths, doc_tokens[rows], pieces], schema=_PIECES)
