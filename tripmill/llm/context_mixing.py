@@ -2,7 +2,7 @@
 
 A byte is predicted bit by bit, in four steps:
 
-1. For each of the last one to five bytes as context, a hashed table counts the zeros and ones that followed.
+1. For each of the last one to five bytes as context, the zeros and ones that followed it are counted exactly.
 2. A mixer adds up the log odds of these counts, with weights gated by how well the long contexts are known.
 3. An adaptive probability map corrects the result, given the bits of the byte so far.
 4. A last mixer starts afresh with each text and learns online, from what it has read of that text.
@@ -20,13 +20,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tripmill.llm.tasks import scramble, sigmoid
-from tripmill.workspace import shuffle_tasks
+from tripmill.llm.context_counts import ORDERS, ContextCounts, count_contexts, look_up_contexts
+from tripmill.llm.tasks import sigmoid
+from tripmill.workspace import shuffle_tasks, stage
 
-ORDERS = (1, 2, 3, 4, 5)
+# The most that is broadcast of the contexts' counts.
 TABLE_BYTES = 32 << 20
 # The last mixer takes a step after this many bytes.
 STRIDE = 256
@@ -34,10 +35,6 @@ ADAPTATION_RATE = 2e-4
 
 # This byte occurs in no UTF-8 text. It is the context before a text, and the symbol that ends it.
 _EDGE = b"\xff"
-_PAGE_BITS = 16
-_PAGE_SLOTS = (1 << _PAGE_BITS) + 16
-_GRAMS_PER_PAGE = 2048
-_PAGE_PRIME = 1_000_003
 _PRIOR_COUNT = np.float32(0.3)
 _GATED_ORDERS, _GATES = 3, 4**3
 _KNOTS = 17
@@ -46,28 +43,36 @@ _GRAMS_PER_STEP = 2048
 _GRAMS_PER_LEARNER = 65_536
 _TEXTS_AT_ONCE = 32
 
-# For each byte and each of its bits: the bit, the bits before it under a leading 1, and the same within a nibble.
+# For each byte and each of its bits: the bit, and the bits before it under a leading 1.
 _BYTES, _PLACES = np.ogrid[:256, :8]
 _BIT = (_BYTES >> (7 - _PLACES)) & 1
 _PREFIX = (_BYTES | 256) >> (8 - _PLACES)
-_NIBBLE_PREFIX = _PREFIX & ((1 << _PLACES % 4) - 1) | 1 << _PLACES % 4
 _SIGN = (2 * _BIT - 1).astype(np.float32)
 
+# The counts of the common contexts, and of the rare ones that are needed.
+_Tables = tuple[ContextCounts, ContextCounts | None]
+
 
 class ContextMixer(NamedTuple):
-    """A fitted model: the broadcast bit `counts`, the mixer's `weights` per gate, and the map's `corrections`."""
+    """A fitted model: the counts of the `common` contexts, the mixer's `weights` per gate, the map's `corrections`.
+
+    If it `has_rare` contexts too, its methods need the `rare` counts of those that the common ones are lacking.
+    """
 
-    counts: Broadcast
+    common: Broadcast
+    has_rare: bool
     weights: np.ndarray
     corrections: np.ndarray
 
-    def code_lengths(self, texts: Sequence[bytes], rate: float = ADAPTATION_RATE) -> np.ndarray:
+    def code_lengths(
+        self, texts: Sequence[bytes], rate: float = ADAPTATION_RATE, rare: ContextCounts | None = None
+    ) -> np.ndarray:
         """The bits that each text takes, its end included. The texts do not affect each other."""
         grams, rows = _distinct_by_ending(np.concatenate([grams_of(text) for text in texts]))
         # One more row, of zeros, stands for the places beyond a text's end.
         inputs = np.zeros((len(grams) + 1, len(ORDERS) + 1, 8), np.float32)
         for chunk in _chunks(len(grams), _GRAMS_AT_ONCE):
-            inputs[chunk] = self.final_inputs(grams[chunk]).swapaxes(1, 2)
+            inputs[chunk] = self.final_inputs(grams[chunk], rare).swapaxes(1, 2)
         sizes = np.array([len(text) + 1 for text in texts])
         starts, bits = np.cumsum(sizes) - sizes, np.zeros(len(texts))
         longest_first = np.argsort(-sizes)
@@ -76,9 +81,11 @@ class ContextMixer(NamedTuple):
             bits[chosen] = _read_adaptively(inputs, rows, starts[chosen], sizes[chosen], rate)
         return bits
 
-    def final_inputs(self, grams: np.ndarray) -> np.ndarray:
+    def final_inputs(self, grams: np.ndarray, rare: ContextCounts | None = None) -> np.ndarray:
         """The refined log odds and each order's dissent from them, signed so that positive means right."""
-        odds, gates = _predictions(grams, self.counts.value)
+        if self.has_rare and rare is None:
+            raise ValueError("this model needs the counts of its rare contexts as well")
+        odds, gates = _predictions(grams, (self.common.value, rare))
         mixed = _mixed(odds, gates, self.weights)
         refined = mixed + self.corrections.take(_map_cells(grams, mixed))
         return np.moveaxis(np.concatenate([refined[None], odds - refined]) * _SIGN.take(grams & 255, axis=0), 0, -1)
@@ -98,59 +105,29 @@ def _distinct_by_ending(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct[order], places.take(codes)
 
 
-def fit_context_mixer(grams: DataFrame, table_bytes: int = TABLE_BYTES) -> ContextMixer:
-    """Fit the model to a staged table of each distinct `gram` and its `count`.
+def fit_context_mixer(grams: DataFrame, table_bytes: int = TABLE_BYTES) -> tuple[ContextMixer, DataFrame | None]:
+    """Fit the model to a staged table of each distinct `gram` and its `count`. Returns it and its rare contexts.
 
-    The hashed table grows with the number of grams, up to `table_bytes`. Beyond that, more contexts share a slot.
+    The counts of the commonest contexts, `table_bytes` at most, are sent to every task. All others are looked up
+    by a join, so that bound affects no result.
     """
-    distinct = grams.count()
-    pages = max(min(math.ceil(distinct / _GRAMS_PER_PAGE), table_bytes // (4 * _PAGE_SLOTS)), 1)
-    counts = grams.sparkSession.sparkContext.broadcast(_bit_counts(grams, pages))
-    learners, orders = math.ceil(max(distinct, 1) / _GRAMS_PER_LEARNER), len(ORDERS)
+    counts, rare_contexts = count_contexts(grams, table_bytes)
+    common, has_rare = grams.sparkSession.sparkContext.broadcast(counts), rare_contexts is not None
+    learners, orders = math.ceil(max(grams.count(), 1) / _GRAMS_PER_LEARNER), len(ORDERS)
+    dealt = grams.selectExpr("gram", "count", "xxhash64(gram) AS lot", f"pmod(xxhash64(gram), {learners}) AS share")
+    summed = partial(_summed, dealt, common, _rare_by_share(dealt, common, rare_contexts) if has_rare else None)
 
     # The learners' weights are averaged, each by the curvature that says how sure its learner is of it.
     start, prior = _untrained_mixer()
-    beliefs = _summed(grams, learners, _learn_weights, counts, (_GATES, orders, orders + 1))
+    beliefs = summed(_learn_weights, (_GATES, orders, orders + 1))
     shift = np.linalg.solve(prior + beliefs[..., :orders], beliefs[..., orders:])
     weights = (start + shift[..., 0]).astype(np.float32)
 
-    errors, sizes = _summed(grams, learners, partial(_map_errors, weights=weights), counts, (2, 256 * _KNOTS))
-    return ContextMixer(counts, weights, (2 * errors / (sizes + 20)).astype(np.float32))
-
-
-def _bit_counts(grams: DataFrame, pages: int) -> np.ndarray:
-    """The hashed table, as pages of slots of two counts. Spark sums the counts per context and builds the pages."""
-    contexts = ", ".join(f"shiftright(gram, 8) & {(1 << 8 * order) - 1}L | {1 << 8 * order}L" for order in ORDERS)
-    followers = (
-        grams.selectExpr(f"explode(array({contexts})) AS context", "gram & 255 AS byte", "count")
-        .groupBy("context", "byte")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("page", F.col("context") % _PAGE_PRIME % pages)
-    )
-    table = np.zeros((pages, _PAGE_SLOTS, 2), np.uint16)
-    for page, slots in followers.groupBy("page").applyInArrow(_build_page, "page long, slots binary").collect():
-        table[page] = np.frombuffer(slots, np.uint16).reshape(-1, 2)
-    return table
-
-
-def _build_page(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros((_PAGE_SLOTS, 2))
-    for batch in batches:
-        contexts, followers, counts = (batch[name].to_numpy() for name in ("context", "byte", "count"))
-        np.add.at(sums, (_slots(contexts, followers), _BIT[followers]), counts[:, None])
-    # Large counts are scaled down together, which keeps their odds.
-    scaled = sums / np.maximum(sums.max(axis=1, keepdims=True) / np.iinfo(np.uint16).max, 1)
-    yield pa.record_batch({"page": [key[0].as_py()], "slots": [scaled.round().astype(np.uint16).tobytes()]})
-
+    errors, sizes = summed(partial(_map_errors, weights=weights), (2, 256 * _KNOTS))
+    return ContextMixer(common, has_rare, weights, (2 * errors / (sizes + 20)).astype(np.float32)), rare_contexts
 
-def _slots(contexts: np.ndarray, followers: np.ndarray, page_starts: np.ndarray | int = 0) -> np.ndarray:
-    """The slots for the eight bits of a byte. Those of one nibble lie together, which spares cache misses."""
-    nibbles = np.stack([contexts << 5, contexts << 5 | 16 | followers >> 4], axis=-1)
-    starts = (scramble(nibbles.view(np.uint64)) >> (64 - _PAGE_BITS)).view(np.int64) + page_starts
-    return starts.repeat(4, axis=-1) + _NIBBLE_PREFIX.take(followers, axis=0)
 
-
-def _predictions(grams: np.ndarray, table: np.ndarray, unseen: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def _predictions(grams: np.ndarray, tables: _Tables, unseen: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The log odds of a 1 by order, gram and bit, and the gate by gram and bit.
 
     With `unseen`, one occurrence of the gram is taken off the counts, as if it came from a new text.
@@ -161,7 +138,7 @@ def _predictions(grams: np.ndarray, table: np.ndarray, unseen: bool = False) ->
         endings = grams & (1 << 8 * (order + 1)) - 1
         is_new = np.append(True, endings[1:] != endings[:-1])
         runs = is_new.cumsum() - 1
-        zeros, ones = _counts_of(endings[is_new], order, table, unseen)
+        zeros, ones = _counts_of(endings[is_new] | 1 << 8 * (order + 1), tables, unseen)
         odds[index] = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)).take(runs, axis=0)
         if order in ORDERS[-_GATED_ORDERS:]:
             seen = zeros + ones
@@ -169,16 +146,18 @@ def _predictions(grams: np.ndarray, table: np.ndarray, unseen: bool = False) ->
     return odds, gates.astype(np.intp)
 
 
-def _counts_of(endings: np.ndarray, order: int, table: np.ndarray, unseen: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The zeros and the ones that the table has counted at each bit of a byte after a context of this order."""
-    followers, contexts = endings & 255, endings >> 8 | 1 << 8 * order
-    slots = _slots(contexts, followers, (contexts % _PAGE_PRIME % len(table) * _PAGE_SLOTS)[:, None])
-    pairs = table.view(np.uint32).take(slots)[..., None].view(np.uint16)
-    zeros, ones = pairs[..., 0].astype(np.float32), pairs[..., 1].astype(np.float32)
-    if not unseen:
-        return zeros, ones
-    is_one = _BIT[followers] == 1
-    return np.maximum(zeros - ~is_one, 0), np.maximum(ones - is_one, 0)
+def _counts_of(endings: np.ndarray, tables: _Tables, unseen: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The zeros and the ones that were counted at each bit of a byte after its context."""
+    common, rare = tables
+    sharing = common.sharing(endings)
+    if rare is not None:
+        lacking = np.flatnonzero(sharing[:, 0] == 0)
+        sharing[lacking] = rare.sharing(endings[lacking])
+    same, other = sharing[:, 1:].astype(np.float32), (sharing[:, :-1] - sharing[:, 1:]).astype(np.float32)
+    if unseen:
+        same = np.maximum(same - 1, 0)
+    is_one = (_BIT == 1).take(endings & 255, axis=0)
+    return np.where(is_one, other, same), np.where(is_one, same, other)
 
 
 def _mixed(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -196,12 +175,12 @@ def _untrained_mixer() -> tuple[np.ndarray, np.ndarray]:
     return np.full((_GATES, orders), 1 / orders), np.tile(50 * np.eye(orders), (_GATES, 1, 1))
 
 
-def _learn_weights(grams: np.ndarray, counts: np.ndarray, table: np.ndarray) -> np.ndarray:
+def _learn_weights(grams: np.ndarray, counts: np.ndarray, tables: _Tables) -> np.ndarray:
     """Online Newton steps over a share of the grams. Returns the curvature met, and that times the shift made."""
     start, prior = _untrained_mixer()
     weights, curvature = start.copy(), prior.copy()
     for chunk in _chunks(len(grams), _GRAMS_PER_STEP):
-        odds, gates = _predictions(grams[chunk], table, unseen=True)
+        odds, gates = _predictions(grams[chunk], tables, unseen=True)
         errors = (_BIT[grams[chunk] & 255] - sigmoid(_mixed(odds, gates, weights))) * counts[chunk, None]
         for gate in np.unique(gates):
             inputs, error = odds[:, gates == gate], errors[gates == gate]
@@ -210,28 +189,47 @@ def _learn_weights(grams: np.ndarray, counts: np.ndarray, table: np.ndarray) ->
     return np.concatenate([curvature - prior, curvature @ (weights - start)[..., None]], axis=-1)
 
 
-def _map_errors(grams: np.ndarray, counts: np.ndarray, table: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _map_errors(grams: np.ndarray, counts: np.ndarray, tables: _Tables, weights: np.ndarray) -> np.ndarray:
     """For each cell of the probability map, the sum of the mixer's errors and the sum of their sizes."""
     sums = np.zeros((2, 256 * _KNOTS))
     for chunk in _chunks(len(grams), _GRAMS_AT_ONCE):
-        mixed = _mixed(*_predictions(grams[chunk], table, unseen=True), weights)
+        mixed = _mixed(*_predictions(grams[chunk], tables, unseen=True), weights)
         errors = ((_BIT[grams[chunk] & 255] - sigmoid(mixed)) * counts[chunk, None]).ravel()
         cells = _map_cells(grams[chunk], mixed).ravel()
         sums += [np.bincount(cells, terms, sums.shape[1]) for terms in (errors, np.abs(errors))]
     return sums
 
 
-def _summed(grams: DataFrame, shares: int, measure: Callable, table: Broadcast, shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of the arrays `measure(grams, counts, table)` over equal, shuffled shares of the grams."""
+def _by_share(rows: DataFrame) -> GroupedData:
+    return rows.repartition(shuffle_tasks(rows.sparkSession), "share").groupBy("share")
+
+
+def _rare_by_share(dealt: DataFrame, common: Broadcast, rare_contexts: DataFrame) -> DataFrame:
+    """For each share of the grams, the rare contexts that they have."""
+
+    def wanted(share: pa.Table) -> pa.Table:
+        lacking = common.value.lacking(share["gram"].to_numpy())
+        return pa.table({"share": share["share"][:1], "lacking": pa.ListArray.from_arrays([0, len(lacking)], lacking)})
+
+    lists = _by_share(dealt.select("share", "gram")).applyInArrow(wanted, "share long, lacking array<long>")
+    return stage(look_up_contexts(lists, rare_contexts, "share"))
+
+
+def _summed(
+    dealt: DataFrame, common: Broadcast, rare: DataFrame | None, measure: Callable, shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of the arrays `measure(grams, counts, tables)` over equal, shuffled shares of the grams."""
 
-    def measured(share: pa.Table) -> pa.Table:
-        share = share.sort_by("lot")
-        values = measure(share["gram"].to_numpy(), share["count"].to_numpy(), table.value).ravel()
+    def measured(share: pa.Table, rare_rows: pa.Table | None) -> pa.Table:
+        share, tables = share.sort_by("lot"), (common.value, None if rare_rows is None else ContextCounts.of(rare_rows))
+        values = measure(share["gram"].to_numpy(), share["count"].to_numpy(), tables).ravel()
         return pa.table({"cell": np.flatnonzero(values), "value": values[values != 0]})
 
-    dealt = grams.selectExpr("gram", "count", "xxhash64(gram) AS lot", f"pmod(xxhash64(gram), {shares}) AS share")
-    by_share = dealt.repartition(shuffle_tasks(grams.sparkSession), "share").groupBy("share")
-    terms, total = by_share.applyInArrow(measured, "cell long, value double"), np.zeros(shape)
+    total, fields = np.zeros(shape), "cell long, value double"
+    if rare is None:
+        terms = _by_share(dealt).applyInArrow(lambda share: measured(share, None), fields)
+    else:
+        terms = _by_share(dealt).cogroup(_by_share(rare)).applyInArrow(measured, fields)
     for cell, value in terms.groupBy("cell").sum("value").collect():
         total.flat[cell] = value
     return total

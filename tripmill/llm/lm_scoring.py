@@ -1,7 +1,8 @@
 """How likely each text is under models of the corpus: a context mixer over bytes, and a unigram baseline.
 
 Both see a text as its tokens: the words, with A to Z lower-cased, and then one end token. Fitting takes one
-pass over the texts and scoring another, and neither shuffles a text. Tokens are told apart by 64-bit hashes.
+pass over the texts and scoring another. If the model has more contexts than are broadcast, scoring also shuffles
+the texts once, to meet the counts of their rare contexts. Tokens are told apart by 64-bit hashes.
 """
 
 import math
@@ -12,15 +13,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tripmill.llm.columns import whole_text
+from tripmill.llm.context_counts import ContextCounts, look_up_contexts
 from tripmill.llm.context_mixing import TABLE_BYTES, ContextMixer, fit_context_mixer, grams_of
 from tripmill.llm.tasks import in_blocks
-from tripmill.workspace import stage
+from tripmill.workspace import shuffle_tasks, stage
 
 SMOOTHING = 0.5
 BROADCAST_TOKENS = 1_000_000
@@ -30,7 +32,9 @@ _COUNTED_BYTES, _SCORED_BYTES = 4 << 20, 2 << 20
 # A task hands its counts on, and starts afresh, once it holds this many keys.
 _COUNTED_KEYS = 1_500_000
 _ROWS_PER_BATCH = 65_536
-_SCORED = "doc_id long, n_tokens long, n_known long, gain double, others array<long>, n_bytes long, bits double"
+_TALLIED = "doc_id long, n_tokens long, n_known long, gain double, others array<long>, n_bytes long"
+_SCORED = f"{_TALLIED}, bits double"
+_WAITING = f"{_TALLIED}, block long, text binary, lacking array<long>"
 
 # Keys in ascending order, and how often each occurs.
 Counts = tuple[np.ndarray, np.ndarray]
@@ -38,10 +42,11 @@ Counts = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """The `count` of every training `token` as a table, and the context mixer."""
+    """The `count` of every training `token` as a table, the context mixer, and its rare contexts if it has any."""
 
     vocabulary: DataFrame
     mixer: ContextMixer
+    rare_contexts: DataFrame | None
 
 
 def fit_corpus_model(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> CorpusModel:
@@ -50,7 +55,7 @@ def fit_corpus_model(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> CorpusM
     counts = stage(counted.groupBy("is_token", "key").agg(F.sum("count").alias("count")))
     grams = counts.where("NOT is_token").selectExpr("key AS gram", "count")
     vocabulary = counts.where("is_token").selectExpr("key AS token", "count")
-    return CorpusModel(vocabulary, fit_context_mixer(grams, table_bytes))
+    return CorpusModel(vocabulary, *fit_context_mixer(grams, table_bytes))
 
 
 def score_texts(docs: DataFrame, model: CorpusModel, broadcast_tokens: int = BROADCAST_TOKENS) -> DataFrame:
@@ -66,13 +71,16 @@ def score_texts(docs: DataFrame, model: CorpusModel, broadcast_tokens: int = BRO
     """
     vocabulary = model.vocabulary
     total, distinct, common = _summarise(vocabulary, broadcast_tokens)
-    scored = _texts(docs).mapInArrow(partial(_score, common=common, mixer=model.mixer), _SCORED)
+    fields = _WAITING if model.mixer.has_rare else _SCORED
+    scored = _texts(docs).mapInArrow(partial(_score, common=common, mixer=model.mixer), fields)
     rows = stage(scored.withColumn("row", F.struct("doc_id", F.xxhash64("others").alias("others_hash"))))
 
     wanted = rows.dropDuplicates(["row"]).select("row", F.explode("others").alias("token"))
     looked_up = wanted.join(vocabulary, "token").groupBy("row").agg(
         F.count("*").alias("more_known"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("more_gain")
     )
+    if model.mixer.has_rare:
+        rows = _with_bits(rows.drop("others"), model.mixer, model.rare_contexts)
     if_unknown = math.log10(SMOOTHING / (total + SMOOTHING * (distinct + 1)))
     return rows.join(stage(looked_up), "row", "left").fillna(0, ["more_known", "more_gain"]).select(
         "doc_id",
@@ -85,6 +93,20 @@ def score_texts(docs: DataFrame, model: CorpusModel, broadcast_tokens: int = BRO
     )
 
 
+def _with_bits(waiting: DataFrame, mixer: ContextMixer, rare_contexts: DataFrame) -> DataFrame:
+    """Bring each staged block together with the counts of its rare contexts, and give its texts their `bits`."""
+    working = ["block", "text"]
+
+    def read(block: pa.Table, rare_rows: pa.Table) -> pa.Table:
+        bits = mixer.code_lengths(block["text"].to_pylist(), rare=ContextCounts.of(rare_rows))
+        return block.drop_columns(working).append_column("bits", pa.array(bits))
+
+    texts, rare = waiting.drop("lacking"), look_up_contexts(waiting, rare_contexts, "block")
+    tasks, schema = shuffle_tasks(waiting.sparkSession), texts.drop(*working).withColumn("bits", F.lit(0.0)).schema
+    by_block = rare.withColumnRenamed("block", "for_block").repartition(tasks, "for_block").groupBy("for_block")
+    return texts.repartition(tasks, "block").groupBy("block").cogroup(by_block).applyInArrow(read, schema)
+
+
 def _summarise(vocabulary: DataFrame, most: int) -> tuple[int, int, Broadcast]:
     """The numbers of all and of distinct tokens, and the hashes and counts of at most `most` common ones."""
     bands = vocabulary.groupBy(F.length(F.bin("count"))).agg(F.min("count"), F.count("*"), F.sum("count"))
@@ -116,11 +138,14 @@ class _Block:
         self.codes, self.bounds = encoded.indices.to_numpy(), tokens.offsets.to_numpy()
         self.texts = pc.binary_join(tokens, " ").cast(pa.binary()).to_pylist()
 
+    def grams(self) -> np.ndarray:
+        """The grams of all the texts."""
+        return np.concatenate([grams_of(text) for text in self.texts])
+
     def counts(self) -> tuple[Counts, Counts]:
         """How often each token occurs, and each gram."""
         order = np.argsort(self.hashes)
-        grams = np.concatenate([grams_of(text) for text in self.texts])
-        return (self.hashes[order], np.bincount(self.codes)[order]), np.unique(grams, return_counts=True)
+        return (self.hashes[order], np.bincount(self.codes)[order]), np.unique(self.grams(), return_counts=True)
 
     def per_text(self, per_distinct_token: np.ndarray) -> np.ndarray:
         """The sum of a figure over the tokens of each text."""
@@ -128,7 +153,9 @@ class _Block:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[_Block]:
-    return map(_Block, in_blocks(batches, block_bytes))
+    yield from map(_Block, in_blocks(batches, block_bytes))
+    # A worker outlives its task, and Arrow would keep the freed memory for as long.
+    pa.default_memory_pool().release_unused()
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +181,7 @@ def _merged(*sides: Counts) -> Counts:
 
 def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, mixer: ContextMixer) -> Iterator[pa.RecordBatch]:
     """Score what a task can by itself. `gain` is the log10 by which the common tokens beat unknown ones."""
-    for block in _blocks(batches, _SCORED_BYTES):
+    for number, block in enumerate(_blocks(batches, _SCORED_BYTES)):
         hashes, counts = common.value
         order, places = np.argsort(block.hashes), np.empty_like(block.hashes)
         places[order] = hashes.searchsorted(block.hashes[order])
@@ -169,6 +196,18 @@ def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, mixer: ContextM
                 "gain": block.per_text(np.log10(1 + seen / SMOOTHING)),
                 "others": pa.ListArray.from_arrays(others.searchsorted(block.bounds), other_hashes),
                 "n_bytes": [len(text) + 1 for text in block.texts],
-                "bits": mixer.code_lengths(block.texts),
+                **_bits_or_needs(block, number, mixer),
             }
         )
+
+
+def _bits_or_needs(block: _Block, number: int, mixer: ContextMixer) -> dict:
+    """The texts' bits, or else the texts themselves, the first with all the contexts that the block is lacking."""
+    if not mixer.has_rare:
+        return {"bits": mixer.code_lengths(block.texts)}
+    lacking, size = mixer.common.value.lacking(block.grams()), len(block.texts)
+    return {
+        "block": np.full(size, TaskContext.get().partitionId() << 32 | number),
+        "text": block.texts,
+        "lacking": pa.ListArray.from_arrays([0] + [len(lacking)] * size, lacking),
+    }
