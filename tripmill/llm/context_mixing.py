@@ -29,7 +29,7 @@ from tripmill.workspace import shuffle_tasks, stage
 
 # The most that is broadcast of the contexts' counts.
 TABLE_BYTES = 32 << 20
-# The last mixer takes a step after this many bytes.
+# The last mixer steps after each of a text's first bytes, and then ever less often, up to this many bytes apart.
 STRIDE = 256
 ADAPTATION_RATE = 2e-4
 
@@ -242,21 +242,30 @@ def _read_adaptively(
     width, eights = inputs.shape[1], inputs.reshape(-1, 8)
     weights, bits = np.zeros((len(sizes), 1, width), np.float32), np.zeros(len(sizes))
     weights[..., 0] = 1
-    for done in range(0, sizes[0], STRIDE):
-        reading, places = np.count_nonzero(sizes > done), done + np.arange(STRIDE)
+    for done, stride in _strides(sizes[0]):
+        reading, places = np.count_nonzero(sizes > done), done + np.arange(stride)
         is_beyond = places >= sizes[:reading, None]
         chosen = np.where(is_beyond, len(inputs) - 1, rows.take(starts[:reading, None] + places, mode="clip"))
         # Each input is gathered into one long row, for which matrix products are fastest.
         stretch = eights.take(width * chosen[:, None] + np.arange(width)[:, None], axis=0).reshape(reading, width, -1)
         against = -weights[:reading] @ stretch
         np.exp(against.clip(-30, 30, out=against), out=against)
-        against.reshape(reading, STRIDE, 8)[is_beyond] = 0
+        against.reshape(reading, stride, 8)[is_beyond] = 0
         inverse_chances = 1 + against
-        # Sixteen of these factors cannot overflow a double, so they share one logarithm.
-        bits[:reading] += np.log2(inverse_chances.reshape(reading, 16, -1).prod(axis=1, dtype=float)).sum(axis=1)
+        # Eight of these factors cannot overflow a double, so they share one logarithm.
+        bits[:reading] += np.log2(inverse_chances.reshape(reading, 8, -1).prod(axis=1, dtype=float)).sum(axis=1)
         weights[:reading, 0] += rate * np.vecdot(stretch, against / inverse_chances)
     return bits
 
 
+def _strides(size: int) -> Iterator[tuple[int, int]]:
+    """The start and length of each stretch between two steps: half of what has been read, `STRIDE` at most."""
+    done = 0
+    while done < size:
+        stride = min(max(done // 2, 1), STRIDE)
+        yield done, stride
+        done += stride
+
+
 def _chunks(count: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, count)) for start in range(0, count, size))
