@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame, trip
 from tripmill import workspace
 from tripmill.operators import ordering
-from tripmill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, prefilter
+from tripmill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 
 
 @pytest.fixture(scope="module")
@@ -57,15 +57,6 @@ def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(as_if_large, trips, nam
     assert max(sizes.values()) < 0.45 * sum(sizes.values())
 
 
-@pytest.mark.parametrize(("limit", "most_let_through"), [(0, 49_000), (6400, 1000), (1 << 20, 5)])
-def test_a_prefilter_keeps_every_match_however_little_room_it_has(spark, configure, limit, most_let_through):
-    configure(BROADCAST_LIMIT_SETTING, str(limit))
-    stored = spark.range(50_000).selectExpr("id", "md5(string(id)) AS trip_id")
-    kept = prefilter(stored, stored.where("id < 1000"), "trip_id")
-    assert kept.where("id < 1000").count() == 1000
-    assert kept.where("id >= 1000").count() <= most_let_through
-
-
 def test_positions_run_on_across_slices(as_if_large, rows, trips):
     expected = sorted(rows, key=lambda row: (-row["hour"], row["_id"]))
     found = ordering.with_position(trips, [F.desc("hour"), "_id"]).select("position", "_id")

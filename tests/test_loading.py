@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, files_opened, rows_of, rows_on_disk
 from tests.samples import feed_frame, frame, message, read_rows, trip
+from tripmill.operators.joins import BROADCAST_LIMIT_SETTING
 from tripmill.plans import counting, loading, upkeep
 from tripmill.plans.backlog import split_by_arrival
 from tripmill.plans.checks import TotalsDiffer
@@ -151,3 +152,12 @@ def test_only_the_stored_rows_that_an_increment_is_about_reach_a_shuffle(spark,
     above_the_store, scan, _ = capsys.readouterr().out.partition("FileScan")
     assert scan and "Exchange" not in above_the_store
     assert_same_rows(concerned.select("trip_id"), [("t5",), ("t1500",)])
+
+
+@pytest.mark.parametrize("limit", [0, 6400, 1 << 20])
+def test_exactly_the_trips_of_an_increment_are_found_whatever_may_be_broadcast(spark, target, configure, limit):
+    configure(BROADCAST_LIMIT_SETTING, str(limit))
+    configure("spark.sql.autoBroadcastJoinThreshold", str(limit))
+    tables = write_store(frame(spark, [trip(number) for number in range(3000)]), target)
+    concerned = loading.stored_among(tables, feed_frame(spark, [message(number) for number in range(1000)]))
+    assert_same_rows(concerned.select("trip_id"), [(f"t{number}",) for number in range(1000)])

@@ -17,7 +17,6 @@ _FIELD_BYTES = 16
 _KEY_SAMPLE = 0.01
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 _SALTS_PER_TASK = 8
-_BITS_PER_KEY = 5
 
 
 class Lookup:
@@ -71,19 +70,3 @@ def _size_in_bytes(table: DataFrame) -> int:
     fixed = F.lit(_FIELD_BYTES * len(table.columns)).cast("long")
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
     return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop most of the `rows` whose `key` does not occur in `wanted`, ahead of an exact join that shuffles.
-
-    This is a blocked Bloom filter: each wanted key sets a few bits in one of a fixed number of words. The
-    words fit the broadcast limit however many keys there are; more keys only let more rows through. At the
-    default limit, ten million keys let through one row in a hundred.
-    """
-    words = max(_broadcast_limit(rows.sparkSession) // (2 * _FIELD_BYTES), 1)
-    word = F.pmod(F.hash(key), F.lit(words))
-    places = (f"int((xxhash64({key}) >> {6 * index}) & 63)" for index in range(_BITS_PER_KEY))
-    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_occur = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(bloom), may_occur, "semi")

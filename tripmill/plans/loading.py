@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.counters import city_hour_counts, city_zone_counts
 from tripmill.operators.grouping import count_by, stack, sum_by
-from tripmill.operators.joins import prefilter
 from tripmill.operators.trips import having, with_calendar
 from tripmill.operators.versions import (
     distinct_messages,
@@ -95,8 +94,8 @@ def append_increments(tables: TableSet, increments: Mapping[str, DataFrame]) ->
 
     The first message about a trip wins and stored rows never change. Each increment is committed under its
     name, so those that an earlier run finished are skipped. Messages without a trip_id are set aside.
-    The store's column of ids is read once for all the increments together, and only likely matches are
-    shuffled. Nothing is committed unless the store grows by exactly the increment's new trips.
+    The store's column of ids is read once for all the increments together. Nothing is committed unless the
+    store grows by exactly the increment's new trips.
     """
     pending = {name: messages for name, messages in increments.items() if not tables.has(f"append/{name}")}
     if not pending:
@@ -135,8 +134,9 @@ def _unknown_trips(tables: TableSet, messages: DataFrame) -> DataFrame:
 
 
 def stored_among(tables: TableSet, messages: DataFrame) -> DataFrame:
-    """The stored rows of the trips that pinned messages are about, and a few others."""
-    return current_rows(tables, trips_table(tables), among=lambda rows: prefilter(rows, messages, "trip_id"))
+    """The stored rows of the trips that pinned messages are about."""
+    ids = messages.select("trip_id")
+    return current_rows(tables, trips_table(tables), among=lambda rows: rows.join(ids, "trip_id", "semi"))
 
 
 def trips_from_feed(tables: TableSet) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.functions import wallclock
-from tripmill.operators.joins import prefilter
 from tripmill.operators.quality import check_messages
 from tripmill.operators.trips import with_calendar
 from tripmill.operators.versions import distinct_messages
@@ -95,7 +94,7 @@ def _unseen(tables: TableSet, memory: Table, batch: DataFrame) -> DataFrame:
         return messages
     arrived = pin(messages)
     same_days = tables.read(memory, memory.layout.parts_of(arrived)).select("message_id")
-    return arrived.join(prefilter(same_days, arrived, "message_id"), "message_id", "anti")
+    return arrived.join(same_days, "message_id", "anti")
 
 
 def split_late_trips(feed: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
