@@ -172,3 +172,20 @@ def test_a_late_trip_writes_only_the_session_that_it_makes_and_the_one_that_it_s
 def test_corrected_counters_write_no_history_of_versions(inbox, target):
     inbox.run(corrections.keep_corrected_counters, [message(number) for number in range(-5, 50)], [message(50)])
     assert rows_on_disk(target) == 2
+
+
+def test_corrected_counters_keep_their_state_on_disk_and_call_no_python_per_trip(spark, inbox, target):
+    inbox.receive([message(number, trip_id=f"t{number % 20}") for number in range(50)])
+    query = corrections.keep_corrected_counters(inbox.stream(), target)
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.operatorName, state.numRowsTotal) == ("stateStoreSave", 20)
+    assert "rocksdbSstFileSize" in state.customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_several_versions_in_one_batch_move_the_count_once(inbox, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    versions = [message(number, "2024-07-01", trip_id="t", city=f"c{number}") for number in range(5)]
+    tables = inbox.run(corrections.keep_corrected_counters, versions[1:3], versions * 2, versions[::-1])
+    assert rows_of(tables.read(corrections.CORRECTED_COUNTERS).select("city", "trip_count")) == [("c4", 1)]
