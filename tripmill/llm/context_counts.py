@@ -2,25 +2,32 @@
 
 A *gram* is a number whose lowest byte is a byte of a text, with the five before it above. A *context* is the last
 one to five of those under a leading 1, and an *ending* is a context with the byte that followed below it.
-The commonest contexts are sent to every task. A task gets those that it needs of all the others by a join.
+The commonest contexts are sent to every task. All others are split into *shards* of bounded size. A task sends one
+request to each shard that has contexts it needs, and gets one answer with their counts.
 """
 
 import math
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tripmill.workspace import stage
+from tripmill.llm.tasks import packed, unpacked
+from tripmill.workspace import shuffle_tasks, stage
 
 ORDERS = (1, 2, 3, 4, 5)
 
 # The shifts that leave an ending with the first 0 to 8 bits of its byte.
 _SHIFTS = np.arange(8, -1, -1)
 _ENDING_BYTES = 16 + 2 * len(_SHIFTS)
+_ENDINGS_PER_SHARD = 500_000
+# A context's remainder by this prime depends on all its bytes, and so fills the shards evenly.
+_PRIME = 1_000_003
+# One copy of a shard answers about as much as this many askers want of all the shards together.
+_ASKERS_PER_COPY = 16
+_NO_CONTEXTS = pa.schema({"context": pa.int64(), "followers": pa.list_(pa.int64())}).empty_table()
 
 
 class ContextCounts(NamedTuple):
@@ -44,25 +51,31 @@ class ContextCounts(NamedTuple):
         # A first and a last entry that count nothing give every search two neighbours.
         endings = np.concatenate([[0], endings[order], [np.iinfo(np.int64).max]])
         sums = np.concatenate([[0, 0], followers[order] >> 8, [0]]).cumsum()
-        places, (back, ahead) = np.arange(len(endings)), np.empty((2, len(endings), len(_SHIFTS)), np.uint8)
+        places, (back, ahead) = np.arange(len(endings)), np.empty((2, len(_SHIFTS), len(endings)), np.uint8)
         for depth, shift in enumerate(_SHIFTS):
             starts = np.flatnonzero(np.diff(endings >> shift, prepend=-1))
             sizes = np.diff(starts, append=len(endings))
-            back[:, depth] = places - starts.repeat(sizes)
-            ahead[:, depth] = (starts + sizes - 1).repeat(sizes) - places
+            back[depth] = places - starts.repeat(sizes)
+            ahead[depth] = (starts + sizes - 1).repeat(sizes) - places
         return cls(endings, sums, back, ahead)
 
+    @classmethod
+    def of_answers(cls, answers: pa.Table) -> "ContextCounts":
+        """From the rows that `look_up_contexts` gave one asker."""
+        return cls.of(pa.concat_tables([unpacked(answer) for answer in answers["answer"]] or [_NO_CONTEXTS]))
+
     def sharing(self, endings: np.ndarray) -> np.ndarray:
-        """For each ending, how often its context was followed by a byte with the same first 0 to 8 bits."""
-        order, after = np.argsort(endings), np.empty(len(endings), np.intp)
-        after[order] = self.endings.searchsorted(endings[order])
+        """A column per ending: how often its context was followed by a byte with the same first 0 to 8 bits.
+
+        It is fastest for endings in ascending order.
+        """
+        after = self.endings.searchsorted(endings)
         # No entry shares more leading bits with an ending than the nearer of its two neighbours.
         below, above = self.endings.take(after - 1) ^ endings, self.endings.take(after) ^ endings
         nearest, difference = after - (below < above), np.minimum(below, above)
-        counts = self.sums[1:].take(nearest[:, None] + self.ahead.take(nearest, axis=0))
-        counts -= self.sums.take(nearest[:, None] - self.back.take(nearest, axis=0))
-        absent = np.flatnonzero(difference)
-        counts[absent] *= difference[absent, None] >> _SHIFTS == 0
+        counts = self.sums[1:].take(nearest + self.ahead.take(nearest, axis=1))
+        counts -= self.sums.take(nearest - self.back.take(nearest, axis=1))
+        counts *= difference < 1 << _SHIFTS[:, None]
         return counts
 
     def lacking(self, grams: np.ndarray) -> np.ndarray:
@@ -70,14 +83,21 @@ class ContextCounts(NamedTuple):
         contexts, found = grams >> 8, []
         # A shorter context is at least as common as a longer one, so it can only be lacking where that one is.
         for order in reversed(ORDERS):
-            contexts = np.sort(pd.unique(contexts & (1 << 8 * order) - 1)) | 1 << 8 * order
+            contexts = np.sort(pa.array(contexts & (1 << 8 * order) - 1).unique()) | 1 << 8 * order
             contexts = contexts[self.endings.take(self.endings.searchsorted(contexts << 8)) >> 8 != contexts]
             found.append(contexts)
         return np.concatenate(found)
 
 
-def count_contexts(grams: DataFrame, table_bytes: int) -> tuple[ContextCounts, DataFrame | None]:
-    """The commonest contexts, as far as they fit in `table_bytes`, and a table of all the others if there are any."""
+class RareContexts(NamedTuple):
+    """A `table` with the packed `contexts` of each `shard`, and the number of `shards` that they are dealt to."""
+
+    table: DataFrame
+    shards: int
+
+
+def count_contexts(grams: DataFrame, table_bytes: int) -> tuple[ContextCounts, RareContexts | None]:
+    """The commonest contexts, as far as they fit in `table_bytes`, and all the others if there are any."""
     each = ", ".join(f"shiftright(gram, 8) & {(1 << 8 * order) - 1}L | {1 << 8 * order}L" for order in ORDERS)
     contexts = stage(
         grams.selectExpr(f"explode(array({each})) AS context", "gram & 255 AS byte", "count")
@@ -94,9 +114,54 @@ def count_contexts(grams: DataFrame, table_bytes: int) -> tuple[ContextCounts, D
         least = lowest if size <= table_bytes else least
     is_common = F.col("total") >= least
     common = ContextCounts.of(contexts.where(is_common).drop("total").toArrow())
-    return common, contexts.where(~is_common).drop("total") if size > table_bytes else None
+    if size <= table_bytes:
+        return common, None
+    shards = max(math.ceil((size // _ENDING_BYTES - len(common.endings)) / _ENDINGS_PER_SHARD), 1)
+    rare = contexts.where(~is_common).selectExpr(f"context % {_PRIME} % {shards} AS shard", "context", "followers")
+    table = stage(grouped_evenly(rare, "shard").applyInArrow(_pack_shard, "shard long, contexts binary"))
+    return common, RareContexts(table, shards)
+
+
+def requests_for(contexts: np.ndarray, shards: int, rows: int = 1) -> pa.MapArray:
+    """A column of so many `rows`, the first of which maps each shard to the contexts that are wanted of it."""
+    homes = contexts % _PRIME % shards
+    order = np.argsort(homes, kind="stable")
+    numbers, starts = np.unique(homes[order], return_index=True)
+    requests = [packed(pa.table({"context": part})) for part in np.split(contexts[order], starts)[1:]]
+    offsets = [0] + [len(numbers)] * rows
+    return pa.MapArray.from_arrays(offsets, pa.array(numbers), pa.array(requests, pa.binary()))
+
+
+def look_up_contexts(wanted: DataFrame, rare: RareContexts, asker: str) -> DataFrame:
+    """For each `asker` in a staged table, an `answer` to each of its `requests`. Contexts never seen are left out.
+
+    Each shard is copied in proportion to the number of askers, so that no group grows with them.
+    """
+    askers = wanted.select(asker).distinct().count()
+    copies = max(math.ceil(askers / (_ASKERS_PER_COPY * rare.shards)), 1)
+    requests = wanted.selectExpr(
+        f"{asker} AS asker", f"pmod(hash({asker}), {copies}) AS copy", "explode(requests) AS (shard, request)"
+    )
+    shards = rare.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    met = grouped_evenly(requests, "shard", "copy").cogroup(grouped_evenly(shards, "shard", "copy"))
+    return met.applyInArrow(_answer, "asker long, answer binary").withColumnRenamed("asker", asker)
+
+
+def grouped_evenly(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups that take far more work than their bytes suggest, in partitions that Spark will not merge."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def _pack_shard(rows: pa.Table) -> pa.Table:
+    return pa.table({"shard": rows["shard"][:1], "contexts": [packed(rows.drop_columns("shard").sort_by("context"))]})
 
 
-def look_up_contexts(wanted: DataFrame, rare_contexts: DataFrame, group: str) -> DataFrame:
-    """For each `group`, the rows of `rare_contexts` that its arrays `lacking` name. Contexts never seen have none."""
-    return wanted.select(group, F.explode("lacking").alias("context")).join(rare_contexts, "context")
+def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+    rows = unpacked(shard["contexts"][0]) if len(shard) else _NO_CONTEXTS
+    # A last entry that is no context gives every search a place to end.
+    known, answers = np.append(rows["context"], np.iinfo(np.int64).max), []
+    for request in requests["request"]:
+        contexts = unpacked(request)["context"].to_numpy()
+        places = known.searchsorted(contexts)
+        answers.append(packed(rows.take(places[known[places] == contexts]).cast(_NO_CONTEXTS.schema)))
+    return pa.table({"asker": requests["asker"], "answer": pa.array(answers, pa.binary())})

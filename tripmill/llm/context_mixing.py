@@ -20,12 +20,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
-
-from tripmill.llm.context_counts import ORDERS, ContextCounts, count_contexts, look_up_contexts
+from pyspark.sql import DataFrame
+
+from tripmill.llm.context_counts import (
+    ORDERS,
+    ContextCounts,
+    RareContexts,
+    count_contexts,
+    grouped_evenly,
+    look_up_contexts,
+    requests_for,
+)
 from tripmill.llm.tasks import sigmoid
-from tripmill.workspace import shuffle_tasks, stage
+from tripmill.workspace import stage
 
 # The most that is broadcast of the contexts' counts.
 TABLE_BYTES = 32 << 20
@@ -41,7 +48,10 @@ _KNOTS = 17
 _GRAMS_AT_ONCE = 8192
 _GRAMS_PER_STEP = 2048
 _GRAMS_PER_LEARNER = 65_536
-_TEXTS_AT_ONCE = 32
+_BYTES_AT_ONCE = 16_384
+# A task remembers the final inputs of so many grams, at 192 bytes each.
+_REMEMBERED_GRAMS = 500_000
+_CACHE_LINE = 64
 
 # For each byte and each of its bits: the bit, and the bits before it under a leading 1.
 _BYTES, _PLACES = np.ogrid[:256, :8]
@@ -53,6 +63,38 @@ _SIGN = (2 * _BIT - 1).astype(np.float32)
 _Tables = tuple[ContextCounts, ContextCounts | None]
 
 
+class GramMemo:
+    """One model's final `inputs` for the grams that a task met first, which its later texts need not evaluate again.
+
+    They are held by gram, input and bit. The first row is all zeros, and stands for the places beyond a text's end.
+    """
+
+    def __init__(self) -> None:
+        self._grams, self.inputs = pd.Index([-1]), _blank_inputs(1)
+
+    def rows_of(self, grams: np.ndarray, evaluate: Callable[[np.ndarray, np.ndarray], None]) -> np.ndarray:
+        """Each gram's row of `inputs`, valid until the next call. `evaluate(grams, rows)` fills in the new ones."""
+        rows, held = self._grams.get_indexer(pd.Index(grams, copy=False)), len(self._grams)
+        is_new = rows < 0
+        places, grams = pd.factorize(grams[is_new], size_hint=np.count_nonzero(is_new) // 4)
+        places += held
+        rows[is_new], needed = places, held + len(grams)
+        if needed > len(self.inputs):
+            earlier, self.inputs = self.inputs, _blank_inputs(needed + _REMEMBERED_GRAMS)
+            self.inputs[:held] = earlier[:held]
+        evaluate(grams, self.inputs[held:needed])
+        if held < _REMEMBERED_GRAMS:
+            self._grams = pd.Index(np.append(self._grams, grams[: _REMEMBERED_GRAMS - held]))
+        return rows
+
+
+def _blank_inputs(grams: int) -> np.ndarray:
+    """Zeros that start on a cache line, so that fetching one gram's inputs touches as few lines as possible."""
+    size = grams * (len(ORDERS) + 1) * 8 * 4
+    memory = np.zeros(size + _CACHE_LINE, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE :][:size].view(np.float32).reshape(grams, len(ORDERS) + 1, 8)
+
+
 class ContextMixer(NamedTuple):
     """A fitted model: the counts of the `common` contexts, the mixer's `weights` per gate, the map's `corrections`.
 
@@ -65,30 +107,36 @@ class ContextMixer(NamedTuple):
     corrections: np.ndarray
 
     def code_lengths(
-        self, texts: Sequence[bytes], rate: float = ADAPTATION_RATE, rare: ContextCounts | None = None
+        self,
+        texts: Sequence[bytes],
+        rate: float = ADAPTATION_RATE,
+        rare: ContextCounts | None = None,
+        memo: GramMemo | None = None,
     ) -> np.ndarray:
-        """The bits that each text takes, its end included. The texts do not affect each other."""
-        grams, rows = _distinct_by_ending(np.concatenate([grams_of(text) for text in texts]))
-        # One more row, of zeros, stands for the places beyond a text's end.
-        inputs = np.zeros((len(grams) + 1, len(ORDERS) + 1, 8), np.float32)
-        for chunk in _chunks(len(grams), _GRAMS_AT_ONCE):
-            inputs[chunk] = self.final_inputs(grams[chunk], rare).swapaxes(1, 2)
-        sizes = np.array([len(text) + 1 for text in texts])
-        starts, bits = np.cumsum(sizes) - sizes, np.zeros(len(texts))
-        longest_first = np.argsort(-sizes)
-        for chunk in _chunks(len(texts), _TEXTS_AT_ONCE):
-            chosen = longest_first[chunk]
-            bits[chosen] = _read_adaptively(inputs, rows, starts[chosen], sizes[chosen], rate)
-        return bits
+        """The bits that each text takes, its end included. The texts do not affect each other.
+
+        Calls that share a `memo` are faster, and give the same results.
+        """
+        memo = memo or GramMemo()
+        rows = memo.rows_of(np.concatenate([grams_of(text) for text in texts]), partial(self._evaluate, rare=rare))
+        return _read_adaptively(memo.inputs, rows, np.array([len(text) + 1 for text in texts]), rate)
 
     def final_inputs(self, grams: np.ndarray, rare: ContextCounts | None = None) -> np.ndarray:
         """The refined log odds and each order's dissent from them, signed so that positive means right."""
+        inputs = _blank_inputs(len(grams))
+        self._evaluate(grams, inputs, rare)
+        return inputs.swapaxes(1, 2)
+
+    def _evaluate(self, grams: np.ndarray, inputs: np.ndarray, rare: ContextCounts | None) -> None:
         if self.has_rare and rare is None:
             raise ValueError("this model needs the counts of its rare contexts as well")
-        odds, gates = _predictions(grams, (self.common.value, rare))
-        mixed = _mixed(odds, gates, self.weights)
-        refined = mixed + self.corrections.take(_map_cells(grams, mixed))
-        return np.moveaxis(np.concatenate([refined[None], odds - refined]) * _SIGN.take(grams & 255, axis=0), 0, -1)
+        for chunk, odds, gates in _predictions(grams, (self.common.value, rare), _GRAMS_AT_ONCE):
+            mixed = _mixed(odds, gates, self.weights)
+            refined = mixed + self.corrections.take(_map_cells(grams[chunk], mixed))
+            signs = _SIGN.take(grams[chunk] & 255, axis=0)
+            odds -= refined
+            odds *= signs
+            inputs[chunk, 0], inputs[chunk, 1:] = refined * signs, odds.swapaxes(0, 1)
 
 
 def grams_of(text: bytes) -> np.ndarray:
@@ -97,15 +145,7 @@ def grams_of(text: bytes) -> np.ndarray:
     return windows & ((1 << 8 * (max(ORDERS) + 1)) - 1)
 
 
-def _distinct_by_ending(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams, with those that end alike side by side, and the place of each given gram among them."""
-    codes, distinct = pd.factorize(grams, size_hint=len(grams) // 4)
-    order, places = np.argsort(distinct.byteswap()), np.empty(len(distinct), np.int32)
-    places[order] = np.arange(len(distinct))
-    return distinct[order], places.take(codes)
-
-
-def fit_context_mixer(grams: DataFrame, table_bytes: int = TABLE_BYTES) -> tuple[ContextMixer, DataFrame | None]:
+def fit_context_mixer(grams: DataFrame, table_bytes: int = TABLE_BYTES) -> tuple[ContextMixer, RareContexts | None]:
     """Fit the model to a staged table of each distinct `gram` and its `count`. Returns it and its rare contexts.
 
     The counts of the commonest contexts, `table_bytes` at most, are sent to every task. All others are looked up
@@ -127,36 +167,47 @@ def fit_context_mixer(grams: DataFrame, table_bytes: int = TABLE_BYTES) -> tuple
     return ContextMixer(common, has_rare, weights, (2 * errors / (sizes + 20)).astype(np.float32)), rare_contexts
 
 
-def _predictions(grams: np.ndarray, tables: _Tables, unseen: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The log odds of a 1 by order, gram and bit, and the gate by gram and bit.
+def _predictions(
+    grams: np.ndarray, tables: _Tables, size: int, unseen: bool = False
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Each chunk of `size` grams, its log odds of a 1 by order, gram and bit, and its gates by gram and bit.
 
     With `unseen`, one occurrence of the gram is taken off the counts, as if it came from a new text.
     """
-    odds, gates = np.empty((len(ORDERS), len(grams), 8), np.float32), np.zeros((len(grams), 8), np.uint8)
-    for index, order in enumerate(ORDERS):
-        # Neighbours that end alike share one prediction.
-        endings = grams & (1 << 8 * (order + 1)) - 1
-        is_new = np.append(True, endings[1:] != endings[:-1])
-        runs = is_new.cumsum() - 1
-        zeros, ones = _counts_of(endings[is_new] | 1 << 8 * (order + 1), tables, unseen)
-        odds[index] = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)).take(runs, axis=0)
-        if order in ORDERS[-_GATED_ORDERS:]:
-            seen = zeros + ones
-            gates = 4 * gates + ((seen > 0).view(np.uint8) + (seen > 3) + (seen > 31)).take(runs, axis=0)
-    return odds, gates.astype(np.intp)
+    endings, places, by_order = grams, np.arange(len(grams)), []
+    # Grams that end alike share one prediction.
+    for order in reversed(ORDERS):
+        endings, shorter = np.unique(endings & (1 << 8 * (order + 1)) - 1, return_inverse=True)
+        places = shorter.take(places)
+        by_order.insert(0, (places, *_evidence(endings | 1 << 8 * (order + 1), tables, unseen)))
+    for chunk in _chunks(len(grams), size):
+        odds, gates = np.stack([odds.take(places[chunk], axis=0) for places, odds, _ in by_order]), 0
+        for places, _, levels in by_order[-_GATED_ORDERS:]:
+            gates = 4 * gates + levels.take(places[chunk], axis=0)
+        yield chunk, odds, gates.astype(np.intp)
+
+
+def _evidence(endings: np.ndarray, tables: _Tables, unseen: bool) -> tuple[np.ndarray, np.ndarray]:
+    """By ending and bit, the log odds of a 1, and how well they are known, from 0 to 3."""
+    odds, levels = np.empty((len(endings), 8), np.float32), np.empty((len(endings), 8), np.uint8)
+    for chunk in _chunks(len(endings), _GRAMS_AT_ONCE):
+        zeros, ones = _counts_of(endings[chunk], tables, unseen)
+        odds[chunk], seen = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)).T, zeros + ones
+        levels[chunk] = ((seen > 0).view(np.uint8) + (seen > 3) + (seen > 31)).T
+    return odds, levels
 
 
 def _counts_of(endings: np.ndarray, tables: _Tables, unseen: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The zeros and the ones that were counted at each bit of a byte after its context."""
+    """By bit and ending, the zeros and the ones that were counted at that bit of a byte after its context."""
     common, rare = tables
     sharing = common.sharing(endings)
     if rare is not None:
-        lacking = np.flatnonzero(sharing[:, 0] == 0)
-        sharing[lacking] = rare.sharing(endings[lacking])
-    same, other = sharing[:, 1:].astype(np.float32), (sharing[:, :-1] - sharing[:, 1:]).astype(np.float32)
+        lacking = np.flatnonzero(sharing[0] == 0)
+        sharing[:, lacking] = rare.sharing(endings[lacking])
+    same, other = sharing[1:].astype(np.float32), (sharing[:-1] - sharing[1:]).astype(np.float32)
     if unseen:
         same = np.maximum(same - 1, 0)
-    is_one = (_BIT == 1).take(endings & 255, axis=0)
+    is_one = (_BIT.T == 1).take(endings & 255, axis=1)
     return np.where(is_one, other, same), np.where(is_one, same, other)
 
 
@@ -179,8 +230,7 @@ def _learn_weights(grams: np.ndarray, counts: np.ndarray, tables: _Tables) -> np
     """Online Newton steps over a share of the grams. Returns the curvature met, and that times the shift made."""
     start, prior = _untrained_mixer()
     weights, curvature = start.copy(), prior.copy()
-    for chunk in _chunks(len(grams), _GRAMS_PER_STEP):
-        odds, gates = _predictions(grams[chunk], tables, unseen=True)
+    for chunk, odds, gates in _predictions(grams, tables, _GRAMS_PER_STEP, unseen=True):
         errors = (_BIT[grams[chunk] & 255] - sigmoid(_mixed(odds, gates, weights))) * counts[chunk, None]
         for gate in np.unique(gates):
             inputs, error = odds[:, gates == gate], errors[gates == gate]
@@ -192,27 +242,25 @@ def _learn_weights(grams: np.ndarray, counts: np.ndarray, tables: _Tables) -> np
 def _map_errors(grams: np.ndarray, counts: np.ndarray, tables: _Tables, weights: np.ndarray) -> np.ndarray:
     """For each cell of the probability map, the sum of the mixer's errors and the sum of their sizes."""
     sums = np.zeros((2, 256 * _KNOTS))
-    for chunk in _chunks(len(grams), _GRAMS_AT_ONCE):
-        mixed = _mixed(*_predictions(grams[chunk], tables, unseen=True), weights)
+    for chunk, odds, gates in _predictions(grams, tables, _GRAMS_AT_ONCE, unseen=True):
+        mixed = _mixed(odds, gates, weights)
         errors = ((_BIT[grams[chunk] & 255] - sigmoid(mixed)) * counts[chunk, None]).ravel()
         cells = _map_cells(grams[chunk], mixed).ravel()
         sums += [np.bincount(cells, terms, sums.shape[1]) for terms in (errors, np.abs(errors))]
     return sums
 
 
-def _by_share(rows: DataFrame) -> GroupedData:
-    return rows.repartition(shuffle_tasks(rows.sparkSession), "share").groupBy("share")
-
+def _rare_by_share(dealt: DataFrame, common: Broadcast, rare_contexts: RareContexts) -> DataFrame:
+    """For each share of the grams, the answers with the rare contexts that they have."""
+    shards = rare_contexts.shards
 
-def _rare_by_share(dealt: DataFrame, common: Broadcast, rare_contexts: DataFrame) -> DataFrame:
-    """For each share of the grams, the rare contexts that they have."""
-
-    def wanted(share: pa.Table) -> pa.Table:
+    def ask(share: pa.Table) -> pa.Table:
         lacking = common.value.lacking(share["gram"].to_numpy())
-        return pa.table({"share": share["share"][:1], "lacking": pa.ListArray.from_arrays([0, len(lacking)], lacking)})
+        return pa.table({"share": share["share"][:1], "requests": requests_for(lacking, shards)})
 
-    lists = _by_share(dealt.select("share", "gram")).applyInArrow(wanted, "share long, lacking array<long>")
-    return stage(look_up_contexts(lists, rare_contexts, "share"))
+    shares = grouped_evenly(dealt.select("share", "gram"), "share")
+    wanted = stage(shares.applyInArrow(ask, "share long, requests map<long, binary>"))
+    return stage(look_up_contexts(wanted, rare_contexts, "share"))
 
 
 def _summed(
@@ -220,42 +268,45 @@ def _summed(
 ) -> np.ndarray:
     """The sum of the arrays `measure(grams, counts, tables)` over equal, shuffled shares of the grams."""
 
-    def measured(share: pa.Table, rare_rows: pa.Table | None) -> pa.Table:
-        share, tables = share.sort_by("lot"), (common.value, None if rare_rows is None else ContextCounts.of(rare_rows))
+    def measured(share: pa.Table, answers: pa.Table | None) -> pa.Table:
+        share = share.sort_by("lot")
+        tables = common.value, None if answers is None else ContextCounts.of_answers(answers)
         values = measure(share["gram"].to_numpy(), share["count"].to_numpy(), tables).ravel()
         return pa.table({"cell": np.flatnonzero(values), "value": values[values != 0]})
 
-    total, fields = np.zeros(shape), "cell long, value double"
+    total, fields, shares = np.zeros(shape), "cell long, value double", grouped_evenly(dealt, "share")
     if rare is None:
-        terms = _by_share(dealt).applyInArrow(lambda share: measured(share, None), fields)
+        terms = shares.applyInArrow(lambda share: measured(share, None), fields)
     else:
-        terms = _by_share(dealt).cogroup(_by_share(rare)).applyInArrow(measured, fields)
+        terms = shares.cogroup(grouped_evenly(rare, "share")).applyInArrow(measured, fields)
     for cell, value in terms.groupBy("cell").sum("value").collect():
         total.flat[cell] = value
     return total
 
 
-def _read_adaptively(
-    inputs: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, rate: float
-) -> np.ndarray:
-    """The bits of a few texts, longest first, which are read side by side, each with a last mixer of its own."""
-    width, eights = inputs.shape[1], inputs.reshape(-1, 8)
+def _read_adaptively(inputs: np.ndarray, rows: np.ndarray, sizes: np.ndarray, rate: float) -> np.ndarray:
+    """The bits of texts whose `rows` lie end to end. They are read side by side, each with a last mixer of its own."""
+    longest_first, ends = np.argsort(-sizes), np.cumsum(sizes)
+    ends, sizes = ends[longest_first, None], sizes[longest_first]
+    starts, width, eights = ends - sizes[:, None], inputs.shape[1], inputs.reshape(-1, 8)
     weights, bits = np.zeros((len(sizes), 1, width), np.float32), np.zeros(len(sizes))
-    weights[..., 0] = 1
+    weights[..., 0], each_input = 1, np.arange(width)[:, None]
     for done, stride in _strides(sizes[0]):
-        reading, places = np.count_nonzero(sizes > done), done + np.arange(stride)
-        is_beyond = places >= sizes[:reading, None]
-        chosen = np.where(is_beyond, len(inputs) - 1, rows.take(starts[:reading, None] + places, mode="clip"))
-        # Each input is gathered into one long row, for which matrix products are fastest.
-        stretch = eights.take(width * chosen[:, None] + np.arange(width)[:, None], axis=0).reshape(reading, width, -1)
-        against = -weights[:reading] @ stretch
-        np.exp(against.clip(-30, 30, out=against), out=against)
-        against.reshape(reading, stride, 8)[is_beyond] = 0
-        inverse_chances = 1 + against
-        # Eight of these factors cannot overflow a double, so they share one logarithm.
-        bits[:reading] += np.log2(inverse_chances.reshape(reading, 8, -1).prod(axis=1, dtype=float)).sum(axis=1)
-        weights[:reading, 0] += rate * np.vecdot(stretch, against / inverse_chances)
-    return bits
+        reading = np.count_nonzero(sizes > done)
+        places = starts[:reading] + np.arange(done, done + stride)
+        is_beyond = places >= ends[:reading]
+        chosen = width * np.where(is_beyond, 0, rows.take(places, mode="clip"))[:, None]
+        for texts in _chunks(reading, _BYTES_AT_ONCE // stride):
+            # Each input is gathered into one long row, for which matrix products are fastest.
+            stretch = eights.take(chosen[texts] + each_input, axis=0, mode="clip").reshape(-1, width, 8 * stride)
+            against = -weights[texts] @ stretch
+            np.exp(against.clip(-30, 30, out=against), out=against)
+            against.reshape(-1, stride, 8)[is_beyond[texts]] = 0
+            inverse_chances = 1 + against
+            # Eight of these factors cannot overflow a double, so they share one logarithm.
+            bits[texts] += np.log2(inverse_chances.reshape(-1, 8, stride).prod(axis=1, dtype=float)).sum(axis=1)
+            weights[texts, 0] += rate * np.vecdot(stretch, np.divide(against, inverse_chances, out=against))
+    return bits[np.argsort(longest_first)]
 
 
 def _strides(size: int) -> Iterator[tuple[int, int]]:

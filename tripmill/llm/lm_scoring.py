@@ -19,22 +19,23 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tripmill.llm.columns import whole_text
-from tripmill.llm.context_counts import ContextCounts, look_up_contexts
-from tripmill.llm.context_mixing import TABLE_BYTES, ContextMixer, fit_context_mixer, grams_of
-from tripmill.llm.tasks import in_blocks
-from tripmill.workspace import shuffle_tasks, stage
+from tripmill.llm.context_counts import ContextCounts, RareContexts, grouped_evenly, look_up_contexts, requests_for
+from tripmill.llm.context_mixing import TABLE_BYTES, ContextMixer, GramMemo, fit_context_mixer, grams_of
+from tripmill.llm.tasks import in_blocks, packed, unpacked
+from tripmill.workspace import stage
 
 SMOOTHING = 0.5
 BROADCAST_TOKENS = 1_000_000
 
-# The text that a task works on at once. Scoring needs about fifty times that in memory, and counting half as much.
+# The text that a task works on at once. Scoring needs about fifty times that in memory, besides its `GramMemo`, and
+# counting half as much.
 _COUNTED_BYTES, _SCORED_BYTES = 4 << 20, 2 << 20
 # A task hands its counts on, and starts afresh, once it holds this many keys.
 _COUNTED_KEYS = 1_500_000
 _ROWS_PER_BATCH = 65_536
 _TALLIED = "doc_id long, n_tokens long, n_known long, gain double, others array<long>, n_bytes long"
 _SCORED = f"{_TALLIED}, bits double"
-_WAITING = f"{_TALLIED}, block long, text binary, lacking array<long>"
+_WAITING = f"{_TALLIED}, block long, place long, texts binary, requests map<long, binary>"
 
 # Keys in ascending order, and how often each occurs.
 Counts = tuple[np.ndarray, np.ndarray]
@@ -46,13 +47,14 @@ class CorpusModel:
 
     vocabulary: DataFrame
     mixer: ContextMixer
-    rare_contexts: DataFrame | None
+    rare_contexts: RareContexts | None
 
 
 def fit_corpus_model(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> CorpusModel:
     """Learn from every row's whole text. A null text is the end token alone, and repeated rows count again."""
     counted = _texts(docs).mapInArrow(_count, "is_token boolean, key long, count long")
-    counts = stage(counted.groupBy("is_token", "key").agg(F.sum("count").alias("count")))
+    # Each task has summed its own counts, so they are shuffled at once and not summed a second time first.
+    counts = stage(counted.repartition("key").groupBy("is_token", "key").agg(F.sum("count").alias("count")))
     grams = counts.where("NOT is_token").selectExpr("key AS gram", "count")
     vocabulary = counts.where("is_token").selectExpr("key AS token", "count")
     return CorpusModel(vocabulary, *fit_context_mixer(grams, table_bytes))
@@ -71,8 +73,8 @@ def score_texts(docs: DataFrame, model: CorpusModel, broadcast_tokens: int = BRO
     """
     vocabulary = model.vocabulary
     total, distinct, common = _summarise(vocabulary, broadcast_tokens)
-    fields = _WAITING if model.mixer.has_rare else _SCORED
-    scored = _texts(docs).mapInArrow(partial(_score, common=common, mixer=model.mixer), fields)
+    fields, shards = (_WAITING, model.rare_contexts.shards) if model.mixer.has_rare else (_SCORED, 0)
+    scored = _texts(docs).mapInArrow(partial(_score, common=common, mixer=model.mixer, shards=shards), fields)
     rows = stage(scored.withColumn("row", F.struct("doc_id", F.xxhash64("others").alias("others_hash"))))
 
     wanted = rows.dropDuplicates(["row"]).select("row", F.explode("others").alias("token"))
@@ -93,18 +95,19 @@ def score_texts(docs: DataFrame, model: CorpusModel, broadcast_tokens: int = BRO
     )
 
 
-def _with_bits(waiting: DataFrame, mixer: ContextMixer, rare_contexts: DataFrame) -> DataFrame:
+def _with_bits(waiting: DataFrame, mixer: ContextMixer, rare_contexts: RareContexts) -> DataFrame:
     """Bring each staged block together with the counts of its rare contexts, and give its texts their `bits`."""
-    working = ["block", "text"]
+    # Each task gets its own copy of the empty memo.
+    working, memo = ["block", "place", "texts"], GramMemo()
 
-    def read(block: pa.Table, rare_rows: pa.Table) -> pa.Table:
-        bits = mixer.code_lengths(block["text"].to_pylist(), rare=ContextCounts.of(rare_rows))
-        return block.drop_columns(working).append_column("bits", pa.array(bits))
+    def read(block: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = unpacked(block["texts"].drop_null()[0])["text"].to_pylist()
+        bits = mixer.code_lengths(texts, rare=ContextCounts.of_answers(answers), memo=memo)
+        return block.drop_columns(working).append_column("bits", pa.array(bits[block["place"].to_numpy()]))
 
-    texts, rare = waiting.drop("lacking"), look_up_contexts(waiting, rare_contexts, "block")
-    tasks, schema = shuffle_tasks(waiting.sparkSession), texts.drop(*working).withColumn("bits", F.lit(0.0)).schema
-    by_block = rare.withColumnRenamed("block", "for_block").repartition(tasks, "for_block").groupBy("for_block")
-    return texts.repartition(tasks, "block").groupBy("block").cogroup(by_block).applyInArrow(read, schema)
+    blocks, answers = waiting.drop("requests"), look_up_contexts(waiting, rare_contexts, "block")
+    schema = blocks.drop(*working).withColumn("bits", F.lit(0.0)).schema
+    return grouped_evenly(blocks, "block").cogroup(grouped_evenly(answers, "block")).applyInArrow(read, schema)
 
 
 def _summarise(vocabulary: DataFrame, most: int) -> tuple[int, int, Broadcast]:
@@ -179,8 +182,11 @@ def _merged(*sides: Counts) -> Counts:
     return keys[is_last], np.diff(counts[order].cumsum()[is_last], prepend=0)
 
 
-def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, mixer: ContextMixer) -> Iterator[pa.RecordBatch]:
+def _score(
+    batches: Iterator[pa.RecordBatch], common: Broadcast, mixer: ContextMixer, shards: int
+) -> Iterator[pa.RecordBatch]:
     """Score what a task can by itself. `gain` is the log10 by which the common tokens beat unknown ones."""
+    memo = GramMemo()
     for number, block in enumerate(_blocks(batches, _SCORED_BYTES)):
         hashes, counts = common.value
         order, places = np.argsort(block.hashes), np.empty_like(block.hashes)
@@ -196,18 +202,19 @@ def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, mixer: ContextM
                 "gain": block.per_text(np.log10(1 + seen / SMOOTHING)),
                 "others": pa.ListArray.from_arrays(others.searchsorted(block.bounds), other_hashes),
                 "n_bytes": [len(text) + 1 for text in block.texts],
-                **_bits_or_needs(block, number, mixer),
+                **_bits_or_needs(block, number, mixer, shards, memo),
             }
         )
 
 
-def _bits_or_needs(block: _Block, number: int, mixer: ContextMixer) -> dict:
-    """The texts' bits, or else the texts themselves, the first with all the contexts that the block is lacking."""
+def _bits_or_needs(block: _Block, number: int, mixer: ContextMixer, shards: int, memo: GramMemo) -> dict:
+    """The texts' bits, or else their places in the block, the first with all the texts and the block's requests."""
     if not mixer.has_rare:
-        return {"bits": mixer.code_lengths(block.texts)}
+        return {"bits": mixer.code_lengths(block.texts, memo=memo)}
     lacking, size = mixer.common.value.lacking(block.grams()), len(block.texts)
     return {
         "block": np.full(size, TaskContext.get().partitionId() << 32 | number),
-        "text": block.texts,
-        "lacking": pa.ListArray.from_arrays([0] + [len(lacking)] * size, lacking),
+        "place": np.arange(size),
+        "texts": [packed(pa.table({"text": block.texts}))] + [None] * (size - 1),
+        "requests": requests_for(lacking, shards, size),
     }

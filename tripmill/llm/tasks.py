@@ -47,6 +47,19 @@ def cut_bytes(numbers: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def packed(rows: pa.Table) -> bytes:
+    """A table as one compressed value, for rows that all travel from one task to the same other."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(value: pa.BinaryScalar) -> pa.Table:
+    """The table that was `packed`."""
+    return pa.ipc.open_stream(value.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit integers: the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
